@@ -1,7 +1,7 @@
 """Bank feeds, and their reconciliation with what was posted in the books."""
 
 from tallyhouse.banking.batches import duplicate_batch_roots, remittance_batch_totals
-from tallyhouse.banking.feeds import bank_feeds_consolidate, card_gateway_deposits
+from tallyhouse.banking.feeds import bank_feeds_consolidate, card_gateway_deposits, lockbox_day_control
 from tallyhouse.banking.ingest import load_bank_files
 from tallyhouse.banking.ledger import ledger_balances
 from tallyhouse.banking.leftovers import amount_only_match, one_to_one_deposit_match, pair_equal_checks
@@ -31,6 +31,7 @@ __all__ = [
     "duplicate_batch_roots",
     "ledger_balances",
     "load_bank_files",
+    "lockbox_day_control",
     "matched_transactions",
     "one_to_one_deposit_match",
     "pair_equal_checks",

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import decode, literal, named
-from tallyhouse.functions.numbers import money_total
+from tallyhouse.functions.expressions import decode, first_label, literal, named
+from tallyhouse.functions.numbers import money, money_total
 from tallyhouse.operators.joins import flag_listed
 from tallyhouse.plans.layouts import by_date
 from tallyhouse.plans.store import Store
@@ -86,6 +86,22 @@ def card_deposits(lines: DataFrame, payout_corrections: Mapping[int, int] | None
     )
 
 
+def control_lockbox(lines: DataFrame) -> DataFrame:
+    """Per deposit date, the lockbox's checks against the day totals that the direct feed reports for them."""
+    is_check = "feed = 'lockbox'"
+    days = deposit_lines(lines, f"{is_check} OR (feed = 'bank' AND type_code = '115')").groupBy("deposit_date").agg(*named(
+        checks=f"count_if({is_check})",
+        check_total=money_total("amount", where=is_check),
+        bank_lines=f"count_if(NOT {is_check})",
+        bank_total=money_total("amount", where=f"NOT {is_check}"),
+    ))
+    verdict = first_label(
+        {"no_bank_total": "bank_lines = 0", "no_checks": "checks = 0", "agrees": "check_total = bank_total"},
+        otherwise="differs",
+    )
+    return days.select("*", *named(difference=money("bank_total - check_total"), verdict=verdict))
+
+
 def bank_feeds_consolidate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutover: date = FEED_CUTOVER
 ) -> DataFrame:
@@ -103,3 +119,8 @@ def card_gateway_deposits(
     """Break the card processor's payouts into the charges and refunds that they carried to the bank."""
     deposits = card_deposits(read_table(spark, data_dir, "bank_lines"), payout_corrections)
     return Store(spark, output_dir).write("card_gateway_deposits", deposits)
+
+
+def lockbox_day_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the lockbox day totals which the deposit table sets to 0 are really covered by single checks."""
+    return control_lockbox(read_table(spark, data_dir, "bank_lines"))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.functions.expressions import as_rows, named, record
+from tallyhouse.functions.expressions import as_rows, first_label, named, record
 from tallyhouse.functions.numbers import money_total, total
 from tallyhouse.operators.joins import flag_listed
-from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.layouts import by_label
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.files import csv_options, write_csv
@@ -34,16 +33,14 @@ def sort_out(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
     """
     columns = [*file_schema().names, "raw_line"]
     copies = lines.groupBy(*columns).agg(*named(copies="count(*)"))
-    is_unreadable = "raw_line IS NOT NULL OR line_id IS NULL OR feed IS NULL OR posted_at IS NULL"
-    outcomes = flag_listed(copies.where(f"NOT ({is_unreadable})"), known_ids, ["line_id"], "is_known").selectExpr(
-        *columns,
-        as_rows([
-            record(outcome="if(amount IS NULL, 'no_amount', 'accepted')", line_count="if(is_known, 0L, 1L)"),
-            record(outcome="'repeat'", line_count="if(is_known, copies, copies - 1)"),
-        ]),
-    )
-    unreadable = copies.where(is_unreadable).selectExpr(*columns, "'unreadable' AS outcome", "copies AS line_count")
-    return stack([outcomes.where("line_count > 0"), unreadable])
+    is_unreadable = "(raw_line IS NOT NULL OR line_id IS NULL OR feed IS NULL OR posted_at IS NULL)"
+    outcome = first_label({"unreadable": is_unreadable, "no_amount": "amount IS NULL"}, otherwise="accepted")
+    repeats = f"CASE WHEN {is_unreadable} THEN 0 WHEN is_known THEN copies ELSE copies - 1 END"
+    outcomes = as_rows([
+        record(outcome=outcome, line_count=f"copies - {repeats}"),
+        record(outcome="'repeat'", line_count=repeats),
+    ])
+    return flag_listed(copies, known_ids, ["line_id"], "is_known").selectExpr(*columns, outcomes).where("line_count > 0")
 
 
 def accepted_lines(store: Store) -> DataFrame:

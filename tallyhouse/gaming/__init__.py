@@ -2,10 +2,11 @@
 
 from tallyhouse.gaming.accounts import registration_funnel, site_day_wallet, weekly_login_report
 from tallyhouse.gaming.audience import approx_rolling_active_players, approx_unique_bettors, daily_active_players
+from tallyhouse.gaming.cube import player_kpi_full_cube
 from tallyhouse.gaming.kpis import player_kpi_report, switchable_kpi
-from tallyhouse.gaming.levels import loyalty_level_by_day, revenue_by_vip_status
+from tallyhouse.gaming.levels import loyalty_level_by_day, revenue_by_vip_status, vip_level_by_day
 from tallyhouse.gaming.play import game_preference, player_day_game_stats
-from tallyhouse.gaming.player_days import player_day_kpis, player_kpi_full_cube
+from tallyhouse.gaming.player_days import player_day_kpis
 from tallyhouse.gaming.poker import poker_summary
 from tallyhouse.gaming.reinvestment import market_kpi_report, player_bonus_budget
 from tallyhouse.gaming.rewards import free_bet_activity, loyalty_points_by_day, sports_promo_outcomes
@@ -37,5 +38,6 @@ __all__ = [
     "sports_promo_outcomes",
     "switchable_kpi",
     "time_grains",
+    "vip_level_by_day",
     "weekly_login_report",
 ]

@@ -12,7 +12,7 @@ from tallyhouse.functions.expressions import as_rows, literal, record
 from tallyhouse.functions.grains import grains_of
 from tallyhouse.functions.numbers import converted_total, ratio
 from tallyhouse.gaming.activity import GGR, PLAYER_DAY, WAGER_FIGURES, settled_play
-from tallyhouse.gaming.player_days import ACTIVITY_FLAGS, LINE_SCOPES, PROMO_SCOPES, player_kpi_full_cube
+from tallyhouse.gaming.cube import ACTIVITY_FLAGS, LINE_SCOPES, PROMO_SCOPES, player_kpi_full_cube
 from tallyhouse.gaming.poker import POKER_FORMS
 from tallyhouse.gaming.reinvestment import DOLLAR_RATES
 from tallyhouse.metrics.filters import Filter
@@ -20,6 +20,9 @@ from tallyhouse.metrics.measures import Derived, Measure, distinct_count_of, rat
 from tallyhouse.metrics.model import Model, View
 from tallyhouse.sources.tables import read_tables
 
+# The weekly report shows Peru in its own currency.
+WEEKLY_RATES = {code: DOLLAR_RATES[code] for code in ("CAD", "MXN", "COP")}
+
 # Counts of distinct players, with the figure that must be positive for a player to count.
 PLAYER_COUNTS = {
     "unique_visitors": "sessions",
@@ -54,6 +57,7 @@ _ATTRIBUTES = (
     "loyalty_level", "vip_code", "vip_status", "first_line", "line_order", "line_set", "cross_sell",
     "days_to_crossover", "product_line", *ACTIVITY_FLAGS,
 )
+_POINT_AMOUNTS = ("points_granted", "points_issued", "points_used")
 _CALENDAR = {
     **{f"{period}_start": period_start("report_date", period) for period in ("week", "month", "quarter", "year")},
     **{name: grain.label for name, grain in grains_of("report_date").items() if not grain.within_day},
@@ -63,16 +67,18 @@ _CALENDAR = {
 def kpi_model(figures: StructType, primary_key: tuple[str, ...], rates: Mapping[str, float]) -> Model:
     """The model over a table named ``figures``, with every measure that the table's columns allow.
 
-    Decimal columns are money and are converted to dollars at ``rates``. Long columns are counts.
+    Every count and amount has a sum under its own name. Money is converted to dollars at ``rates``.
     """
     measures = {"distinct_players": distinct_count_of("player_id")}
     for column in figures:
-        if isinstance(column.dataType, DecimalType):
-            measures[column.name] = Measure(converted_total(column.name, "currency", rates), "usd", empty="0")
-        elif isinstance(column.dataType, LongType) and column.name not in (*primary_key, *_ATTRIBUTES):
-            measures[column.name] = sum_of(column.name, format="whole")
-        elif column.name in ACTIVITY_FLAGS:
+        if column.name in ACTIVITY_FLAGS:
             measures[f"{column.name}_days"] = sum_of(column.name, format="whole")
+        elif column.name in (*primary_key, *_ATTRIBUTES):
+            continue
+        elif isinstance(column.dataType, LongType) or column.name in _POINT_AMOUNTS:
+            measures[column.name] = sum_of(column.name, format="whole")
+        elif isinstance(column.dataType, DecimalType):
+            measures[column.name] = Measure(converted_total(column.name, "currency", rates), "usd", empty="0")
     for name, figure in PLAYER_COUNTS.items():
         if figure in figures.names:
             measures[name] = distinct_count_of("player_id", where=f"{figure} > 0")
@@ -97,7 +103,7 @@ def switchable_kpi(
     spark: SparkSession,
     data_dir: str,
     kpis: Sequence[str] = ("bets", "bet_amount", "ggr", "unique_bettors", "rtp", "avg_bet"),
-    rates: Mapping[str, float] = {code: DOLLAR_RATES[code] for code in ("CAD", "MXN", "COP")},
+    rates: Mapping[str, float] = WEEKLY_RATES,
 ) -> DataFrame:
     """Report weekly, per site, whichever wagering measures are named, each summed, counted or divided as it needs.
 

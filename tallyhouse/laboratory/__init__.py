@@ -3,10 +3,12 @@
 from tallyhouse.laboratory.costs import material_requirements, outsourced_lab_fees
 from tallyhouse.laboratory.field_sales import field_sales_expense_summary
 from tallyhouse.laboratory.network import order_network_status
+from tallyhouse.laboratory.totals import headline_totals
 from tallyhouse.laboratory.volume import net_tests_created, percent_to_plan
 
 __all__ = [
     "field_sales_expense_summary",
+    "headline_totals",
     "material_requirements",
     "net_tests_created",
     "order_network_status",

@@ -1,11 +1,12 @@
 """Headline totals of orders and cash, stored for dashboards and rebuilt only when a cheap count has moved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import money_total
-from tallyhouse.plans.stages import Stage, Trigger
+from tallyhouse.parameters import choose
+from tallyhouse.plans.stages import Stage, Trigger, build_stage
 
 
 def orders_by_month(orders: DataFrame) -> DataFrame:
@@ -33,3 +34,11 @@ STAGES = (
     ),
     Stage("cash_by_method", cash_by_method, ("payments",), trigger=Trigger("payments", "count(*)")),
 )
+
+
+def headline_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "product_totals"
+) -> DataFrame:
+    """Serve one of the headline tables, rebuilding it only if orders or payments were added since it was stored."""
+    stage = choose("table", table, {stage.name: stage for stage in STAGES})
+    return build_stage(spark, data_dir, output_dir, STAGES, stage.name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import as_rows, literal, named, record
 from tallyhouse.functions.text import ascii_lower
-from tallyhouse.operators.joins import lookup_with_nulls
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_key
 
 
@@ -26,4 +26,4 @@ def drill(
 ) -> DataFrame:
     """The first ``count`` rows of every cell by an ``ORDER BY`` clause, beside totals of the whole cell."""
     details = top_per_key(rows, cell, order, count, "row_no").select(*cell, "row_no", *fields)
-    return lookup_with_nulls(details, rows.groupBy(*cell).agg(*named(**cell_totals)), cell)
+    return lookup(details, rows.groupBy(*cell).agg(*named(**cell_totals)), cell, nulls_match=True)

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import all_of, array_of, named, record
+from tallyhouse.functions.expressions import all_of, as_rows, named, record
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import first_per_key
 
 
 @dataclass(frozen=True)
@@ -34,28 +33,27 @@ def best_history(
 
     All levels are aggregated in one shuffle and looked up in one join.
     """
-    segments = _segments(fallback)
+    segment = [*keys, "_level", *(f"_match_{field}" for field in fallback.fields)]
     totals = (
-        history.selectExpr("*", f"explode({segments}) AS _segment")
-        .groupBy(*keys, "_segment")
+        _per_level(history.dropna(subset=list(keys)), fallback).where("_is_known")
+        .groupBy(*segment)
         .agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
         .where(f"{support} >= {fallback.min_support}")
     )
-    wanted = targets.distinct().selectExpr("*", f"explode_outer({segments}) AS _segment")
-    offers = lookup(wanted, totals.hint("merge"), [*keys, "_segment"]).selectExpr(
-        *targets.columns,
-        f"{support} IS NULL AS _is_unserved",
-        f"if({support} IS NULL, NULL, _segment.level) AS match_level",
-        *sums,
+    offers = lookup(_per_level(targets, fallback), totals.hint("merge"), segment, nulls_match=True)
+    serving_level = f"if({support} IS NULL, NULL, _level)"
+    return offers.groupBy(*targets.columns).agg(
+        *named(match_level=f"min({serving_level})", **{name: f"min_by({name}, {serving_level})" for name in sums})
     )
-    return first_per_key(offers, targets.columns, ["_is_unserved", "match_level"]).drop("_is_unserved")
 
 
-def _segments(fallback: Fallback) -> str:
-    """The segments that a row lies in: one for each level whose fields it has, with other fields blanked."""
-    segments = []
-    for number, level in enumerate(fallback.levels, start=1):
-        values = {field: field if field in level else "NULL" for field in fallback.fields}
-        is_known = all_of(f"{field} IS NOT NULL" for field in level)
-        segments.append(f"if({is_known}, {record(level=str(number), **values)}, NULL)")
-    return f"array_compact({array_of(segments)})"
+def _per_level(rows: DataFrame, fallback: Fallback) -> DataFrame:
+    """Each row once per level, with copies of the fields in which those that the level ignores are blank."""
+    return rows.selectExpr("*", as_rows(
+        record(
+            _level=str(number),
+            _is_known=all_of(f"{field} IS NOT NULL" for field in level),
+            **{f"_match_{field}": field if field in level else "NULL" for field in fallback.fields},
+        )
+        for number, level in enumerate(fallback.levels, start=1)
+    ))

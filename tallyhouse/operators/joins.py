@@ -14,44 +14,39 @@ from tallyhouse.functions.expressions import all_of, named
 
 # A tolerance join compares rows within cells this many tolerances wide. Wider cells repeat fewer rows
 # across cell borders, but compare more rows in vain.
-_CELL_WIDTH = 4
+_CELL_WIDTH = 8
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: str = "true",
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on equally named keys, and on ``where`` if given, in a way that lets hot keys be split.
+    """Join on equally named keys and on ``where``, in a way that lets hot keys be split.
 
     Adaptive execution divides an oversized join partition among many tasks, but only if both sides come
     straight from the join's own shuffle and nothing after it relies on that shuffle. A side that was just
     aggregated by the same keys breaks this rule, and the hot key lands in one task. Joining on a hash of
     the keys as well gives the join a partitioning that no neighbouring step shares.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unequal := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"join keys must have the same type on both sides to hash alike: {', '.join(unequal)}")
     key_hash = f"hash({', '.join(keys)})"
-    left_types = {field.name: field.dataType for field in left.schema}
-    unequal = [f.name for f in right.schema if f.name in keys and not _same_type(f.dataType, left_types[f.name])]
-    if unequal:
-        raise TypeError(f"join keys must have the same type on both sides: {', '.join(unequal)}")
-    renamed = {key: f"_right_{key}" for key in (*keys, "_key_hash")}
-    left = left.selectExpr("*", f"{key_hash} AS _key_hash")
-    right = right.selectExpr(
-        *(f"{name} AS {renamed[name]}" if name in keys else f"`{name}`" for name in right.columns),
-        f"{key_hash} AS {renamed['_key_hash']}",
-    )
-    conditions = [f"{key} = {other}" for key, other in renamed.items()] + ([where] if where else [])
-    return left.join(right, F.expr(all_of(conditions)), how).drop("_key_hash", *renamed.values())
-
-
-def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], where: str | None = None) -> DataFrame:
-    """Add the columns of ``details`` to the rows; a row without a partner gets nulls."""
-    return spread_join(rows, details, keys, "left", where)
+    renamed = {key: f"_right_{key}" for key in keys}
+    left = left.selectExpr("*", f"{key_hash} AS _left_hash")
+    right = right.select(*named(**{renamed.get(name, name): name for name in right.columns}, _right_hash=key_hash))
+    equals = "<=>" if nulls_match else "="
+    condition = all_of(["_left_hash = _right_hash", *(f"{key} {equals} {renamed[key]}" for key in keys), where])
+    return left.join(right, F.expr(condition), how).drop("_left_hash", "_right_hash", *renamed.values())
 
 
-def lookup_with_nulls(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`lookup`, but a null key part equals null."""
-    whole_key = f"struct({', '.join(keys)}) AS _whole_key"
-    details = details.selectExpr("*", whole_key).drop(*keys)
-    return lookup(rows.selectExpr("*", whole_key), details, ["_whole_key"]).drop("_whole_key")
+def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """Add the columns of ``details`` to the rows; a row without a partner gets nulls."""
+    return spread_join(rows, details, keys, "left", nulls_match=nulls_match)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +101,3 @@ def near_join(
     close = all_of(f"abs(({near.left}) - ({near.right})) < {near.limit}" for near in tolerances)
     # Spark's size estimates ignore the rows that generators add, so they cannot vouch for a broadcast.
     return spread_join(left, right.hint("merge"), [*keys, *cells], how, close).drop(*cells)
-
-
-def _same_type(one, other) -> bool:
-    return one.simpleString() == other.simpleString()

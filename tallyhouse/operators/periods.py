@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import each_day
 from tallyhouse.functions.expressions import as_rows, literal, named, record
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacking import add_up, stack
+from tallyhouse.session import shuffle_tasks
 
 _FOREVER = literal(date.max)
 
@@ -46,14 +47,14 @@ def hold_until_next(
     return changes.where(f"{day} <= {literal(last_day)}").selectExpr("*", f"least({', '.join(limits)}) AS end_date")
 
 
-def expand_days(periods: DataFrame, key: str, first: str, last: str, day: str) -> DataFrame:
-    """Repeat each row for every ``day`` from ``first`` through ``last``.
+def expand_days(periods: DataFrame, keys: Sequence[str], first: str, last: str, day: str) -> DataFrame:
+    """Repeat each row, which ``keys`` identify, for every ``day`` from ``first`` through ``last``.
 
     The rows are spread over a fixed number of tasks first. Sized by their few bytes they would land in a
     handful of tasks, each of which then had to produce hundreds of times as much.
     """
-    tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return periods.repartition(tasks, key).selectExpr("*", f"{each_day(first, last)} AS {day}")
+    spread = periods.repartition(shuffle_tasks(periods.sparkSession), *keys)
+    return spread.selectExpr("*", f"{each_day(first, last)} AS {day}")
 
 
 def value_in_force(rows: DataFrame, periods: DataFrame, key: str, day: str, value: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.session import shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class Layout:
         """The rows with their partition column, distributed and sorted for writing."""
         rows = rows.withColumn(self.partition, F.expr(self.expression))
         if self.ranged:
-            rows = rows.repartitionByRange(self.partition, *self.cluster)
+            rows = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), self.partition, *self.cluster)
         else:
             rows = rows.hint("rebalance", self.partition, *self.cluster[:1])
         return rows.sortWithinPartitions(self.partition, *self.cluster)

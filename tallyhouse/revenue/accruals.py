@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.expressions import literal, named, one_of
 from tallyhouse.functions.numbers import money
 from tallyhouse.laboratory.claims import PAYS_CASH, UNFILED_STATUSES
-from tallyhouse.operators.joins import drop_listed, flag_listed, lookup_with_nulls
+from tallyhouse.operators.joins import drop_listed, flag_listed, lookup
 from tallyhouse.plans.stages import Stage, build_stage
 from tallyhouse.revenue import rates
 from tallyhouse.revenue.lookback import SEGMENT
@@ -33,8 +33,9 @@ def accrue_claims(
     in_network = f"network = {literal(network)}"
     cash_segment = ["completed_month", "product", "panel", "payer_id"]
     cash_rates = cash_rates.where(in_network).selectExpr(*cash_segment, "avg_payment AS avg_cash_payment")
-    rated = lookup_with_nulls(claims.where(f"{in_network} AND has_barcode"), claim_rates, ["completed_month", *SEGMENT])
-    rated = lookup_with_nulls(rated, cash_rates, cash_segment)
+    orders = claims.where(f"{in_network} AND has_barcode")
+    rated = lookup(orders, claim_rates, ["completed_month", *SEGMENT], nulls_match=True)
+    rated = lookup(rated, cash_rates, cash_segment, nulls_match=True)
     rated = flag_listed(rated, sheet(sheets, "sponsored_clinic", "clinic_id"), ["clinic_id"], "is_sponsored")
 
     is_void = f"""(

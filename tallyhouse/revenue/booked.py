@@ -78,10 +78,10 @@ def cap_at_charges(orders: DataFrame, sheets: DataFrame) -> DataFrame:
     ))
 
 
-def bucket_entries(orders: DataFrame) -> DataFrame:
+def bucket_entries(orders: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
     """Every order with its booked revenue per bucket, and the number of entries that repeat another."""
     entries = "transform(booked, entry -> struct(entry.revenue_type, entry.rec_date, entry.revenue))"
-    return orders.select("order_id", "bill_type", *named(
+    return orders.select("order_id", "bill_type", *keeping, *named(
         **{bucket: _booked_sum(types) for bucket, types in BUCKETS.items()},
         booked_revenue=_booked_sum(),
         repeated_entries=f"coalesce(array_size(booked) - array_size(array_distinct({entries})), 0)",

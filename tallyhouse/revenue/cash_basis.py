@@ -8,6 +8,7 @@ from tallyhouse.laboratory.network import with_network
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.stacking import add_up, stack
 from tallyhouse.plans.store import Store
+from tallyhouse.revenue.consignment import allocate_by_price, clinic_orders
 from tallyhouse.sources.tables import read_tables
 
 _REC_DATE = "greatest(completed_date, paid_on)"
@@ -37,7 +38,20 @@ def recognise_receipts(orders: DataFrame, payments: DataFrame, remittances: Data
     return add_up(receipts, ["order_id", "revenue_type", "rec_date"]).where("revenue != 0")
 
 
+def recognise_clinic_receipts(orders: DataFrame, payments: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Receipts on the invoices of clinic orders that are not accrued, allocated to those orders by price."""
+    unaccrued = clinic_orders(orders, sheets).where("NOT is_accrued")
+    shares = allocate_by_price(unaccrued, orders, unvoided(payments, NET_CASH))
+    return shares.groupBy("order_id", "clinic_id", *named(rec_date=_REC_DATE)).agg(*named(revenue="sum(share)"))
+
+
 def cash_basis_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recognise out-of-network and self-pay revenue when the test is done and the money has come."""
     tables = read_tables(spark, data_dir, "lab_orders", "payments", "remittances", "reference_sheets")
     return Store(spark, output_dir).write("cash_basis_revenue", recognise_receipts(*tables))
+
+
+def clinic_cash_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recognise revenue from clinics that are delinquent or not on accrual only as their payments arrive."""
+    tables = read_tables(spark, data_dir, "lab_orders", "payments", "reference_sheets")
+    return Store(spark, output_dir).write("clinic_cash_revenue", recognise_clinic_receipts(*tables))

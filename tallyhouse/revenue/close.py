@@ -39,6 +39,15 @@ def apply_flux(in_network: DataFrame, out_of_network: DataFrame, claims: DataFra
     return scaled.selectExpr("*", "coalesce((patient_revenue + cash_revenue) * (flux_factor - 1), 0) AS flux_revenue")
 
 
+def show_flux(*insured: DataFrame) -> DataFrame:
+    """The patient revenue of each order that has any, before and after its flux factor."""
+    adjusted = apply_flux(*insured).selectExpr("*", "patient_revenue + cash_revenue AS original_revenue")
+    return adjusted.where(f"abs(original_revenue) >= {NEGLIGIBLE}").selectExpr(
+        "order_id", *flux.FLUX_KEYS, "flux_factor", "original_revenue", "flux_revenue",
+        "original_revenue + flux_revenue AS adjusted_revenue",
+    )
+
+
 def stack_revenue(
     in_network: DataFrame,
     out_of_network: DataFrame,
@@ -93,6 +102,7 @@ STAGES = (
         columns="order_id bigint, revenue_type string, rec_date date, aggregate_type string, revenue double",
         layout=by_date("rec_date"),
     ),
+    Stage("flux_adjusted_revenue", show_flux, _INSURED),
     Stage("revenue_by_order", pivot_by_order, ("revenue_fact", "lab_orders")),
 )
 
@@ -108,3 +118,8 @@ def revenue_fact(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def revenue_by_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the closed revenue of every order in one row, rolled up to insurer, patient and clinic."""
     return build_stage(spark, data_dir, output_dir, STAGES, "revenue_by_order")
+
+
+def flux_adjusted_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Explain the flux entries of the close: each order's patient revenue, its factor, and the difference."""
+    return build_stage(spark, data_dir, output_dir, STAGES, "flux_adjusted_revenue")

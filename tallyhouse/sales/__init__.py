@@ -2,7 +2,12 @@
 
 from tallyhouse.sales.bookings import bookings_end_customer_allocation, fulfilment_bookings
 from tallyhouse.sales.opportunities import opportunity_daily_snapshot, opportunity_fiscal_forecast, opportunity_history
-from tallyhouse.sales.subscriptions import subscription_base, subscription_billing_states, subscription_tenure
+from tallyhouse.sales.subscriptions import (
+    partner_billing_summary,
+    subscription_base,
+    subscription_billing_states,
+    subscription_tenure,
+)
 
 __all__ = [
     "bookings_end_customer_allocation",
@@ -10,6 +15,7 @@ __all__ = [
     "opportunity_daily_snapshot",
     "opportunity_fiscal_forecast",
     "opportunity_history",
+    "partner_billing_summary",
     "subscription_base",
     "subscription_billing_states",
     "subscription_tenure",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.expressions import decode, first_label, literal, named, within
+from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.text import is_word
 from tallyhouse.operators.joins import lookup, with_group_values
 from tallyhouse.operators.periods import merge_spells
@@ -105,6 +106,15 @@ def classify_subscribers(subscriptions: DataFrame, month: BillingMonth) -> DataF
     return with_group_values(ranked, ["user_id"], best="min(state_rank)").where("state_rank = best").drop("best")
 
 
+def bill_partners(subscriptions: DataFrame, month: BillingMonth) -> DataFrame:
+    """Users, subscriptions and their list prices per managing partner and billing state."""
+    states = classify_subscribers(subscriptions, month).select("subscription_id", "billing_state")
+    managed = type_subscriptions(subscriptions, month).join(states, "subscription_id")
+    return managed.groupBy("period_start", "partner", "billing_state").agg(
+        *named(users="count(DISTINCT user_id)", subscriptions="count(*)", list_price=money_total("price"))
+    )
+
+
 def subscription_spells(subscriptions: DataFrame) -> DataFrame:
     """Each user's unbroken spells across all plans. An open spell has no end."""
     periods = real_subscriptions(subscriptions).selectExpr(
@@ -135,6 +145,11 @@ def subscription_billing_states(
     return store.read(name, [str(month.first_day)]).drop("billing_month")
 
 
+def partner_billing_summary(spark: SparkSession, data_dir: str, today: date = EXTRACT_DATE) -> DataFrame:
+    """Draw up last month's statement for each partner: its subscribers and their prices by billing state."""
+    return bill_partners(read_table(spark, data_dir, "subscriptions"), BillingMonth.before(today))
+
+
 def subscription_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure real tenure: a cancellation that is followed by a return within fifteen days does not end a spell."""
     return subscription_spells(read_table(spark, data_dir, "subscriptions"))

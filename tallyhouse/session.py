@@ -8,7 +8,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -18,8 +20,15 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Open a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
     options = dict(SETTINGS)
     if local_cores is not None:
-        options["spark.master"] = f"local[{local_cores}]"
-        options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(local_cores)
-    options.update(settings or {})
-    return SparkSession.builder.appName("tallyhouse").config(map=options).getOrCreate()
+        options |= {
+            "spark.master": f"local[{local_cores}]",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        }
+    return SparkSession.builder.appName("tallyhouse").config(map=options | dict(settings or {})).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a step whose cost Spark cannot tell from the size of its input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
