@@ -11,8 +11,9 @@ from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.text import empty_to_null, last_digits
 from tallyhouse.laboratory.cash import unvoided
+from tallyhouse.operators.greedy import pair_closest
 from tallyhouse.operators.joins import Near, near_join, with_group_values
-from tallyhouse.operators.pairing import pair_closest, pair_in_order
+from tallyhouse.operators.pairing import pair_in_order
 from tallyhouse.sources.tables import read_tables
 
 
@@ -40,14 +41,15 @@ def pair_checks(payments: DataFrame, lines: DataFrame) -> DataFrame:
 
 def match_strictly(lines: DataFrame, remittances: DataFrame) -> DataFrame:
     """Deposits and batches that end in the same digits, each used once, the closest pairs first."""
-    deposits = deposit_lines(lines, "amount != 0").select(*named(
-        id="line_id", key=empty_to_null(last_digits("recon_key")), amount="amount", day="unix_date(deposit_date)"
-    ))
-    batches = batch_totals(remittances).select(*named(
-        id="batch_id", key=empty_to_null(last_digits("trace_number")), amount="net", day="unix_date(date_paid)"
-    ))
-    pairs = pair_closest(deposits, batches, amount_limit=AMOUNT_TOLERANCE, day_limit=60)
-    return pairs.select(*named(line_id="left_id", batch_id="right_id", amount_gap=money("amount_gap")), "day_gap")
+
+    def items(rows: DataFrame, row_id: str, number: str, amount: str, day: str) -> DataFrame:
+        cents = f"cast({amount} * 100 AS decimal(28, 0))"
+        return rows.select(*named(id=row_id, key=empty_to_null(last_digits(number)), amount=cents, day=f"unix_date({day})"))
+
+    deposits = items(deposit_lines(lines, "amount != 0"), "line_id", "recon_key", "amount", "deposit_date")
+    batches = items(batch_totals(remittances), "batch_id", "trace_number", "net", "date_paid")
+    pairs = pair_closest(deposits, batches, amount_limit=100 * AMOUNT_TOLERANCE, day_limit=60)
+    return pairs.select(*named(line_id="left_id", batch_id="right_id", amount_gap=money("amount_gap / 100")), "day_gap")
 
 
 def amount_only_match(spark: SparkSession, data_dir: str, first_day: date = date(2017, 1, 1)) -> DataFrame:

@@ -65,7 +65,7 @@ def flag_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, marked, keys).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Add aggregates of each row's group. A window would bring the whole group to one task; this does not."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
 

@@ -1,22 +1,12 @@
-"""One-to-one pairing of two row sets."""
+"""Pair rows that nothing but their order tells apart."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import as_rows, named, record
-from tallyhouse.operators.joins import Near, drop_listed, near_join, spread_join, with_group_values
-from tallyhouse.operators.ranking import first_per_key, number_by_id
+from tallyhouse.functions.expressions import named
+from tallyhouse.operators.ranking import number_by_id
 from tallyhouse.operators.stacking import stack
-from tallyhouse.sources.folders import cut_lineage
-
-# A key with at most this many conceivable pairs is settled in one step, inside one task.
-SMALL_KEY_PAIRS = 100_000
-
-_ITEM = ("id", "key", "amount", "day")
-_KIND = ("is_left", "key", "amount", "day")
-_GAPS = {"amount_gap": "abs(left_amount - right_amount)", "day_gap": "abs(left_day - right_day)"}
-_PAIR = ("amount_gap", "day_gap", "left_id", "right_id")
 
 
 def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
@@ -27,112 +17,7 @@ def pair_in_order(left: DataFrame, right: DataFrame, keys: Sequence[str], left_i
     sides = stack([
         left.selectExpr(*keys, "true AS _is_left", f"{left_id} AS _id"),
         right.selectExpr(*keys, "false AS _is_left", f"{right_id} AS _id"),
-    ]).dropna(subset=list(keys))
-    numbered = number_by_id(sides, [*keys, "_is_left"], "_id", "occurrence")
+    ])
+    numbered = number_by_id(sides.dropna(subset=list(keys)), [*keys, "_is_left"], "_id", "occurrence")
     ids = {left_id: "max(_id) FILTER (WHERE _is_left)", right_id: "max(_id) FILTER (WHERE NOT _is_left)"}
     return numbered.groupBy(*keys, "occurrence").agg(*named(**ids)).dropna(subset=list(ids))
-
-
-def pair_closest(
-    left: DataFrame, right: DataFrame, amount_limit: int, day_limit: int, small_key_pairs: int = SMALL_KEY_PAIRS
-) -> DataFrame:
-    """Pair rows greedily, closest first, so that no row is used twice.
-
-    Both sides have the columns ``id``, ``key``, ``amount`` and ``day`` (a number). Rows with the same key
-    are candidates if both gaps are below their limits. The result is what one gets by walking through the
-    candidates in order of ``amount_gap``, ``day_gap``, ``left_id`` and ``right_id``, which are its columns,
-    and accepting each whose rows are both still free.
-
-    Keys of a checked, small size are walked just so. The others go through distributed passes, each of
-    which accepts pairs that the walk is sure to accept, until they too are small.
-    """
-    tolerances = (Near("left_amount", "right_amount", amount_limit), Near("left_day", "right_day", day_limit))
-    free = stack([
-        left.selectExpr("true AS is_left", *_ITEM),
-        right.selectExpr("false AS is_left", *_ITEM),
-    ]).dropna()
-    accepted = []
-    while True:
-        sized = with_group_values(free, ["key"], pairs="double(count_if(is_left)) * count_if(NOT is_left)")
-        sized = cut_lineage(sized.where("pairs > 0"))
-        accepted.append(_walk(sized.where(f"pairs <= {small_key_pairs}"), tolerances))
-        crowded = sized.where(f"pairs > {small_key_pairs}").drop("pairs")
-        if crowded.isEmpty():
-            return stack(accepted)
-        certain, free = _accept_certain_pairs(crowded, tolerances)
-        accepted.append(certain)
-
-
-def _side(items: DataFrame, side: str) -> DataFrame:
-    own = items.where("is_left" if side == "left" else "NOT is_left")
-    return own.selectExpr("key", *(f"{name} AS {side}_{name}" for name in ("id", "amount", "day")))
-
-
-def _candidates(items: DataFrame, tolerances: Sequence[Near]) -> DataFrame:
-    pairs = near_join(_side(items, "left"), _side(items, "right"), ["key"], tolerances)
-    return pairs.select("*", *named(**_GAPS))
-
-
-def _walk(items: DataFrame, tolerances: Sequence[Near]) -> DataFrame:
-    """The greedy walk itself, over keys whose candidates are known to be few."""
-    ranked = _candidates(items, tolerances).groupBy("key").agg(
-        *named(ranked=f"sort_array(collect_list(struct({', '.join(_PAIR)})))")
-    )
-    is_used = "exists(taken, t -> t.left_id = pair.left_id OR t.right_id = pair.right_id)"
-    walk = f"aggregate(ranked, slice(ranked, 1, 0), (taken, pair) -> if({is_used}, taken, taken || array(pair)))"
-    return ranked.selectExpr(f"inline({walk})")
-
-
-def _accept_certain_pairs(items: DataFrame, tolerances: Sequence[Near]) -> tuple[DataFrame, DataFrame]:
-    """One distributed pass: the pairs that are certain now, and the rows that may still find a partner.
-
-    Rows that differ only in id form a kind, named by its least id, so a million equal rows count as one
-    candidate. The best pair of each key is always certain, which makes every pass gain ground.
-    """
-    kinds = items.groupBy(*_KIND).agg(*named(id="min(id)"))
-    choices = cut_lineage(_first_choices(_candidates(kinds, tolerances)))
-    hopeful = spread_join(items, choices.select(*_KIND, "kind"), _KIND)
-    seats = spread_join(hopeful, _certain_blocks(choices), ["is_left", "kind"], where="is_closed OR id = kind")
-    seats = cut_lineage(seats.select("block", "is_left", *_ITEM))
-    pairs = pair_in_order(
-        seats.where("is_left").selectExpr("block", "id AS left_id"),
-        seats.where("NOT is_left").selectExpr("block", "id AS right_id"),
-        ["block"], "left_id", "right_id",
-    )
-    for side in ("left", "right"):
-        pairs = pairs.join(_side(seats, side).drop("key"), f"{side}_id")
-    pairs = cut_lineage(pairs.select(*named(**_GAPS), "left_id", "right_id"))
-    used = pairs.selectExpr(as_rows([record(is_left="true", id="left_id"), record(is_left="false", id="right_id")]))
-    return pairs, drop_listed(hopeful, used, ["is_left", "id"]).drop("kind")
-
-
-def _first_choices(candidates: DataFrame) -> DataFrame:
-    """For each kind, the kinds at its smallest gaps: at most four, as each gap has two directions."""
-    ends = candidates.selectExpr("key", *_GAPS, as_rows([
-        record(is_left="true", kind="left_id", amount="left_amount", day="left_day", other="right_id"),
-        record(is_left="false", kind="right_id", amount="right_amount", day="right_day", other="left_id"),
-    ]))
-    by_gap = ends.groupBy(*_KIND, "kind", *_GAPS).agg(*named(choices="sort_array(collect_list(other))"))
-    return first_per_key(by_gap, [*_KIND, "kind"], list(_GAPS))
-
-
-def _certain_blocks(choices: DataFrame) -> DataFrame:
-    """The kinds whose rows can be paired now, by block.
-
-    A block is closed if all its left kinds choose exactly its right kinds and the reverse. Then only ids
-    decide, and its rows pair up in order. Otherwise the least ids pair up if each prefers the other.
-    """
-    lefts = choices.where("is_left").selectExpr("kind AS left_id", "choices AS rights", "explode(choices) AS right_id")
-    rights = choices.where("NOT is_left").selectExpr("kind AS right_id", "choices AS lefts")
-    mutual = spread_join(lefts, rights, ["right_id"], where="array_contains(lefts, left_id)")
-    blocks = mutual.groupBy("lefts", "rights").agg(*named(
-        is_closed="count(*) = size(lefts) * size(rights)",
-        least_agree="bool_or(left_id = lefts[0] AND right_id = rights[0])",
-    ))
-    sides = blocks.where("least_agree").selectExpr(
-        "lefts[0] AS block",
-        "is_closed",
-        as_rows([record(is_left="true", kinds="lefts"), record(is_left="false", kinds="rights")]),
-    )
-    seated_kinds = "if(is_closed, kinds, slice(kinds, 1, 1))"
-    return sides.selectExpr("block", "is_closed", "is_left", f"explode({seated_kinds}) AS kind")

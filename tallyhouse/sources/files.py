@@ -5,7 +5,8 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.documents import is_json_object, parse_object
 from tallyhouse.functions.expressions import named
@@ -15,6 +16,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -22,7 +24,12 @@ _CSV_DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write UTF-8 CSV files with headers to a new location, with a folder per value of ``folders``."""
+    """Write UTF-8 CSV files with headers to a new location, with a folder per value of ``folders``.
+
+    Lists and structs are written as JSON.
+    """
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | StructType)]
+    rows = rows.withColumns({name: F.to_json(name) for name in nested})
     rows.write.options(**_CSV_DIALECT, lineSep="\n").partitionBy(*folders).csv(path)
 
 

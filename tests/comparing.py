@@ -46,12 +46,19 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The same columns, types and rows as a DuckDB query."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """The same columns, types and rows as a DuckDB query. Returns the number of rows."""
     expected = query_tables(data_dir, sql)
     types = [_SPARK_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(rows_of(result), expected.fetchall())
+    rows = rows_of(result)
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After ``collect`` it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _agree(got, wanted) -> bool:
