@@ -1,10 +1,11 @@
 """Frozen copies of the finance tables, so that audited and closed periods never change."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import on_days
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.laboratory.cash import original_lines
@@ -26,7 +27,7 @@ CLOSING_DAYS = timedelta(3)
 
 def known_by(rows: DataFrame, arrival: str, as_of: date) -> DataFrame:
     """The rows whose ``arrival`` time falls on or before a date."""
-    return rows.where(f"{arrival} <= {literal(datetime.combine(as_of, time.max))}")
+    return rows.where(on_days(arrival, last=as_of))
 
 
 def finance_tables(tables: Tables, as_of: date) -> dict[str, DataFrame]:
@@ -41,9 +42,8 @@ def finance_tables(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 
 def splice_history(frozen: DataFrame, live: DataFrame, moment: str, cutover: date) -> DataFrame:
     """Frozen rows from before the cut-over and live rows from then on, labelled by ``origin``."""
-    boundary = literal(datetime.combine(cutover, time.min))
-    parts = {"frozen": frozen.where(f"{moment} < {boundary}"), "live": live.where(f"{moment} >= {boundary}")}
-    return stack_labelled(parts, "origin")
+    is_open = on_days(moment, first=cutover)
+    return stack_labelled({"frozen": frozen.where(f"NOT {is_open}"), "live": live.where(is_open)}, "origin")
 
 
 def freeze_snapshot(
@@ -84,6 +84,7 @@ def frozen_history_cutover(
     closed_books = Snapshots(spark, output_dir, name="closed_books")
     frozen = Tables(spark, closed_books.freeze(as_of, {"payments": known_by(payments, "loaded_at", as_of)}))
     invoices = orders.groupBy("invoice_id").agg(*named(order_count="count(*)"))
-    return lookup(splice_history(frozen["payments"], payments, "paid_at", cutover), invoices, ["invoice_id"]).selectExpr(
+    history = splice_history(frozen["payments"], payments, "paid_at", cutover)
+    return lookup(history, invoices, ["invoice_id"]).selectExpr(
         "payment_id", "origin", "date(paid_at) AS paid_date", "amount", "coalesce(order_count, 0) AS order_count"
     )

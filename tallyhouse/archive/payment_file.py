@@ -1,10 +1,12 @@
 """One stored file of all remittance lines and cash payments, kept in step with the billing system."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import named, one_of
 from tallyhouse.laboratory.cash import NET_CASH
-from tallyhouse.operators.merging import merge_rows
+from tallyhouse.operators.merging import count_actions, merge_rows
 from tallyhouse.operators.stacking import stack_labelled
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.folders import cut_lineage
@@ -13,6 +15,8 @@ from tallyhouse.sources.tables import read_tables
 PAYMENT_FILE = "payment_file"
 RECORD_COLUMNS = ("record_type", "record_id", "amount", "reference")
 
+_log = logging.getLogger(__name__)
+
 
 def payment_records(remittances: DataFrame, payments: DataFrame) -> DataFrame:
     """Both kinds of record in one shape, and whether each ``is_withdrawn`` or ``is_refund``."""
@@ -39,7 +43,8 @@ def payment_records(remittances: DataFrame, payments: DataFrame) -> DataFrame:
 
 def import_payment_file(store: Store, records: DataFrame) -> None:
     """Start the stored file from existing records. Its refunds are taken to still lack their reference."""
-    store.write(PAYMENT_FILE, records.selectExpr(*RECORD_COLUMNS, "is_refund AS lacks_reference", "'kept' AS merge_action"))
+    imported = records.selectExpr(*RECORD_COLUMNS, "is_refund AS lacks_reference", "'kept' AS merge_action")
+    store.write(PAYMENT_FILE, imported)
 
 
 def merge_payment_file(store: Store, records: DataFrame) -> dict[str, int]:
@@ -58,7 +63,8 @@ def merge_payment_file(store: Store, records: DataFrame) -> dict[str, int]:
         update_when="source.is_refund AND (stored.lacks_reference OR NOT stored.reference <=> source.reference)",
         updates={"reference": "source.reference", "lacks_reference": "false"},
     ))
-    counts = dict.fromkeys(("inserted", "deleted", "updated", "kept"), 0) | dict(merged.groupBy("action").count().collect())
+    counts = count_actions(merged)
+    _log.info("merge into %s: %s", PAYMENT_FILE, counts)
     if counts["kept"] < sum(counts.values()):
         remaining = merged.where("action != 'deleted'").withColumnRenamed("action", "merge_action")
         store.write(PAYMENT_FILE, remaining, notes=counts)

@@ -24,15 +24,14 @@ DEBIT_CODES = ("475", "495", "555", "661", "699")
 DEPOSIT_DATE = "date(if(feed = 'bank', posted_at - INTERVAL 8 HOURS, posted_at))"
 
 
-def deposit_lines(lines: DataFrame, where: str = "true") -> DataFrame:
-    """The statement, lockbox and direct-feed lines that meet a condition, once each, with ``deposit_date``."""
-    dated = lines.where("feed != 'gateway'").selectExpr("*", f"{DEPOSIT_DATE} AS deposit_date")
-    return dated.where(where).dropDuplicates(["line_id"])
+def distinct_lines(lines: DataFrame, where: str) -> DataFrame:
+    """The lines that meet a condition, once each, with their ``deposit_date``."""
+    return lines.selectExpr("*", f"{DEPOSIT_DATE} AS deposit_date").where(where).dropDuplicates(["line_id"])
 
 
 def open_deposits(lines: DataFrame, first_day: date = FIRST_OPEN_DAY) -> DataFrame:
     """The deposits that the matchers work on, with every identifier that they try."""
-    return deposit_lines(lines, f"deposit_date >= {literal(first_day)}").selectExpr(
+    return distinct_lines(lines, f"feed != 'gateway' AND deposit_date >= {literal(first_day)}").selectExpr(
         "line_id", "deposit_date", "amount AS deposit_amount",
         "account_no", "recon_key", "bank_ref", "check_numbers", "transfer_id",
     )
@@ -48,7 +47,7 @@ def consolidate_feeds(lines: DataFrame, cutover: date = FEED_CUTOVER) -> DataFra
         END"""
     # Lockbox day totals, sweeps and transfers between own accounts show money that other lines brought.
     repeats_other_money = "feed = 'bank' AND (type_code IN ('115', '275') OR contains(memo, 'TRSF TO'))"
-    return deposit_lines(lines, is_the_record).selectExpr(
+    return distinct_lines(lines, is_the_record).selectExpr(
         "line_id",
         "feed",
         "deposit_date",
@@ -61,7 +60,7 @@ def consolidate_feeds(lines: DataFrame, cutover: date = FEED_CUTOVER) -> DataFra
 
 def card_transactions(lines: DataFrame) -> DataFrame:
     """The card processor's charges, refunds and adjustments, once each, and whether each ``is_paid_out``."""
-    transactions = lines.where("feed = 'gateway' AND type_code != 'transfer'").dropDuplicates(["line_id"])
+    transactions = distinct_lines(lines, "feed = 'gateway' AND type_code != 'transfer'")
     return flag_listed(transactions, lines.where("feed = 'bank'"), ["transfer_id"], "is_paid_out")
 
 
@@ -74,13 +73,12 @@ def card_deposits(lines: DataFrame, payout_corrections: Mapping[int, int] | None
         corrected = f"coalesce({decode('transfer_id', payout_corrections)}, transfer_id)"
         lines = lines.withColumn("transfer_id", F.expr(corrected))
     deposit = named(
-        deposit_date="date(posted_at)",
         direction=decode("type_code", {"charge": "Payment", "refund": "Refund"}, otherwise="Other"),
         single_line="if(type_code = 'refund', NULL, line_id)",
     )
     return (
         card_transactions(lines).where("is_paid_out")
-        .groupBy("transfer_id", "recon_key", *deposit)
+        .groupBy("transfer_id", "recon_key", "deposit_date", *deposit)
         .agg(*named(line_id="min(line_id)", deposit_amount=money_total("amount"), fee=money_total("fee")))
         .select("line_id", "transfer_id", "recon_key", "deposit_date", "direction", "deposit_amount", "fee")
     )
@@ -89,7 +87,8 @@ def card_deposits(lines: DataFrame, payout_corrections: Mapping[int, int] | None
 def control_lockbox(lines: DataFrame) -> DataFrame:
     """Per deposit date, the lockbox's checks against the day totals that the direct feed reports for them."""
     is_check = "feed = 'lockbox'"
-    days = deposit_lines(lines, f"{is_check} OR (feed = 'bank' AND type_code = '115')").groupBy("deposit_date").agg(*named(
+    both_sides = distinct_lines(lines, f"{is_check} OR (feed = 'bank' AND type_code = '115')")
+    days = both_sides.groupBy("deposit_date").agg(*named(
         checks=f"count_if({is_check})",
         check_total=money_total("amount", where=is_check),
         bank_lines=f"count_if(NOT {is_check})",

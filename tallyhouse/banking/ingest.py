@@ -40,7 +40,8 @@ def sort_out(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
         record(outcome=outcome, line_count=f"copies - {repeats}"),
         record(outcome="'repeat'", line_count=repeats),
     ])
-    return flag_listed(copies, known_ids, ["line_id"], "is_known").selectExpr(*columns, outcomes).where("line_count > 0")
+    flagged = flag_listed(copies, known_ids, ["line_id"], "is_known")
+    return flagged.selectExpr(*columns, outcomes).where("line_count > 0")
 
 
 def accepted_lines(store: Store) -> DataFrame:
@@ -50,10 +51,12 @@ def accepted_lines(store: Store) -> DataFrame:
 
 def rejected_lines(store: Store) -> DataFrame:
     """The lines that were set aside, with the reason as ``outcome``."""
-    return store.read(LOADED_LINES, store.partitions(LOADED_LINES) - {"accepted"})
+    return store.read(LOADED_LINES, store.partitions(LOADED_LINES).keys() - {"accepted"})
 
 
-def load_bank_files(spark: SparkSession, incoming_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_bank_files(
+    spark: SparkSession, incoming_dir: str, output_dir: str | None = None, line_ending: str = "\n"
+) -> DataFrame:
     """Load the bank files that have arrived since the last run, and report on all lines loaded so far.
 
     Accepted and rejected lines are stored in separate folders by one commit, so they always add up.
@@ -61,13 +64,12 @@ def load_bank_files(spark: SparkSession, incoming_dir: str, output_dir: str | No
     store = Store(spark, output_dir)
 
     def load(batch: Batch) -> None:
-        if batch.is_pending(LOADED_LINES):
-            earlier = store.read(LOADED_LINES, ["accepted", "no_amount"]) if store.latest(LOADED_LINES) else None
-            lines = sort_out(batch.rows, batch.rows.limit(0) if earlier is None else earlier)
-            store.add(LOADED_LINES, lines, by_label("outcome"), notes=batch.notes)
+        is_first_load = store.latest(LOADED_LINES) is None
+        known = batch.rows.where("false") if is_first_load else store.read(LOADED_LINES, ["accepted", "no_amount"])
+        batch.append(LOADED_LINES, sort_out(batch.rows, known), by_label("outcome"))
 
     files = spark.readStream.schema(file_schema().add("raw_line", "string")).options(
-        **csv_options(unreadable_column="raw_line"), recursiveFileLookup=True
+        **csv_options(line_ending, unreadable_column="raw_line"), recursiveFileLookup=True
     )
     process_arrivals(files.csv(incoming_dir), store, LOADED_LINES, load)
     return store.read(LOADED_LINES).groupBy("feed", "outcome").agg(*named(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.banking.batches import batch_totals
-from tallyhouse.banking.feeds import deposit_lines
+from tallyhouse.banking.feeds import distinct_lines
 from tallyhouse.banking.matching import AMOUNT_TOLERANCE
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.numbers import money
@@ -22,7 +22,7 @@ def match_by_amount(lines: DataFrame, remittances: DataFrame, first_day: date) -
     is_untraced_credit = f"""
         type_code = '165' AND coalesce(recon_key, '') = '' AND amount != 0
         AND deposit_date >= {literal(first_day)}"""
-    deposits = deposit_lines(lines, is_untraced_credit).select(
+    deposits = distinct_lines(lines, is_untraced_credit).select(
         "line_id", "deposit_date", *named(deposit_amount="amount", net=money("amount"))
     )
     batches = batch_totals(remittances).select("batch_id", "date_paid", *named(net=money("all_paid - adjustments")))
@@ -34,20 +34,16 @@ def match_by_amount(lines: DataFrame, remittances: DataFrame, first_day: date) -
 def pair_checks(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """Posted checks and lockbox lines of one day and amount, paired in the order of their ids."""
     posted = unvoided(payments, ["chck"]).selectExpr("payment_id", "date(paid_at) AS check_date", "amount")
-    banked = deposit_lines(lines, "feed = 'lockbox'").selectExpr("line_id", "deposit_date AS check_date", "amount")
+    banked = distinct_lines(lines, "feed = 'lockbox'").selectExpr("line_id", "deposit_date AS check_date", "amount")
     pairs = pair_in_order(posted, banked, ["check_date", "amount"], "payment_id", "line_id")
     return pairs.selectExpr("payment_id", "line_id", "check_date", "amount", "int(occurrence) AS occurrence")
 
 
 def match_strictly(lines: DataFrame, remittances: DataFrame) -> DataFrame:
     """Deposits and batches that end in the same digits, each used once, the closest pairs first."""
-
-    def items(rows: DataFrame, row_id: str, number: str, amount: str, day: str) -> DataFrame:
-        cents = f"cast({amount} * 100 AS decimal(28, 0))"
-        return rows.select(*named(id=row_id, key=empty_to_null(last_digits(number)), amount=cents, day=f"unix_date({day})"))
-
-    deposits = items(deposit_lines(lines, "amount != 0"), "line_id", "recon_key", "amount", "deposit_date")
-    batches = items(batch_totals(remittances), "batch_id", "trace_number", "net", "date_paid")
+    funded = distinct_lines(lines, "feed != 'gateway' AND amount != 0")
+    deposits = _contenders(funded, "line_id", "recon_key", "amount", "deposit_date")
+    batches = _contenders(batch_totals(remittances), "batch_id", "trace_number", "net", "date_paid")
     pairs = pair_closest(deposits, batches, amount_limit=100 * AMOUNT_TOLERANCE, day_limit=60)
     return pairs.select(*named(line_id="left_id", batch_id="right_id", amount_gap=money("amount_gap / 100")), "day_gap")
 
@@ -65,3 +61,12 @@ def pair_equal_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_to_one_deposit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile strictly: where deposits and batches compete, the smallest gap in amount, then days, wins."""
     return match_strictly(*read_tables(spark, data_dir, "bank_lines", "remittances"))
+
+
+def _contenders(rows: DataFrame, row_id: str, number: str, amount: str, day: str) -> DataFrame:
+    return rows.select(*named(
+        id=row_id,
+        key=empty_to_null(last_digits(number)),
+        amount=f"cast({amount} * 100 AS decimal(28, 0))",
+        day=f"unix_date({day})",
+    ))

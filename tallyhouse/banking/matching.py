@@ -12,7 +12,8 @@ from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.text import after_dash, before, empty_to_null, last_digits, strip_zeros
 from tallyhouse.laboratory.cash import MONEY_IN, unvoided
 from tallyhouse.operators.cascade import MatchStep, match_cascade
-from tallyhouse.operators.joins import Near, lookup, near_join, spread_join
+from tallyhouse.operators.joins import Near, drop_listed, near_join, spread_join
+from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import read_tables
 
@@ -104,19 +105,20 @@ def match_wires(deposits: DataFrame, payments: DataFrame) -> DataFrame:
 
 def match_bulk_checks(deposits: DataFrame, batches: DataFrame, payments: DataFrame) -> DataFrame:
     """Each check of a bulk deposit and the insurer batches or, failing those, posted checks that it pays."""
-    checks = deposits.selectExpr(
-        "line_id", "deposit_date", "explode(array_distinct(check_numbers)) AS check_number"
-    ).where("check_number != ''")
-    batch_checks = batches.selectExpr("*", f"{strip_zeros(after_dash('trace_number'))} AS check_number")
-    posted_checks = receipts(payments, BULK_METHODS).selectExpr(
-        "*", f"{strip_zeros(after_dash('transaction_id'))} AS open_check"
-    )
-    tried = near_join(checks, batch_checks, ["check_number"], [_paid_within(30)], "left")
-    tried = tried.selectExpr("*", "if(batch_id IS NULL, check_number, NULL) AS open_check")
-    matched = lookup(tried, posted_checks, ["open_check"])
-    return matched.where("batch_id IS NOT NULL OR transaction_id IS NOT NULL").selectExpr(
-        "line_id", "check_number", "batch_id", "transaction_id", "coalesce(batch_paid, receipt_amount) AS matched_amount"
+
+    def by_check(rows: DataFrame, number: str, amount: str) -> DataFrame:
+        return rows.select("*", *named(check_number=strip_zeros(after_dash(number)), matched_amount=amount))
+
+    check = ["line_id", "check_number"]
+    listed = deposits.selectExpr("line_id", "deposit_date", "explode(array_distinct(check_numbers)) AS check_number")
+    checks = listed.where("check_number != ''")
+    remitted = near_join(checks, by_check(batches, "trace_number", "batch_paid"), ["check_number"], [_paid_within(30)])
+    posted = spread_join(
+        drop_listed(checks, remitted, check),
+        by_check(receipts(payments, BULK_METHODS), "transaction_id", "receipt_amount"),
+        ["check_number"],
     )
+    return stack([remitted, posted]).select(*check, "batch_id", "transaction_id", "matched_amount")
 
 
 def match_by_hand(lines: DataFrame, batches: DataFrame) -> DataFrame:

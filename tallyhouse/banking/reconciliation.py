@@ -1,6 +1,6 @@
 """The whole bank reconciliation: feeds, matchers and verdicts as stored stages, and the reports on them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from tallyhouse.functions.expressions import array_of, decode, first_label, lite
 from tallyhouse.functions.numbers import money, money_total, ratio
 from tallyhouse.laboratory.cash import original_lines, unvoided
 from tallyhouse.laboratory.network import with_network
-from tallyhouse.operators.joins import drop_listed, flag_listed, lookup, spread_join, with_group_values
+from tallyhouse.operators.allocation import split_evenly
+from tallyhouse.operators.joins import drop_listed, flag_listed, lookup, spread_join
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.stacking import fill_zeros, stack, stack_labelled
 from tallyhouse.plans.layouts import by_date
@@ -35,7 +36,7 @@ def stack_matches(
 ) -> DataFrame:
     """All matches in one shape. A match names a batch, or a transaction id and the pay methods summed."""
 
-    def receipt(amount: str, methods: Sequence[str]) -> list[str]:
+    def receipt(amount: str, methods: Iterable[str]) -> list[str]:
         return ["line_id", "transaction_id", f"{amount} AS recorded", f"{array_of(methods)} AS pay_methods"]
 
     batch = ["line_id", "batch_id", "batch_paid AS recorded", "adjustments AS adjustment"]
@@ -51,7 +52,7 @@ def stack_matches(
     return stack_labelled(branches, "match_source")
 
 
-def judge_deposits(
+def give_verdicts(
     bank: DataFrame, cards: DataFrame, identifiers: DataFrame, matches: DataFrame, first_day: date
 ) -> DataFrame:
     """Every deposit with its best source of matches, what that source recorded, and the difference."""
@@ -108,10 +109,8 @@ def expand_matches(
         ["transaction_id", "pay_method"],
     )
     items = orders.where("bill_type IN ('in', 'cc') AND invoice_id IS NOT NULL").select("invoice_id", "order_id")
-    from_payments = lookup(posted, with_group_values(items, ["invoice_id"], shares="count(*)"), ["invoice_id"])
-    from_payments = from_payments.selectExpr(
-        *chosen.columns, "payment_id", "order_id", "double(amount) / coalesce(shares, 1) AS amount"
-    )
+    posted = posted.selectExpr(*chosen.columns, "payment_id", "invoice_id", "double(amount) AS amount")
+    from_payments = split_evenly(posted, items, "invoice_id", "amount").drop("invoice_id")
 
     order_facts = with_network(orders, sheets).selectExpr(
         "order_id", "if(bill_type = 'in', network, NULL) AS network", "date(completed_at) AS completed_date"
@@ -167,7 +166,7 @@ def reconciliation_stages(first_day: date = feeds.FIRST_OPEN_DAY) -> tuple[Stage
         Stage("deposit_matches", stack_matches, tuple(matcher.name for matcher in matchers)),
         Stage(
             "deposit_reconciliation",
-            judge_deposits,
+            give_verdicts,
             ("bank_feeds_consolidate", "card_gateway_deposits", "open_deposits", "deposit_matches"),
             columns=RECONCILIATION_COLUMNS,
             options=since,

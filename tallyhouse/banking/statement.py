@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.banking import rulebook
-from tallyhouse.banking.feeds import DEBIT_CODES, deposit_lines
+from tallyhouse.banking.feeds import DEBIT_CODES, distinct_lines
 from tallyhouse.banking.traces import TraceRule, extract_traces
 from tallyhouse.functions.expressions import literal, named, one_of
 from tallyhouse.functions.text import after, before
@@ -19,7 +19,7 @@ _DIRECTION = "if(contains(caption, 'Refund'), 'Refund', 'Payment')"
 
 def parse_statement(lines: DataFrame, rules: Sequence[TraceRule]) -> DataFrame:
     """The credits with a memo in the statement and direct feeds, each with its trace, sender and class."""
-    credits = deposit_lines(lines, f"feed IN ('upload', 'bank') AND {_IS_CREDIT} AND NOT contains(memo, 'BANKCARD')")
+    credits = distinct_lines(lines, f"feed IN ('upload', 'bank') AND {_IS_CREDIT} AND NOT contains(memo, 'BANKCARD')")
     return extract_traces(credits, rules).select("line_id", "trace", *named(
         company_id=f"coalesce({_COMPANY_ID}, 'No COID')",
         revenue_class="coalesce(hand_tag, 'revenue')",
@@ -31,7 +31,8 @@ def parse_all_feeds(lines: DataFrame, rules: Sequence[TraceRule]) -> DataFrame:
     """The credits of all three bank feeds with their traces, the rule that found each, and finer classes."""
     is_card_settlement = f"memo LIKE ANY ({', '.join(map(literal, rulebook.CARD_SETTLEMENTS))})"
     is_lockbox_total = "startswith(caption, 'Lockbox Deposit Credit')"
-    credits = deposit_lines(lines, f"{_IS_CREDIT} AND ({is_card_settlement} OR {is_lockbox_total}) IS NOT TRUE")
+    is_own_money = f"({is_card_settlement} OR {is_lockbox_total}) IS NOT TRUE"
+    credits = distinct_lines(lines, f"feed != 'gateway' AND {_IS_CREDIT} AND {is_own_money}")
     is_not_revenue = f"type_code IS NULL AND {_mentions_any(rulebook.NON_REVENUE_PHRASES)}"
     return extract_traces(credits, rules).select("line_id", "feed", "deposit_date", "rule_no", "trace", *named(
         company_id=f"coalesce({_COMPANY_ID}, if(feed = 'lockbox', account_no, NULL), 'No COID')",

@@ -29,7 +29,9 @@ def flatten_dimensions(models: DataFrame, project: str) -> DataFrame:
     """One row for each dimension of each explore of a project's models."""
     explores = models.where(f"project_name = {literal(project)}").selectExpr("name", "explode(explores) AS explore")
     return explores.selectExpr(
-        "name AS model_name", "explore.name AS explore_name", "explode(explore.fields.dimensions.name) AS dimension_name"
+        "name AS model_name",
+        "explore.name AS explore_name",
+        "explode(explore.fields.dimensions.name) AS dimension_name",
     )
 
 
@@ -40,7 +42,8 @@ def favorite_names(users: DataFrame, contents: DataFrame, favorites: DataFrame)
         content_metadata_id="id", content_kind=decode("content_type", CONTENT_KINDS), content_name="name"
     ))
     marked = spread_join(favorites.distinct(), enabled, ["user_id"]).select("email", "content_metadata_id")
-    return spread_join(marked, items.dropna().distinct(), ["content_metadata_id"]).drop("content_metadata_id").distinct()
+    named_favorites = spread_join(marked, items.dropna().distinct(), ["content_metadata_id"])
+    return named_favorites.drop("content_metadata_id").distinct()
 
 
 def catalog_dimensions_export(

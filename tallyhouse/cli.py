@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
@@ -60,6 +61,8 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or print its result."""
     request = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     job = all_jobs()[request.job]
     given = {parameter.name: getattr(request, parameter.name) for parameter in _options_of(job)}
     result = job(create_session(request.local), **{name: value for name, value in given.items() if value is not None})

@@ -1,4 +1,4 @@
-"""Default values shared by jobs. No job reads the wall clock, so a rerun gives the same answer."""
+"""Default values shared by jobs. No figure depends on the wall clock, so a rerun gives the same answer."""
 
 from datetime import date
 

@@ -1,9 +1,10 @@
 """Dates of zoneless UTC timestamps. Nothing here depends on the session's time zone."""
 
 from collections.abc import Iterable
+from datetime import date, datetime, time
 
 from tallyhouse.defaults import FISCAL_MONTH_OFFSET
-from tallyhouse.functions.expressions import case, literal
+from tallyhouse.functions.expressions import case, literal, within
 
 
 def period_start(moment: str, period: str) -> str:
@@ -21,6 +22,11 @@ def week_start(moment: str) -> str:
     return period_start(moment, "week")
 
 
+def on_days(moment: str, first: date | None = None, last: date | None = None) -> str:
+    """True if a timestamp falls on the days ``first`` through ``last``, in a form that a scan can use."""
+    return within(moment, first and datetime.combine(first, time.min), last and datetime.combine(last, time.max))
+
+
 def days_between(earlier: str, later: str) -> str:
     """Calendar days from one date or timestamp to another."""
     return f"datediff(date({later}), date({earlier}))"

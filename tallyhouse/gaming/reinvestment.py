@@ -74,6 +74,8 @@ def market_kpi_report(spark: SparkSession, data_dir: str, rates: Mapping[str, fl
     return market_months(revenue_days(*read_tables(spark, data_dir, *_TABLES)), rates)
 
 
-def player_bonus_budget(spark: SparkSession, data_dir: str, target_level: Decimal | float = Decimal("0.25")) -> DataFrame:
+def player_bonus_budget(
+    spark: SparkSession, data_dir: str, target_level: Decimal | float = Decimal("0.25")
+) -> DataFrame:
     """Size each player's next bonus, from 5 to 100, by the share of their revenue that may be given back."""
     return bonus_budgets(revenue_days(*read_tables(spark, data_dir, *_TABLES)), target_level)

@@ -1,13 +1,13 @@
 """Play and account activity laid out along the calendar, and the wagers behind a month."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import EXTRACT_DATE, FISCAL_MONTH_OFFSET
-from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.expressions import as_rows, case, decode, named, record, within
+from tallyhouse.functions.dates import month_start, on_days
+from tallyhouse.functions.expressions import as_rows, case, decode, named, record
 from tallyhouse.functions.grains import grains_of
 from tallyhouse.functions.numbers import money, money_total, ratio
 from tallyhouse.gaming.activity import GGR, settled_play
@@ -43,7 +43,9 @@ FIELD_SETS = {
 _PLAYERS = distinct_count_of("player_id")
 
 
-def periods_side_by_side(play: DataFrame, row_grain: str, column_grain: str, periods: Sequence[str] | None) -> DataFrame:
+def periods_side_by_side(
+    play: DataFrame, row_grain: str, column_grain: str, periods: Sequence[str] | None
+) -> DataFrame:
     """Gross revenue and players per site, currency and row grain, with columns for each period.
 
     Without ``periods`` every period that occurs gets its columns; the calendar bounds their number.
@@ -58,14 +60,18 @@ def periods_side_by_side(play: DataFrame, row_grain: str, column_grain: str, per
 
 def promotion_days(players: DataFrame, wagers: DataFrame, before: DateRange, promotion: DateRange) -> DataFrame:
     """Stakes and players of two date ranges, lined up by the day's number within its range."""
+    ranges = {"pre": before, "promo": promotion}
     # A local day lies within a day of the same UTC date. Saying so lets the scan skip all other wagers.
-    nearby = " OR ".join(
-        within("played_at", datetime.combine(first - timedelta(1), time.min), datetime.combine(last + timedelta(1), time.max))
-        for first, last in (before, promotion)
+    margin = timedelta(days=1)
+    nearby = " OR ".join(on_days("played_at", first - margin, last + margin) for first, last in ranges.values())
+    days = across_columns(
+        align_ranges(settled_play(players, wagers.where(nearby)), "report_date", ranges),
+        keys=["site", "currency", "day_no"],
+        period="period",
+        periods=list(ranges),
+        measures={"handle": sum_of("stake"), "players": _PLAYERS},
+        column_name="{period}_{measure}",
     )
-    aligned = align_ranges(settled_play(players, wagers.where(nearby)), "report_date", {"pre": before, "promo": promotion})
-    measures = {"handle": sum_of("stake"), "players": _PLAYERS}
-    days = across_columns(aligned, ["site", "currency", "day_no"], "period", ["pre", "promo"], measures, "{period}_{measure}")
     return days.select("*", *named(handle_ratio=ratio("promo_handle", "pre_handle")))
 
 
@@ -80,7 +86,9 @@ def entries_by_grain(events: DataFrame, grains: Sequence[str], fiscal_month_offs
         raise ValueError("choose at least one grain")
     numbered = dict(enumerate(chosen.values()))
     entries = events.selectExpr("entry_id", "player_id", "occurred_at AS moment").distinct()
-    days = entries.groupBy("player_id", *named(day="date(moment)")).agg(*named(moment="min(moment)", entries="count(*)"))
+    days = entries.groupBy("player_id", *named(day="date(moment)")).agg(*named(
+        moment="min(moment)", entries="count(*)"
+    ))
     branches = []
     for rows, within_day in ((entries.selectExpr("*", "1L AS entries"), True), (days, False)):
         buckets = [
@@ -94,7 +102,8 @@ def entries_by_grain(events: DataFrame, grains: Sequence[str], fiscal_month_offs
         *named(moment="min(moment)", entries="sum(entries)", player_count="count(DISTINCT player_id)")
     )
     label = case((f"grain_no = {number}", grain.label) for number, grain in numbered.items())
-    return totals.select(*named(grain=decode("grain_no", dict(enumerate(chosen))), bucket=label), "entries", "player_count")
+    name = decode("grain_no", dict(enumerate(chosen)))
+    return totals.select(*named(grain=name, bucket=label), "entries", "player_count")
 
 
 def period_over_period(

@@ -1,10 +1,11 @@
 """Gaming tables that are kept current without being rebuilt in full."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import literal, named, within
+from tallyhouse.functions.dates import on_days
+from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.plans.expiry import Clock, Served, serve, utc_now
 from tallyhouse.plans.incremental import refresh_newest_days
@@ -21,7 +22,7 @@ def update_wager_days(store: Store, wagers: DataFrame, days_to_redo: int = 1) ->
     run_no = previous.number + 1 if previous else 1
 
     def build(first_day: date | None) -> DataFrame:
-        recent = wagers.where(within("played_at", first_day and datetime.combine(first_day, time.min)))
+        recent = wagers.where(on_days("played_at", first_day))
         days = recent.dropDuplicates(["wager_id"]).groupBy("player_id", *named(report_date="date(played_at)"))
         return days.agg(*named(wager_count="count(*)", bet_amount=money_total("stake"), written_by=str(run_no)))
 

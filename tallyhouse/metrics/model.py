@@ -189,8 +189,9 @@ class Model:
     ) -> DataFrame:
         """The view's rows that pass the filters, once for each combination of dimensions that they belong to."""
         own = view.dimensions
-        rows = sources[view.table].where(all_of(test(f"({own[name]})") for name, test in filters.items() if name in own))
-        rows = rows.select("*", *named(**{_slot(name): own[name] for name in dimensions if name in own}))
+        passes = all_of(test(f"({own[name]})") for name, test in filters.items() if name in own)
+        slots = {_slot(name): own[name] for name in dimensions if name in own}
+        rows = sources[view.table].where(passes).select("*", *named(**slots))
         for link in self._links(view):
             if link.other is came_from:
                 continue

@@ -7,7 +7,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import as_rows, record
-from tallyhouse.operators.joins import Near, near_join
+from tallyhouse.operators.joins import Near, keep_near, near_join
 from tallyhouse.operators.ranking import first_per_key
 
 _ALWAYS = Near("0", "0", 1)
@@ -45,6 +45,6 @@ def match_cascade(left: DataFrame, right: DataFrame, left_id: str, steps: Sequen
         return rows.selectExpr("*", as_rows(forms)).where("_key != ''")
 
     targets = by_step(right, "right")
-    successes = near_join(by_step(left, "left"), targets, keys, tolerances, "left_semi")
+    successes = keep_near(by_step(left, "left"), targets, keys, tolerances)
     winning = first_per_key(successes, [left_id], ["match_step"])
     return near_join(winning, targets, keys, tolerances).select(*left.columns, *right.columns, "match_step")

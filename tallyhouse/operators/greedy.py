@@ -99,7 +99,9 @@ def _group_into_kinds(items: DataFrame, tolerances: Sequence[Near]) -> DataFrame
         f"if(min(distance) {only} = min(distance), min_by(other, distance) {only}, NULL)"
         for only in (f"FILTER (WHERE direction = {direction})" for direction in range(4))
     )
-    linked = ends.groupBy("is_left", "id").agg(*named(links="count(*)", choices=f"sort_array(array_compact({nearest}))"))
+    linked = ends.groupBy("is_left", "id").agg(*named(
+        links="count(*)", choices=f"sort_array(array_compact({nearest}))"
+    ))
     kinds = with_group_values(kinds.join(cut_lineage(linked), ["is_left", "id"]), ["key"], load="sum(size + links / 2)")
     return spread_join(items, kinds.selectExpr(*_KIND, "id AS kind", "choices", "load"), _KIND)
 
@@ -161,4 +163,5 @@ def _mutual_blocks(kinds: DataFrame) -> DataFrame:
         "is_closed",
         as_rows([record(is_left="true", kinds="lefts"), record(is_left="false", kinds="rights")]),
     )
-    return sides.selectExpr("block", "is_closed", "is_left", "explode(if(is_closed, kinds, slice(kinds, 1, 1))) AS kind")
+    seated = "if(is_closed, kinds, slice(kinds, 1, 1))"
+    return sides.selectExpr("block", "is_closed", "is_left", f"explode({seated}) AS kind")

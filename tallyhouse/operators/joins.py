@@ -5,7 +5,7 @@ otherwise.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,10 @@ def spread_join(
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """Add the columns of ``details`` to the rows; a row without a partner gets nulls."""
+    """Add the columns of ``details`` to the rows; a row without a partner gets nulls.
+
+    Only the left side of an outer join can be split, so ``details`` must have few rows per key.
+    """
     return spread_join(rows, details, keys, "left", nulls_match=nulls_match)
 
 
@@ -82,18 +85,30 @@ class Near:
     limit: int | str
 
 
-def near_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerances: Sequence[Near], how: str = "inner"
-) -> DataFrame:
-    """Join rows with equal keys whose numbers are close. ``how`` is any join that keeps the left side.
+def near_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerances: Sequence[Near]) -> DataFrame:
+    """Pair the rows with equal keys whose numbers are close.
 
     Every tolerance adds a grid cell to the keys, and a right row is entered in each cell that it can reach.
     Rows that share a popular key are thus compared with their neighbours only, not all with all.
     """
+    return _join_in_cells(left, right, keys, tolerances, "inner")
+
+
+def keep_near(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerances: Sequence[Near]) -> DataFrame:
+    """The left rows that :func:`near_join` would find a partner for. No pairs are produced."""
+    numbers = {f"_number_{index}": near.right for index, near in enumerate(tolerances)}
+    points = right.select(*keys, *named(**numbers)).distinct()
+    to_points = [replace(near, right=number) for near, number in zip(tolerances, numbers)]
+    return _join_in_cells(left, points, keys, to_points, "left_semi")
+
+
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerances: Sequence[Near], how: str
+) -> DataFrame:
     cells = [f"_cell_{index}" for index in range(len(tolerances))]
     for cell, near in zip(cells, tolerances):
         own, lowest, highest = (
-            f"bigint(floor(({number}) / ({_CELL_WIDTH} * {near.limit})))"
+            f"floor(double({number}) / ({_CELL_WIDTH} * {near.limit}))"
             for number in (near.left, f"({near.right}) - {near.limit}", f"({near.right}) + {near.limit}")
         )
         left = left.selectExpr("*", f"{own} AS {cell}")

@@ -38,3 +38,9 @@ def merge_rows(
             changed = [(f"{action} = 'updated'", updates[column])] if column in updates else []
             values[column] = case([("_is_stored IS NULL", f"source.{column}"), *changed], f"stored.{column}")
     return both.where(f"_is_stored OR {action} = 'inserted'").select(*keys, *named(**values, action=action))
+
+
+def count_actions(merged: DataFrame) -> dict[str, int]:
+    """How many rows of :func:`merge_rows` each action touched."""
+    counts = {action: f"count_if(action = '{action}')" for action in ("inserted", "deleted", "updated", "kept")}
+    return merged.agg(*named(**counts)).first().asDict()

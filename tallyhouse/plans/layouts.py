@@ -1,6 +1,7 @@
 """How a stored table's rows are spread over folders and ordered within files."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,14 @@ class Layout:
     partition: str
     expression: str
     cluster: tuple[str, ...]
-    ranged: bool = False
+    shuffle: Literal["rebalance", "range", "none"] = "rebalance"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column, distributed and sorted for writing."""
         rows = rows.withColumn(self.partition, F.expr(self.expression))
-        if self.ranged:
+        if self.shuffle == "range":
             rows = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), self.partition, *self.cluster)
-        else:
+        elif self.shuffle == "rebalance":
             rows = rows.hint("rebalance", self.partition, *self.cluster[:1])
         return rows.sortWithinPartitions(self.partition, *self.cluster)
 
@@ -43,7 +44,7 @@ def by_date(column: str, *then: str) -> Layout:
 
 def by_day(column: str, *then: str) -> Layout:
     """A folder per day: for tables whose days are replaced. ``then`` divides a large day among tasks."""
-    return Layout(column, column, then, ranged=True)
+    return Layout(column, column, then, shuffle="range")
 
 
 def by_bucket(key: str, buckets: int) -> Layout:
@@ -51,6 +52,11 @@ def by_bucket(key: str, buckets: int) -> Layout:
     return Layout(f"{key}_bucket", f"int(pmod(xxhash64({key}), {buckets}))", ())
 
 
-def by_label(column: str) -> Layout:
-    """A folder per value of a column that holds a few plain words or dates."""
+def by_month(column: str) -> Layout:
+    """A folder per value of a column that holds the first day of a month."""
     return Layout(column, column, ())
+
+
+def by_label(column: str) -> Layout:
+    """A folder per value of a column of which one write holds so few that every task can write to all."""
+    return Layout(column, column, (), shuffle="none")

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.folders import Location, scratch_dir
 from tallyhouse.sources.tables import Tables
 
@@ -29,8 +30,7 @@ class Snapshots:
         if not marker.exists():
             attempt = uuid4().hex
             copy = Tables(self.spark, (self.root / str(as_of) / attempt).path)
-            for name, rows in tables.items():
-                rows.write.parquet(copy.path(name))
+            map_concurrently(self.spark, lambda name: tables[name].write.parquet(copy.path(name)), tables)
             marker.publish_json({"folder": attempt, "tables": list(tables)})
         return self.data_dir(as_of)
 

@@ -1,6 +1,7 @@
 """Jobs made of stored stages that are rebuilt only when they are out of date."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from tallyhouse.plans.store import Store
 from tallyhouse.sources.schemas import conform
 from tallyhouse.sources.tables import Tables
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -125,7 +128,9 @@ def _refresh_stage(stage: Stage, inputs: list[DataFrame], values: list, store: S
     notes = json.loads(json.dumps(stamp, default=str))
     stored = store.latest(stage.name)
     if stored is not None and stored.notes == notes:
+        _log.info("stage %s is up to date", stage.name)
         return Refreshed(store.read(stage.name), values, rebuilt=False)
+    _log.info("building stage %s", stage.name)
     rows = stage.build(*inputs, **stage.options)
     if stage.columns:
         rows = conform(rows, stage.columns, f"stage {stage.name}")

@@ -9,6 +9,9 @@ folder, and a small commit file, published last, names the folders that make up
 Readers follow the latest commit. Nothing is overwritten or removed, and a table has one writer at a time.
 """
 
+import logging
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -23,6 +26,8 @@ from tallyhouse.sources.schemas import check_schema
 
 Notes = Mapping[str, Any]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -45,14 +50,21 @@ class Store:
 
     def latest(self, name: str) -> Commit | None:
         """The table's current version, or ``None`` if no write of it has finished."""
-        commits = self.root / name / "commits"
-        files = commits.names()
-        return Commit(**(commits / files[-1]).read_json()) if files else None
 
-    def partitions(self, name: str) -> set[str]:
-        """The values of the partition column that the table holds."""
+        def is_unused(number: int) -> bool:
+            return not self._commit_file(name, number).exists()
+
+        # Commits are numbered without gaps, so a few probes find the last of any number of them.
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return Commit(**self._commit_file(name, number).read_json()) if number else None
+
+    def partitions(self, name: str) -> Counter[str]:
+        """The values of the partition column that the table holds, each with its number of folders."""
         commit = self.latest(name)
-        return {_partition_of(folder) for folder in commit.folders} if commit and commit.partitioning else set()
+        return Counter(map(_partition_of, commit.folders) if commit and commit.partitioning else ())
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of some partitions."""
@@ -122,9 +134,13 @@ class Store:
             folders=kept + written,
             notes=dict(notes or {}),
         )
-        (self.root / name / "commits" / f"{commit.number:010d}.json").publish_json(asdict(commit))
+        self._commit_file(name, commit.number).publish_json(asdict(commit))
+        _log.info("published version %d of %s/%s", commit.number, self.root.path, name)
         return commit
 
+    def _commit_file(self, name: str, number: int) -> Location:
+        return self.root / name / "commits" / f"{number:010d}.json"
+
     def _required(self, name: str) -> Commit:
         commit = self.latest(name)
         if commit is None:

@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import days_between
-from tallyhouse.functions.expressions import first_label, named, within
+from tallyhouse.functions.dates import days_between, on_days
+from tallyhouse.functions.expressions import first_label, named
 from tallyhouse.functions.numbers import clamp, money, money_total, ratio
 from tallyhouse.laboratory.cash import NET_CASH, invoice_cash, unvoided
 from tallyhouse.laboratory.claims import CURRENT_ESTIMATE
@@ -91,7 +91,7 @@ def collection_curve(
 ) -> DataFrame:
     """Show how fast insured patients pay, by size of invoice and by how well it had been estimated."""
     orders, payments = read_tables(spark, data_dir, "lab_orders", "payments")
-    chosen = orders.where(within("date(completed_at)", completed_from, completed_through))
+    chosen = orders.where(on_days("completed_at", completed_from, completed_through))
     return cumulative_collections(chosen, payments, splits)
 
 

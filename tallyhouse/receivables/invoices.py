@@ -47,7 +47,9 @@ def invoice_balances(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("order_id", "product", "invoiced_at", *named(invoice_amount="item_amount"))
         .agg(*named(**totals))
     )
-    return balances.select("*", *named(tier=_TIER, outstanding=money("coalesce(invoice_amount, 0) - collected - comps")))
+    return balances.select(
+        "*", *named(tier=_TIER, outstanding=money("coalesce(invoice_amount, 0) - collected - comps"))
+    )
 
 
 def monthly_rates(balances: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def order_level_payments(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def patient_refunds_and_comps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each order's payments, refunds, write-offs and transfers by day, for the quarterly refund review."""
+    """List each order's payments, refunds, write-offs and transfers by day, with the quarter and the network."""
     postings = daily_postings(*read_tables(spark, data_dir, "lab_orders", "payments", "reference_sheets"))
     return Store(spark, output_dir).write("patient_refunds_and_comps", postings)
 

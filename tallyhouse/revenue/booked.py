@@ -60,7 +60,11 @@ def audit_entries(orders: DataFrame) -> DataFrame:
     ))
     entries = totals.selectExpr("*", "posexplode(booked) AS (position, entry)")
     return entries.selectExpr("*", f"{_AGGREGATE_TYPE} AS aggregate_type").selectExpr(
-        "order_id", "position + 1 AS entry_no", "aggregate_type", "order_total", f"{first_label(CHECKS)} AS check_failure"
+        "order_id",
+        "position + 1 AS entry_no",
+        "aggregate_type",
+        "order_total",
+        f"{first_label(CHECKS)} AS check_failure",
     )
 
 

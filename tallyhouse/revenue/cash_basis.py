@@ -42,7 +42,7 @@ def recognise_clinic_receipts(orders: DataFrame, payments: DataFrame, sheets: Da
     """Receipts on the invoices of clinic orders that are not accrued, allocated to those orders by price."""
     unaccrued = clinic_orders(orders, sheets).where("NOT is_accrued")
     shares = allocate_by_price(unaccrued, orders, unvoided(payments, NET_CASH))
-    return shares.groupBy("order_id", "clinic_id", *named(rec_date=_REC_DATE)).agg(*named(revenue="sum(share)"))
+    return shares.groupBy("order_id", "clinic_id", *named(rec_date=_REC_DATE)).agg(*named(revenue="sum(cash)"))
 
 
 def cash_basis_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

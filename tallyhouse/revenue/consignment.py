@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.numbers import ratio
 from tallyhouse.laboratory.cash import invoice_cash
-from tallyhouse.operators.joins import drop_listed, flag_listed, lookup, spread_join
+from tallyhouse.operators.allocation import split_by_weight
+from tallyhouse.operators.joins import drop_listed, flag_listed
 from tallyhouse.operators.periods import covering_start
 from tallyhouse.operators.stacking import stack_labelled
 from tallyhouse.plans.stages import Stage, build_stage
@@ -30,14 +30,8 @@ def clinic_orders(orders: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def allocate_by_price(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per item and day of payment (``paid_on``), the item's ``share`` of what was posted on its invoice.
-
-    Shares go by price, out of the total of all ``orders`` on the invoice, and are 0 if that total is.
-    """
-    totals = orders.groupBy("invoice_id").agg(*named(invoice_total="sum(item_amount)"))
-    postings = lookup(invoice_cash(payments), totals, ["invoice_id"])
-    share = f"coalesce({ratio('double(cash) * item_amount', 'invoice_total')}, 0)"
-    return spread_join(items, postings, ["invoice_id"]).selectExpr(*items.columns, "paid_on", f"{share} AS share")
+    """Per item and day (``paid_on``), the item's part of the ``cash`` posted on its invoice, among all its orders."""
+    return split_by_weight(invoice_cash(payments), items, orders, "invoice_id", "cash", weight="item_amount")
 
 
 def accrue_consignment(orders: DataFrame, payments: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -50,8 +44,8 @@ def accrue_consignment(orders: DataFrame, payments: DataFrame, sheets: DataFrame
         END"""
     write_offs = allocate_by_price(accrued, orders, payments.where("pay_method = 'comp'"))
     streams = {
-        "consignment": accrued.select("order_id", *named(rec_date=rec_date, revenue="double(coalesce(item_amount, 0))")),
-        "consignment_comp": write_offs.select("order_id", *named(rec_date="paid_on", revenue="0 - share")),
+        "consignment": accrued.select("order_id", *named(rec_date=rec_date, revenue="coalesce(item_amount, 0D)")),
+        "consignment_comp": write_offs.select("order_id", *named(rec_date="paid_on", revenue="0 - cash")),
     }
     return stack_labelled(streams, "revenue_type")
 

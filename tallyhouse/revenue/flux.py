@@ -33,10 +33,8 @@ def flux_factors(claims: DataFrame, payments: DataFrame) -> DataFrame:
 def _over_lookback(aggregate: str) -> str:
     """An aggregate over the calendar months that the row's network looks back at."""
     window = "PARTITION BY network, pool, product ORDER BY year(completed_month) * 12 + month(completed_month)"
-    return case(
-        (f"network = {literal(name)}", f"{aggregate} OVER ({window} RANGE BETWEEN {span + 2} PRECEDING AND 3 PRECEDING)")
-        for name, span in LOOKBACK_MONTHS.items()
-    )
+    frames = {name: f"RANGE BETWEEN {span + 2} PRECEDING AND 3 PRECEDING" for name, span in LOOKBACK_MONTHS.items()}
+    return case((f"network = {literal(name)}", f"{aggregate} OVER ({window} {frames[name]})") for name in frames)
 
 
 STAGE = Stage(

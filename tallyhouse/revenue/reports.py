@@ -53,8 +53,11 @@ def compare_with_books(fact: DataFrame, orders: DataFrame, threshold: Decimal) -
     """Per order and recurring revenue type, the close against the posted entries, where they differ enough."""
     posted = orders.selectExpr("order_id", "inline(booked)").where(one_of("revenue_type", BUCKETS["recurring_revenue"]))
     both = stack([fact.withColumnRenamed("revenue", "accrued"), posted.withColumnRenamed("revenue", "booked")])
-    totals = both.groupBy("order_id", "revenue_type").agg(*named(accrued=total("accrued"), booked=money_total("booked")))
-    return totals.selectExpr("*", "accrued - booked AS true_up").where(f"round(abs(true_up), 6) >= {literal(threshold)}")
+    totals = both.groupBy("order_id", "revenue_type").agg(*named(
+        accrued=total("accrued"), booked=money_total("booked")
+    ))
+    differences = totals.selectExpr("*", "accrued - booked AS true_up")
+    return differences.where(f"round(abs(true_up), 6) >= {literal(threshold)}")
 
 
 def revenue_report(

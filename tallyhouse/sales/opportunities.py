@@ -25,19 +25,22 @@ def daily_changes(changes: DataFrame) -> DataFrame:
 
     ``first_<field>`` is a struct that sorts in the order of the changes and holds the old ``value``.
     """
-    typed = changes.where(f"NOT is_deleted AND {one_of('field_name', TRACKED_FIELDS)}").select(
-        "opportunity_id", "changed_at", "change_id",
-        *named(**{f"{age}_{field}": _typed(field, f"{age}_value") for field in TRACKED_FIELDS for age in ("old", "new")}),
+    values = {f"{age}_{field}": _typed(field, f"{age}_value") for field in TRACKED_FIELDS for age in ("old", "new")}
+    usable = (
+        changes.where(f"NOT is_deleted AND {one_of('field_name', TRACKED_FIELDS)}")
+        .select("opportunity_id", "changed_at", "change_id", *named(**values))
+        .dropna(how="all", subset=list(values))
     )
     summaries = {}
     for field in TRACKED_FIELDS:
         old, new = f"old_{field}", f"new_{field}"
-        # One edit of the close date can be logged as several changes. They span the earliest to the latest date.
-        old_tie, new_tie = (f"coalesce({old}, {literal(date.max)})", new) if field == "close_date" else ("change_id",) * 2
+        old_tie = new_tie = "change_id"
+        if field == "close_date":
+            # One edit can be logged as several changes, which span the earliest old to the latest new date.
+            old_tie, new_tie = f"coalesce({old}, {literal(date.max)})", new
         first, last = record(at="changed_at", tie=old_tie, value=old), record(at="changed_at", tie=new_tie, value=new)
         summaries[f"first_{field}"] = f"min({first}) FILTER (WHERE coalesce({old}, {new}) IS NOT NULL)"
         summaries[f"last_{field}"] = f"(max({last}) FILTER (WHERE {new} IS NOT NULL)).value"
-    usable = typed.dropna(how="all", subset=typed.columns[3:])
     return usable.groupBy("opportunity_id", *named(start_date="date(changed_at)")).agg(*named(**summaries))
 
 
@@ -53,14 +56,16 @@ def field_history(opportunities: DataFrame, changes: DataFrame, today: date) ->
     whole = "OVER (PARTITION BY opportunity_id)"
     so_far = "OVER (PARTITION BY opportunity_id ORDER BY start_date)"
     held = {
-        field: f"coalesce(last(last_{field}) IGNORE NULLS {so_far}, (min(first_{field}) {whole}).value, max({field}) {whole})"
+        field: f"""coalesce(
+            last(last_{field}) IGNORE NULLS {so_far}, (min(first_{field}) {whole}).value, max({field}) {whole})"""
         for field in TRACKED_FIELDS
     }
     days = stack([creations, daily_changes(changes)]).select(
         "opportunity_id", "start_date", "is_creation",
         *named(created_on=f"max(if(is_creation, start_date, NULL)) {whole}", **held),
     )
-    periods = hold_until_next(days.where("is_creation OR start_date > created_on"), "opportunity_id", "start_date", today)
+    starts = days.where("is_creation OR start_date > created_on")
+    periods = hold_until_next(starts, "opportunity_id", "start_date", today)
     return periods.select("opportunity_id", "start_date", "end_date", *TRACKED_FIELDS)
 
 
@@ -75,7 +80,9 @@ def forecast_against_outcome(
 ) -> DataFrame:
     """The opportunities of one day by fiscal quarter of expected close and category, beside their state now."""
     then = history.where(f"{literal(snapshot_date)} BETWEEN start_date AND end_date")
-    now = opportunities.selectExpr("opportunity_id", "amount AS amount_now", "stage AS stage_now", "close_date AS close_now")
+    now = opportunities.selectExpr(
+        "opportunity_id", "amount AS amount_now", "stage AS stage_now", "close_date AS close_now"
+    )
     quarter = named(
         fiscal_year=fiscal_year("close_date", fiscal_month_offset),
         fiscal_quarter=fiscal_quarter("close_date", fiscal_month_offset),

@@ -120,7 +120,8 @@ def subscription_spells(subscriptions: DataFrame) -> DataFrame:
     periods = real_subscriptions(subscriptions).selectExpr(
         "user_id", "created_on AS start_date", "if(ended_on < created_on, created_on, ended_on) AS end_date"
     )
-    return merge_spells(periods, "user_id", GRACE_DAYS).toDF("user_id", "spell_start", "spell_end", "subscription_count")
+    spells = merge_spells(periods, "user_id", GRACE_DAYS)
+    return spells.toDF("user_id", "spell_start", "spell_end", "subscription_count")
 
 
 def subscription_base(

@@ -1,9 +1,15 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark session: settings that suit these jobs, and running work in it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,3 +38,10 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks for a step whose cost Spark cannot tell from the size of its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
+    """Run a Spark action on each of a few items side by side, in the caller's job group."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [outcome.result() for outcome in running]

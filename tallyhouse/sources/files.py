@@ -33,12 +33,15 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     rows.write.options(**_CSV_DIALECT, lineSep="\n").partitionBy(*folders).csv(path)
 
 
-def csv_options(unreadable_column: str | None = None, line_ending: str = "\n") -> dict:
+def csv_options(line_ending: str | None = None, unreadable_column: str | None = None) -> dict:
     """Reader options for CSV under a declared schema. A header that names other columns is an error.
 
-    So is a line that does not fit, unless the schema has an ``unreadable_column`` to receive its text.
+    So is a line that does not fit, unless the schema has an ``unreadable_column`` to receive its text. Without
+    a ``line_ending`` each file's own is detected.
     """
-    options = {**_CSV_DIALECT, "lineSep": line_ending, "multiLine": True, "enforceSchema": False}
+    options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+    if line_ending is not None:
+        options["lineSep"] = line_ending
     # Spark turns every value that equals nullValue into null. A marker that no file holds keeps "" apart
     # from a missing value.
     options["nullValue"] = uuid4().hex
@@ -47,9 +50,9 @@ def csv_options(unreadable_column: str | None = None, line_ending: str = "\n") -
     return options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": unreadable_column}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_ending: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files that must fit a declared schema throughout."""
-    return spark.read.schema(schema).options(**csv_options(line_ending=line_ending)).csv(path)
+    return spark.read.schema(schema).options(**csv_options()).csv(path)
 
 
 class Documents(NamedTuple):

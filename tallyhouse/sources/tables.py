@@ -1,11 +1,9 @@
 """The folder of Parquet source tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import literal
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.schemas import check_schema, schema_of
 
 
@@ -40,10 +38,7 @@ class Tables:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several source tables, listing and checking them side by side."""
-    tables = Tables(spark, data_dir)
-    with ThreadPoolExecutor(len(names)) as pool:
-        opening = [pool.submit(inheritable_thread_target(spark)(tables.__getitem__), name) for name in names]
-        return [table.result() for table in opening]
+    return map_concurrently(spark, Tables(spark, data_dir).__getitem__, names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

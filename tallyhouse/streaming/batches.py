@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.incremental import compact, upsert
 from tallyhouse.plans.layouts import Layout
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.schemas import schema_of
@@ -37,23 +38,33 @@ class Batch:
         commit = self.store.latest(table)
         return commit is None or commit.notes["batch"] < self.number
 
+    def append(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """Add rows to a table, unless it has this batch already."""
+        if self.is_pending(table):
+            compact(self.store, table, layout)
+            self.store.add(table, rows, layout, notes=self.notes)
+
+    def upsert(self, table: str, changes: DataFrame, layout: Layout, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold changes into the partitions of a table that they touch, unless it has this batch already."""
+        if self.is_pending(table):
+            upsert(self.store, table, changes, layout, combine, self.notes)
+
     def first_arrivals(self, log: str, rows: DataFrame, id_column: str, layout: Layout) -> DataFrame:
         """Add to a log those of the distinct ``rows`` that it lacks, and return them as stored.
 
         Copies of a row fall into the same partition, so only the partitions of these rows are searched.
         """
-        if self.is_pending(log):
-            if self.store.latest(log) is not None:
-                seen = self.store.read(log, layout.partitions_of(rows)).select(id_column)
-                rows = rows.join(seen, id_column, "left_anti")
-            self.store.add(log, rows, layout, notes=self.notes)
+        if self.is_pending(log) and self.store.latest(log) is not None:
+            seen = self.store.read(log, layout.partitions_of(rows)).select(id_column)
+            rows = rows.join(seen, id_column, "left_anti")
+        self.append(log, rows, layout)
         return self.store.last_added(log)
 
 
 def arriving(spark: SparkSession, incoming_dir: str, table: str) -> DataFrame:
     """The Parquet files that arrive anywhere below ``<incoming_dir>/<table>``, under the table's schema."""
-    reader = spark.readStream.schema(schema_of(table))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(f"{incoming_dir}/{table}")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return reader.schema(schema_of(table)).parquet(f"{incoming_dir}/{table}")
 
 
 def process_arrivals(

@@ -8,7 +8,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.laboratory.cash import unvoided
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.layouts import by_label
+from tallyhouse.plans.layouts import by_month
 from tallyhouse.plans.store import Store
 from tallyhouse.streaming.batches import Batch, arriving, process_arrivals
 
@@ -19,7 +19,7 @@ CARD_MATCHES = "card_matches"
 SETTLEMENT_DAYS = 7
 
 _EARLIEST_PAYMENT = f"date_sub(posted_on, {SETTLEMENT_DAYS})"
-_BY_MONTH = by_label("paid_month")
+_BY_MONTH = by_month("paid_month")
 
 
 def card_items(payments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def match_items(items: DataFrame) -> DataFrame:
         .groupBy("charge_id", "paid_on")
         .agg(*named(line_id="min(line_id)", charge_count="count(*)"))
     )
-    payments = items.where("payment_id IS NOT NULL").select("payment_id", "charge_id", "paid_on", "paid_month").distinct()
+    payments = items.where("payment_id IS NOT NULL").drop("line_id", "posted_on").distinct()
     return lookup(payments, charges.hint("merge"), ["charge_id", "paid_on"]).selectExpr(
         "payment_id",
         "if(line_id IS NULL, 'open', 'matched') AS match_status",
@@ -54,8 +54,7 @@ def match_items(items: DataFrame) -> DataFrame:
 def reconcile_batch(batch: Batch) -> None:
     """Store a batch of items, and match the months that they touch again."""
     store = batch.store
-    if batch.is_pending(CARD_ITEMS):
-        store.add(CARD_ITEMS, batch.rows, _BY_MONTH, notes=batch.notes)
+    batch.append(CARD_ITEMS, batch.rows, _BY_MONTH)
     if batch.is_pending(CARD_MATCHES):
         months = _BY_MONTH.partitions_of(store.last_added(CARD_ITEMS))
         store.add(CARD_MATCHES, match_items(store.read(CARD_ITEMS, months)), _BY_MONTH, months, batch.notes)

@@ -7,7 +7,6 @@ from tallyhouse.functions.numbers import money_total
 from tallyhouse.gaming.accounts import ENTRY_FIGURES
 from tallyhouse.gaming.activity import GGR, PLAYER_DAY, distinct_entries, localize, player_day, settled_play
 from tallyhouse.operators.stacking import add_up
-from tallyhouse.plans.incremental import upsert
 from tallyhouse.plans.layouts import by_date, by_day
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import read_table
@@ -28,9 +27,8 @@ def count_entries(batch: Batch, players: DataFrame) -> None:
     )
     layout = by_date("report_date")
     new = batch.first_arrivals("counted_entries", entries, "entry_id", layout)
-    if batch.is_pending(COUNTERS):
-        increments = new.groupBy(*PLAYER_DAY).agg(*named(**{name: ENTRY_FIGURES[name] for name in _COUNTED}))
-        upsert(batch.store, COUNTERS, increments, layout, lambda rows: add_up(rows, PLAYER_DAY), batch.notes)
+    increments = new.groupBy(*PLAYER_DAY).agg(*named(**{name: ENTRY_FIGURES[name] for name in _COUNTED}))
+    batch.upsert(COUNTERS, increments, layout, lambda rows: add_up(rows, PLAYER_DAY))
 
 
 def book_wagers(batch: Batch, players: DataFrame, days_allowed: int) -> None:
@@ -39,17 +37,15 @@ def book_wagers(batch: Batch, players: DataFrame, days_allowed: int) -> None:
         ggr=GGR, is_late=f"datediff({player_day('loaded_at')}, report_date) > {days_allowed}"
     ))
     new = batch.first_arrivals("booked_wagers", wagers, "wager_id", by_date("report_date"))
-    if batch.is_pending(LATE_WAGERS):
-        batch.store.add(LATE_WAGERS, new.where("is_late").drop("is_late"), by_date("report_date"), notes=batch.notes)
-    if batch.is_pending(DAILY_REVENUE):
-        increments = new.groupBy(*_SITE_DAY).agg(*named(
-            wager_count="count_if(NOT is_late)",
-            bet_amount=money_total("stake", where="NOT is_late"),
-            ggr=money_total("ggr", where="NOT is_late"),
-            late_count="count_if(is_late)",
-            late_amount=money_total("stake", where="is_late"),
-        ))
-        upsert(batch.store, DAILY_REVENUE, increments, by_day("report_date"), lambda rows: add_up(rows, _SITE_DAY), batch.notes)
+    batch.append(LATE_WAGERS, new.where("is_late").drop("is_late"), by_date("report_date"))
+    increments = new.groupBy(*_SITE_DAY).agg(*named(
+        wager_count="count_if(NOT is_late)",
+        bet_amount=money_total("stake", where="NOT is_late"),
+        ggr=money_total("ggr", where="NOT is_late"),
+        late_count="count_if(is_late)",
+        late_amount=money_total("stake", where="is_late"),
+    ))
+    batch.upsert(DAILY_REVENUE, increments, by_day("report_date"), lambda rows: add_up(rows, _SITE_DAY))
 
 
 def follow_player_counters(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import one_of
 from tallyhouse.operators.ranking import last_per_key
-from tallyhouse.plans.incremental import upsert
 from tallyhouse.plans.layouts import by_bucket
 from tallyhouse.plans.store import Store
 from tallyhouse.sales.opportunities import TRACKED_FIELDS
@@ -19,10 +18,9 @@ def apply_changes(batch: Batch, buckets: int) -> None:
     def newest(changes: DataFrame) -> DataFrame:
         return last_per_key(changes, ["opportunity_id", "field_name"], ["changed_at", "change_id"])
 
-    if batch.is_pending(OPPORTUNITY_STATE):
-        usable = batch.rows.where(f"NOT is_deleted AND new_value IS NOT NULL AND {one_of('field_name', TRACKED_FIELDS)}")
-        changes = usable.selectExpr("opportunity_id", "field_name", "new_value AS current_value", "change_id", "changed_at")
-        upsert(batch.store, OPPORTUNITY_STATE, changes, by_bucket("opportunity_id", buckets), newest, batch.notes)
+    usable = batch.rows.where(f"NOT is_deleted AND new_value IS NOT NULL AND {one_of('field_name', TRACKED_FIELDS)}")
+    changes = usable.selectExpr("opportunity_id", "field_name", "new_value AS current_value", "change_id", "changed_at")
+    batch.upsert(OPPORTUNITY_STATE, changes, by_bucket("opportunity_id", buckets), newest)
 
 
 def follow_opportunity_state(

@@ -23,7 +23,8 @@ PRICES = (0, -10, 99.99, 100, 100.01, 324, 348.99, 349, 349.5, 350, 374, 500, 75
 CASH = (100, 100, 100, 104.99, 105, 95.01, 95, 50, 200, 0, -100)
 NUMBERS = (
     "1234", "001234", "12 34", "77-1234", "0077-00001234", "77-1234-5", "-1234", "12345678", "9912345678",
-    "1234567899", "1234567890123456", "12345678901234567", "ab1234", "AB1234", "555", "9-555", "ch_1", "ch_2", "", "000",
+    "1234567899", "1234567890123456", "12345678901234567", "ab1234", "AB1234", "555",
+    "9-555", "ch_1", "ch_2", "", "000",
 )
 MEMOS = (
     "X RMR*IV*0 12* TRN*1*9*", "TRN*1*TRN*1*0042*7", "CO ID: TRN*1**", "TRN|1|77!!|0 CO ID:55", "TRN# 5\t6 7",
@@ -32,7 +33,12 @@ MEMOS = (
 )
 PRIZES = (
     '{"AMOUNT": "25"}', '{"AMOUNT": 12.5}', '{"AMOUNT": 123456789012.25}', '{"AMOUNT": "007.50"}', '{"AMOUNT": ""}',
-    '{"AMOUNT": "1.234"}', '{"AMOUNT": -5}', '{"amount": 5}', '{"A": {"AMOUNT": 3}}', '{"AMOUNT": "5"', '[{"AMOUNT": 5}]',
+    '{"AMOUNT": "1.234"}',
+    '{"AMOUNT": -5}',
+    '{"amount": 5}',
+    '{"A": {"AMOUNT": 3}}',
+    '{"AMOUNT": "5"',
+    '[{"AMOUNT": 5}]',
     '{"AMOUNT": 5} x', "{'AMOUNT': 5}", '{"AMOUNT": "5\\n"}', '{"AMOUNT": "1234567890123"}', '{"AMOUNT": [5]}', "",
     '{"AMOUNT": true}', '{"AMOUNT": null}', ' {"AMOUNT": "\\u0039"} ', '{"AMOUNT": " 5"}', '{"AMOUNT": "٥"}',
 )
@@ -113,17 +119,25 @@ def _lab_order(dice: Dice, number: int) -> dict:
         payer_id=maybe(1, 1, 1, 2, 3, 9), plan_type=maybe("PPO", "PPO", "ppo", ""), plan_name=maybe("A", "A", "A ", ""),
         claim_status=maybe(*CLAIM_STATUSES), service_date=maybe(completed.date()), total_charges=maybe(*PRICES),
         patient_share=maybe(price, price, 1), invoice_id=maybe(number, number // 9), item_amount=price,
-        invoiced_at=maybe(completed, completed + timedelta(2), datetime(2019, 4, 15) - timedelta(dice.randrange(28, 123))),
-        estimates=dice.some(lambda: dict(is_current=maybe(True, False), allowed=maybe(*PRICES), out_of_pocket=maybe(*PRICES))),
+        invoiced_at=maybe(
+            completed, completed + timedelta(2), datetime(2019, 4, 15) - timedelta(dice.randrange(28, 123))
+        ),
+        estimates=dice.some(
+            lambda: dict(is_current=maybe(True, False), allowed=maybe(*PRICES), out_of_pocket=maybe(*PRICES))
+        ),
         booked=dice.some(lambda: dict(
-            revenue_type=maybe(*REVENUE_TYPES), rec_date=maybe(completed.date(), dice.day(_months())), revenue=maybe(*PRICES)
+            revenue_type=maybe(*REVENUE_TYPES),
+            rec_date=maybe(completed.date(), dice.day(_months())),
+            revenue=maybe(*PRICES),
         )),
         vendor_bills=dice.some(lambda: dict(bill_number=maybe("v1", "v2", ""), billed_on=maybe(dice.day(_months())))),
     )
 
 
 def _payment(dice: Dice, number: int, order: dict) -> dict:
-    lag = timedelta(dice.choice((-1, 0, 10, 11, 30, 31, 60, 61, 90, 120, 121, 210, 211, 301, 365)), dice.choice((0, -1)))
+    lag = timedelta(
+        dice.choice((-1, 0, 10, 11, 30, 31, 60, 61, 90, 120, 121, 210, 211, 301, 365)), dice.choice((0, -1))
+    )
     is_banked = number % 3 == 0
     paid_at = dice.moment(BANKING_DAYS) if is_banked else (order["invoiced_at"] or order["created_at"]) + lag
     reason = dice.maybe("COMP_HONOR", "COMP_OPR", "COMP_CANCEL", "COMPxCANC", "CANCELED REF", "ch_1 TANDEM", " TANDEM")
@@ -141,19 +155,24 @@ def _remittance(dice: Dice, number: int, order: dict) -> dict:
     return dict(
         remittance_id=number, batch_id=dice.randrange(400), payer_id=maybe(1, 2), trace_number=_number(dice),
         pay_method=maybe("ach", "chk", "non"), date_paid=maybe(dice.day(BANKING_DAYS) if is_banked else answered),
-        duplicate_of_batch_id=maybe(dice.randrange(400), nulls=0.7), recorded_at=dice.moment(("2018-06-30", "2018-09-30")),
-        order_id=maybe(order["order_id"], order["order_id"], -1), paid=maybe(*CASH), adjustment=maybe(0, 5, -5, nulls=0.6),
+        duplicate_of_batch_id=maybe(dice.randrange(400), nulls=0.7),
+        recorded_at=dice.moment(("2018-06-30", "2018-09-30")),
+        order_id=maybe(order["order_id"], order["order_id"], -1),
+        paid=maybe(*CASH),
+        adjustment=maybe(0, 5, -5, nulls=0.6),
     )
 
 
 def _bank_line(dice: Dice, number: int) -> dict:
-    maybe, feed = dice.maybe, dice.choice(("upload", "lockbox", "bank", "bank", "gateway"))
-    codes = ("charge", "refund", "adjustment", "transfer") if feed == "gateway" else ("165",) * 4 + ("115", "195", "275", "475")
+    maybe, feed = dice.maybe, dice.choice((*("upload", "lockbox", "bank", "bank", "gateway") * 4, "other"))
+    card_codes, bank_codes = ("charge", "refund", "adjustment", "transfer"), (*("165",) * 4, "115", "195", "275", "475")
+    codes = (*card_codes, "165") if feed == "gateway" else (*bank_codes, "charge")
     posted_at = dice.moment(BANKING_DAYS) + timedelta(dice.choice((0, 0, 0, 4, 7)))
     return dict(
         line_id=number << dice.choice((0, 22, 44)), feed=feed, posted_at=posted_at, type_code=maybe(*codes),
         account_no=maybe("2", "77", "0077", "0", ""), amount=maybe(*CASH), fee=maybe(0, 1, 2.5),
-        recon_key=maybe("ch_1", "ch_2", "") if feed == "gateway" else _number(dice), bank_ref=maybe(_number(dice), nulls=0.7),
+        recon_key=maybe("ch_1", "ch_2", "") if feed == "gateway" else _number(dice),
+        bank_ref=maybe(_number(dice), nulls=0.7),
         caption=maybe("Check Refund", "refund", "Credit"), memo=maybe(*MEMOS),
         transfer_id=maybe(1, 2, 3) if feed == "gateway" else maybe(1, 2, nulls=0.9),
         check_numbers=maybe(dice.some(lambda: _number(dice)), nulls=0.4), related_count=maybe(0, 1, 3, -1),
@@ -185,12 +204,17 @@ def _sheets(dice: Dice) -> list[dict]:
         "business_day": (9, lambda: dict(start_date=maybe(dice.day(BANKING_DAYS)))),
         "forecast": (40, lambda: dict(product=maybe(*PRODUCTS), start_date=maybe(*mondays), amount=maybe(0, 7, 12.5))),
         "territory": (12, lambda: dict(clinic_id=maybe(*range(8)), rep=maybe(*reps))),
-        "staff": (6, lambda: dict(rep=maybe(*reps), caption=maybe("Sr CLINICAL Account Exec", "clinical account", "Clerk"))),
+        "staff": (
+            6, lambda: dict(rep=maybe(*reps), caption=maybe("Sr CLINICAL Account Exec", "clinical account", "Clerk"))
+        ),
         "expense": (30, lambda: dict(rep=maybe(*reps), start_date=maybe(dice.day(_months())), amount=maybe(*CASH))),
         "material": (12, lambda: dict(caption=maybe("tube", "tip", "dye"), material=maybe(material()))),
     }
     for name in ("lag_patient", "lag_oon_payer", "lag_oon_patient"):
-        drawn[name] = (160, lambda: dict(start_date=maybe(*_months()), horizon=maybe(*range(1, 7)), factor=maybe(0.0, 0.3, 0.95, 1.0)))
+        drawn[name] = (
+            160,
+            lambda: dict(start_date=maybe(*_months()), horizon=maybe(*range(1, 7)), factor=maybe(0.0, 0.3, 0.95, 1.0)),
+        )
     return [dict(sheet=name, **draw()) for name, (count, draw) in drawn.items() for _ in range(count)]
 
 
@@ -202,16 +226,24 @@ def _catalog(dice: Dice) -> list[dict]:
         return dict(name=maybe(*names), fields=maybe(dict(dimensions=dice.some(lambda: dict(name=maybe(*names))))))
 
     documents = {
-        "catalog_model": lambda: dict(name=maybe(*names), project_name=maybe("warehouse", "Warehouse"), explores=dice.some(explore)),
-        "catalog_user": lambda: dict(id=maybe(*ids), email=maybe("a@x.example", "b@x.example", ""), is_disabled=maybe(True, False)),
-        "catalog_content": lambda: dict(id=maybe(*ids), name=maybe(*names), content_type=maybe("dashboard", "homepage", "look", "x")),
+        "catalog_model": lambda: dict(
+            name=maybe(*names), project_name=maybe("warehouse", "Warehouse"), explores=dice.some(explore)
+        ),
+        "catalog_user": lambda: dict(
+            id=maybe(*ids), email=maybe("a@x.example", "b@x.example", ""), is_disabled=maybe(True, False)
+        ),
+        "catalog_content": lambda: dict(
+            id=maybe(*ids), name=maybe(*names), content_type=maybe("dashboard", "homepage", "look", "x")
+        ),
         "catalog_favorite": lambda: dict(user_id=maybe(*ids), content_metadata_id=maybe(*ids)),
     }
     rows = []
     for name, draw in documents.items():
         for _ in range(40):
             text = json.dumps(draw(), indent=maybe(1, nulls=0.8))
-            rows.append(dict(sheet=name, payload=maybe(*(text,) * 8, text[:-1], f"[{text}]", text + "}", text + text, "")))
+            rows.append(
+                dict(sheet=name, payload=maybe(*(text,) * 8, text[:-1], f"[{text}]", text + "}", text + text, ""))
+            )
     return rows
 
 
@@ -232,7 +264,9 @@ def _wager(dice: Dice, number: int) -> dict:
         wager_id=number, player_id=dice.choice((0, dice.randrange(26), dice.randrange(26))), played_at=played_at,
         loaded_at=played_at + timedelta(hours=dice.choice((0, 24, 40, 48, 900))), game_code=maybe("g", ""),
         game_type=maybe("SPORTS", "Sports", "ſports", "SPORTS\n", "SLOT", "table", "CARD", "KENO"),
-        is_live_dealer=maybe(True, False, False), bet_count=maybe(0, 1, 7), stake=dice.choice((0, 10, 10, 25.5, -10, 400)),
+        is_live_dealer=maybe(True, False, False),
+        bet_count=maybe(0, 1, 7),
+        stake=dice.choice((0, 10, 10, 25.5, -10, 400)),
         bonus_stake=maybe(0, 10), payout=maybe(0, 5, 10, 30), adjustment=maybe(0, -1.25), points=maybe(0, 3),
         bet_status=maybe(1, 2, 2, 3, 7, 9), reward_type=maybe("FREE_BET", "ODDS_BOOST", "PROFIT_BOOST", "free_bet"),
         boost=maybe(0, 2), is_retail=maybe(True, False, False),
@@ -246,13 +280,20 @@ def _entry(dice: Dice, number: int) -> dict:
         "STORE_PURCHASE", "LOYALTY_LEVEL", "VIP_LEVEL", "POKER", "login",
     )
     return dict(
-        entry_id=number, player_id=dice.choice((0, dice.randrange(26))), kind=dice.choice(kinds), occurred_at=occurred_at,
-        loaded_at=occurred_at + timedelta(hours=dice.choice((0, 72, 900))), requested_at=maybe(occurred_at - timedelta(2)),
+        entry_id=number,
+        player_id=dice.choice((0, dice.randrange(26))),
+        kind=dice.choice(kinds),
+        occurred_at=occurred_at,
+        loaded_at=occurred_at + timedelta(hours=dice.choice((0, 72, 900))),
+        requested_at=maybe(occurred_at - timedelta(2)),
         ended_at=maybe(occurred_at + timedelta(seconds=dice.choice((-61, 1, 59, 7200)))),
         amount=maybe(0, 20, -20, 7.75), voided_amount=maybe(0, 5), pay_method=maybe("CARD", "BANK_TRANSFER"),
-        entry_status=maybe("APPROVED", "DECLINED", "ACTIVE", "IN_USE"), product_code=maybe("COMBINED", "COMBINED", "CASINO"),
+        entry_status=maybe("APPROVED", "DECLINED", "ACTIVE", "IN_USE"),
+        product_code=maybe("COMBINED", "COMBINED", "CASINO"),
         new_level=maybe(1, 2, 11), prize=maybe(*PRIZES),
-        poker=maybe(dict(game=maybe("cash", "sng", "mtt", "MTT"), winnings=maybe(0, 9), rake=maybe(1), ticket=maybe(0, 5))),
+        poker=maybe(
+            dict(game=maybe("cash", "sng", "mtt", "MTT"), winnings=maybe(0, 9), rake=maybe(1), ticket=maybe(0, 5))
+        ),
     )
 
 
@@ -260,13 +301,20 @@ def _opportunity(dice: Dice, number: int) -> dict:
     maybe = dice.maybe
     return dict(
         opportunity_id=number, created_at=dice.moment(("2018-10-01", "2018-10-01", "2018-10-31", "2019-04-15")),
-        is_deleted=dice.random() < 0.1, stage=maybe("Prospect", "Closed Won"), forecast_category=maybe("Commit", "Omitted"),
-        close_date=maybe("2019-01-31", "2019-02-01"), amount=maybe(*CASH), arr=maybe(*CASH), incremental_arr=maybe(*CASH),
+        is_deleted=dice.random() < 0.1,
+        stage=maybe("Prospect", "Closed Won"),
+        forecast_category=maybe("Commit", "Omitted"),
+        close_date=maybe("2019-01-31", "2019-02-01"),
+        amount=maybe(*CASH),
+        arr=maybe(*CASH),
+        incremental_arr=maybe(*CASH),
     )
 
 
 def _change(dice: Dice, number: int) -> dict:
-    changed_at = dice.moment(("2018-10-01", "2018-10-31", "2019-04-15")).replace(hour=0, minute=0, second=0, microsecond=0)
+    changed_at = dice.moment(
+        ("2018-10-01", "2018-10-31", "2019-04-15")
+    ).replace(hour=0, minute=0, second=0, microsecond=0)
     fields = ("stage", "forecast_category", *("close_date",) * 3, "amount", "arr", "incremental_arr", "next_step")
     return dict(
         change_id=number, opportunity_id=dice.choice((0, dice.randrange(44))), changed_at=changed_at,
@@ -278,7 +326,9 @@ def _change(dice: Dice, number: int) -> dict:
 def _subscription(dice: Dice, number: int) -> dict:
     maybe, at = dice.maybe, "2019-01-01"
     return dict(
-        subscription_id=f"s{number}", user_id=maybe(dice.randrange(12), dice.randrange(400)), env=maybe(*("PROD",) * 8, "STAGE"),
+        subscription_id=f"s{number}",
+        user_id=maybe(dice.randrange(12), dice.randrange(400)),
+        env=maybe(*("PROD",) * 8, "STAGE"),
         plan_code=maybe("monthly", "monthly", "annual", "free", "test"), price_cents=maybe(0, 999, -1),
         sub_status=maybe("active", "active", "past_due", "CanCeled"), created_at=dice.moment(BILLING_DAYS),
         ended_at=maybe(dice.moment(BILLING_DAYS), nulls=0.4),
@@ -292,12 +342,16 @@ def _erp_line(dice: Dice, number: int) -> dict:
     header = Dice(transaction)
     return dict(
         erp_line_id=number, transaction_id=transaction, tran_date=header.choice(("2009-03-31", "2018-04-01")),
-        transaction_type="Sales Order" if transaction < 12 else "Item Fulfillment", created_from_id=header.maybe(*range(14)),
+        transaction_type="Sales Order" if transaction < 12 else "Item Fulfillment",
+        created_from_id=header.maybe(*range(14)),
         tran_status=header.maybe(*("Shipped",) * 5, "Packed"), customer_code=header.maybe("c1", "c2", nulls=0.3),
         channel=header.maybe("Reseller", "Builder", "ISP", "E-commerce", "Retail", "RMA"),
-        gl_account=maybe(*("finished_goods",) * 4, "revenue"), sku=maybe("A010011", "A010001", "É010011", "A\n😀0011", "PKG-1", "a01001"),
+        gl_account=maybe(*("finished_goods",) * 4, "revenue"),
+        sku=maybe("A010011", "A010001", "É010011", "A\n😀0011", "PKG-1", "a01001"),
         pack_size=maybe(1, 3), item_count=maybe(0, -2, -2, 2), gross_amount=maybe(*CASH),
-        units=dice.some(lambda: dict(serial=maybe("1", "2", "3"), end_customer=maybe("e", "c1", "", nulls=transaction % 3 / 2))),
+        units=dice.some(
+            lambda: dict(serial=maybe("1", "2", "3"), end_customer=maybe("e", "c1", "", nulls=transaction % 3 / 2))
+        ),
     )
 
 
@@ -305,7 +359,10 @@ def _order_book(dice: Dice) -> dict[str, list[dict]]:
     maybe = dice.maybe
     orders = [
         dict(
-            o_orderkey=number, o_custkey=maybe(*range(14)), o_orderstatus=maybe("F", "o", "P"), o_totalprice=maybe(1.5, 20.0),
+            o_orderkey=number,
+            o_custkey=maybe(*range(14)),
+            o_orderstatus=maybe("F", "o", "P"),
+            o_totalprice=maybe(1.5, 20.0),
             o_orderdate=maybe(dice.moment(_months()[:2])), o_orderpriority=maybe("1-URGENT", "1-urgent", "2-HIGH"),
         )
         for number in range(200)

@@ -10,7 +10,9 @@ from tests.comparing import rows_of
 
 
 def payment(payment_id: int, **values) -> dict:
-    return {"payment_id": payment_id, "pay_method": "cc", "amount": 5, "paid_at": "2017-12-31", "loaded_at": "2018-01-01"} | values
+    return {
+        "payment_id": payment_id, "pay_method": "cc", "amount": 5, "paid_at": "2017-12-31", "loaded_at": "2018-01-01"
+    } | values
 
 
 def test_other_jobs_can_run_on_a_snapshot(spark, tmp_path):
@@ -26,8 +28,14 @@ def test_other_jobs_can_run_on_a_snapshot(spark, tmp_path):
 
 def test_later_edits_never_restate_a_closed_period(spark, tmp_path):
     def served(amount: int) -> list[tuple]:
-        payments = [payment(1, amount=amount), payment(2, amount=amount, paid_at="2018-01-01"), payment(3, loaded_at="2018-01-05")]
-        history = archive.frozen_history_cutover(spark, write_tables(tmp_path / "data", payments=payments), str(tmp_path / "output"))
+        payments = [
+            payment(1, amount=amount),
+            payment(2, amount=amount, paid_at="2018-01-01"),
+            payment(3, loaded_at="2018-01-05"),
+        ]
+        history = archive.frozen_history_cutover(
+            spark, write_tables(tmp_path / "data", payments=payments), str(tmp_path / "output")
+        )
         return rows_of(history.select("payment_id", "origin", "amount"))
 
     assert served(5) == [(1, "frozen", 5), (2, "live", 5)]

@@ -24,7 +24,9 @@ def line(line_id: int, **values) -> dict:
 
 
 def batch(batch_id: int, trace_number: str, **values) -> dict:
-    return {"batch_id": batch_id, "trace_number": trace_number, "order_id": 1, "paid": 100, "date_paid": "2018-06-01"} | values
+    return {
+        "batch_id": batch_id, "trace_number": trace_number, "order_id": 1, "paid": 100, "date_paid": "2018-06-01"
+    } | values
 
 
 def test_each_form_of_the_trace_number_matches_at_its_own_step(spark):
@@ -55,7 +57,9 @@ def test_short_check_numbers_need_the_amount_and_long_ones_do_not(spark):
         line(3, recon_key="1234567"), line(4, recon_key="87654321"),
     ])
     payments = table(
-        spark, "payments", [{"pay_method": "chck", "transaction_id": key, "amount": 9} for key in ("12-0034", "1234567", "87654321")]
+        spark,
+        "payments",
+        [{"pay_method": "chck", "transaction_id": key, "amount": 9} for key in ("12-0034", "1234567", "87654321")],
     )
     assert rows_of(match_payments(open_deposits(lines), payments).select("line_id", "match_step")) == [(1, 1), (4, 2)]
 
@@ -63,12 +67,16 @@ def test_short_check_numbers_need_the_amount_and_long_ones_do_not(spark):
 def test_the_direct_feed_closes_its_day_eight_hours_late_all_year(spark):
     moments = ("2016-01-01 07:59:59", "2016-01-01 08:00:00", "2018-07-02 07:30:00")
     lines = table(spark, "bank_lines", [line(n, feed="bank", posted_at=moment) for n, moment in enumerate(moments)])
-    assert [str(day) for (day,) in rows_of(consolidate_feeds(lines).select("deposit_date"))] == ["2016-01-01", "2018-07-01"]
+    assert [
+        str(day) for (day,) in rows_of(consolidate_feeds(lines).select("deposit_date"))
+    ] == ["2016-01-01", "2018-07-01"]
 
 
 def test_a_corrected_payout_id_brings_its_charges_in(spark):
     lines = table(
-        spark, "bank_lines", [line(1, feed="gateway", type_code="charge", transfer_id=7), line(2, feed="bank", transfer_id=8)]
+        spark,
+        "bank_lines",
+        [line(1, feed="gateway", type_code="charge", transfer_id=7), line(2, feed="bank", transfer_id=8)],
     )
     assert card_deposits(lines).count() == 0
     assert rows_of(card_deposits(lines, {8: 7}).select("line_id", "transfer_id")) == [(1, 7)]
@@ -125,4 +133,6 @@ def test_unreadable_lines_are_kept_with_their_text(spark, store: Store, tmp_path
     (tmp_path / "incoming" / "day.csv").write_text("\n".join([header, good, *damaged]) + "\n")
     banking.load_bank_files(spark, str(tmp_path / "incoming"), store.root.path)
     assert rows_of(ingest.accepted_lines(store).select("line_id", "amount")) == [(1, Decimal(5))]
-    assert rows_of(ingest.rejected_lines(store).select("outcome", "raw_line")) == [("unreadable", text) for text in damaged]
+    assert rows_of(
+        ingest.rejected_lines(store).select("outcome", "raw_line")
+    ) == [("unreadable", text) for text in damaged]

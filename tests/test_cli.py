@@ -34,7 +34,9 @@ def test_the_help_lists_every_job():
 
 def test_a_result_is_printed_in_its_formats_or_saved(spark, configure, hostile_dir, tmp_path, capsys):
     configure({"spark.sql.session.timeZone": "UTC"})
-    request = ["model_query", "--data-dir", hostile_dir, "--dimensions", '["segment"]', "--filters", '{"segment": ["A"]}']
+    request = [
+        "model_query", "--data-dir", hostile_dir, "--dimensions", '["segment"]', "--filters", '{"segment": ["A"]}'
+    ]
     main(request)
     assert "|A      |" in (printed := capsys.readouterr().out) and "$" in printed
     main([*request, "--save-parquet", str(tmp_path / "result")])

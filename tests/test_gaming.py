@@ -98,7 +98,10 @@ def test_estimates_are_close_and_their_rows_are_exact(spark, request, data, subj
 def small_casino(tmp_path_factory) -> str:
     player = {"player_id": 1, "site": "ca_north", "currency": "CAD", "is_internal": False, "signup_at": "2018-12-01"}
     wagers = [
-        {"wager_id": n, "player_id": 1, "game_code": "g", "played_at": day, "loaded_at": day, "stake": 100 * n, "payout": 0}
+        {
+            "wager_id": n, "player_id": 1, "game_code": "g", "played_at": day,
+            "loaded_at": day, "stake": 100 * n, "payout": 0,
+        }
         for n, day in enumerate(("2018-12-31", "2019-01-01", "2019-01-02"), start=1)
     ]
     logins = [
@@ -157,8 +160,12 @@ def test_the_comparison_date_is_the_callers(spark, small_casino):
 
 def test_late_wagers_are_picked_up_only_within_the_days_to_redo(spark, tmp_path, store):
     def refreshed(days: list[int], days_to_redo: int) -> list[tuple]:
-        wagers = [{"wager_id": n, "player_id": 1, "played_at": f"2019-01-0{day}", "stake": 1} for n, day in enumerate(days)]
-        stored = gaming.refresh_wager_days(spark, write_tables(tmp_path / "data", wagers=wagers * 2), store.root.path, days_to_redo)
+        wagers = [
+            {"wager_id": n, "player_id": 1, "played_at": f"2019-01-0{day}", "stake": 1} for n, day in enumerate(days)
+        ]
+        stored = gaming.refresh_wager_days(
+            spark, write_tables(tmp_path / "data", wagers=wagers * 2), store.root.path, days_to_redo
+        )
         return rows_of(stored.selectExpr("day(report_date)", "wager_count", "written_by"))
 
     assert refreshed([1, 3], 1) == [(1, 1, 1), (3, 1, 1)]

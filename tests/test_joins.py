@@ -101,7 +101,9 @@ def test_near_join_does_not_compare_all_rows_of_one_key(spark):
 
 
 def test_cascade_keeps_all_matches_of_the_first_successful_step(spark):
-    left = frame(spark, "id int, code string, x int", [(1, "AB", 0), (2, "AZ", 0), (3, "AZ", 50), (4, "", 0), (5, None, 0)])
+    left = frame(
+        spark, "id int, code string, x int", [(1, "AB", 0), (2, "AZ", 0), (3, "AZ", 50), (4, "", 0), (5, None, 0)]
+    )
     right = frame(spark, "target int, name string, y int", [(10, "AB", 99), (11, "AC", 1), (12, "AD", 2), (13, "", 0)])
     steps = [MatchStep("code", "name"), MatchStep("left(code, 1)", "left(name, 1)", (Near("x", "y", 3),))]
     matches = match_cascade(left, right, "id", steps).select("id", "target", "match_step")

@@ -18,7 +18,10 @@ def book(spark):
     orders = [
         {"o_orderkey": key, "o_custkey": customer, "o_orderstatus": status, "o_totalprice": price, "o_orderdate": day}
         for key, (customer, status, price, day) in enumerate([
-            (1, "F", 1000.0, "2019-01-05"), (1, "o", 1000.0, "2019-02-05"), (1, "P", 5.0, "2019-02-06"), (9, "F", 7.0, "2019-02-07"),
+            (1, "F", 1000.0, "2019-01-05"),
+            (1, "o", 1000.0, "2019-02-05"),
+            (1, "P", 5.0, "2019-02-06"),
+            (9, "F", 7.0, "2019-02-07"),
         ])
     ]
     customers = [{"c_custkey": key, "c_mktsegment": "Retail", "c_acctbal": 50.0} for key in (1, 2)]
@@ -31,7 +34,9 @@ def billing(spark):
         {"order_id": n, "invoice_id": invoice, "product": product, "total_charges": 100}
         for n, (invoice, product) in enumerate([(7, "a"), (7, "a"), (7, "b"), (None, "b")])
     ]
-    payments = [{"payment_id": n, "invoice_id": 7, "amount": 10, "pay_method": m} for n, m in enumerate(("cc", "cc", "ref"))]
+    payments = [
+        {"payment_id": n, "invoice_id": 7, "amount": 10, "pay_method": m} for n, m in enumerate(("cc", "cc", "ref"))
+    ]
     return {
         "lab_orders": table(spark, "lab_orders", orders),
         "remittances": table(spark, "remittances", [{"remittance_id": n, "order_id": 0, "paid": 1} for n in range(5)]),

@@ -63,9 +63,15 @@ def test_fallback_needs_support_and_never_matches_nulls(spark):
         "month int, a string, b string, n int",
         [(1, "x", "p", 4), (1, "x", "q", 3), (1, "x", None, 9), (1, "y", "p", 3), (2, "x", "q", 50)],
     )
-    targets = frame(spark, "month int, a string, b string", [(1, "x", "p"), (1, "x", "q"), (1, "x", None), (1, "y", "p")])
-    found = best_history(targets, history, ["month"], Fallback((("a", "b"), ("a",)), min_support=4), "orders", orders="n")
-    assert rows_of(found) == [(1, "x", None, 2, 16), (1, "x", "p", 1, 4), (1, "x", "q", 2, 16), (1, "y", "p", None, None)]
+    targets = frame(
+        spark, "month int, a string, b string", [(1, "x", "p"), (1, "x", "q"), (1, "x", None), (1, "y", "p")]
+    )
+    found = best_history(
+        targets, history, ["month"], Fallback((("a", "b"), ("a",)), min_support=4), "orders", orders="n"
+    )
+    assert rows_of(found) == [
+        (1, "x", None, 2, 16), (1, "x", "p", 1, 4), (1, "x", "q", 2, 16), (1, "y", "p", None, None)
+    ]
 
 
 def test_merge_gives_every_row_one_action(spark):
@@ -75,10 +81,16 @@ def test_merge_gives_every_row_one_action(spark):
         stored, source, ["id"], "source.value = 'void'", "source.value != stored.value", {"value": "source.value"}
     )
     assert rows_of(merged) == [
-        (1, "same", "kept"), (2, "new", "updated"), (3, "void", "deleted"), (4, "only stored", "kept"), (5, None, "inserted"),
+        (1, "same", "kept"),
+        (2, "new", "updated"),
+        (3, "void", "deleted"),
+        (4, "only stored", "kept"),
+        (5, None, "inserted"),
     ]
 
 
 def test_side_by_side_is_a_full_outer_join(spark):
-    parts = {"a": frame(spark, "id int, x int", [(1, 10), (2, 20)]), "b": frame(spark, "id int, y int", [(2, 5), (3, 6)])}
+    parts = {
+        "a": frame(spark, "id int, x int", [(1, 10), (2, 20)]), "b": frame(spark, "id int, y int", [(2, 5), (3, 6)])
+    }
     assert rows_of(side_by_side(parts, ["id"]).select("id", "a.x", "b.y")) == [(1, 10, None), (2, 20, 5), (3, None, 6)]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.plans.expiry import serve
-from tallyhouse.plans.incremental import refresh_newest_days, upsert
-from tallyhouse.plans.layouts import by_bucket, by_date, by_day
+from tallyhouse.plans.incremental import compact, refresh_newest_days, upsert
+from tallyhouse.plans.layouts import by_bucket, by_date, by_day, by_label
 from tallyhouse.plans.snapshots import Snapshots
 from tallyhouse.plans.stages import Stage, Trigger, refresh, upstream
 from tallyhouse.plans.store import Store
@@ -87,6 +87,17 @@ def test_an_upsert_reads_and_writes_only_the_partitions_it_touches(spark, store)
     assert store.read("table").count() == 3
 
 
+def test_compaction_merges_scattered_folders_and_keeps_rows_and_notes(spark, store):
+    layout = by_label("day")
+    for number in range(1, 6):
+        store.add("table", days(spark, "x", 1, 1 + number), layout, notes={"batch": number})
+        assert store.latest("table").number == number
+    before = rows_of(store.read("table"))
+    compact(store, "table", layout, max_folders=4)
+    assert set(store.partitions("table").values()) == {1}
+    assert (rows_of(store.read("table")), store.latest("table").notes) == (before, {"batch": 5})
+
+
 def test_only_stages_downstream_of_a_change_are_rebuilt(spark, store, data_dir, tmp_path):
     assert rebuilt(STAGES, Tables(spark, data_dir), store) == {"both", "region_names", "nation_names"}
     assert rebuilt(STAGES, Tables(spark, data_dir), Store(spark, store.root.path)) == set()
@@ -106,7 +117,9 @@ def test_changed_options_rebuild_a_stage(spark, store, data_dir):
     def stages(limit: int):
         return [Stage("some", lambda rows, limit: rows.limit(limit), ("region",), options={"limit": limit})]
 
-    assert [rebuilt(stages(limit), Tables(spark, data_dir), store) for limit in (1, 1, 2)] == [{"some"}, set(), {"some"}]
+    assert [
+        rebuilt(stages(limit), Tables(spark, data_dir), store) for limit in (1, 1, 2)
+    ] == [{"some"}, set(), {"some"}]
 
 
 def test_stages_with_a_shared_trigger_follow_its_value_and_not_the_data(spark, store):

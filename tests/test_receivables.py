@@ -44,7 +44,9 @@ def test_a_payment_at_the_deadline_is_too_late(spark):
     deadline = issued + timedelta(30)
     payments = table(spark, "payments", [
         {"invoice_id": 1, "pay_method": "cc", "paid_at": moment, "amount": amount}
-        for moment, amount in ((deadline - timedelta(microseconds=1), 1), (deadline, 10), (deadline + timedelta(60), 100))
+        for moment, amount in (
+            (deadline - timedelta(microseconds=1), 1), (deadline, 10), (deadline + timedelta(60), 100)
+        )
     ])
     invoices = table(spark, "lab_orders", [{"invoice_id": 1, "invoiced_at": issued}] * 2)
     assert rows_of(cash_before_deadlines(invoices, payments)) == [(1, issued, 1, 11, 11)]
@@ -68,7 +70,9 @@ def test_a_coarser_curve_adds_up_the_finer_one(spark, hostile_dir, splits):
 
 
 def test_optional_filters_limit_the_orders(spark, tmp_path):
-    invoiced = {"bill_type": "in", "claim_status": "paid", "invoice_id": 1, "invoiced_at": "2018-01-01", "item_amount": 50}
+    invoiced = {
+        "bill_type": "in", "claim_status": "paid", "invoice_id": 1, "invoiced_at": "2018-01-01", "item_amount": 50
+    }
     orders = [
         invoiced | {"order_id": 1, "product": "exome", "completed_at": "2018-01-31 23:59"},
         invoiced | {"order_id": 2, "product": "cancer", "completed_at": "2018-02-01"},

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from tallyhouse import laboratory, revenue
 from tallyhouse.laboratory.costs import material_needs
 from tallyhouse.plans.stages import refresh, upstream
@@ -29,7 +27,9 @@ def test_the_close_accrues_from_history_and_rebuilds_only_what_changed(spark, tm
     remittances = [{"order_id": n, "date_paid": "2018-03-31", "paid": 400} for n in history]
     data_dir = write_tables(
         tmp_path / "data",
-        lab_orders=[*(claim(n, "2018-01-15") for n in history), claim(9, "2018-04-10", total_charges=500, item_amount=150)],
+        lab_orders=[
+            *(claim(n, "2018-01-15") for n in history), claim(9, "2018-04-10", total_charges=500, item_amount=150)
+        ],
         remittances=[*remittances, {"order_id": 1, "date_paid": "2018-04-01", "paid": 999}],
         payments=[{"invoice_id": n, "pay_method": "cc", "paid_at": "2018-02-01", "amount": 60} for n in history],
         reference_sheets=[
@@ -48,15 +48,21 @@ def test_the_close_accrues_from_history_and_rebuilds_only_what_changed(spark, tm
     assert {name for name, stage in stages.items() if not stage.rebuilt} == {
         "completed_claims", "invoice_flux_factor", "consignment_revenue", "self_pay_accrual",
     }
-    assert rows_of(stages["revenue_fact"].rows.where("revenue_type = 'inn_payer'").selectExpr("sum(revenue)")) == [(100.0,)]
+    assert rows_of(
+        stages["revenue_fact"].rows.where("revenue_type = 'inn_payer'").selectExpr("sum(revenue)")
+    ) == [(100.0,)]
 
 
 def test_write_offs_are_allocated_in_full_by_price(spark):
     orders = [claim(n, "2018-01-15", bill_type="cnsmt", invoice_id=7, clinic_id=3, item_amount=100 * n) for n in (1, 2)]
-    windows = [{"sheet": "accrued_clinic", "clinic_id": 3, "start_date": start} for start in ("2017-01-01", "2018-01-15")]
+    windows = [
+        {"sheet": "accrued_clinic", "clinic_id": 3, "start_date": start} for start in ("2017-01-01", "2018-01-15")
+    ]
     write_off = {"invoice_id": 7, "pay_method": "comp", "paid_at": "2018-03-01", "amount": 10}
     accrued = accrue_consignment(
-        table(spark, "lab_orders", orders), table(spark, "payments", [write_off]), table(spark, "reference_sheets", windows)
+        table(spark, "lab_orders", orders),
+        table(spark, "payments", [write_off]),
+        table(spark, "reference_sheets", windows),
     )
     assert_same_rows(
         rows_of(accrued.where("revenue_type = 'consignment_comp'").select("order_id", "rec_date", "revenue")),
@@ -73,15 +79,19 @@ def test_material_needs_follow_the_callers_scenarios(spark):
 
 def test_an_uploaded_forecast_replaces_the_sheet(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", lab_orders=[claim(1, "2018-01-07")])
-    (tmp_path / "plan.csv").write_text("product,start_date,amount\ncarrier,2018-01-01,4\ncarrier,2018-01-01,2\n")
+    (tmp_path / "plan.csv").write_text("product,start_date,amount\r\ncarrier,2018-01-01,4\r\ncarrier,2018-01-01,2\r\n")
     compared = laboratory.percent_to_plan(spark, data_dir, forecast_csv=str(tmp_path / "plan.csv"))
     assert rows_of(compared) == [(date(2018, 1, 1), "carrier", 1, 4, 25.0)]
 
 
 def test_headline_totals_wait_for_the_order_count_to_move(spark, tmp_path, store):
     def totals(*products: str) -> list[tuple]:
-        orders = [claim(n, "2018-01-07", product=product, created_at="2018-01-01") for n, product in enumerate(products)]
-        return rows_of(laboratory.headline_totals(spark, write_tables(tmp_path / "data", lab_orders=orders), store.root.path))
+        orders = [
+            claim(n, "2018-01-07", product=product, created_at="2018-01-01") for n, product in enumerate(products)
+        ]
+        return rows_of(
+            laboratory.headline_totals(spark, write_tables(tmp_path / "data", lab_orders=orders), store.root.path)
+        )
 
     assert totals("carrier") == totals("exome") == [("carrier", 1)]
     assert totals("exome", "exome") == [("exome", 2)]

@@ -48,7 +48,9 @@ def test_the_fiscal_offset_moves_the_quarter(spark):
 
 
 def test_a_date_filter_only_selects_snapshot_days(spark, hostile_dir):
-    some = sales.opportunity_daily_snapshot(spark, hostile_dir, first_day=date(2018, 10, 31), last_day=date(2018, 11, 2))
+    some = sales.opportunity_daily_snapshot(
+        spark, hostile_dir, first_day=date(2018, 10, 31), last_day=date(2018, 11, 2)
+    )
     everything = sales.opportunity_daily_snapshot(spark, hostile_dir)
     assert rows_of(some) == rows_of(everything.where("snapshot_date BETWEEN '2018-10-31' AND '2018-11-02'")) != []
 
@@ -60,13 +62,17 @@ def test_a_return_after_fourteen_days_is_no_cancellation_but_after_fifteen_it_is
         subscription("nobody", None, "2018-06-01"),
     ])
     states = classify_subscribers(subscriptions, BillingMonth.before(date(2019, 4, 15)))
-    assert rows_of(states.select("subscription_id", "billing_state")) == [("a2", "resubscribed"), ("b1", "canceled"), ("b2", "new")]
+    assert rows_of(states.select("subscription_id", "billing_state")) == [
+        ("a2", "resubscribed"), ("b1", "canceled"), ("b2", "new")
+    ]
 
 
 def test_a_rerun_replaces_its_own_billing_month_only(spark, tmp_path, store):
     def run(today: date, *names: str) -> None:
         rows = [subscription(name, 1, "2018-06-01") for name in names]
-        sales.subscription_billing_states(spark, write_tables(tmp_path / "data", subscriptions=rows), store.root.path, today)
+        sales.subscription_billing_states(
+            spark, write_tables(tmp_path / "data", subscriptions=rows), store.root.path, today
+        )
 
     run(date(2019, 1, 31), "december")
     run(date(2019, 2, 1), "wrong", "also wrong")
@@ -76,7 +82,10 @@ def test_a_rerun_replaces_its_own_billing_month_only(spark, tmp_path, store):
 
 
 def test_a_resold_shipment_is_divided_by_installed_units(spark):
-    units = [{"serial": serial, "end_customer": owner} for serial, owner in zip("11234", ("shop", "shop", "shop", "shop", ""))]
+    units = [
+        {"serial": serial, "end_customer": owner}
+        for serial, owner in zip("11234", ("shop", "shop", "shop", "shop", ""))
+    ]
     order = {"transaction_id": 1, "transaction_type": "Sales Order", "sku": "A", "item_count": -8, "gross_amount": -800}
     shipment = {
         "erp_line_id": 2, "transaction_id": 2, "transaction_type": "Item Fulfillment", "created_from_id": 1, "sku": "A",
@@ -84,4 +93,6 @@ def test_a_resold_shipment_is_divided_by_installed_units(spark):
         "item_count": -4, "units": units,
     }
     bookings = allocate_to_end_customers(table(spark, "erp_lines", [order, shipment]))
-    assert rows_of(bookings.select("end_customer", "quantity", "booked_amount")) == [("reseller", 1.0, 100.0), ("shop", 3.0, 300.0)]
+    assert rows_of(
+        bookings.select("end_customer", "quantity", "booked_amount")
+    ) == [("reseller", 1.0, 100.0), ("shop", 3.0, 300.0)]

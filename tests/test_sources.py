@@ -59,7 +59,9 @@ def test_a_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path, content)
 
 def test_broken_documents_are_set_aside(spark, tmp_path):
     # The cut-off document is made up for this test.
-    for name, content in {"a": '{\n "name": "\\u00e9"\n}', "copy": '{\n "name": "\\u00e9"\n}', "b": '{"name": "x'}.items():
+    for name, content in {
+        "a": '{\n "name": "\\u00e9"\n}', "copy": '{\n "name": "\\u00e9"\n}', "b": '{"name": "x'
+    }.items():
         (tmp_path / f"{name}.json").write_text(content)
     documents = read_documents(spark, str(tmp_path), "name string", separator=None)
     assert (rows_of(documents.parsed), rows_of(documents.unreadable)) == ([("é",)], [('{"name": "x',)])

@@ -61,7 +61,9 @@ def test_shuffled_repeated_and_interrupted_deliveries_give_the_batch_answer(
 
 
 def test_a_batch_rewrites_only_its_own_dates_and_an_idle_stream_has_an_empty_table(spark, store, tmp_path):
-    data_dir = write_tables(tmp_path / "data", players=[{"player_id": 1, "site": "s", "currency": "USD", "is_internal": False}])
+    data_dir = write_tables(
+        tmp_path / "data", players=[{"player_id": 1, "site": "s", "currency": "USD", "is_internal": False}]
+    )
     (tmp_path / "incoming" / "wagers").mkdir(parents=True)
     follow = partial(streaming.follow_daily_revenue, spark, data_dir, str(tmp_path / "incoming"), store.root.path)
     assert follow().count() == 0

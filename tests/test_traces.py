@@ -82,7 +82,9 @@ def test_each_trace_is_what_its_rule_gives_in_plain_python(spark, request, data)
 
 def test_lines_are_classed_and_debits_and_card_settlements_are_left_out(spark):
     cases = [
-        {"memo": "WT FED 1"}, {"memo": "WT FED 1", "type_code": "165"}, {"memo": "Kaiser CO ID:9 X", "hand_tag": "service"},
+        {"memo": "WT FED 1"},
+        {"memo": "WT FED 1", "type_code": "165"},
+        {"memo": "Kaiser CO ID:9 X", "hand_tag": "service"},
         {"feed": "lockbox", "account_no": "12", "caption": "Check Refund"},
         {"memo": "x", "type_code": "475"}, {"memo": "STRIPE TRANSFER"}, {"caption": "Lockbox Deposit Credit"},
     ]
