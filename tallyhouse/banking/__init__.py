@@ -1,5 +1,6 @@
 """Bank feeds, and their reconciliation with what was posted in the books."""
 
+from tallyhouse.banking.activity import bank_activity_report
 from tallyhouse.banking.batches import duplicate_batch_roots, remittance_batch_totals
 from tallyhouse.banking.feeds import bank_feeds_consolidate, card_gateway_deposits, lockbox_day_control
 from tallyhouse.banking.ingest import load_bank_files
@@ -21,6 +22,7 @@ from tallyhouse.banking.statement import bank_statement_parse, bank_trace_full_r
 
 __all__ = [
     "amount_only_match",
+    "bank_activity_report",
     "bank_feeds_consolidate",
     "bank_statement_parse",
     "bank_trace_full_rulebook",

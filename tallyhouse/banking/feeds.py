@@ -24,7 +24,7 @@ DEBIT_CODES = ("475", "495", "555", "661", "699")
 DEPOSIT_DATE = "date(if(feed = 'bank', posted_at - INTERVAL 8 HOURS, posted_at))"
 
 
-def distinct_lines(lines: DataFrame, where: str) -> DataFrame:
+def distinct_lines(lines: DataFrame, where: str = "true") -> DataFrame:
     """The lines that meet a condition, once each, with their ``deposit_date``."""
     return lines.selectExpr("*", f"{DEPOSIT_DATE} AS deposit_date").where(where).dropDuplicates(["line_id"])
 

@@ -1,10 +1,11 @@
 """A metric layer: models whose dimensions and measures are declared once and asked for by name."""
 
-from tallyhouse.metrics.lab_billing import explore_fanout_safe, filter_suggestions
+from tallyhouse.metrics.lab_billing import explore_fanout_safe, filter_suggestions, patient_payment_summary
 from tallyhouse.metrics.order_book import model_query
 
 __all__ = [
     "explore_fanout_safe",
     "filter_suggestions",
     "model_query",
+    "patient_payment_summary",
 ]

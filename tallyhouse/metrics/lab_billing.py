@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.laboratory.cash import NET_CASH
 from tallyhouse.metrics.exploring import suggest_values
-from tallyhouse.metrics.filters import Filter
+from tallyhouse.metrics.filters import Filter, equal_to
 from tallyhouse.metrics.measures import average_of, count_of, ratio_of, sum_of
 from tallyhouse.metrics.model import Cardinality, Join, Model, View
 from tallyhouse.parameters import choose_all
@@ -52,6 +53,9 @@ LAB_BILLING = Model(
     ),
     derived={"insurer_share": ratio_of("insurer_paid", "charges", "percent")},
 )
+PATIENT_PAYMENTS = LAB_BILLING.extend(
+    default_filters={"bill_type": equal_to("in", "cc"), "pay_method": equal_to(*NET_CASH), "is_voided": equal_to(False)}
+)
 
 
 def explore_fanout_safe(
@@ -67,6 +71,17 @@ def explore_fanout_safe(
     return LAB_BILLING.query(Tables(spark, data_dir), dimensions, measures, filters)
 
 
+def patient_payment_summary(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: Sequence[str] = ("paid_month", "pay_method"),
+    measures: Sequence[str] = ("payment_count", "payment_total", "avg_payment", "order_count"),
+    filters: Mapping[str, Filter | None] | None = None,
+) -> DataFrame:
+    """Total and average the unvoided payments and refunds on patient invoices, by month and pay method."""
+    return PATIENT_PAYMENTS.query(Tables(spark, data_dir), dimensions, measures, filters)
+
+
 def filter_suggestions(spark: SparkSession, data_dir: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """List the values to offer in filter boxes on orders, each in its most common spelling."""
     dimensions = choose_all("dimension", fields, LAB_ORDERS.dimensions)

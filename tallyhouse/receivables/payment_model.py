@@ -97,16 +97,20 @@ def patient_payment_model(
     output_dir: str | None = None,
     test_from: date = date(2018, 7, 1),
     open_from: date = date(2018, 12, 16),
+    refit: bool = True,
 ) -> DataFrame:
     """Predict the share of every patient invoice that will be paid, in place of fixed collection haircuts.
 
     Invoices before ``test_from`` train the model, those before ``open_from`` test it, and later ones are too
-    young to judge. The model, the predictions and the test errors are stored as tables.
+    young to have an outcome. The model, the predictions and the test errors are stored as tables. Without
+    ``refit``, the model that an earlier run stored does the scoring.
     """
     store = Store(spark, output_dir)
     orders, payments = read_tables(spark, data_dir, "lab_orders", "payments")
     invoices = store.write("patient_invoice_outcomes", invoice_outcomes(orders, payments, test_from, open_from))
-    model = store.write("patient_payment_model", fit_model(invoices.where("data_split = 'train'")))
+    if refit:
+        store.write("patient_payment_model", fit_model(invoices.where("data_split = 'train'")))
+    model = store.read("patient_payment_model")
     scored = store.write("patient_payment_predictions", score(invoices, model))
     store.write("patient_payment_model_errors", evaluate(scored, model))
     return scored.select("order_id", "data_split", "actual_share", "predicted_share")

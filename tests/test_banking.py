@@ -115,7 +115,8 @@ def test_bank_files_round_trip_and_load_only_once(spark, hostile_dir, store, tmp
     usable = lines.select(*ingest.file_schema().names).distinct().where("amount IS NOT NULL")
     assert rows_of(ingest.accepted_lines(store)) == rows_of(usable)
     assert sum(row[2] for row in first) == lines.count()
-    assert len(list((incoming / "monday").glob("delivery=*"))) == 4
+    folders = {folder.name for folder in (incoming / "monday").glob("delivery=*")}
+    assert folders == {f"delivery={feed}" for (feed,) in rows_of(lines.select("feed"))}
     assert rows_of(banking.load_bank_files(spark, str(incoming), store.root.path)) == first
 
     ingest.write_bank_files(lines, str(incoming / "sent_again"))

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -28,8 +29,9 @@ def test_options_take_the_types_of_the_jobs_parameters(job, option, text, value)
     assert getattr(request, option) == value
 
 
-def test_the_help_lists_every_job():
-    assert all(name in build_parser().format_help() for name in all_jobs())
+def test_the_help_and_the_documentation_list_every_job():
+    usage, documented = build_parser().format_help(), (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if name not in usage or f"`{name}`" not in documented] == []
 
 
 def test_a_result_is_printed_in_its_formats_or_saved(spark, configure, hostile_dir, tmp_path, capsys):

@@ -24,6 +24,13 @@ def test_the_model_beats_both_baselines_on_later_invoices(spark, large_sample_di
     assert abs(bias) < 0.005
 
 
+def test_a_stored_model_scores_invoices_that_it_has_never_seen(spark, sample_dir, hostile_dir, store):
+    receivables.patient_payment_model(spark, sample_dir, store.root.path)
+    scored = receivables.patient_payment_model(spark, hostile_dir, store.root.path, refit=False)
+    assert store.latest("patient_payment_model").number == 1
+    assert scored.where("predicted_share BETWEEN 0 AND 1").count() == scored.count() > 0
+
+
 def test_every_invoice_gets_its_outcome_and_a_prediction(spark, hostile_dir):
     scored = receivables.patient_payment_model(spark, hostile_dir)
     assert_matches_sql(scored.drop("predicted_share"), hostile_dir, definition("patient_invoice_outcomes"))
