@@ -130,7 +130,7 @@ def promotion_period_comparison(
     before: DateRange = (date(2019, 2, 1), date(2019, 2, 28)),
     promotion: DateRange = (date(2019, 3, 1), date(2019, 3, 31)),
 ) -> DataFrame:
-    """Judge a promotion by setting each of its days against the same day of an earlier period."""
+    """Assess a promotion by setting each of its days against the same day of an earlier period."""
     return promotion_days(*read_tables(spark, data_dir, "players", "wagers"), before, promotion)
 
 

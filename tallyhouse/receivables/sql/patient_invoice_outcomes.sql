@@ -1,4 +1,4 @@
--- What patient_payment_model learns from and is judged by.
+-- What patient_payment_model learns from and is tested on.
 -- uses: order_payments
 SELECT order_id,
        CASE WHEN invoiced_at < '2018-07-01' THEN 'train' WHEN invoiced_at < '2018-12-16' THEN 'test' ELSE 'open' END

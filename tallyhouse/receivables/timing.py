@@ -51,7 +51,7 @@ def yield_by_cohort(orders: DataFrame, payments: DataFrame, remittances: DataFra
 
 
 def unpaid_shares(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per month and horizon, the share of patient cash still to come, judged only by months already settled."""
+    """Per month and horizon, the share of patient cash still to come, going only by months already settled."""
     claims = orders.where("bill_type = 'in' AND completed_at IS NOT NULL").select(
         "invoice_id", *named(target_month=month_start("completed_at"))
     )

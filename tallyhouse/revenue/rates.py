@@ -1,4 +1,4 @@
-"""What a month's claims can be expected to bring, judged by similar claims of earlier months.
+"""What a month's claims can be expected to bring, going by similar claims of earlier months.
 
 A month looks back at the month three before it as known at horizon 1, the month four before it at horizon 2,
 and so on. It thus uses only cash that had arrived when the month began. That cash is still incomplete, so it
@@ -6,6 +6,7 @@ is grossed up by the share that the lag sheets expect to be outstanding.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import literal, named, one_of
 from tallyhouse.functions.numbers import ratio
@@ -18,6 +19,11 @@ from tallyhouse.revenue.lookback import SEGMENT, SEGMENT_COLUMNS
 
 # How many earlier months each network looks back at.
 LOOKBACK_MONTHS = {"INN": 6, "OON": 3}
+# The sheet that holds the outstanding share of each kind of cash. In-network payers pay promptly and need none.
+LAG_SHEETS = {
+    "INN": {"patient_paid": "lag_patient"},
+    "OON": {"payer_paid": "lag_oon_payer", "patient_paid": "lag_oon_patient"},
+}
 # No out-of-network patient is expected to pay more than the cash price.
 CASH_PRICE = 349
 
@@ -52,51 +58,45 @@ FALLBACKS = {
     ),
 }
 
-_LAG_SHEETS = ("lag_patient", "lag_oon_payer", "lag_oon_patient")
 _CASH_SEGMENT = ("product", "panel", "payer_id")
 _RATE_COLUMNS = f"""
     completed_month date, {SEGMENT_COLUMNS},
     match_level int, lookback_orders bigint, revenue_percent double, avg_payment double"""
 
 
-def grossed_up_history(base: DataFrame, sheets: DataFrame) -> DataFrame:
+def grossed_up_history(base: DataFrame, sheets: DataFrame, network: str) -> DataFrame:
     """History rows, filed under the month that looks back at them, with their cash as expected in the end.
 
-    Cash without a usable lag factor counts as 0. In-network payers pay promptly and need no factor.
+    Where a lag sheet applies but has no usable factor, the cash counts as 0.
     """
+    lag_sheets = LAG_SHEETS[network]
+    unpaid_shares = {name: f"max(factor) FILTER (WHERE sheet = {literal(name)})" for name in lag_sheets.values()}
     factors = (
-        sheets.where(f"{one_of('sheet', _LAG_SHEETS)} AND factor < 1")
-        .groupBy(*named(target_month="start_date"), "horizon")
-        .agg(*named(**{name: f"max(factor) FILTER (WHERE sheet = {literal(name)})" for name in _LAG_SHEETS}))
+        sheets.where(f"{one_of('sheet', unpaid_shares)} AND factor < 1")
+        .groupBy(*named(completed_month="start_date"), "horizon")
+        .agg(*named(**unpaid_shares))
     )
-    filed = base.selectExpr("*", "add_months(completed_month, horizon + 2) AS target_month")
-    unpaid_by_payer = "if(network = 'INN', 0, lag_oon_payer)"
-    unpaid_by_patient = "if(network = 'INN', lag_patient, lag_oon_patient)"
-    return lookup(filed, factors, ["target_month", "horizon"]).selectExpr(
-        "target_month AS completed_month",
-        *SEGMENT,
-        "order_count",
-        "charges",
-        f"coalesce(double(payer_paid) / (1 - {unpaid_by_payer}), 0) AS payer_cash",
-        f"coalesce(double(patient_paid) / (1 - {unpaid_by_patient}), 0) AS patient_cash",
+    filed = base.where(f"horizon <= {LOOKBACK_MONTHS[network]}").withColumn(
+        "completed_month", F.expr("add_months(completed_month, horizon + 2)")
     )
+    expected = {cash: F.expr(f"coalesce({cash} / (1 - {unpaid}), 0)") for cash, unpaid in lag_sheets.items()}
+    return lookup(filed, factors, ["completed_month", "horizon"]).withColumns(expected)
 
 
 def estimate_rates(base: DataFrame, sheets: DataFrame, network: str, pool: str) -> DataFrame:
     """The payer's share of charges and the patient's payment for every segment and month of one pool."""
     own = base.where(f"network = {literal(network)} AND pool = {literal(pool)}")
     targets = own.where("horizon = 1").select("completed_month", *(SEGMENT if pool == "claim" else _CASH_SEGMENT))
-    history = grossed_up_history(own.where(f"horizon <= {LOOKBACK_MONTHS[network]}"), sheets)
     found = best_history(
         targets,
-        history,
+        grossed_up_history(own, sheets, network),
         ["completed_month"],
         FALLBACKS[network, pool],
         support="lookback_orders",
         lookback_orders="order_count",
         charges="charges",
-        payer_cash="payer_cash",
-        patient_cash="patient_cash",
+        payer_cash="payer_paid",
+        patient_cash="patient_paid",
     )
     return found.select(*targets.columns, "match_level", "lookback_orders", *named(
         revenue_percent=ratio("payer_cash", "charges"), avg_payment=ratio("patient_cash", "lookback_orders")

@@ -1,6 +1,6 @@
 -- The accruals of both networks.
 -- uses: completed_claims, lookback_rates, cash_pay_rates
-WITH judged AS (
+WITH flagged AS (
     SELECT *,
            claim_status IN ('canceled', 'on_hold', 'denied', 'retraction', 'chose_cash', 'max_oop', 'chose_consignment')
                OR (claim_status = 'unmatched_payer' AND network = 'OON')
@@ -15,7 +15,7 @@ SELECT o.network, o.pool, o.product, o.completed_month, order_id, completed_at::
             ELSE revenue_percent * total_charges END AS payer_revenue,
        if(is_void OR is_sponsored, 0, coalesce(r.avg_payment, 0)) AS patient_revenue,
        if(claim_status IN ('chose_cash', 'max_oop') AND NOT is_sponsored, coalesce(c.avg_payment, 0), 0) AS cash_revenue
-FROM judged o
+FROM flagged o
 LEFT JOIN lookback_rates r
   ON (r.network, r.pool, r.completed_month, r.product, r.panel, r.payer_id, r.plan_type, r.plan_name)
      IS NOT DISTINCT FROM

@@ -37,7 +37,8 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks for a step whose cost Spark cannot tell from the size of its input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:

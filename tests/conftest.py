@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone has daylight saving, to show that no result depends on it."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
