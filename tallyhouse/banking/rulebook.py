@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from tallyhouse.banking.traces import TraceRule
-from tallyhouse.functions.expressions import all_of, literal
+from tallyhouse.functions.expressions import literal
 
 
 def _sent_by(sender: str) -> str:
@@ -15,7 +15,7 @@ def _mentions(text: str) -> str:
 
 
 def _only(condition: str, rules: tuple[TraceRule, ...]) -> tuple[TraceRule, ...]:
-    return tuple(replace(rule, when=all_of([condition, rule.when or "true"])) for rule in rules)
+    return tuple(replace(rule, scope=condition) for rule in rules)
 
 
 # The standard remittance and payment markers, which cover most senders.

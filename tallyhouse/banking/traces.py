@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,8 @@ class TraceRule:
     The rule fits a line whose memo contains ``marker`` and that meets the SQL condition ``when``. The trace
     starts ``skip`` characters after the marker and runs for ``width`` characters, up to ``until``, or to the
     end. Matches of the pattern ``remove`` are cut out and ``prefix`` is put in front. A rule without a marker
-    may read another ``source`` column than the memo.
+    may read another ``source`` column than the memo. ``scope`` is a further condition that a whole section of
+    rules shares, and that is tested only once for them.
     """
 
     marker: str = ""
@@ -30,12 +32,7 @@ class TraceRule:
     prefix: str = ""
     source: str = "memo"
     when: str | None = None
-
-    @property
-    def condition(self) -> str:
-        """The test that a line must pass for this rule to fit."""
-        has_marker = f"contains(memo, {literal(self.marker)})" if self.marker else None
-        return all_of(test for test in (self.when, has_marker) if test)
+    scope: str = "true"
 
 
 def extract_traces(lines: DataFrame, rules: Sequence[TraceRule]) -> DataFrame:
@@ -44,8 +41,9 @@ def extract_traces(lines: DataFrame, rules: Sequence[TraceRule]) -> DataFrame:
     A trace has no spaces, leading zeros or trailing '!', and is null if nothing else remains. The rules
     travel as one constant array, so the text is cut by a single expression however many rules there are.
     """
+    if not rules:
+        raise ValueError("give at least one rule")
     table = literal(json.dumps([asdict(rule) for rule in rules]))
-    rule_no = case((rule.condition, str(number)) for number, rule in enumerate(rules, start=1))
     rule = f"try_element_at(from_json({table}, 'array<struct<{_RULE_FIELDS}>>'), rule_no)"
     sources = sorted({rule.source for rule in rules})
     source = case((f"_rule.source = {literal(column)}", column) for column in sources)
@@ -57,8 +55,23 @@ def extract_traces(lines: DataFrame, rules: Sequence[TraceRule]) -> DataFrame:
         "replace(_text, ' ', '')",
         empty_to_null(f"trim(TRAILING '!' FROM {strip_zeros('_text')})"),
     )
-    rows = lines.selectExpr("*", f"{rule_no} AS rule_no").selectExpr("*", f"{rule} AS _rule")
+    rows = _with_first_fitting(lines, rules).selectExpr("*", f"{rule} AS _rule")
     kept = rows.columns
     for text in (source, *steps):
         rows = rows.selectExpr(*kept, f"{text} AS _text")
     return rows.drop("_rule").withColumnRenamed("_text", "trace")
+
+
+def _with_first_fitting(lines: DataFrame, rules: Sequence[TraceRule]) -> DataFrame:
+    """Shared scopes and a memo that is never null keep the generated code small enough for the JVM to compile."""
+
+    def fits(rule: TraceRule) -> str:
+        has_marker = rule.marker and f"contains(_memo, {literal(rule.marker)})"
+        return all_of(filter(None, (rule.when, has_marker)))
+
+    sections = (
+        case([(scope, case((fits(rule), str(number)) for number, rule in section))])
+        for scope, section in groupby(enumerate(rules, start=1), key=lambda numbered: numbered[1].scope)
+    )
+    with_memo = lines.selectExpr("*", "coalesce(memo, '') AS _memo")
+    return with_memo.selectExpr(*lines.columns, f"coalesce({', '.join(sections)}) AS rule_no")

@@ -25,12 +25,6 @@ def daily_changes(changes: DataFrame) -> DataFrame:
 
     ``first_<field>`` is a struct that sorts in the order of the changes and holds the old ``value``.
     """
-    values = {f"{age}_{field}": _typed(field, f"{age}_value") for field in TRACKED_FIELDS for age in ("old", "new")}
-    usable = (
-        changes.where(f"NOT is_deleted AND {one_of('field_name', TRACKED_FIELDS)}")
-        .select("opportunity_id", "changed_at", "change_id", *named(**values))
-        .dropna(how="all", subset=list(values))
-    )
     summaries = {}
     for field in TRACKED_FIELDS:
         old, new = f"old_{field}", f"new_{field}"
@@ -41,7 +35,14 @@ def daily_changes(changes: DataFrame) -> DataFrame:
         first, last = record(at="changed_at", tie=old_tie, value=old), record(at="changed_at", tie=new_tie, value=new)
         summaries[f"first_{field}"] = f"min({first}) FILTER (WHERE coalesce({old}, {new}) IS NOT NULL)"
         summaries[f"last_{field}"] = f"(max({last}) FILTER (WHERE {new} IS NOT NULL)).value"
-    return usable.groupBy("opportunity_id", *named(start_date="date(changed_at)")).agg(*named(**summaries))
+    values = {f"{age}_{field}": _typed(field, f"{age}_value") for field in TRACKED_FIELDS for age in ("old", "new")}
+    return (
+        changes.where(f"NOT is_deleted AND {one_of('field_name', TRACKED_FIELDS)}")
+        .select("opportunity_id", "changed_at", "change_id", *named(**values))
+        .groupBy("opportunity_id", *named(start_date="date(changed_at)"))
+        .agg(*named(**summaries))
+        .dropna(how="all", subset=[f"first_{field}" for field in TRACKED_FIELDS])
+    )
 
 
 def field_history(opportunities: DataFrame, changes: DataFrame, today: date) -> DataFrame:
