@@ -1,16 +1,19 @@
 """What counts as cash on the laboratory's invoices and claims.
 
 An invoice can have very many orders and very many payments. Payments are therefore reduced to one row per
-invoice, or per invoice and date, before they meet orders.
+invoice, or per invoice and date, before the two meet. So are orders, wherever the result allows it.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.expressions import named, one_of
-from tallyhouse.functions.numbers import money_total
+from tallyhouse.functions.numbers import money, money_total
+from tallyhouse.operators.joins import lookup, spread_join
+from tallyhouse.operators.stacking import fill_zeros
 
 # Pay methods: card, check and electronic bring money in; refunds are negative; a comp is a write-off.
 MONEY_IN = ("cc", "chck", "et")
@@ -44,6 +47,31 @@ def invoice_cash(payments: DataFrame, monthly: bool = False) -> DataFrame:
     )
 
 
+def cohort_cash(orders: DataFrame, cash: DataFrame) -> DataFrame:
+    """The rows of :func:`invoice_cash` for orders, with the cash counted in full for each order on its invoice.
+
+    ``orders`` has ``invoice_id`` and a few coarse columns. Orders that are alike in all of them share one row.
+    """
+    alike = orders.where("invoice_id IS NOT NULL").groupBy(*orders.columns).agg(*named(_orders="count(*)"))
+    return spread_join(alike, cash, ["invoice_id"]).withColumn("cash", F.expr(money("cash * _orders"))).drop("_orders")
+
+
+def with_lagged_totals(orders: DataFrame, postings: DataFrame, **totals: str) -> DataFrame:
+    """Add totals of each order's ``postings``, which have one row per invoice and day (``paid_on``).
+
+    The aggregates can use ``lag``, the days since the order was invoiced. An order without postings gets 0.
+    """
+    issue = ["invoice_id", "invoiced_on"]
+    dated = orders.selectExpr("*", "date(invoiced_at) AS invoiced_on")
+    per_issue = (
+        spread_join(dated.select(*issue).distinct(), postings, ["invoice_id"])
+        .selectExpr("*", "datediff(paid_on, invoiced_on) AS lag")
+        .groupBy(*issue)
+        .agg(*named(**totals))
+    )
+    return fill_zeros(lookup(dated, per_issue, issue, nulls_match=True), totals)
+
+
 def insurer_cash(remittances: DataFrame) -> DataFrame:
     """Per order, the count of its original lines and ``insurer_paid``, null if none of them has an amount."""
     lines = original_lines(remittances).where("order_id IS NOT NULL")

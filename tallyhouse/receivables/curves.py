@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import days_between, on_days
 from tallyhouse.functions.expressions import first_label, named
-from tallyhouse.functions.numbers import clamp, money, money_total, ratio
-from tallyhouse.laboratory.cash import NET_CASH, invoice_cash, unvoided
+from tallyhouse.functions.numbers import clamp, money, money_total, ratio, total
+from tallyhouse.laboratory.cash import NET_CASH, cohort_cash, invoice_cash, unvoided
 from tallyhouse.laboratory.claims import CURRENT_ESTIMATE
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.stacking import add_up, stack
@@ -37,17 +37,18 @@ CURVE_SPLITS = {
     ),
 }
 
-_LAG = days_between("invoiced_at", "paid_on")
+_LAG = days_between("invoiced_on", "paid_on")
 
 
 def cumulative_collections(orders: DataFrame, payments: DataFrame, splits: Sequence[str]) -> DataFrame:
     """Cash on insured patients' invoices by 30-day lag bucket, as a running share of all that was invoiced."""
+    labels = choose_all("split", splits, CURVE_SPLITS)
     invoices = (
         orders.where("bill_type = 'in' AND invoice_id IS NOT NULL AND invoiced_at IS NOT NULL AND item_amount >= 0")
         .selectExpr("*", f"{CURRENT_ESTIMATE}.out_of_pocket AS estimated")
-        .select("invoice_id", "invoiced_at", "item_amount", *named(**choose_all("split", splits, CURVE_SPLITS)))
+        .select("invoice_id", "item_amount", *named(invoiced_on="date(invoiced_at)", **labels))
     )
-    paid = spread_join(invoices, invoice_cash(unvoided(payments, NET_CASH)), ["invoice_id"])
+    paid = cohort_cash(invoices.drop("item_amount"), invoice_cash(unvoided(payments, NET_CASH)))
     # The amounts invoiced form one more bucket, without a lag. A curve thus has at most twelve rows.
     facts = stack([
         invoices.selectExpr(*splits, "item_amount"),
@@ -68,14 +69,18 @@ def ten_day_bands(orders: DataFrame, payments: DataFrame) -> DataFrame:
     cash = invoice_cash(unvoided(payments, NET_CASH)).selectExpr(
         "*", "sum(cash) OVER (PARTITION BY invoice_id) AS invoice_cash"
     )
-    paid_share = f"coalesce({ratio('invoice_cash', 'item_amount')}, 0)"
+    # An order's paid share is its invoice's cash over its price, so like orders need only their sum of 1 / price.
+    issues = invoices.groupBy("invoice_id", *named(invoiced_on="date(invoiced_at)")).agg(
+        *named(orders="count(*)", inverse_prices=total(ratio("1", "item_amount")))
+    )
+    pairs = "sum(payment_count * orders)"
     bands = (
-        spread_join(invoices, cash, ["invoice_id"])
+        spread_join(issues, cash, ["invoice_id"])
         .groupBy(*named(band=f"if({_LAG} BETWEEN 0 AND 210, int(({_LAG} - 1) DIV 10), -1)"))
         .agg(*named(
-            payment_count="sum(payment_count)",
-            paid=money_total("cash"),
-            avg_paid_share=ratio(f"sum({paid_share} * payment_count)", "sum(payment_count)"),
+            payment_count=pairs,
+            paid=money_total("cash * orders"),
+            avg_paid_share=ratio("sum(invoice_cash * inverse_prices * payment_count)", pairs),
         ))
     )
     with_total = bands.withColumn("invoiced", invoices.selectExpr("sum(item_amount)").scalar())

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import days_between, month_start
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.expressions import first_label, named, one_of
 from tallyhouse.functions.numbers import money, money_total, ratio
-from tallyhouse.laboratory.cash import NET_CASH, WRITE_OFF, unvoided
-from tallyhouse.operators.joins import lookup
+from tallyhouse.laboratory.cash import NET_CASH, WRITE_OFF, unvoided, with_lagged_totals
 from tallyhouse.operators.stacking import add_up
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import read_tables
@@ -39,17 +38,14 @@ def invoice_balances(orders: DataFrame, payments: DataFrame) -> DataFrame:
         comps=f"if({is_write_off}, amount, NULL)",
         corrections=f"if({is_write_off} AND {one_of('transaction_id', PRICE_CORRECTIONS)}, amount, NULL)",
     ))
-    lag = days_between("invoiced_at", "paid_on")
-    totals = {name: money_total(name) for name in ("collected", "comps", "corrections")}
-    totals |= {f"paid_{days}": money_total("collected", where=f"{lag} <= {days}") for days in HORIZON_DAYS}
-    balances = (
-        lookup(orders.where(IS_PATIENT_INVOICE), add_up(postings, ["invoice_id", "paid_on"]), ["invoice_id"])
-        .groupBy("order_id", "product", "invoiced_at", *named(invoice_amount="item_amount"))
-        .agg(*named(**totals))
-    )
-    return balances.select(
-        "*", *named(tier=_TIER, outstanding=money("coalesce(invoice_amount, 0) - collected - comps"))
+    balances = with_lagged_totals(
+        orders.where(IS_PATIENT_INVOICE).withColumnRenamed("item_amount", "invoice_amount"),
+        add_up(postings, ["invoice_id", "paid_on"]),
+        **{name: money_total(name) for name in ("collected", "comps", "corrections")},
+        **{f"paid_{days}": money_total("collected", where=f"lag <= {days}") for days in HORIZON_DAYS},
     )
+    outstanding = money("coalesce(invoice_amount, 0) - collected - comps")
+    return balances.select("*", *named(tier=_TIER, outstanding=outstanding))
 
 
 def monthly_rates(balances: DataFrame) -> DataFrame:

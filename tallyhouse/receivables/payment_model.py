@@ -10,10 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.expressions import first_label, literal, named
 from tallyhouse.functions.numbers import clamp, ratio, total
-from tallyhouse.laboratory.cash import MONEY_IN, invoice_cash, unvoided
+from tallyhouse.laboratory.cash import MONEY_IN, invoice_cash, unvoided, with_lagged_totals
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.store import Store
@@ -44,10 +43,10 @@ def invoice_outcomes(orders: DataFrame, payments: DataFrame, test_from: date, op
         {"train": f"date(invoiced_at) < {literal(test_from)}", "test": f"date(invoiced_at) < {literal(open_from)}"},
         otherwise="open",
     )
-    paid = (
-        lookup(invoices, invoice_cash(unvoided(payments, MONEY_IN)), ["invoice_id"])
-        .groupBy(*features, *named(data_split=split))
-        .agg(*named(paid=total("cash", where=f"{days_between('invoiced_at', 'paid_on')} <= {PAYMENT_WINDOW_DAYS}")))
+    paid = with_lagged_totals(
+        invoices.selectExpr("*", f"{split} AS data_split"),
+        invoice_cash(unvoided(payments, MONEY_IN)),
+        paid=total("cash", where=f"lag <= {PAYMENT_WINDOW_DAYS}"),
     )
     share = clamp(ratio("paid", "item_amount"), 0, 1)
     return paid.select(*features, "data_split", *named(actual_share=f"if(data_split = 'open', NULL, {share})"))

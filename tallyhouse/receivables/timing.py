@@ -8,7 +8,7 @@ from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import days_between, month_start, months_between, week_start
 from tallyhouse.functions.expressions import as_rows, literal, named, record
 from tallyhouse.functions.numbers import money, money_total, ratio, total
-from tallyhouse.laboratory.cash import MONEY_IN, NET_CASH, invoice_cash, original_lines, unvoided
+from tallyhouse.laboratory.cash import MONEY_IN, NET_CASH, cohort_cash, invoice_cash, original_lines, unvoided
 from tallyhouse.laboratory.claims import IS_COMPLETED_CLAIM
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.stacking import stack
@@ -29,7 +29,7 @@ def yield_by_cohort(orders: DataFrame, payments: DataFrame, remittances: DataFra
     facts = stack([
         claims.selectExpr("completed_on", "true AS is_claim"),
         spread_join(remitted, claims, ["order_id"]),
-        spread_join(claims, invoice_cash(unvoided(payments, NET_CASH)), ["invoice_id"]),
+        cohort_cash(claims.drop("order_id"), invoice_cash(unvoided(payments, NET_CASH))),
     ])
     lag = days_between("completed_on", "paid_on")
     days = facts.groupBy("completed_on").agg(*named(
@@ -55,7 +55,7 @@ def unpaid_shares(orders: DataFrame, payments: DataFrame) -> DataFrame:
     claims = orders.where("bill_type = 'in' AND completed_at IS NOT NULL").select(
         "invoice_id", *named(target_month=month_start("completed_at"))
     )
-    paid = spread_join(claims, invoice_cash(unvoided(payments, MONEY_IN), monthly=True), ["invoice_id"])
+    paid = cohort_cash(claims, invoice_cash(unvoided(payments, MONEY_IN), monthly=True))
     age = months_between("target_month", "paid_on")
     months = stack([claims.selectExpr("target_month", "true AS is_claim"), paid]).groupBy("target_month").agg(*named(
         orders="count(is_claim)",

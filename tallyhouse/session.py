@@ -32,6 +32,7 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
+            "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         }
     return SparkSession.builder.appName("tallyhouse").config(map=options | dict(settings or {})).getOrCreate()

@@ -36,6 +36,8 @@ class Batch:
     def is_pending(self, table: str) -> bool:
         """Whether the table has yet to take in this batch."""
         commit = self.store.latest(table)
+        if commit is not None and commit.notes["batch"] > self.number:
+            raise RuntimeError(f"{table} is ahead of its stream's saved progress; was the progress folder lost?")
         return commit is None or commit.notes["batch"] < self.number
 
     def append(self, table: str, rows: DataFrame, layout: Layout) -> None:

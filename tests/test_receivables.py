@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse import receivables
 from tallyhouse.definitions import definition
+from tallyhouse.receivables.invoices import invoice_balances
 from tallyhouse.receivables.payment_model import fit_model, score
 from tallyhouse.receivables.pricing import cash_before_deadlines
 from tests.building import frame, table, write_tables
@@ -59,6 +60,19 @@ def test_a_payment_at_the_deadline_is_too_late(spark):
     assert rows_of(cash_before_deadlines(invoices, payments)) == [(1, issued, 1, 11, 11)]
 
 
+def test_one_invoice_with_very_many_orders_and_payments_does_not_multiply_them(spark):
+    start = "TIMESTAMP_NTZ'2000-01-01 00:00:00'"
+    orders = spark.range(200_000).selectExpr(
+        "id AS order_id", "1L AS invoice_id", "'cc' AS bill_type", f"{start} AS invoiced_at", "50.00 AS item_amount"
+    )
+    payments = spark.range(200_000).selectExpr(
+        "1L AS invoice_id", "'cc' AS pay_method", "'' AS transaction_id", "1.00 AS amount",
+        f"{start} + make_dt_interval(int(id % 5000)) AS paid_at", "NULL AS voided_by_payment_id",
+    )
+    balances = invoice_balances(orders, payments).groupBy("collected", "paid_30").count()
+    assert rows_of(balances) == [(200_000, 31 * 40, 200_000)]
+
+
 def test_historical_payments_are_reused_for_a_day(spark, hostile_dir, store, tmp_path):
     empty_dir, start = write_tables(tmp_path / "empty"), datetime(2019, 4, 15)
 

@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import streaming
 from tallyhouse.definitions import definition
+from tallyhouse.plans.layouts import by_label
 from tallyhouse.plans.store import Store
+from tallyhouse.streaming.batches import Batch
 from tests.building import write_file, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -80,3 +82,11 @@ def test_a_batch_rewrites_only_its_own_dates_and_an_idle_stream_has_an_empty_tab
     result = follow()
     assert [path for path in result.inputFiles() if "2019-01-01" in path] == first_day != []
     assert rows_of(result.selectExpr("day(report_date)", "ggr", "late_amount")) == [(1, 10, 0), (2, 10, 10)]
+
+
+def test_lost_progress_is_noticed_before_batches_are_skipped(spark, store):
+    rows = spark.sql("SELECT 1 AS id, 'x' AS label")
+    Batch(rows, 5, store).append("table", rows, by_label("label"))
+    assert [Batch(rows, number, store).is_pending("table") for number in (5, 6)] == [False, True]
+    with pytest.raises(RuntimeError, match="ahead"):
+        Batch(rows, 0, store).is_pending("table")
