@@ -54,7 +54,7 @@ def merge_payment_file(store: Store, records: DataFrame) -> dict[str, int]:
     that finds nothing to do leaves the file as it is.
     """
     if store.latest(PAYMENT_FILE) is None:
-        import_payment_file(store, records.limit(0))
+        import_payment_file(store, records.where("false"))
     merged = cut_lineage(merge_rows(
         store.read(PAYMENT_FILE).drop("merge_action"),
         records.selectExpr("*", "false AS lacks_reference"),

@@ -1,7 +1,9 @@
 """Declared schemas of the source tables, and the check that holds data to a declaration."""
 
+import re
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 _MONEY = "decimal(18,2)"
 _TIME = "timestamp_ntz"
@@ -95,17 +97,20 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
-def check_schema(actual: StructType, declared: StructType, subject: str) -> None:
-    """Raise one error that names every difference. Additional columns are allowed."""
-    found = {field.name: field.dataType for field in actual}
+def check_schema(actual: StructType, declared: StructType, subject: str, exact: bool = True) -> None:
+    """Raise one error that names every difference. Additional columns are allowed.
+
+    Unless ``exact``, a column may be stored in another form of its type: with another integer width or decimal
+    precision, or as a timestamp that is flagged as UTC.
+    """
+    found = {field.name: field.dataType.simpleString() for field in actual}
     problems = []
     for field in declared:
-        if field.name not in found:
+        stored, wanted = found.get(field.name), field.dataType.simpleString()
+        if stored is None:
             problems.append(f"{field.name} is missing")
-        elif _stored_form(found[field.name]) != _stored_form(field.dataType):
-            problems.append(
-                f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
-            )
+        elif stored != wanted and (exact or _family(stored) != _family(wanted)):
+            problems.append(f"{field.name} is {stored}, not {wanted}")
     if problems:
         raise SchemaError(f"{subject} does not fit its declared schema: {'; '.join(problems)}")
 
@@ -117,6 +122,6 @@ def conform(rows: DataFrame, columns: str, subject: str) -> DataFrame:
     return rows.select(*declared.names)
 
 
-def _stored_form(data_type: DataType) -> str:
-    """Timestamps with and without the UTC flag hold the same numbers, so either may be delivered."""
-    return data_type.simpleString().replace("timestamp_ntz", "timestamp")
+def _family(type_name: str) -> str:
+    """A type's name without its integer widths, decimal precisions and time zone flags."""
+    return re.sub(r"\b(tiny|small|big)(?=int\b)|(?<=decimal\()\d+|(?<=timestamp)_ntz", "", type_name)

@@ -1,5 +1,7 @@
 """The folder of Parquet source tables."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import literal
@@ -17,12 +19,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            declared = schema_of(name)
-            rows = self.spark.read.parquet(self.path(name))
-            if rows.schema != declared:
-                check_schema(rows.schema, declared, f"table {name}")
-                rows = self.spark.read.schema(declared).parquet(self.path(name))
-            self._opened[name] = rows
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def path(self, name: str) -> str:
@@ -35,6 +32,16 @@ class Tables:
         count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
         return f"{count}:{digest}"
 
+    def _open(self, name: str) -> DataFrame:
+        declared, rows = schema_of(name), self.spark.read.parquet(self.path(name))
+        if rows.schema == declared:
+            return rows
+        check_schema(rows.schema, declared, f"table {name}", exact=False)
+        # Flagged timestamps are read as zoneless ones. A cast would shift them to the session's zone.
+        stored = ", ".join(f"{column} {kind}" for column, kind in rows.select(*declared.names).dtypes)
+        zoneless = re.sub(r"\btimestamp\b", "timestamp_ntz", stored)
+        return self.spark.read.schema(zoneless).parquet(self.path(name)).to(declared)
+
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several source tables, listing and checking them side by side."""

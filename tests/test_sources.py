@@ -25,6 +25,21 @@ def test_every_schema_difference_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "region")
 
 
+def test_numbers_of_another_width_are_read_in_the_declared_type_but_not_of_another_scale(spark, tmp_path):
+    path = Path(write_tables(tmp_path, wagers=[{"wager_id": 1, "points": 2, "stake": 3}]), "wagers.parquet")
+    original, declared = pq.read_table(path), read_table(spark, str(tmp_path), "wagers").dtypes
+
+    def store_as(**types: pa.DataType) -> None:
+        pq.write_table(original.cast(pa.schema((f.name, types.get(f.name, f.type)) for f in original.schema)), path)
+
+    store_as(wager_id=pa.int32(), points=pa.int64(), stake=pa.decimal128(30, 2))
+    wagers = read_table(spark, str(tmp_path), "wagers")
+    assert (wagers.dtypes, rows_of(wagers.select("wager_id", "points", "stake"))) == (declared, [(1, 2, 3)])
+    store_as(stake=pa.decimal128(18, 4))
+    with pytest.raises(SchemaError, match="stake"):
+        read_table(spark, str(tmp_path), "wagers")
+
+
 def test_timestamps_flagged_as_utc_are_read_as_utc(spark, tmp_path):
     path = Path(write_tables(tmp_path, orders=[{"o_orderkey": 1}]), "orders.parquet")
     flagged = pa.array([datetime(2019, 1, 1, 3, tzinfo=UTC)], pa.timestamp("us", "UTC"))
