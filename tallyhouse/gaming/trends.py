@@ -9,8 +9,8 @@ from tallyhouse.defaults import EXTRACT_DATE, FISCAL_MONTH_OFFSET
 from tallyhouse.functions.dates import month_start, on_days
 from tallyhouse.functions.expressions import as_rows, case, decode, named, record
 from tallyhouse.functions.grains import grains_of
-from tallyhouse.functions.numbers import money, money_total, ratio
-from tallyhouse.gaming.activity import GGR, settled_play
+from tallyhouse.functions.numbers import money, ratio
+from tallyhouse.gaming.activity import GGR, IS_SETTLED, localize, settled_play
 from tallyhouse.metrics.comparisons import DateRange, across_columns, align_ranges
 from tallyhouse.metrics.exploring import drill
 from tallyhouse.metrics.measures import Measure, distinct_count_of, sum_of
@@ -36,7 +36,7 @@ REPORTED_GRAINS = (
 # The detail columns that a drill can show.
 FIELD_SETS = {
     "wager": ("wager_id", "player_id", "game_code", "stake"),
-    "outcome": ("wager_id", "player_id", "played_at", "product_line", "stake", "payout", "adjustment"),
+    "outcome": ("wager_id", "player_id", "played_at", "game_type", "stake", "payout", "adjustment"),
     "promotion": ("wager_id", "player_id", "reward_type", "stake", "bonus_stake", "boost"),
 }
 
@@ -147,8 +147,8 @@ def time_grains(
 def drill_to_rows(spark: SparkSession, data_dir: str, field_set: str = "wager", rows_per_cell: int = 100) -> DataFrame:
     """Show the largest wagers behind each site's month, beside the month's whole stake."""
     fields = choose("field set", field_set, FIELD_SETS)
-    play = settled_play(*read_tables(spark, data_dir, "players", "wagers"))
-    cells = play.select("*", *named(report_month=month_start("report_date")))
-    return drill(
-        cells, ["site", "report_month"], fields, "stake DESC, wager_id", rows_per_cell, cell_stake=money_total("stake")
-    )
+    players, wagers = read_tables(spark, data_dir, "players", "wagers")
+    play = localize(wagers.where(IS_SETTLED).selectExpr("*", "played_at AS moment"), players)
+    play, cell = play.select("*", *named(report_month=month_start("report_date"))), ["site", "report_month"]
+    largest = drill(play, cell, "wager_id", "stake", rows_per_cell)
+    return largest.select(*cell, "row_no", *fields, *named(cell_stake=money("cell_total")))

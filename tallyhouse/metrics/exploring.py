@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import as_rows, literal, named, record
 from tallyhouse.functions.text import ascii_lower
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.ranking import top_per_key
+from tallyhouse.sources.folders import cut_lineage
 
 
 def suggest_values(rows: DataFrame, dimensions: Mapping[str, str], count: str = "order_count") -> DataFrame:
@@ -21,9 +22,24 @@ def suggest_values(rows: DataFrame, dimensions: Mapping[str, str], count: str =
     ))
 
 
-def drill(
-    rows: DataFrame, cell: Sequence[str], fields: Sequence[str], order: str, count: int, **cell_totals: str
-) -> DataFrame:
-    """The first ``count`` rows of every cell by an ``ORDER BY`` clause, beside totals of the whole cell."""
-    details = top_per_key(rows, cell, order, count, "row_no").select(*cell, "row_no", *fields)
-    return lookup(details, rows.groupBy(*cell).agg(*named(**cell_totals)), cell, nulls_match=True)
+def drill(rows: DataFrame, cell: Sequence[str], row_id: str, amount: str, count: int) -> DataFrame:
+    """The ``count`` rows of every cell with the greatest ``amount``, with ``row_no`` and the whole ``cell_total``.
+
+    Rows may be repeated under one ``row_id``, which also breaks ties. A first pass salts each cell into slices
+    and keeps every slice's total and largest amount. At least ``count`` rows reach the ``count``-th largest of
+    those, so only rows from that amount up have to be ranked.
+    """
+    slices = (
+        rows.select(*cell, row_id, amount).distinct()
+        .groupBy(*cell, *named(_slice=f"pmod(xxhash64({row_id}), {4 * count})"))
+        .agg(*named(_largest=f"max({amount})", _total=f"sum({amount})"))
+    )
+    cells = slices.groupBy(*cell).agg(*named(
+        _floor=f"try_element_at(sort_array(collect_list(_largest), false), {count})", cell_total="sum(_total)"
+    ))
+    # Stored, so that Spark knows how few the cells are before it decides whether to shuffle the rows.
+    contenders = spread_join(
+        rows, cut_lineage(cells), cell, where=f"_floor IS NULL OR {amount} >= _floor", nulls_match=True
+    )
+    ranked = top_per_key(contenders.dropDuplicates([row_id]), cell, f"{amount} DESC, {row_id}", count, "row_no")
+    return ranked.drop("_floor")

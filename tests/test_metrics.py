@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.metrics.exploring import drill
 from tallyhouse.metrics.filters import between, containing, equal_to, other_than
 from tallyhouse.metrics.lab_billing import LAB_BILLING, LAB_ORDERS, PAYMENTS
 from tallyhouse.metrics.measures import for_display, ratio_of
 from tallyhouse.metrics.model import Cardinality, Join, Model
 from tallyhouse.metrics.order_book import ORDER_BOOK, REGIONAL_ORDER_BOOK
-from tests.building import table
+from tests.building import frame, table
 from tests.comparing import rows_of
 
 
@@ -106,6 +107,15 @@ def test_unknown_fields_are_refused_before_anything_is_read(request_parts):
         ORDER_BOOK.query({}, *request_parts)
 
 
+def test_drill_is_exact_with_repeats_ties_and_small_cells(spark):
+    distinct = [("large", n, n * 37 % 50) for n in range(400)] + [(None, 1000, 1), (None, 1001, 2)]
+    rows = frame(spark, "cell string, id int, amount int", distinct + distinct[::3])
+    largest = drill(rows, ["cell"], "id", "amount", count=3).select("cell", "row_no", "id", "cell_total")
+    assert rows_of(largest) == [
+        (None, 1, 1001, 3), (None, 2, 1000, 3), ("large", 1, 27, 9800), ("large", 2, 77, 9800), ("large", 3, 127, 9800),
+    ]
+
+
 def test_wrong_declarations_are_refused():
     with pytest.raises(ValueError, match="primary key"):
         Model(LAB_ORDERS, (Join("lab_orders", PAYMENTS, {"invoice_id": "invoice_id"}, Cardinality.ONE_TO_MANY),))
