@@ -14,7 +14,6 @@ from tallyhouse.functions.dates import each_day
 from tallyhouse.functions.expressions import as_rows, literal, named, record
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacking import add_up, stack
-from tallyhouse.session import shuffle_tasks
 
 _FOREVER = literal(date.max)
 
@@ -47,21 +46,11 @@ def hold_until_next(
     return changes.where(f"{day} <= {literal(last_day)}").selectExpr("*", f"least({', '.join(limits)}) AS end_date")
 
 
-def expand_days(periods: DataFrame, keys: Sequence[str], first: str, last: str, day: str) -> DataFrame:
-    """Repeat each row, which ``keys`` identify, for every ``day`` from ``first`` through ``last``.
-
-    The rows are spread over a fixed number of tasks first. Sized by their few bytes they would land in a
-    handful of tasks, each of which then had to produce hundreds of times as much.
-    """
-    spread = periods.repartition(shuffle_tasks(periods.sparkSession), *keys)
-    return spread.selectExpr("*", f"{each_day(first, last)} AS {day}")
-
-
 def value_in_force(rows: DataFrame, periods: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Add the ``value`` of the key's period (``start_date`` through ``end_date``) that holds the row's day.
 
     There is one row per key and day, and a key's periods do not overlap. The join is on the key alone, so
-    rows from :func:`expand_days` stay where they are.
+    rows that are spread by key stay where they are.
     """
     spans = periods.selectExpr(f"{key} AS _key", "start_date AS _from", "end_date AS _through", value)
     holds = F.expr(f"{key} = _key AND {day} BETWEEN _from AND _through")

@@ -37,9 +37,12 @@ class Layout:
         return {value for (value,) in rows.selectExpr(f"string({self.expression})").distinct().collect()}
 
 
-def by_date(column: str, *then: str) -> Layout:
-    """Month folders in which each day's rows lie together: for tables that are written whole."""
-    return Layout(f"{column}_month", month_start(column), (column, *then))
+def by_date(column: str, *then: str, is_clustered: bool = False) -> Layout:
+    """Month folders in which each day's rows lie together: for tables that are written whole.
+
+    Rows that arrive with each task holding few months (``is_clustered``) are only sorted.
+    """
+    return Layout(f"{column}_month", month_start(column), (column, *then), "none" if is_clustered else "rebalance")
 
 
 def by_day(column: str, *then: str) -> Layout:

@@ -2,12 +2,13 @@
 
 from datetime import date
 
+from tallyhouse.operators.calendars import days_by_month
 from tallyhouse.operators.fallback import Fallback, best_history
 from tallyhouse.operators.merging import merge_rows
 from tallyhouse.operators.periods import as_of, covering_start, daily_totals, hold_until_next, merge_spells
 from tallyhouse.operators.stacking import side_by_side
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def jan(day: int) -> date:
@@ -48,6 +49,14 @@ def test_daily_totals_skip_days_on_which_nothing_is_in_force(spark):
     assert rows_of(totals) == [(jan(1), None, 5), (jan(2), None, 6), (jan(5), None, 0)]
 
 
+def test_days_get_their_facts_and_never_cross_a_shuffle(spark):
+    spans = frame(spark, "key int, start_date date, end_date date", [(1, jan(30), "2019-02-01"), (2, jan(9), jan(8))])
+    facts = frame(spark, "key int, day date, value int", [(1, jan(29), 4), (1, jan(31), 5), (2, jan(9), 6)])
+    days = days_by_month(spans, "key", "day", facts=facts)
+    assert "Generate explode" in plan_of(days).partition("Exchange")[0]
+    assert rows_of(days) == [(1, jan(30), None), (1, jan(31), 5), (1, date(2019, 2, 1), None)]
+
+
 def test_spells_link_through_a_long_member_and_break_at_the_gap(spark):
     periods = frame(
         spark,
