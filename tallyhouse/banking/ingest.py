@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.functions.expressions import as_rows, first_label, named, record
+from tallyhouse.functions.expressions import as_rows, first_label, named, record, within
 from tallyhouse.functions.numbers import money_total, total
 from tallyhouse.operators.joins import flag_listed
 from tallyhouse.plans.layouts import by_label
@@ -51,7 +51,7 @@ def accepted_lines(store: Store) -> DataFrame:
 
 def rejected_lines(store: Store) -> DataFrame:
     """The lines that were set aside, with the reason as ``outcome``."""
-    return store.read(LOADED_LINES, store.partitions(LOADED_LINES).keys() - {"accepted"})
+    return store.read(LOADED_LINES, store.partitions(LOADED_LINES) - {"accepted"})
 
 
 def load_bank_files(
@@ -64,9 +64,7 @@ def load_bank_files(
     store = Store(spark, output_dir)
 
     def load(batch: Batch) -> None:
-        is_first_load = store.latest(LOADED_LINES) is None
-        known = batch.rows.where("false") if is_first_load else store.read(LOADED_LINES, ["accepted", "no_amount"])
-        batch.append(LOADED_LINES, sort_out(batch.rows, known), by_label("outcome"))
+        batch.append(LOADED_LINES, sort_out(batch.rows, _loaded_before(store, batch.rows)), by_label("outcome"))
 
     files = spark.readStream.schema(file_schema().add("raw_line", "string")).options(
         **csv_options(line_ending, unreadable_column="raw_line"), recursiveFileLookup=True
@@ -78,3 +76,11 @@ def load_bank_files(
         memo_chars=total("length(memo) * line_count"),
         empty_keys=total("line_count", where="recon_key = ''"),
     ))
+
+
+def _loaded_before(store: Store, lines: DataFrame) -> DataFrame:
+    """The stored lines that these could repeat. A copy has the same time, so older files are skipped."""
+    if store.latest(LOADED_LINES) is None:
+        return lines.where("false")
+    earliest, latest = lines.selectExpr("min(posted_at)", "max(posted_at)").first()
+    return store.read(LOADED_LINES, ["accepted", "no_amount"]).where(within("posted_at", earliest, latest))

@@ -1,7 +1,8 @@
 """Wagers and account entries as every gaming report sees them: once each, of real players, on local days.
 
-Repeats are dropped by row id, which spreads evenly whoever played. From there on, rows are added up inside
-each task before they are shuffled, so the account for anonymous play never gathers in one place.
+Repeats are dropped by row id, which spreads evenly whoever played. Product lines and kinds cross that shuffle as
+numbers, because rows of fixed width are de-duplicated by hash and not by sorting. From there on, rows are added
+up inside each task before they are shuffled, so the account for anonymous play never gathers in one place.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import local_day, minutes_between
-from tallyhouse.functions.expressions import first_label, literal, named, one_of
+from tallyhouse.functions.expressions import decode, first_label, literal, named, one_of
 from tallyhouse.functions.numbers import money, ratio
 from tallyhouse.functions.text import is_word
 from tallyhouse.operators.joins import spread_join
@@ -74,7 +75,6 @@ def localize(rows: DataFrame, players: DataFrame) -> DataFrame:
 
 def distinct_wagers(wagers: DataFrame, where: str = IS_SETTLED) -> DataFrame:
     """The wagers that meet a condition, once each, with ``moment``, ``product_line`` and non-null figures."""
-    # The line crosses the shuffle as a number. Rows of fixed width are de-duplicated by hash, not by sorting.
     line_no = first_label(dict(enumerate(PRODUCT_LINES.values(), start=1)))
     once = wagers.where(where).selectExpr("*", f"{line_no} AS line_no").dropDuplicates(["wager_id"])
     return once.select("*", *named(
@@ -87,7 +87,9 @@ def distinct_wagers(wagers: DataFrame, where: str = IS_SETTLED) -> DataFrame:
 def distinct_entries(events: DataFrame, kinds: Sequence[str], moment: str = "occurred_at") -> DataFrame:
     """The entries of some kinds, once each, with their ``moment``. Withdrawals count only when approved."""
     wanted = events.where(f"{one_of('kind', kinds)} AND (kind != 'WITHDRAWAL' OR {IS_WITHDRAWAL})")
-    return wanted.selectExpr("*", f"{moment} AS moment").dropDuplicates(["entry_id"])
+    kind_no = decode("kind", {kind: number for number, kind in enumerate(kinds)})
+    once = wanted.select("*", *named(moment=moment, kind_no=kind_no)).drop("kind").dropDuplicates(["entry_id"])
+    return once.select("*", *named(kind=decode("kind_no", dict(enumerate(kinds)))))
 
 
 def settled_play(players: DataFrame, wagers: DataFrame) -> DataFrame:

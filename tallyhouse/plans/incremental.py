@@ -48,10 +48,3 @@ def upsert(
         changes = changes.unionByName(store.read(name, touched))
     store.add(name, combine(changes), layout, replacing=touched, notes=notes)
     return touched
-
-
-def compact(store: Store, name: str, layout: Layout, max_folders: int = 64) -> None:
-    """Rewrite as one the partitions that many small additions have scattered over more than ``max_folders``."""
-    scattered = {partition for partition, folders in store.partitions(name).items() if folders > max_folders}
-    if scattered:
-        store.add(name, store.read(name, scattered), layout, replacing=scattered, notes=store.latest(name).notes)

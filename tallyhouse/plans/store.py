@@ -11,7 +11,6 @@ Readers follow the latest commit. Nothing is overwritten or removed, and a table
 
 import logging
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -26,6 +25,7 @@ from tallyhouse.sources.schemas import check_schema
 
 Notes = Mapping[str, Any]
 
+_MERGED = "write=merged-"
 _log = logging.getLogger(__name__)
 
 
@@ -61,10 +61,10 @@ class Store:
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
         return Commit(**self._commit_file(name, number).read_json()) if number else None
 
-    def partitions(self, name: str) -> Counter[str]:
-        """The values of the partition column that the table holds, each with its number of folders."""
+    def partitions(self, name: str) -> set[str]:
+        """The values of the partition column that the table holds."""
         commit = self.latest(name)
-        return Counter(map(_partition_of, commit.folders) if commit and commit.partitioning else ())
+        return set(map(_partition_of, commit.folders)) if commit and commit.partitioning else set()
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of some partitions."""
@@ -102,10 +102,19 @@ class Store:
             kept = [folder for folder in previous.folders if _partition_of(folder) not in replacing]
         self._commit(name, previous, kept, rows, layout, notes)
 
+    def compact(self, name: str, layout: Layout, max_additions: int = 64) -> None:
+        """Merge the additions since the last merge if they are too many. No row is rewritten more than once."""
+        commit = self.latest(name)
+        folders = commit.folders if commit else []
+        added = [folder for folder in folders if not folder.startswith(_MERGED)]
+        if len(set(map(_write_of, added))) > max_additions:
+            merged = [folder for folder in folders if folder.startswith(_MERGED)]
+            self._commit(name, commit, merged, self._rows(name, commit, added), layout, commit.notes, _MERGED)
+
     def unused_folders(self, name: str) -> list[str]:
         """Writes that the current version no longer reads, for the operator's retention job."""
         commit = self.latest(name)
-        live = {folder.partition("/")[0] for folder in commit.folders} if commit else set()
+        live = set(map(_write_of, commit.folders)) if commit else set()
         data = self.root / name / "data"
         return [(data / folder).path for folder in data.names() if folder not in live]
 
@@ -117,8 +126,9 @@ class Store:
         rows: DataFrame,
         layout: Layout | None,
         notes: Notes | None,
+        prefix: str = "write=",
     ) -> Commit:
-        write_id = f"write={uuid4()}"
+        write_id = f"{prefix}{uuid4()}"
         target = self.root / name / "data" / write_id
         if layout is None:
             rows.write.parquet(target.path)
@@ -156,5 +166,9 @@ class Store:
         return reader.parquet(*((data / folder).path for folder in folders)).select(*schema.names)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.incremental import compact, upsert
+from tallyhouse.plans.incremental import upsert
 from tallyhouse.plans.layouts import Layout
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.schemas import schema_of
@@ -43,7 +43,7 @@ class Batch:
     def append(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Add rows to a table, unless it has this batch already."""
         if self.is_pending(table):
-            compact(self.store, table, layout)
+            self.store.compact(table, layout)
             self.store.add(table, rows, layout, notes=self.notes)
 
     def upsert(self, table: str, changes: DataFrame, layout: Layout, combine: Callable[[DataFrame], DataFrame]) -> None:

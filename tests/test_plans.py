@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.plans.expiry import serve
-from tallyhouse.plans.incremental import compact, refresh_newest_days, upsert
-from tallyhouse.plans.layouts import by_bucket, by_date, by_day, by_label
+from tallyhouse.plans.incremental import refresh_newest_days, upsert
+from tallyhouse.plans.layouts import by_bucket, by_date, by_day
 from tallyhouse.plans.snapshots import Snapshots
 from tallyhouse.plans.stages import Stage, Trigger, refresh, upstream
 from tallyhouse.plans.store import Store
@@ -87,15 +87,18 @@ def test_an_upsert_reads_and_writes_only_the_partitions_it_touches(spark, store)
     assert store.read("table").count() == 3
 
 
-def test_compaction_merges_scattered_folders_and_keeps_rows_and_notes(spark, store):
-    layout = by_label("day")
-    for number in range(1, 6):
-        store.add("table", days(spark, "x", 1, 1 + number), layout, notes={"batch": number})
-        assert store.latest("table").number == number
-    before = rows_of(store.read("table"))
-    compact(store, "table", layout, max_folders=4)
-    assert set(store.partitions("table").values()) == {1}
-    assert (rows_of(store.read("table")), store.latest("table").notes) == (before, {"batch": 5})
+def test_compaction_merges_additions_once_and_keeps_rows_and_notes(spark, store):
+    layout, merged_files = by_date("day"), set()
+    for first in (1, 6):
+        for number in range(first, first + 5):
+            store.compact("table", layout, max_additions=4)
+            store.add("table", days(spark, "x", number), layout, notes={"batch": number})
+        before = rows_of(store.read("table"))
+        store.compact("table", layout, max_additions=4)
+        assert (rows_of(store.read("table")), store.latest("table").notes) == (before, {"batch": number})
+        assert merged_files < set(store.read("table").inputFiles())
+        merged_files = set(store.read("table").inputFiles())
+    assert (len(store.latest("table").folders), store.latest("table").number) == (2, 12)
 
 
 def test_only_stages_downstream_of_a_change_are_rebuilt(spark, store, data_dir, tmp_path):
