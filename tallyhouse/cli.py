@@ -28,8 +28,8 @@ _PARSERS: dict[Any, Callable[[Any], Any]] = {
 _FORMS = "Dates are YYYY-MM-DD and durations are hours. Lists, rates, rules and filters are JSON."
 
 
-def build_parser() -> ArgumentParser:
-    """One subcommand per job."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> ArgumentParser:
+    """One subcommand per job; by default, per reporting job."""
     common = ArgumentParser(add_help=False)
     running = common.add_argument_group("running")
     running.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
@@ -37,9 +37,9 @@ def build_parser() -> ArgumentParser:
     running.add_argument("--save-parquet", metavar="FOLDER", help="write the result as Parquet to a new folder")
     running.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
 
-    parser = ArgumentParser(prog="tallyhouse", description="Finance, gaming and sales reporting jobs.")
+    parser = ArgumentParser(prog="tallyhouse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -58,12 +58,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, and save or print its result."""
-    request = build_parser().parse_args(arguments)
+    jobs = jobs or all_jobs()
+    request = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    job = all_jobs()[request.job]
+    job = jobs[request.job]
     given = {parameter.name: getattr(request, parameter.name) for parameter in _options_of(job)}
     result = job(create_session(request.local), **{name: value for name, value in given.items() if value is not None})
     if request.save_csv:

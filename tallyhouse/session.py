@@ -1,7 +1,8 @@
 """The Spark session: settings that suit these jobs, and running work in it."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,22 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("tallyhouse").config(map=options | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block, and put them back after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks for a step whose cost Spark cannot tell from the size of its input."""
     configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext

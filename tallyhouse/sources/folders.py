@@ -30,20 +30,29 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def read_bytes(self, offset: int = 0, length: int | None = None) -> bytes:
+        """A small file, or a stretch of a large one."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            stream.seek(offset)
+            return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_bytes())
+
     def publish_json(self, content: Any) -> None:
-        """Create a small JSON file that readers see whole or not at all. It must not exist yet."""
+        """:meth:`publish` for JSON."""
+        self.publish(json.dumps(content).encode())
+
+    def publish(self, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid4().hex}")._hadoop_path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
