@@ -55,10 +55,15 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session has no separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks for a step whose cost Spark cannot tell from the size of its input."""
     configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
-    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
+    return min(configured, context.defaultParallelism) if runs_in_one_process(spark) else configured
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
