@@ -1,7 +1,6 @@
 """Connected components of a graph that is too large for one machine."""
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +11,24 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.workers import ship_library
 
-# A task merges the links of this many Arrow batches at a time: a million links by Spark's defaults.
-_BATCHES_MERGED = 100
+# The links that one task merges at a time: 16 MB of them.
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node that it can reach, its ``root``. Roots get no row.
 
-    ``links`` has two non-null ``bigint`` columns, in any order and with any repeats. Passes of the small-star
-    and large-star rules (Kiveris et al., 2014) turn every component into a star around its root. Their number
-    grows with the logarithm of the longest path. They need only minima and joins, so a node with a great many
-    links burdens no single task. Every pass is stored, and starts from the one before.
+    ``links`` is stored, and has two non-null ``bigint`` columns, in any order and with any repeats. Each task
+    first merges its share of the links. Passes of the small-star and large-star rules (Kiveris et al., 2014) then
+    join what different tasks found, until every component is a star around its root. Their number grows with the
+    logarithm of the longest path. They need only minima and joins, so a node with a great many links burdens no
+    single task. Every pass is stored, and starts from the one before.
     """
     ship_library(links.sparkSession)
-    edges = _merged(links.toDF("node", "root"))
+    tasks = links.count() // LINKS_PER_TASK + 1
+    edges = _merged(links, tasks)
     while not _only_stars(edges):
-        edges = _merged(_large_star(_small_star(edges)))
+        edges = _merged(_large_star(_small_star(edges)).distinct(), tasks)
     return edges
 
 
@@ -55,22 +56,31 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where("points AND degree > 1").count() == 0
 
 
-def _merged(edges: DataFrame) -> DataFrame:
+def _merged(edges: DataFrame, tasks: int) -> DataFrame:
     """The same components, after each task has turned the edges that it holds into stars."""
-    return cut_lineage(edges.distinct().mapInArrow(_local_stars, "node bigint, root bigint"))
-
-
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_MERGED):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(some).columns])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        left, right = numbered.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (apart := left != right).any():
-            left, right = left[apart], right[apart]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(onward := roots[roots], roots):
-                roots = onward
-            left, right = roots[left], roots[right]
-        points = nodes[roots] != nodes
-        yield pa.record_batch({"node": nodes[points], "root": nodes[roots[points]]})
+    return cut_lineage(edges.coalesce(tasks).mapInArrow(_merge_locally, "node bigint, root bigint"))
+
+
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_PER_TASK:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    (left, right), roots = numbered.reshape(2, -1), np.arange(len(nodes))
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        left, right = roots[left], roots[right]
+    points = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[points], "root": nodes[roots[points]]})
