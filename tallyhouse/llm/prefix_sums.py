@@ -1,40 +1,49 @@
 """Running totals over a whole table, without bringing it to one task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.arrays import offsets_of, struct_array
+from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.steps import store
 from tallyhouse.workers import ship_library
 
+Batches = Iterator[pa.RecordBatch]
 
-def with_prefix_sums(ordered: DataFrame) -> tuple[DataFrame, int]:
+
+def with_prefix_sums(
+    ordered: DataFrame, convert: Callable[[Batches], Batches] = iter, columns: str | None = None
+) -> tuple[DataFrame, int]:
     """Add the number of rows before each row (``rank``) and the sum of their ``size`` (``offset``).
 
     ``ordered`` is sorted within and across its partitions. Each task sums its own rows, and they are stored.
     One total per partition then tells where the partition starts. Also returns the sum of all sizes.
+
+    Rows that Python must first turn into other ``columns`` are given to ``convert``, in the same worker.
     """
     spark = ordered.sparkSession
     ship_library(spark)
-    running = F.arrow_udf(_running, "rank bigint, offset bigint").asNondeterministic()
-    summed = store(ordered.select("*", F.spark_partition_id().alias("part"), running("size").alias("local")))
+    schema = StructType.fromDDL(columns) if columns else ordered.schema
+    extended = StructType([*schema, *StructType.fromDDL("rank bigint, offset bigint")])
+    local = ordered.mapInArrow(lambda batches: _running(convert(batches)), extended)
+    summed = store(local.withColumn("part", F.spark_partition_id()))
     totals = summed.groupBy("part").agg(*named(n_rows="count(*)", size="sum(size)")).toArrow().sort_by("part")
     ranks, offsets = offsets_of(totals["n_rows"].to_numpy()), offsets_of(totals["size"].to_numpy())
     starts = pa.table({"part": totals["part"], "first_rank": ranks[:-1], "first_offset": offsets[:-1]})
     rows = summed.join(F.broadcast(spark.createDataFrame(starts)), "part").select(
-        *ordered.columns, *named(rank="first_rank + local.rank", offset="first_offset + local.offset")
+        *schema.names, *named(rank="first_rank + rank", offset="first_offset + offset")
     )
     return rows, int(offsets[-1])
 
 
-def _running(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _running(batches: Batches) -> Batches:
     rank = offset = 0
-    for sizes in batches:
-        offsets = offset + offsets_of(sizes.to_numpy())
-        yield struct_array(rank=rank + np.arange(len(sizes)), offset=offsets[:-1])
-        rank, offset = rank + len(sizes), offsets[-1]
+    for batch in batches:
+        ranks, offsets = rank + np.arange(len(batch)), offset + offsets_of(batch["size"].to_numpy())
+        yield batch.append_column("rank", pa.array(ranks)).append_column("offset", pa.array(offsets[:-1]))
+        rank, offset = rank + len(batch), offsets[-1]

@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.arrays import mix
+from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
 from tallyhouse.llm.prefix_sums import with_prefix_sums
 from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, read_corpus, sort_by_hash
-from tallyhouse.llm.texts import Texts, from_text
+from tallyhouse.llm.texts import TEXT, text_slices
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.session import changed_settings, shuffle_tasks
 from tallyhouse.sources.folders import Location, scratch_dir
@@ -198,20 +199,26 @@ def _token_stream(docs: DataFrame, vocabulary: Vocabulary, token_bytes: int, see
     rows = number_repeats(docs.selectExpr(DOC_ID, "string(text) AS text"))
     keyed = rows.selectExpr("doc_id", "text", f"xxhash64({seed}L, doc_id, text, repeat) AS place")
     shared = spark.sparkContext.broadcast(vocabulary)
-    ids = from_text(spark, lambda texts: _encode(shared.value, token_bytes, texts), "array<binary>")
-    encoded = sort_by_hash(keyed, "place", "doc_id", "text").select("doc_id", ids.alias("ids"))
-    return with_prefix_sums(encoded.selectExpr("doc_id", "posexplode(ids) AS (row, tokens)").selectExpr(
-        "doc_id", "row = 0 AS opens_document", "tokens", f"bigint(length(tokens) div {token_bytes}) AS size"
-    ))
-
-
-def _encode(vocabulary: Vocabulary, token_bytes: int, texts: Texts) -> pa.Array:
-    encoder, documents = vocabulary.encoder(), []
-    for ids in encoder.encode(texts.strings.to_pylist()):
-        closed = np.full(len(ids) + 1, encoder.end_id, f"<u{token_bytes}")
-        closed[:-1] = ids
-        documents.append([closed[at : at + _ROW_TOKENS].tobytes() for at in range(0, len(closed), _ROW_TOKENS)])
-    return pa.array(documents, pa.list_(pa.binary()))
+    ordered = sort_by_hash(keyed, "place", "doc_id", "text").selectExpr("doc_id", f"{TEXT} AS text")
+    columns = "doc_id bigint, opens_document boolean, tokens binary, size bigint"
+    return with_prefix_sums(ordered, lambda batches: _encode(shared.value, token_bytes, batches), columns)
+
+
+def _encode(vocabulary: Vocabulary, token_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ids and the end token, in rows of at most ``_ROW_TOKENS``."""
+    for batch in batches:
+        for some in text_slices(batch["text"]):
+            counts, ids = vocabulary.encoder().encode_flat(batch["text"][some])
+            closed = np.insert(ids, np.cumsum(counts), vocabulary.encoder().end_id).astype(f"<u{token_bytes}")
+            rows = counts // _ROW_TOKENS + 1
+            owners, places = owners_of(rows), ranges(np.zeros_like(rows), rows)
+            borders = np.append(offsets_of(counts + 1)[owners] + places * _ROW_TOKENS, len(closed))
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"][some].take(owners),
+                "opens_document": places == 0,
+                "tokens": pa.array([closed[start:end].tobytes() for start, end in pairwise(borders)], pa.binary()),
+                "size": np.diff(borders),
+            })
 
 
 def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:

@@ -3,14 +3,16 @@
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
+from tallyhouse.llm.texts import text_slices
 from tallyhouse.parameters import choose
 
 # The split pattern that goes with byte-level rank files of about 50,000 tokens.
@@ -28,10 +30,15 @@ _PROBE = "It's  12 345,6 of the\tÉTÉ.\n\n  (x) = -1;\r\n日本 語 <|endoftext
 class Encoder:
     """A loaded tokenizer. ``encode`` adds no begin or end tokens, and neither truncates nor pads."""
 
-    encode: Callable[[list[str]], list[Sequence[int]]]
+    encode: Callable[[list[str]], list[list[int]]]
     size: int
     end_id: int | None
 
+    def encode_flat(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each string's ids, and all ids end to end."""
+        lists = [ids for some in text_slices(strings) for ids in self.encode(strings[some].to_numpy(False).tolist())]
+        return np.fromiter(map(len, lists), np.int64), np.fromiter(chain.from_iterable(lists), np.uint32)
+
     @cached_property
     def respects_word_ends(self) -> bool:
         """Whether, on a varied probe, a text's tokens are those of its words, each with the blanks before it."""
@@ -78,7 +85,7 @@ def _from_json(vocabulary: Vocabulary) -> Encoder:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = vocabulary.quote_special
 
-    def encode(texts: list[str]) -> list[Sequence[int]]:
+    def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     end_ids = (token for token in map(tokenizer.token_to_id, _END_TOKENS) if token is not None)
@@ -92,9 +99,11 @@ def _from_ranks(vocabulary: Vocabulary) -> Encoder:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding(vocabulary.name, pat_str=_RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(texts: list[str]) -> list[Sequence[int]]:
+    def encode(texts: list[str]) -> list[list[int]]:
         return [
-            np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)])
+            encoding.encode_ordinary(text)
+            if len(text) <= _RANK_CHARACTERS
+            else [token for part in _parts(text) for token in encoding.encode_ordinary(part)]
             for text in texts
         ]
 
