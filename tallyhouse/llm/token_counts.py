@@ -1,9 +1,8 @@
 """Count tokens exactly, while encoding only the words that neither of two lookup tables knows.
 
-Word-level and byte-level BPE tokenizers never merge across the end of a word. A text is therefore cut into
-pre-tokens, each a word with the blanks before it, and its count is the sum of their lengths in tokens. Lengths are
-looked up in a broadcast table of the corpus's frequent pre-tokens, and then in a cache that each worker keeps from
-task to task. Nothing is shuffled. The tables only save time: the counts are the same whatever they hold.
+A text's count is the sum of the lengths of its pre-tokens. Lengths are looked up in a broadcast table of the corpus's
+frequent pre-tokens, and then in a cache that each worker keeps from task to task. Nothing is shuffled. The tables
+only save time: the counts are the same whatever they hold.
 """
 
 from collections.abc import Iterator
@@ -16,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.pre_tokens import HashTable, distinct_among, split_pre_tokens, strings_of
 from tallyhouse.llm.steps import DOC_ID, read_corpus
-from tallyhouse.llm.texts import SPACE, TEXT, Spans, Texts, from_text, text_slices
-from tallyhouse.llm.vocabulary import Encoder, Vocabulary
+from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text, text_slices
+from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.workers import ship_library
 
 # The broadcast table has 2 ** 18 slots (3 MB) for 2 ** 16 pre-tokens. A worker's cache has 2 ** 21 (24 MB).
@@ -31,31 +31,12 @@ _REPORTED = 1 << 20
 _REPORTED_BYTES = 32
 
 
-class LengthTable:
-    """Lengths in tokens by the 64-bit hash of a pre-token. A hash has one slot, which the latest entry takes."""
-
-    def __init__(self, bits: int):
-        self._shift = 64 - bits
-        self._hashes = np.zeros(1 << bits, np.uint64)
-        self._lengths = np.full(1 << bits, -1, np.int32)
-
-    def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The length for each hash, or -1."""
-        slots = (hashes >> self._shift).view(np.int64)
-        return np.where(self._hashes[slots] == hashes, self._lengths[slots], -1)
-
-    def put(self, hashes: np.ndarray, lengths: np.ndarray) -> None:
-        """Enter lengths. Where several of these hashes want one slot, the first gets it."""
-        slots, first = np.unique(hashes >> self._shift, return_index=True)
-        self._hashes[slots], self._lengths[slots] = hashes[first], lengths[first]
-
-
-def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary) -> LengthTable:
+def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary) -> HashTable:
     """The table of the pre-tokens that are frequent in all of ``docs``. It suits any corpus of the same kind.
 
     Each core keeps a bounded tally while it reads its share of the texts, and reports the head of that tally.
     """
-    spark, table = docs.sparkSession, LengthTable(_TABLE_BITS)
+    spark, table = docs.sparkSession, HashTable(_TABLE_BITS)
     if not vocabulary.encoder().respects_word_ends:
         return table
     ship_library(spark)
@@ -64,11 +45,11 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary) -> LengthTable:
     reports = docs.selectExpr(f"{TEXT} AS text").coalesce(tasks).mapInArrow(report, "pre_token string, n bigint")
     frequent = Texts(_most_frequent([reports.toArrow()], FREQUENT_PRE_TOKENS)["pre_token"].combine_chunks())
     hashes = Spans(frequent, frequent.offsets[:-1], frequent.offsets[1:]).hashes
-    table.put(hashes, _encoded_lengths(vocabulary.encoder(), frequent.strings))
+    table.put(hashes, vocabulary.encoder().encode_flat(frequent.strings)[0])
     return table
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, frequent: LengthTable | None = None) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, frequent: HashTable | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes`` and ``n_tokens``, without begin or end tokens.
 
     Pass the :func:`frequent_lengths` of an earlier run as ``frequent`` to read the texts only once. A tokenizer
@@ -94,51 +75,32 @@ def document_token_counts(
     return counts.selectExpr("*", f"n_tokens > {limit} AS over_limit")
 
 
-def _pre_tokens(texts: Texts, at_word_ends: bool = True) -> Spans:
-    """Spans that cover all bytes."""
-    cuts = np.zeros(len(texts.data), bool)
-    if at_word_ends:
-        cuts[1:] = texts.blanks[1:] & (texts.classes[:-1] != SPACE)
-    return texts.runs(np.ones(len(texts.data), bool), cuts)
-
-
-def _strings(pre_tokens: Spans) -> pa.Array:
-    data = pre_tokens.texts.data
-    offsets = np.append(pre_tokens.starts, len(data))
-    return pa.LargeStringArray.from_buffers(len(pre_tokens), pa.py_buffer(offsets), pa.py_buffer(data))
-
-
-def _count(vocabulary: Vocabulary, frequent: LengthTable, texts: Texts) -> pa.Array:
+def _count(vocabulary: Vocabulary, frequent: HashTable, texts: Texts) -> pa.Array:
     encoder, cache = vocabulary.encoder(), _worker_cache(vocabulary)
-    pre_tokens = _pre_tokens(texts, encoder.respects_word_ends)
+    pre_tokens = split_pre_tokens(texts, encoder.respects_word_ends)
     lengths = frequent.get(pre_tokens.hashes)
 
     rare = np.flatnonzero(lengths < 0)
     lengths[rare] = cache.get(pre_tokens.hashes[rare])
 
     missed = rare[lengths[rare] < 0]
-    hashes, first, which = np.unique(pre_tokens.hashes[missed], return_index=True, return_inverse=True)
-    encoded = _encoded_lengths(encoder, _strings(pre_tokens).take(missed[first]))
+    hashes, strings, which = distinct_among(pre_tokens, missed)
+    encoded, _ = encoder.encode_flat(strings)
     cache.put(hashes, encoded)
     lengths[missed] = encoded[which]
     return pa.array(np.diff(offsets_of(lengths)[pre_tokens.offsets]))
 
 
 @lru_cache(maxsize=2)
-def _worker_cache(vocabulary: Vocabulary) -> LengthTable:
-    return LengthTable(_CACHE_BITS)
-
-
-def _encoded_lengths(encoder: Encoder, strings: pa.Array) -> np.ndarray:
-    lengths = (len(ids) for rows in text_slices(strings) for ids in encoder.encode(strings[rows].to_pylist()))
-    return np.fromiter(lengths, np.int32, len(strings))
+def _worker_cache(vocabulary: Vocabulary) -> HashTable:
+    return HashTable(_CACHE_BITS)
 
 
 def _report_frequent(quota: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tallies = []
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            strings, counts = _strings(_pre_tokens(Texts(batch["text"][rows]))).value_counts().flatten()
+            strings, counts = strings_of(split_pre_tokens(Texts(batch["text"][rows]))).value_counts().flatten()
             recurs = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(strings), _REPORTED_BYTES))
             tallies.append(pa.table({"pre_token": strings.cast(pa.string()), "n": counts}).filter(recurs))
         tallies = [_most_frequent(tallies, 2 * FREQUENT_PRE_TOKENS)]

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
+from tallyhouse.llm.pre_tokens import encode_texts
 from tallyhouse.llm.prefix_sums import with_prefix_sums
 from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, read_corpus, sort_by_hash
-from tallyhouse.llm.texts import TEXT, text_slices
+from tallyhouse.llm.texts import TEXT, Texts, text_slices
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.session import changed_settings, shuffle_tasks
 from tallyhouse.sources.folders import Location, scratch_dir
@@ -208,7 +209,7 @@ def _encode(vocabulary: Vocabulary, token_bytes: int, batches: Iterator[pa.Recor
     """Each document's ids and the end token, in rows of at most ``_ROW_TOKENS``."""
     for batch in batches:
         for some in text_slices(batch["text"]):
-            counts, ids = vocabulary.encoder().encode_flat(batch["text"][some])
+            counts, ids = encode_texts(vocabulary, Texts(batch["text"][some]))
             closed = np.insert(ids, np.cumsum(counts), vocabulary.encoder().end_id).astype(f"<u{token_bytes}")
             rows = counts // _ROW_TOKENS + 1
             owners, places = owners_of(rows), ranges(np.zeros_like(rows), rows)
