@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import case, literal, named
-from tallyhouse.llm.steps import broadcast_if_few, number_repeats, read_corpus, repeat_rows, sort_by_hash, store
-from tallyhouse.workers import ship_library
+from tallyhouse.llm.steps import (
+    broadcast_if_few,
+    number_repeats,
+    prepare_workers,
+    read_corpus,
+    repeat_rows,
+    sort_by_hash,
+    store,
+)
 
 # What a document adds to its source: its UTF-8 bytes, and one for the mark at its end.
 DOCUMENT_BYTES = "coalesce(octet_length(string(text)), 0) + 1"
@@ -56,7 +63,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool
     Documents with a null id, source or text, and empty or very long ones, are drawn like any other. Repeated rows
     draw independently. A source without a rate gets no copies, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = ["copy", "shuffle_key"] if annotate else []
     identity = f"xxhash64({seed}L, bigint(doc_id), string(source), string(text))"
     rows = number_repeats(docs.drop(*added).select(

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import offsets_of
-from tallyhouse.llm.steps import store
-from tallyhouse.workers import ship_library
+from tallyhouse.llm.steps import prepare_workers, store
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,7 +26,7 @@ def with_prefix_sums(
     Rows that Python must first turn into other ``columns`` are given to ``convert``, in the same worker.
     """
     spark = ordered.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     schema = StructType.fromDDL(columns) if columns else ordered.schema
     extended = StructType([*schema, *StructType.fromDDL("rank bigint, offset bigint")])
     local = ordered.mapInArrow(lambda batches: _running(convert(batches)), extended)

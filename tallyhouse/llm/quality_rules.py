@@ -8,7 +8,7 @@ measured against them by Jensen-Shannon distance, which runs from 0 for equal hi
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named, one_of
 from tallyhouse.llm.arrays import histograms, positions_in, salted, struct_array
-from tallyhouse.llm.steps import DOC_ID, read_corpus, store
-from tallyhouse.llm.texts import CLASSES, TEXT, Spans, Texts, from_text, text_slices
-from tallyhouse.workers import ship_library
+from tallyhouse.llm.steps import DOC_ID, prepare_workers, read_corpus, store
+from tallyhouse.llm.texts import CLASSES, TEXT, Spans, Texts, from_text, sliced
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -29,6 +28,9 @@ SYMBOLS = b"#*$%&|<>"
 # Languages are numbered by a hash of their code. Null has one too, and is a language of its own.
 _LANGUAGE = "xxhash64(string(lang))"
 
+# The slices of text whose words are counted together before Spark adds them up.
+_SLICES_PER_TALLY = 12
+
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, class_distance double, word_distance double"""
@@ -86,7 +88,7 @@ def fit_references(
     A language needs ``min_language_words`` to get a reference. ``max_languages`` bounds what is broadcast; if more
     qualify, the largest do. A trusted corpus gives stricter references than the one that is to be judged.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(*named(language=_LANGUAGE, text=TEXT))
     tallies = texts.mapInArrow(_tally, "language bigint, is_word boolean, term bigint, n bigint")
     counts = tallies.groupBy("language", "is_word", "term").agg(*named(n="sum(n)"))
@@ -210,22 +212,23 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and language: the uses of each word, and as other terms those of each class and then all words."""
-    for batch in batches:
-        totals, hashes = defaultdict(int), defaultdict(list)
-        for rows in text_slices(batch["text"]):
-            languages, words = batch["language"][rows].to_numpy(), Texts(batch["text"][rows]).words()
-            sound = ~_fails_base(words.counts, _repeat_words(words))
-            counts = np.column_stack([_class_counts(words.texts), words.counts])
-            for language in np.unique(languages[sound]):
-                chosen = sound & (languages == language)
-                totals[language] += counts[chosen].sum(axis=0)
-                hashes[language].append(words.hashes[chosen[words.owners]].view(np.int64))
-        for language, total in totals.items():
-            terms, uses = np.unique(np.concatenate(hashes.pop(language)), return_counts=True)
+    """Per language: the uses of each word, and as other terms those of each class and then of all words."""
+    for some in batched((_sound_terms(*piece) for piece in sliced(batches)), _SLICES_PER_TALLY):
+        for language in set().union(*some):
+            totals, hashes = zip(*(terms[language] for terms in some if language in terms))
+            total, (words, uses) = sum(totals), np.unique(np.concatenate(hashes), return_counts=True)
             yield pa.record_batch({
-                "language": np.full(len(total) + len(terms), language),
-                "is_word": np.arange(len(total) + len(terms)) >= len(total),
-                "term": np.append(np.arange(len(total)), terms),
+                "language": np.full(len(total) + len(words), language),
+                "is_word": np.arange(len(total) + len(words)) >= len(total),
+                "term": np.append(np.arange(len(total)), words.view(np.int64)),
                 "n": np.append(total, uses),
             })
+
+
+def _sound_terms(rows: pa.RecordBatch, texts: Texts) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By language, of the texts that pass the base rules: their counts of each class and of words, and the words."""
+    languages, words = rows["language"].to_numpy(), texts.words()
+    sound = ~_fails_base(words.counts, _repeat_words(words))
+    counts = np.column_stack([_class_counts(texts), words.counts])
+    members = ((language, sound & (languages == language)) for language in set(languages[sound].tolist()))
+    return {language: (counts[own].sum(axis=0), words.hashes[own[words.owners]]) for language, own in members}

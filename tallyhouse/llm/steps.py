@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import changed_settings, shuffle_tasks
 from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.sources.tables import Tables
+from tallyhouse.workers import ship_library
 
 DOC_ID = "bigint(doc_id) AS doc_id"
 
@@ -25,6 +26,16 @@ STEP_SETTINGS = {
     "parquet.block.size": str(16 << 20),
 }
 
+# Spark's default of 64 MB is held several times over, outside the heap, by a task and by its Python worker.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and make the session's batches for Python small, unless their size has been chosen."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the corpus tables, with all its columns."""

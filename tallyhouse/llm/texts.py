@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, mix, occurrences, offsets_of, owners_of, portions, ranges, salted
-from tallyhouse.workers import ship_library
+from tallyhouse.llm.steps import prepare_workers
 
 # How every operator sees a text: null is empty, and bytes that are not UTF-8 are replacement characters.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
@@ -31,7 +31,7 @@ _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 def from_text(spark: SparkSession, compute: Callable[["Texts"], pa.Array], returns: str) -> Column:
     """A column that ``compute`` derives from the column ``text``. No other column leaves the JVM."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for strings in batches:
@@ -47,6 +47,13 @@ def text_slices(strings: pa.Array) -> Iterator[slice]:
     return portions(np.maximum(pc.binary_length(strings).to_numpy(), _ROW_BYTES), _SLICE_BYTES)
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, "Texts"]]:
+    """Batches cut into their :func:`text_slices`, each with its column ``text`` ready to be worked on."""
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            yield batch[rows], Texts(batch["text"][rows])
+
+
 def character_class(character: str) -> int:
     """One of ``CLASSES``."""
     category = unicodedata.category(character)

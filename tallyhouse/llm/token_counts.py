@@ -7,6 +7,7 @@ only save time: the counts are the same whatever they hold.
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.pre_tokens import HashTable, distinct_among, split_pre_tokens, strings_of
-from tallyhouse.llm.steps import DOC_ID, read_corpus
-from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text, text_slices
+from tallyhouse.llm.steps import DOC_ID, prepare_workers, read_corpus
+from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text, sliced
 from tallyhouse.llm.vocabulary import Vocabulary
-from tallyhouse.workers import ship_library
 
 # The broadcast table has 2 ** 18 slots (3 MB) for 2 ** 16 pre-tokens. A worker's cache has 2 ** 21 (24 MB).
 FREQUENT_PRE_TOKENS = 1 << 16
@@ -29,6 +29,8 @@ _CACHE_BITS = 21
 # All tasks together report at most this many frequent pre-tokens, of at most this many bytes.
 _REPORTED = 1 << 20
 _REPORTED_BYTES = 32
+# The slices of text that are counted before a task trims its tally.
+_SLICES_PER_TALLY = 24
 
 
 def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary) -> HashTable:
@@ -39,7 +41,7 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary) -> HashTable:
     spark, table = docs.sparkSession, HashTable(_TABLE_BITS)
     if not vocabulary.encoder().respects_word_ends:
         return table
-    ship_library(spark)
+    prepare_workers(spark)
     tasks = spark.sparkContext.defaultParallelism
     report = partial(_report_frequent, min(FREQUENT_PRE_TOKENS, _REPORTED // tasks))
     reports = docs.selectExpr(f"{TEXT} AS text").coalesce(tasks).mapInArrow(report, "pre_token string, n bigint")
@@ -97,17 +99,19 @@ def _worker_cache(vocabulary: Vocabulary) -> HashTable:
 
 
 def _report_frequent(quota: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = []
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            strings, counts = strings_of(split_pre_tokens(Texts(batch["text"][rows]))).value_counts().flatten()
-            recurs = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(strings), _REPORTED_BYTES))
-            tallies.append(pa.table({"pre_token": strings.cast(pa.string()), "n": counts}).filter(recurs))
-        tallies = [_most_frequent(tallies, 2 * FREQUENT_PRE_TOKENS)]
-    for tally in tallies:
+    so_far = []
+    for tallies in batched((_recurring(texts) for _, texts in sliced(batches)), _SLICES_PER_TALLY):
+        so_far = [_most_frequent([*so_far, *tallies], 2 * FREQUENT_PRE_TOKENS)]
+    for tally in so_far:
         yield from tally.slice(0, quota).to_batches()
 
 
+def _recurring(texts: Texts) -> pa.Table:
+    strings, counts = strings_of(split_pre_tokens(texts)).value_counts().flatten()
+    recurs = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(strings), _REPORTED_BYTES))
+    return pa.table({"pre_token": strings.cast(pa.string()), "n": counts}).filter(recurs)
+
+
 def _most_frequent(tallies: list[pa.Table], count: int) -> pa.Table:
     totals = pa.concat_tables(tallies).group_by("pre_token", use_threads=False).aggregate([("n", "sum")])
     return totals.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")]).slice(0, count)

@@ -21,20 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
+from tallyhouse.llm.arrays import mix, offsets_of, owners_of, portions, ranges
 from tallyhouse.llm.pre_tokens import encode_texts
 from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, read_corpus, sort_by_hash
-from tallyhouse.llm.texts import TEXT, Texts, text_slices
+from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, prepare_workers, read_corpus, sort_by_hash
+from tallyhouse.llm.texts import TEXT, sliced
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.session import changed_settings, shuffle_tasks
 from tallyhouse.sources.folders import Location, scratch_dir
-from tallyhouse.workers import ship_library
 
 _FEISTEL_STEPS = 8
 
 # A long document's ids travel in rows of this many.
 _ROW_TOKENS = 1 << 15
+# Records that are read back leave Python in batches of this size.
+_READ_BYTES = 1 << 20
 
 # Shards are written in this many jobs, so that only that part of the tokens is in a shuffle at any time.
 _WAVES = 4
@@ -91,7 +92,7 @@ class TrainingSet:
         spark = self.folder.spark
         if not self.layout.n_shards:
             return spark.createDataFrame([], _RECORDS)
-        ship_library(spark)
+        prepare_workers(spark)
         files = spark.read.format("binaryFile").load((self.folder / "shards").path)
         return files.select("shard", "path", "content").mapInArrow(partial(_split_files, self.layout), _RECORDS)
 
@@ -207,19 +208,18 @@ def _token_stream(docs: DataFrame, vocabulary: Vocabulary, token_bytes: int, see
 
 def _encode(vocabulary: Vocabulary, token_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's ids and the end token, in rows of at most ``_ROW_TOKENS``."""
-    for batch in batches:
-        for some in text_slices(batch["text"]):
-            counts, ids = encode_texts(vocabulary, Texts(batch["text"][some]))
-            closed = np.insert(ids, np.cumsum(counts), vocabulary.encoder().end_id).astype(f"<u{token_bytes}")
-            rows = counts // _ROW_TOKENS + 1
-            owners, places = owners_of(rows), ranges(np.zeros_like(rows), rows)
-            borders = np.append(offsets_of(counts + 1)[owners] + places * _ROW_TOKENS, len(closed))
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"][some].take(owners),
-                "opens_document": places == 0,
-                "tokens": pa.array([closed[start:end].tobytes() for start, end in pairwise(borders)], pa.binary()),
-                "size": np.diff(borders),
-            })
+    for batch, texts in sliced(batches):
+        counts, ids = encode_texts(vocabulary, texts)
+        closed = np.insert(ids, np.cumsum(counts), vocabulary.encoder().end_id).astype(f"<u{token_bytes}")
+        rows = counts // _ROW_TOKENS + 1
+        owners, places = owners_of(rows), ranges(np.zeros_like(rows), rows)
+        borders = np.append(offsets_of(counts + 1)[owners] + places * _ROW_TOKENS, len(closed))
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"].take(owners),
+            "opens_document": places == 0,
+            "tokens": pa.array([closed[start:end].tobytes() for start, end in pairwise(borders)], pa.binary()),
+            "size": np.diff(borders),
+        })
 
 
 def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:
@@ -270,8 +270,7 @@ def _split_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for shard, path, content in zip(*batch.columns):
             sequences = layout.sequences_in(content.as_buffer())
-            yield pa.record_batch({
-                "slot": shard.as_py() * layout.shard_sequences + np.arange(len(sequences)),
-                "path": pa.repeat(path, len(sequences)),
-                "tokens": pa.array([ids.tobytes() for ids in sequences], pa.binary()),
-            })
+            slots = shard.as_py() * layout.shard_sequences + np.arange(len(sequences))
+            for some in portions(np.full(len(slots), layout.stride), _READ_BYTES):
+                tokens = pa.array([ids.tobytes() for ids in sequences[some]], pa.binary())
+                yield pa.record_batch({"slot": slots[some], "path": pa.repeat(path, len(tokens)), "tokens": tokens})
