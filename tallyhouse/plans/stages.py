@@ -35,7 +35,8 @@ class Trigger:
 class Stage:
     """A stored table: ``build(*inputs, **options)``, checked against ``columns`` if they are declared.
 
-    Without a ``trigger`` it is rebuilt when any input has a new version. Changed options always rebuild it.
+    Without a ``trigger`` it is rebuilt when any input has a new version. Changed options always rebuild it, and
+    so does a new ``version``: raise it whenever ``build`` is changed to give other rows.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Stage:
     layout: Layout | None = None
     trigger: Trigger | None = None
     options: Mapping[str, Any] = field(default_factory=dict)
+    version: int = 1
 
     @property
     def triggers(self) -> tuple[Trigger, ...]:
@@ -107,7 +109,15 @@ def build_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None, stages: Iterable[Stage], target: str
 ) -> DataFrame:
     """Refresh one stage and all that it depends on, and return its stored rows."""
-    return refresh(upstream(stages, target), Tables(spark, data_dir), Store(spark, output_dir))[target].rows
+    return build_stages(spark, data_dir, output_dir, stages, target)[target]
+
+
+def build_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stages: Iterable[Stage], *targets: str
+) -> dict[str, DataFrame]:
+    """Refresh some stages and all that they depend on, and return the stored rows of each by its name."""
+    refreshed = refresh(upstream(stages, *targets), Tables(spark, data_dir), Store(spark, output_dir))
+    return {name: stage.rows for name, stage in refreshed.items()}
 
 
 def upstream(stages: Iterable[Stage], *targets: str) -> list[Stage]:
@@ -124,7 +134,7 @@ def upstream(stages: Iterable[Stage], *targets: str) -> list[Stage]:
 
 
 def _refresh_stage(stage: Stage, inputs: list[DataFrame], values: list, store: Store) -> Refreshed:
-    stamp = {"triggers": values, "options": dict(stage.options), "columns": stage.columns}
+    stamp = {"triggers": values, "options": dict(stage.options), "columns": stage.columns, "version": stage.version}
     notes = json.loads(json.dumps(stamp, default=str))
     stored = store.latest(stage.name)
     if stored is not None and stored.notes == notes:

@@ -13,12 +13,14 @@ import logging
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.expressions import within
 from tallyhouse.plans.layouts import Layout
 from tallyhouse.sources.folders import Location, scratch_dir
 from tallyhouse.sources.schemas import check_schema
@@ -72,6 +74,15 @@ class Store:
         wanted = [f for f in commit.folders if partitions is None or _partition_of(f) in partitions]
         return self._rows(name, commit, wanted)
 
+    def read_days(self, name: str, column: str, first: date, last: date) -> DataFrame:
+        """Some days of a table whose folders go by this date column. No other day's or month's folder is listed."""
+        partitioning = self._required(name).partitioning or ""
+        if column not in partitioning:
+            raise ValueError(f"{name} is not stored by {column}")
+        earliest = first if partitioning == column else first.replace(day=1)
+        wanted = {value for value in self.partitions(name) if str(earliest) <= value <= str(last)}
+        return self.read(name, wanted).where(within(column, first, last))
+
     def last_added(self, name: str) -> DataFrame:
         """The rows that the table's latest change brought."""
         commit = self._required(name)
@@ -163,7 +174,11 @@ class Store:
         reader = self.spark.read.schema(schema)
         if folders and commit.partitioning:
             reader = reader.option("basePath", data.path)
-        return reader.parquet(*((data / folder).path for folder in folders)).select(*schema.names)
+        rows = reader.parquet(*((data / folder).path for folder in folders))
+        # This condition always holds. From it and a filter on one day or key, Spark derives the folder to read.
+        for partition in set(rows.columns) - {*schema.names, "write"}:
+            rows = rows.where(f"{partition} <=> {commit.partitioning}")
+        return rows.select(*schema.names)
 
 
 def _write_of(folder: str) -> str:

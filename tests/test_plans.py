@@ -2,16 +2,19 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyhouse.gaming import player_day_kpis
 from tallyhouse.plans.expiry import serve
 from tallyhouse.plans.incremental import refresh_newest_days, upsert
 from tallyhouse.plans.layouts import by_bucket, by_date, by_day
 from tallyhouse.plans.snapshots import Snapshots
 from tallyhouse.plans.stages import Stage, Trigger, refresh, upstream
 from tallyhouse.plans.store import Store
+from tallyhouse.revenue import revenue_fact
 from tallyhouse.sources.schemas import SchemaError
 from tallyhouse.sources.tables import Tables
 from tests.building import frame, write_file, write_tables
@@ -78,6 +81,29 @@ def test_only_the_newest_days_are_replaced(spark, store):
     assert "PartitionFilters: [isnotnull(day" in plan_of(store.read("table").where("day = DATE'2019-01-04'"))
 
 
+@pytest.mark.parametrize(("job", "column"), [(player_day_kpis, "report_date"), (revenue_fact, "rec_date")])
+def test_reading_some_days_opens_no_other_months_files(spark, sample_dir, store, job, column):
+    stored, first, last = job(spark, sample_dir, store.root.path), date(2018, 6, 5), date(2018, 6, 20)
+    dates = [day for (day,) in rows_of(stored.select(column))]
+    # The other months' files are corrupted on purpose, so that opening one would fail.
+    for file in Path(store.root.path, job.__name__).rglob("*.parquet"):
+        if "=2018-06-01" not in file.parent.name:
+            file.write_bytes(b"not Parquet")
+    assert stored.where(f"{column} = DATE'{first}'").count() == dates.count(first) > 0
+    assert store.read_days(job.__name__, column, first, last).count() == sum(first <= day <= last for day in dates)
+
+
+def test_a_range_of_days_lists_only_its_folders_and_rows_without_a_date_are_kept(spark, store):
+    rows = days(spark, "x", 1, 2, 3, 31).union(
+        frame(spark, "day date, value string", [(None, "x"), ("2019-02-01", "x")])
+    )
+    for name, layout, folders in (("days", by_day("day"), 2), ("months", by_date("day"), 1)):
+        assert rows_of(store.write(name, rows, layout)) == rows_of(rows)
+        some = store.read_days(name, "day", date(2019, 1, 2), date(2019, 1, 3))
+        assert (some.count(), len({Path(file).parent for file in some.inputFiles()})) == (2, folders)
+    assert store.write("undated", rows.where("day IS NULL"), by_date("day")).count() == 1
+
+
 def test_an_upsert_reads_and_writes_only_the_partitions_it_touches(spark, store):
     layout, seen = by_day("day"), []
     upsert(store, "table", days(spark, "a", 1, 2), layout, lambda rows: rows)
@@ -125,6 +151,13 @@ def test_changed_options_rebuild_a_stage(spark, store, data_dir):
     ] == [{"some"}, set(), {"some"}]
 
 
+def test_a_new_version_rebuilds_a_stage_and_those_after_it(spark, store, data_dir):
+    mended = (*STAGES[:2], replace(STAGES[2], build=lambda rows: rows.selectExpr("upper(n_name) AS name"), version=2))
+    runs = [rebuilt(stages, Tables(spark, data_dir), store) for stages in (STAGES, mended, mended)]
+    assert runs[1:] == [{"both", "nation_names"}, set()]
+    assert rows_of(store.read("both")) == [("ONE",), ("north",)]
+
+
 def test_stages_with_a_shared_trigger_follow_its_value_and_not_the_data(spark, store):
     shared = Trigger("numbers", "count(*)")
     stages = [Stage(name, lambda rows: rows, ("numbers",), trigger=shared) for name in "ab"]
