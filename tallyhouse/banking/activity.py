@@ -59,7 +59,9 @@ def bank_activity_report(
     dimensions: Sequence[str] = ("deposit_month", "feed", "type_code"),
     measures: Sequence[str] = ("line_count", "line_amount", "fees", "entry_count", "entry_amount", "check_count"),
     filters: Mapping[str, Filter | None] | None = None,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
     """Answer any request on bank lines, ledger entries and bulk checks; by default, monthly totals per feed."""
     tables = activity_tables(read_table(spark, data_dir, "bank_lines"))
-    return BANK_ACTIVITY.query(tables, dimensions, measures, filters)
+    return BANK_ACTIVITY.query(tables, dimensions, measures, filters, sort, limit)

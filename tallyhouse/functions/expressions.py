@@ -1,6 +1,7 @@
 """Literals, conditions and named columns."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -13,6 +14,14 @@ Value = str | bool | int | float | Decimal | date | datetime | None
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
+@dataclass(frozen=True)
+class Ordered:
+    """A ``label`` with the number that sorts it. Each determines the other."""
+
+    order: str
+    label: str
+
+
 def literal(value: Value) -> str:
     """A Python value as a SQL literal. A datetime becomes a zoneless timestamp in UTC."""
     match value:
@@ -62,6 +71,12 @@ def first_label(conditions: Mapping[Value, str], otherwise: Value = None) -> str
     return case(((condition, literal(label)) for label, condition in conditions.items()), literal(otherwise))
 
 
+def category(conditions: Mapping[Value, str], otherwise: Value = None) -> Ordered:
+    """:func:`first_label`, to be sorted in the order in which the labels are declared."""
+    last = None if otherwise is None else len(conditions)
+    return Ordered(first_label(dict(enumerate(conditions.values())), last), first_label(conditions, otherwise))
+
+
 def decode(expression: str, meanings: Mapping[Value, Value], otherwise: Value = None) -> str:
     """Translate codes by a small table."""
     branches = ((f"{expression} = {literal(code)}", literal(meaning)) for code, meaning in meanings.items())

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from tallyhouse.defaults import FISCAL_MONTH_OFFSET
 from tallyhouse.functions.dates import fiscal_month, fiscal_quarter, fiscal_year, period_start
-from tallyhouse.functions.expressions import literal
+from tallyhouse.functions.expressions import Ordered, literal
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTHS = (
@@ -14,11 +14,9 @@ MONTHS = (
 
 
 @dataclass(frozen=True)
-class Grain:
+class Grain(Ordered):
     """A bucket of time: a whole number that identifies and sorts it, and the text that shows it."""
 
-    order: str
-    label: str
     within_day: bool = False
 
 
@@ -59,6 +57,11 @@ def grains_of(moment: str, fiscal_month_offset: int = FISCAL_MONTH_OFFSET) -> di
     }
 
 
+def date_grains(day: str, prefix: str = "") -> dict[str, Grain]:
+    """The calendar and fiscal grains of a date, as dimensions whose names start with ``prefix``."""
+    return {prefix + name: grain for name, grain in grains_of(day).items() if not grain.within_day}
+
+
 def _clock(order: str, label: str) -> Grain:
     return Grain(order, label, within_day=True)
 

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from tallyhouse.functions.expressions import literal, one_of
 
+# A double closer to zero than this is what remains when amounts cancel out.
+NEGLIGIBLE = 1e-6
+
 
 def money(expression: str, scale: int = 2) -> str:
     """An amount in the type that all totals share."""
@@ -30,7 +33,7 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"try_divide(double({numerator}), double({denominator}))"
 
 
-def snap_to_zero(expression: str, tolerance: float) -> str:
+def snap_to_zero(expression: str, tolerance: float = NEGLIGIBLE) -> str:
     """Hide the residue that remains when doubles cancel out."""
     return f"if(abs({expression}) < {literal(tolerance)}, 0D, {expression})"
 

@@ -1,6 +1,6 @@
 """A metric layer: models whose dimensions and measures are declared once and asked for by name."""
 
-from tallyhouse.metrics.lab_billing import explore_fanout_safe, filter_suggestions, patient_payment_summary
+from tallyhouse.metrics.lab_billing import explore_fanout_safe, filter_suggestions, patient_payment_summary, top_payers
 from tallyhouse.metrics.order_book import model_query
 
 __all__ = [
@@ -8,4 +8,5 @@ __all__ = [
     "filter_suggestions",
     "model_query",
     "patient_payment_summary",
+    "top_payers",
 ]

@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.laboratory.cash import NET_CASH
+from tallyhouse.functions.expressions import category
+from tallyhouse.laboratory.cash import NET_CASH, original_lines
 from tallyhouse.metrics.exploring import suggest_values
-from tallyhouse.metrics.filters import Filter, equal_to
-from tallyhouse.metrics.measures import average_of, count_of, ratio_of, sum_of
+from tallyhouse.metrics.filters import Filter, equal_to, other_than
+from tallyhouse.metrics.measures import Running, Share, average_of, count_of, ratio_of, sum_of
 from tallyhouse.metrics.model import Cardinality, Join, Model, View
 from tallyhouse.parameters import choose_all
-from tallyhouse.sources.tables import Tables, read_table
+from tallyhouse.sources.tables import Tables, read_table, read_tables
 
 TEXT_FIELDS = ("product", "panel", "plan_type", "plan_name", "claim_status")
 
@@ -21,6 +22,9 @@ LAB_ORDERS = View(
     dimensions={
         **{name: name for name in (*TEXT_FIELDS, "bill_type", "order_status", "payer_id", "clinic_id")},
         "completed_month": month_start("completed_at"),
+        "charge_tier": category(
+            {"under 500": "total_charges < 500", "500-999": "total_charges < 1000", "1000+": "total_charges >= 1000"}
+        ),
     },
     measures={
         "order_count": count_of(),
@@ -51,7 +55,12 @@ LAB_BILLING = Model(
         Join("lab_orders", REMITTANCES, {"order_id": "order_id"}, Cardinality.ONE_TO_MANY),
         Join("lab_orders", PAYMENTS, {"invoice_id": "invoice_id"}, Cardinality.MANY_TO_MANY),
     ),
-    derived={"insurer_share": ratio_of("insurer_paid", "charges", "percent")},
+    derived={
+        "insurer_share": ratio_of("insurer_paid", "charges", "percent"),
+        "share_of_total": Share(("insurer_paid",)),
+        "running_paid": Running(("insurer_paid",), "usd"),
+        "row_no": Running(),
+    },
 )
 PATIENT_PAYMENTS = LAB_BILLING.extend(
     default_filters={"bill_type": equal_to("in", "cc"), "pay_method": equal_to(*NET_CASH), "is_voided": equal_to(False)}
@@ -66,9 +75,11 @@ def explore_fanout_safe(
         "order_count", "charges", "avg_charges", "remittance_count", "insurer_paid", "payment_count", "payment_total"
     ),
     filters: Mapping[str, Filter | None] | None = None,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
     """Report on orders, their remittances and their payments together, counting no row twice in a group."""
-    return LAB_BILLING.query(Tables(spark, data_dir), dimensions, measures, filters)
+    return LAB_BILLING.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit)
 
 
 def patient_payment_summary(
@@ -77,9 +88,22 @@ def patient_payment_summary(
     dimensions: Sequence[str] = ("paid_month", "pay_method"),
     measures: Sequence[str] = ("payment_count", "payment_total", "avg_payment", "order_count"),
     filters: Mapping[str, Filter | None] | None = None,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
     """Total and average the unvoided payments and refunds on patient invoices, by month and pay method."""
-    return PATIENT_PAYMENTS.query(Tables(spark, data_dir), dimensions, measures, filters)
+    return PATIENT_PAYMENTS.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit)
+
+
+def top_payers(
+    spark: SparkSession, data_dir: str, sort: Sequence[str] = ("-insurer_paid",), limit: int | None = 20
+) -> DataFrame:
+    """Rank the insurers by what they paid, with a running total and each one's share of what all of them paid."""
+    orders, remittances = read_tables(spark, data_dir, "lab_orders", "remittances")
+    tables = {"lab_orders": orders, "remittances": original_lines(remittances)}
+    figures = ("order_count", "charges", "insurer_paid", "running_paid", "share_of_total")
+    ranked = LAB_BILLING.query(tables, ["payer_id"], ["row_no", *figures], {"payer_id": other_than()}, sort, limit)
+    return ranked.select("row_no", "payer_id", *figures)
 
 
 def filter_suggestions(spark: SparkSession, data_dir: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:

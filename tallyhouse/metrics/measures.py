@@ -1,6 +1,7 @@
 """Measures: named aggregates, and figures computed from them."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -32,13 +33,34 @@ class Derived:
     """A SQL expression over the measures in ``needs``, evaluated after grouping.
 
     If it runs ``along`` a dimension, ``{window}`` in it stands for the result rows in that dimension's order.
-    That dimension should be one of time, so that the calendar bounds the window.
+    That dimension should be one of time, so that the calendar bounds the window. In a request by a dimension
+    that ``only_if`` names, the value is null unless the condition given there holds.
     """
 
     expression: str
     needs: tuple[str, ...]
     format: str = "decimal"
     along: str | None = None
+    only_if: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Share:
+    """A row's part of a measure's sum over all result rows, those beyond a limit included."""
+
+    needs: tuple[str]
+    format: str = "percent"
+
+
+@dataclass(frozen=True)
+class Running:
+    """A measure's sum from the first row of a sorted result through this one. Without a measure, the row number."""
+
+    needs: tuple[str] | tuple[()] = ()
+    format: str = "whole"
+
+
+AnyMeasure = Measure | Derived | Share | Running
 
 
 def count_of(where: str | None = None) -> Measure:

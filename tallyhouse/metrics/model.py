@@ -13,12 +13,15 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import all_of, named
+from tallyhouse.functions.expressions import Ordered, all_of, named
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.metrics.filters import Filter
-from tallyhouse.metrics.measures import Derived, Measure
+from tallyhouse.metrics.measures import AnyMeasure, Derived, Measure, Running, Share
+from tallyhouse.metrics.sorting import sort_and_limit
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.stacking import stack
 from tallyhouse.parameters import choose, choose_all
+from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.sources.tables import Tables
 
 Sources = Tables | Mapping[str, DataFrame]
@@ -35,13 +38,20 @@ class Cardinality(Enum):
 
 @dataclass(frozen=True)
 class View:
-    """A table with its fields. Dimensions are SQL expressions over the table's own columns."""
+    """A table with its fields. Dimensions are SQL over the table's own columns; some declare their order."""
 
     table: str
     primary_key: tuple[str, ...]
-    dimensions: Mapping[str, str] = field(default_factory=dict)
+    dimensions: Mapping[str, str | Ordered] = field(default_factory=dict)
     measures: Mapping[str, Measure] = field(default_factory=dict)
 
+    @property
+    def groupings(self) -> dict[str, str]:
+        """The SQL of every dimension and of every declared order."""
+        ordered = {name: value for name, value in self.dimensions.items() if isinstance(value, Ordered)}
+        labels = {name: value.label for name, value in ordered.items()}
+        return {**self.dimensions, **labels, **{_order_of(name): value.order for name, value in ordered.items()}}
+
 
 @dataclass(frozen=True)
 class Join:
@@ -69,7 +79,7 @@ class Model:
 
     root: View
     joins: tuple[Join, ...] = ()
-    derived: Mapping[str, Derived] = field(default_factory=dict)
+    derived: Mapping[str, Derived | Share | Running] = field(default_factory=dict)
     default_filters: Mapping[str, Filter] = field(default_factory=dict)
     hidden: frozenset[str] = frozenset()
 
@@ -92,19 +102,19 @@ class Model:
         return [self.root, *(join.view for join in self.joins)]
 
     @property
-    def dimensions(self) -> dict[str, str]:
+    def dimensions(self) -> dict[str, str | Ordered]:
         """The dimensions that a request may name."""
         return {name: sql for view in self.views for name, sql in view.dimensions.items() if name not in self.hidden}
 
     @property
-    def measures(self) -> dict[str, Measure | Derived]:
+    def measures(self) -> dict[str, AnyMeasure]:
         """The measures that a request may name."""
         return {name: measure for name, measure in self._all_measures.items() if name not in self.hidden}
 
     def extend(
         self,
         joins: Sequence[Join] = (),
-        derived: Mapping[str, Derived] | None = None,
+        derived: Mapping[str, Derived | Share | Running] | None = None,
         default_filters: Mapping[str, Filter] | None = None,
         hide: Sequence[str] = (),
     ) -> "Model":
@@ -123,17 +133,40 @@ class Model:
         dimensions: Sequence[str],
         measures: Sequence[str],
         filters: Mapping[str, Filter | None] | None = None,
+        sort: Sequence[str] = (),
+        limit: int | None = None,
     ) -> DataFrame:
         """One row per combination of the dimensions. Only the tables that the request needs are read.
 
-        A filter of ``None`` lifts the default on that dimension. Each measure's column carries its display
-        format as metadata.
+        A filter of ``None`` lifts the default on that dimension. ``sort`` names dimensions of the request or any
+        measures, each with a leading minus for descending order. Nulls come last, and the dimensions settle ties.
+        A ``limit`` only cuts rows and changes no value. Each measure's column carries its display format as metadata.
         """
         choose_all("dimension", [*dimensions, *(filters or {})], self.dimensions)
         asked = choose_all("measure", measures, self.measures)
         tests = {name: test for name, test in {**self.default_filters, **(filters or {})}.items() if test}
-        needed = self._with_needs(measures)
+        running = {name: measure for name, measure in asked.items() if isinstance(measure, Running)}
+        order = self._order(dimensions, sort) if sort or running or limit is not None else {}
+
+        needed = self._with_needs([*measures, *(name for name in order if name in self.measures)])
+        groups = list(dict.fromkeys([*dimensions, *(name for name in order if name not in needed)]))
+        result = sort_and_limit(self._grouped(sources, groups, needed, tests), order, limit, running)
+        return result.select(*dimensions, *(F.col(n).alias(n, metadata={"format": m.format}) for n, m in asked.items()))
 
+    def _order(self, dimensions: Sequence[str], sort: Sequence[str]) -> dict[str, bool]:
+        """The columns that order a result completely, each with whether it descends."""
+        columns = {name: name for name, measure in self.measures.items() if not isinstance(measure, Running)}
+        for name in dimensions:
+            columns[name] = _order_of(name) if isinstance(self.dimensions[name], Ordered) else name
+        order: dict[str, bool] = {}
+        for name in (*sort, *dimensions):
+            order.setdefault(choose("sort field", name.removeprefix("-"), columns), name.startswith("-"))
+        return order
+
+    def _grouped(
+        self, sources: Sources, dimensions: Sequence[str], needed: Mapping[str, AnyMeasure], tests: Mapping[str, Filter]
+    ) -> DataFrame:
+        """Every group with the measures that do not depend on the order of the result."""
         parts = []
         for view in self.views:
             own = {name: view.measures[name].aggregate for name in needed if name in view.measures}
@@ -151,13 +184,17 @@ class Model:
         for name, measure in needed.items():
             if isinstance(measure, Derived):
                 result = result.select("*", *named(**{name: _derive(measure, dimensions)}))
-        return result.select(*dimensions, *(F.col(n).alias(n, metadata={"format": m.format}) for n, m in asked.items()))
+            elif isinstance(measure, Share):
+                result, (part,) = cut_lineage(result), measure.needs
+                whole = result.selectExpr(f"sum({part})").scalar()
+                result = result.withColumn(name, whole).withColumn(name, F.expr(ratio(part, name)))
+        return result
 
     @property
-    def _all_measures(self) -> dict[str, Measure | Derived]:
+    def _all_measures(self) -> dict[str, AnyMeasure]:
         return {name: measure for view in self.views for name, measure in view.measures.items()} | dict(self.derived)
 
-    def _with_needs(self, names: Sequence[str]) -> dict[str, Measure | Derived]:
+    def _with_needs(self, names: Sequence[str]) -> dict[str, AnyMeasure]:
         """The measures and all that they are derived from, each after those it needs."""
         known, needs, waiting = self._all_measures, {}, list(names)
         while waiting:
@@ -177,7 +214,7 @@ class Model:
 
     def _dimensions_beyond(self, view: View, came_from: View) -> set[str]:
         onward = (link.other for link in self._links(view) if link.other is not came_from)
-        return set(view.dimensions).union(*(self._dimensions_beyond(other, view) for other in onward))
+        return set(view.groupings).union(*(self._dimensions_beyond(other, view) for other in onward))
 
     def _rows(
         self,
@@ -188,7 +225,7 @@ class Model:
         came_from: View | None = None,
     ) -> DataFrame:
         """The view's rows that pass the filters, once for each combination of dimensions that they belong to."""
-        own = view.dimensions
+        own = view.groupings
         passes = all_of(test(f"({own[name]})") for name, test in filters.items() if name in own)
         slots = {_slot(name): own[name] for name in dimensions if name in own}
         rows = sources[view.table].where(passes).select("*", *named(**slots))
@@ -210,10 +247,16 @@ def _slot(dimension: str) -> str:
     return f"_by_{dimension}"
 
 
+def _order_of(dimension: str) -> str:
+    return f"_order_of_{dimension}"
+
+
 def _derive(measure: Derived, dimensions: Sequence[str]) -> str:
-    if measure.along is None:
-        return measure.expression
-    if measure.along not in dimensions:
-        raise ValueError(f"a measure that runs along {measure.along} needs that dimension in the request")
-    others = ", ".join(name for name in dimensions if name != measure.along)
-    return measure.expression.format(window=f"{'PARTITION BY ' + others if others else ''} ORDER BY {measure.along}")
+    expression = measure.expression
+    if measure.along is not None:
+        if measure.along not in dimensions:
+            raise ValueError(f"a measure that runs along {measure.along} needs that dimension in the request")
+        others = ", ".join(name for name in dimensions if name not in (measure.along, _order_of(measure.along)))
+        expression = expression.format(window=f"{'PARTITION BY ' + others if others else ''} ORDER BY {measure.along}")
+    conditions = [condition for name, condition in measure.only_if.items() if name in dimensions]
+    return f"if({all_of(conditions)}, {expression}, NULL)" if conditions else expression

@@ -61,6 +61,8 @@ def model_query(
         "order_count", "customer_count", "revenue", "avg_price", "urgent_orders", "revenue_per_customer"
     ),
     filters: Mapping[str, Filter | None] | None = None,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
     """Answer any request on the order book; by default, finished and open orders by month, region and segment."""
-    return REGIONAL_ORDER_BOOK.query(Tables(spark, data_dir), dimensions, measures, filters)
+    return REGIONAL_ORDER_BOOK.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit)

@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.metrics import top_payers
 from tallyhouse.metrics.exploring import drill
 from tallyhouse.metrics.filters import between, containing, equal_to, other_than
 from tallyhouse.metrics.lab_billing import LAB_BILLING, LAB_ORDERS, PAYMENTS
 from tallyhouse.metrics.measures import for_display, ratio_of
 from tallyhouse.metrics.model import Cardinality, Join, Model
 from tallyhouse.metrics.order_book import ORDER_BOOK, REGIONAL_ORDER_BOOK
-from tests.building import frame, table
+from tests.building import frame, table, write_tables
 from tests.comparing import rows_of
 
 
@@ -123,3 +124,37 @@ def test_wrong_declarations_are_refused():
         LAB_BILLING.extend(joins=LAB_BILLING.joins)
     with pytest.raises(ValueError, match="declared twice"):
         LAB_BILLING.extend(derived={"product": ratio_of("charges", "order_count")})
+
+
+def test_a_request_sorts_by_measures_and_by_the_declared_order_of_a_category(spark):
+    orders = [{"order_id": n, "total_charges": charges} for n, charges in enumerate((1000, 499, 500, 999, None))]
+
+    def tiers(*sort: str, limit: int | None = None) -> list[str | None]:
+        result = LAB_BILLING.query(
+            {"lab_orders": table(spark, "lab_orders", orders)}, ["charge_tier"], [], None, sort, limit
+        )
+        return [tier for (tier,) in result.collect()]
+
+    assert tiers("charge_tier") == ["under 500", "500-999", "1000+", None]
+    assert tiers("-charge_tier") == ["1000+", "500-999", "under 500", None]
+    assert tiers("-order_count", limit=2) == ["500-999", "under 500"]
+    assert tiers("order_count", "-avg_charges") == ["1000+", "under 500", None, "500-999"]
+    with pytest.raises(ValueError, match="unknown sort field"):
+        tiers("product")
+
+
+def test_a_limit_cuts_rows_but_changes_no_running_total_or_share(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    orders = [{"order_id": n, "payer_id": payer, "total_charges": 100} for n, payer in enumerate((3, 2, 1, 1, 4, None))]
+    paid = [(0, 25), (0, 25), (1, 25), (2, 25), (5, 999), (77, 999)]
+    remittances = [{"order_id": order_id, "paid": amount} for order_id, amount in paid]
+    remittances.append({"order_id": 4, "paid": 999, "duplicate_of_batch_id": 1})
+    data_dir = write_tables(tmp_path, lab_orders=orders, remittances=remittances)
+    expected = [
+        (1, 3, 1, 100, 50, 50, 0.5),
+        (2, 1, 2, 200, 25, 75, 0.25),
+        (3, 2, 1, 100, 25, 100, 0.25),
+        (4, 4, 1, 100, 0, 100, 0),
+    ]
+    for limit in (2, None):
+        assert list(map(tuple, top_payers(spark, data_dir, limit=limit).collect())) == expected[:limit]
