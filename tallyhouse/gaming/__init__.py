@@ -2,6 +2,7 @@
 
 from tallyhouse.gaming.accounts import registration_funnel, site_day_wallet, weekly_login_report
 from tallyhouse.gaming.audience import approx_rolling_active_players, approx_unique_bettors, daily_active_players
+from tallyhouse.gaming.cohorts import player_cohort_report
 from tallyhouse.gaming.cube import player_kpi_full_cube
 from tallyhouse.gaming.kpis import player_kpi_report, switchable_kpi
 from tallyhouse.gaming.levels import loyalty_level_by_day, revenue_by_vip_status, vip_level_by_day
@@ -25,6 +26,7 @@ __all__ = [
     "market_kpi_report",
     "period_over_period",
     "player_bonus_budget",
+    "player_cohort_report",
     "player_day_game_stats",
     "player_day_kpis",
     "player_kpi_full_cube",

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StructType
 from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import period_start
 from tallyhouse.functions.expressions import as_rows, literal, record
-from tallyhouse.functions.grains import grains_of
+from tallyhouse.functions.grains import date_grains
 from tallyhouse.functions.numbers import converted_total, ratio
 from tallyhouse.gaming.activity import GGR, PLAYER_DAY, WAGER_FIGURES, settled_play
 from tallyhouse.gaming.cube import ACTIVITY_FLAGS, LINE_SCOPES, PROMO_SCOPES, player_kpi_full_cube
@@ -54,14 +54,17 @@ RATIOS = {
 
 _ATTRIBUTES = (
     *PLAYER_DAY, "site", "market", "currency", "account_status", "signup_date", "has_passed_kyc", "days_live",
-    "loyalty_level", "vip_code", "vip_status", "first_line", "line_order", "line_set", "cross_sell",
+    "loyalty_level", "vip_code", "vip_status", "player_type", "first_line", "line_order", "line_set", "cross_sell",
+    "first_date", "last_date", "first_casino_date", "first_sports_date", "first_bet_type", "user_type",
     "days_to_crossover", "product_line", *ACTIVITY_FLAGS,
 )
 _POINT_AMOUNTS = ("points_granted", "points_issued", "points_used")
 _CALENDAR = {
     **{f"{period}_start": period_start("report_date", period) for period in ("week", "month", "quarter", "year")},
-    **{name: grain.label for name, grain in grains_of("report_date").items() if not grain.within_day},
+    **date_grains("report_date"),
 }
+# The dimensions that tell the idle days of one month apart.
+_WITHIN_MONTH = {"report_date", "days_live", *(name for name in _CALENDAR if name.startswith(("date", "day", "week")))}
 
 
 def kpi_model(figures: StructType, primary_key: tuple[str, ...], rates: Mapping[str, float]) -> Model:
@@ -124,7 +127,15 @@ def player_kpi_report(
     filters: Mapping[str, Filter | None] | None = None,
     rates: Mapping[str, float] = DOLLAR_RATES,
     today: date = EXTRACT_DATE,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
-    """Answer any request of dimensions and catalogue measures on the active days of the full player-day table."""
-    cube = player_kpi_full_cube(spark, data_dir, output_dir, today, idle_days=False)
-    return kpi_model(cube.schema, PLAYER_DAY, rates).query({"figures": cube}, dimensions, measures, filters)
+    """Answer any request of dimensions and catalogue measures on the full player-day table, idle players included.
+
+    Every measure is a sum or a count of distinct players. Unless the request goes by day or week, one day can
+    therefore stand for a whole run of idle ones, and the rest need not be generated.
+    """
+    every_day = not _WITHIN_MONTH.isdisjoint([*dimensions, *(filters or {})])
+    cube = player_kpi_full_cube(spark, data_dir, output_dir, today, every_day)
+    model = kpi_model(cube.schema, PLAYER_DAY, rates)
+    return model.query({"figures": cube}, dimensions, measures, filters, sort, limit)

@@ -1,29 +1,23 @@
--- Catalogue measures in dollars per market, quarter and VIP status, over the days on which anything happened.
--- uses: real_players, local_wagers, local_entries, player_day_kpis, free_bet_activity, sports_promo_outcomes, loyalty_points_by_day, vip_level_by_day
+-- Catalogue measures in dollars per market, quarter and VIP status, over all days of all real players.
+-- uses: real_players, local_wagers, local_entries, player_day_kpis, free_bet_activity, vip_level_by_day
 WITH facts AS (
     SELECT player_id, report_date, registrations, ftds, net_deposits, bet_amount, ggr, bonus_issued FROM player_day_kpis
     UNION ALL BY NAME
-    SELECT player_id, report_date, true AS is_active, if(product_line = 'SBOOK', stake, 0) AS sbook_stake,
+    SELECT player_id, report_date, if(product_line = 'SBOOK', stake, 0) AS sbook_stake,
            if(product_line = 'SBOOK', gross, 0) AS sbook_gross, if(product_line = 'SBOOK', 0, gross) AS casino_gross
     FROM local_wagers WHERE is_settled
     UNION ALL BY NAME
-    SELECT player_id, booking_date AS report_date, true AS is_active, if(kind = 'POKER', poker.rake, 0) AS rake
-    FROM local_entries WHERE kind IN ('LOGIN', 'DEPOSIT', 'BONUS', 'POKER') OR is_withdrawal
-    UNION ALL BY NAME SELECT player_id, report_date, true AS is_active, issued FROM free_bet_activity
-    UNION ALL BY NAME SELECT player_id, report_date, true AS is_active FROM sports_promo_outcomes
-    UNION ALL BY NAME SELECT player_id, report_date, true AS is_active FROM loyalty_points_by_day
-),
-active AS (
-    SELECT * FROM facts SEMI JOIN player_day_kpis USING (player_id, report_date)
-    QUALIFY bool_or(is_active OR registrations + ftds > 0) OVER (PARTITION BY player_id, report_date)
+    SELECT player_id, booking_date AS report_date, poker.rake AS rake FROM local_entries WHERE kind = 'POKER'
+    UNION ALL BY NAME SELECT player_id, report_date, issued FROM free_bet_activity
 ),
+lived AS (SELECT * FROM facts SEMI JOIN player_day_kpis USING (player_id, report_date)),
 per_currency AS (
     SELECT market, date_trunc('quarter', report_date)::DATE AS quarter_start, coalesce(vip_status, 'Uncoded') AS status,
            sum(registrations) AS signups, sum(ftds) AS first_deposits,
            count(DISTINCT player_id) FILTER (bet_amount > 0) AS bettors, count(*) FILTER (bet_amount > 0) AS bettor_days,
            coalesce(sum(COLUMNS(['net_deposits', 'ggr', 'bonus_issued', 'sbook_stake', 'sbook_gross', 'casino_gross',
                                  'rake', 'issued'])), 0) / dollar_rate
-    FROM active JOIN real_players USING (player_id) LEFT JOIN vip_level_by_day USING (player_id, report_date)
+    FROM lived JOIN real_players USING (player_id) LEFT JOIN vip_level_by_day USING (player_id, report_date)
     GROUP BY market, quarter_start, status, dollar_rate
 )
 SELECT market, quarter_start, status AS vip_status, sum(signups)::BIGINT AS registrations,

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import each_day
 from tallyhouse.functions.expressions import as_rows, literal, named, record
@@ -46,17 +45,6 @@ def hold_until_next(
     return changes.where(f"{day} <= {literal(last_day)}").selectExpr("*", f"least({', '.join(limits)}) AS end_date")
 
 
-def value_in_force(rows: DataFrame, periods: DataFrame, key: str, day: str, value: str) -> DataFrame:
-    """Add the ``value`` of the key's period (``start_date`` through ``end_date``) that holds the row's day.
-
-    There is one row per key and day, and a key's periods do not overlap. The join is on the key alone, so
-    rows that are spread by key stay where they are.
-    """
-    spans = periods.selectExpr(f"{key} AS _key", "start_date AS _from", "end_date AS _through", value)
-    holds = F.expr(f"{key} = _key AND {day} BETWEEN _from AND _through")
-    return rows.join(spans, holds, "left").drop("_key", "_from", "_through")
-
-
 def as_of(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str, max_days: int) -> DataFrame:
     """Add the ``value`` of the key's latest change on or up to ``max_days`` before the row's day.
 

@@ -9,13 +9,19 @@ from tallyhouse.definitions import definition
 from tallyhouse.gaming.activity import PLAYER_DAY, PRODUCT_LINES
 from tallyhouse.gaming.kpis import PLAYER_COUNTS, RATIOS, kpi_model
 from tallyhouse.gaming.rewards import REWARD_TYPES
+from tallyhouse.metrics.filters import equal_to
 from tests.building import write_tables
-from tests.comparing import assert_same_rows, in_order, query_tables, rows_of
+from tests.comparing import assert_same_rows, in_order, plan_of, query_tables, rows_of
 
 
 @pytest.fixture(scope="module")
-def cube(spark, hostile_dir):
-    return gaming.player_kpi_full_cube(spark, hostile_dir)
+def cube_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("cube"))
+
+
+@pytest.fixture(scope="module")
+def cube(spark, hostile_dir, cube_dir):
+    return gaming.player_kpi_full_cube(spark, hostile_dir, cube_dir)
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +80,41 @@ def test_the_cubes_totals_and_flags_agree_with_their_parts(cube_days):
         assert row["active_depositor"] == (row["deposit_amount"] > 0)
 
 
+def test_the_cube_has_each_players_dates_and_classes(cube_days, hostile_dir):
+    names = ("first_date", "last_date", "first_sports_date", "first_casino_date")
+    sql = f"SELECT player_id, {', '.join(names)} FROM ({definition('game_preference')})"
+    dates = {player: tuple(days) for player, *days in query_tables(hostile_dir, sql).fetchall()}
+    for row in cube_days.values():
+        assert tuple(row[name] for name in names) == dates.get(row["player_id"], (None,) * 4)
+        assert (row["user_type"] == "Cross-Over") == (row["days_to_crossover"] is not None)
+        assert row["first_bet_type"] == {None: None, "SBOOK": "Sportsbook"}.get(row["first_line"], "Casino")
+        assert row["player_type"] == ("VIP" if (row["loyalty_level"] or 0) >= 8 else "NON-VIP")
+
+
+def test_no_day_of_the_cube_crosses_a_shuffle(cube, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above, generator, below = plan_of(cube.select("*")).partition("Generate explode")
+    assert generator and "Exchange" not in above and "Sort" not in above
+    assert "[report_date#" in below.splitlines()[0] and below.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("dimensions", "filters"),
+    [
+        (["year"], {}),
+        (["month", "vip_status", "loyalty_level", "active_bettor", "user_type"], {}),
+        (["quarter"], {"active_visitor": equal_to(0)}),
+        (["market"], {"day_of_week": equal_to("Sunday")}),
+    ],
+)
+def test_a_report_equals_the_same_request_on_the_full_cube(spark, hostile_dir, cube_dir, cube, dimensions, filters):
+    request = dimensions, ["distinct_players", "unique_bettors", "active_visitor_days", "ggr", "arpu"], filters
+    assert_same_rows(
+        rows_of(gaming.player_kpi_report(spark, hostile_dir, cube_dir, *request, rates={})),
+        rows_of(kpi_model(cube.schema, PLAYER_DAY, {}).query({"figures": cube}, *request)),
+    )
+
+
 def test_the_cube_supports_the_whole_catalogue(cube):
     model = kpi_model(cube.schema, PLAYER_DAY, {"CAD": 2.0})
     assert {*RATIOS, *PLAYER_COUNTS} < set(model.measures)

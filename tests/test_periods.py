@@ -57,6 +57,17 @@ def test_days_get_their_facts_and_never_cross_a_shuffle(spark):
     assert rows_of(days) == [(1, jan(30), None), (1, jan(31), 5), (1, date(2019, 2, 1), None)]
 
 
+def test_a_run_of_like_days_can_be_represented_by_its_first(spark):
+    spans = frame(spark, "key int, start_date date, end_date date", [(1, jan(5), "2019-02-10")])
+    facts = frame(spark, "key int, day date, value int", [(1, jan(9), 4), (1, jan(10), 5), (1, "2019-02-10", 6)])
+    levels = frame(spark, "key int, start_date date, end_date date, level int", [(1, jan(20), "2019-02-03", 7)])
+    days = days_by_month(spans, "key", "day", facts, [levels], every_day=False)
+    assert [(f"{day:%m-%d}", *values) for _, day, *values in rows_of(days)] == [
+        ("01-05", None, None), ("01-09", None, 4), ("01-10", None, 5), ("01-11", None, None),
+        ("01-20", 7, None), ("02-01", 7, None), ("02-04", None, None), ("02-10", None, 6),
+    ]
+
+
 def test_spells_link_through_a_long_member_and_break_at_the_gap(spark):
     periods = frame(
         spark,
