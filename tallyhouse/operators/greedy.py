@@ -1,167 +1,117 @@
 """Greedy one-to-one matching: the closest pairs first.
 
 The result is defined by a walk through all candidate pairs, from the best to the worst, that accepts each pair
-whose rows are both still free. Keys are independent, and each is settled in the cheapest way that its measured
-size allows. All three ways give exactly the walk's result:
+whose rows are both still free. Rows that differ only in id form a *kind*, and candidates are links between kinds,
+so a million equal rows need no more links than one. The links are computed once.
 
-* A key with few conceivable pairs, which is nearly every key, is walked in a SQL fold.
-* In a larger key, rows that differ only in id form a *kind*, named by its least id. Candidates are links
-  between kinds, so a million equal rows cost as much as one. If rows and links fit one task, it walks them.
-* Any other key goes through distributed passes that accept what the walk is sure to accept, until it fits.
+Two kinds that are linked to nothing else, as nearly all are, pair their rows in the order of the ids. Where links
+compete, the walk is sequential by nature, but only within a connected component. Each component's links are sorted
+by Spark and walked as a stream, by a task that holds just the component's free ids.
 """
 
 import heapq
-from collections import defaultdict, deque
-from collections.abc import Sequence
-from itertools import groupby
+from array import array
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import array_of, as_rows, named, record
-from tallyhouse.operators.joins import Near, drop_listed, near_join, spread_join, with_group_values
+from tallyhouse.functions.expressions import named
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import Near, flag_listed, keep_listed, lookup, near_join, spread_join
 from tallyhouse.operators.pairing import pair_in_order
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sources.folders import cut_lineage
 
-# The most pairs of one key that the fold takes, and the most rows plus links of one key that a task takes.
-FOLD_LIMIT = 1_000
-TASK_LIMIT = 1_000_000
-
-_ITEM = ("key", "id", "amount", "day")
-_KIND = ("key", "is_left", "amount", "day")
+_SHAPE = ("is_left", "key", "amount", "day")
 _GAPS = {"amount_gap": "bigint(abs(left_amount - right_amount))", "day_gap": "int(abs(left_day - right_day))"}
-_PAIR = (*_GAPS, "left_id", "right_id")
+_PAIR = pa.schema({"amount_gap": pa.int64(), "day_gap": pa.int32(), "left_id": pa.int64(), "right_id": pa.int64()})
+_PAIRS_PER_BATCH = 10_000
 
 
-def pair_closest(
-    left: DataFrame,
-    right: DataFrame,
-    amount_limit: int,
-    day_limit: int,
-    fold_limit: int = FOLD_LIMIT,
-    task_limit: int = TASK_LIMIT,
-) -> DataFrame:
+def pair_closest(left: DataFrame, right: DataFrame, amount_limit: int, day_limit: int) -> DataFrame:
     """The accepted pairs as ``amount_gap``, ``day_gap``, ``left_id`` and ``right_id``, which is also their rank.
 
     Both sides have a ``key`` and the whole numbers ``id``, ``amount`` and ``day``. Rows with the same key are
     candidates if both gaps are below their limits.
     """
+    sides = stack([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
+    items = cut_lineage(sides.selectExpr(*_SHAPE, "bigint(id) AS id").dropna())
+    counted = items.groupBy(*_SHAPE).agg(*named(id="min(id)", rows="count(*)"))
+    kinds = cut_lineage(counted.withColumn("kind", F.monotonically_increasing_id()))
     tolerances = (Near("left_amount", "right_amount", amount_limit), Near("left_day", "right_day", day_limit))
-    items = stack([left.selectExpr("true AS is_left", *_ITEM), right.selectExpr("false AS is_left", *_ITEM)]).dropna()
-    sized = with_group_values(items, ["key"], pairs="double(count_if(is_left)) * count_if(NOT is_left)")
-    sized = cut_lineage(sized.where("pairs > 0"))
-    accepted = [_fold(sized.where(f"pairs <= {fold_limit}"), tolerances)]
-    free = sized.where(f"pairs > {fold_limit}")
-    while not free.isEmpty():
-        members = cut_lineage(_group_into_kinds(free.select(*items.columns), tolerances))
-        accepted.append(_walk_kinds(members.where(f"load <= {task_limit}"), tolerances))
-        free = members.where(f"load > {task_limit}")
-        if not free.isEmpty():
-            certain = cut_lineage(_certain_pairs(free))
-            used = as_rows([record(is_left="true", id="left_id"), record(is_left="false", id="right_id")])
-            accepted.append(certain)
-            free = drop_listed(free, certain.selectExpr(used), ["is_left", "id"])
-    return stack(accepted)
-
-
-def _side(items: DataFrame, side: str) -> DataFrame:
-    own = items.where("is_left" if side == "left" else "NOT is_left")
-    return own.selectExpr("key", *(f"{name} AS {side}_{name}" for name in ("id", "amount", "day")))
-
-
-def _candidates(items: DataFrame, tolerances: Sequence[Near]) -> DataFrame:
-    return near_join(_side(items, "left"), _side(items, "right"), ["key"], tolerances).select("*", *named(**_GAPS))
-
-
-def _fold(items: DataFrame, tolerances: Sequence[Near]) -> DataFrame:
-    ranked = f"sort_array(collect_list(struct({', '.join(_PAIR)})))"
-    is_used = "array_contains(taken.left_id, pair.left_id) OR array_contains(taken.right_id, pair.right_id)"
-    walk = f"aggregate(ranked, slice(ranked, 1, 0), (taken, pair) -> if({is_used}, taken, taken || array(pair)))"
-    return _candidates(items, tolerances).groupBy("key").agg(*named(ranked=ranked)).selectExpr(f"inline({walk})")
-
-
-def _group_into_kinds(items: DataFrame, tolerances: Sequence[Near]) -> DataFrame:
-    """The rows that have a candidate, with their ``kind``, its nearest kinds (``choices``) and the key's ``load``.
-
-    Kinds at equal gaps lie in different directions, so it is enough to keep the nearest in each of four.
-    """
-    kinds = cut_lineage(items.groupBy(*_KIND).agg(*named(id="min(id)", size="count(*)")))
-    ends = _candidates(kinds, tolerances).selectExpr(
-        f"amount_gap * {tolerances[1].limit} + day_gap AS distance",
-        "2 * int(left_amount < right_amount) + int(left_day < right_day) AS direction",
-        as_rows([
-            record(is_left="true", id="left_id", other="right_id"),
-            record(is_left="false", id="right_id", other="left_id"),
-        ]),
-    )
-    nearest = array_of(
-        f"if(min(distance) {only} = min(distance), min_by(other, distance) {only}, NULL)"
-        for only in (f"FILTER (WHERE direction = {direction})" for direction in range(4))
-    )
-    linked = ends.groupBy("is_left", "id").agg(*named(
-        links="count(*)", choices=f"sort_array(array_compact({nearest}))"
+    candidates = near_join(_side(kinds, "left"), _side(kinds, "right"), ["key"], tolerances)
+    links = cut_lineage(candidates.select(
+        "left_kind", "right_kind", "left_id", "right_id", *named(**_GAPS, has_more="least(left_rows, right_rows) > 1")
     ))
-    kinds = with_group_values(kinds.join(cut_lineage(linked), ["is_left", "id"]), ["key"], load="sum(size + links / 2)")
-    return spread_join(items, kinds.selectExpr(*_KIND, "id AS kind", "choices", "load"), _KIND)
-
-
-def _walk_kinds(members: DataFrame, tolerances: Sequence[Near]) -> DataFrame:
-    # Defined in here so that it travels with the job, and executors do not need this package.
-    def walk(rows: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        free = defaultdict(deque)
-        for row_id, is_left, kind in sorted(zip(rows["id"], rows["is_left"], rows["kind"])):
-            free[is_left, kind].append(row_id)
-        pairs = []
-        for gaps, tied in groupby(sorted(zip(*(links[name] for name in _PAIR))), key=lambda link: link[:2]):
-            choices = defaultdict(list)
-            for *_, left_kind, right_kind in tied:
-                choices[left_kind].append(free[False, right_kind])
-            turns = sorted((free[True, kind][0], kind) for kind in choices if free[True, kind])
-            while turns:
-                _, kind = heapq.heappop(turns)
-                lefts, rights = free[True, kind], min(filter(None, choices[kind]), default=None, key=lambda ids: ids[0])
-                if rights:
-                    pairs.append((*gaps, lefts.popleft(), rights.popleft()))
-                    if lefts:
-                        heapq.heappush(turns, (lefts[0], kind))
-        return pd.DataFrame(pairs, columns=list(_PAIR))
-
-    links = _candidates(members.where("id = kind"), tolerances).select("key", *_PAIR)
-    grouped = members.selectExpr("key AS member_key", "is_left", "id", "kind").groupBy("member_key")
-    return grouped.cogroup(links.groupBy("key")).applyInPandas(
-        walk, "amount_gap bigint, day_gap int, left_id bigint, right_id bigint"
-    )
-
-
-def _certain_pairs(members: DataFrame) -> DataFrame:
-    """The pairs that no other pair can get ahead of. Every key's best pair is among them."""
-    blocks = _mutual_blocks(members.where("id = kind"))
-    seats = spread_join(members, blocks, ["is_left", "kind"], where="is_closed OR id = kind")
-    seats = cut_lineage(seats.selectExpr("block AS key", "is_left", "id", "amount", "day"))
-    lefts, rights = _side(seats, "left"), _side(seats, "right")
-    pairs = pair_in_order(lefts, rights, ["key"], "left_id", "right_id")
-    pairs = pairs.join(lefts, ["key", "left_id"]).join(rights, ["key", "right_id"])
-    return pairs.select(*named(**_GAPS), "left_id", "right_id")
 
+    courted = _ends(links).groupBy("kind").count().where("count > 1")
+    for side in ("left", "right"):
+        links = flag_listed(links, courted.selectExpr(f"kind AS {side}_kind"), [f"{side}_kind"], f"{side}_has_choice")
+    links = cut_lineage(links.selectExpr("*", "left_has_choice OR right_has_choice AS competes"))
+    # A link names the least id of each side. Only where that is not the whole answer are the kinds' rows fetched.
+    unsettled = keep_listed(kinds, _ends(links.where("competes OR has_more")), ["kind"]).select(*_SHAPE, "kind")
+    members = cut_lineage(spread_join(items, unsettled, _SHAPE).select("kind", "is_left", "id"))
+    return stack([_in_order(links.where("NOT competes"), members), _walked(links.where("competes"), members)])
+
+
+def _side(kinds: DataFrame, side: str) -> DataFrame:
+    own = kinds.where("is_left" if side == "left" else "NOT is_left")
+    return own.selectExpr("key", *(f"{name} AS {side}_{name}" for name in ("kind", "id", "rows", "amount", "day")))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.selectExpr("*", "explode(array(left_kind, right_kind)) AS kind")
+
+
+def _in_order(links: DataFrame, members: DataFrame) -> DataFrame:
+    link = ["left_kind", *_GAPS]
+    seated = spread_join(members, _ends(links.where("has_more")).select("kind", *link), ["kind"])
+    lefts = seated.where("is_left").selectExpr(*link, "id AS left_id")
+    rights = seated.where("NOT is_left").selectExpr(*link, "id AS right_id")
+    crowds = pair_in_order(lefts, rights, link, "left_id", "right_id")
+    return stack(pairs.select(*_PAIR.names) for pairs in (links.where("NOT has_more"), crowds))
+
+
+def _walked(links: DataFrame, members: DataFrame) -> DataFrame:
+    """A component's stream starts with its rows, under gaps of -1, and goes on with its links from best to worst."""
+    roots = connected_components(links.select("left_kind", "right_kind")).withColumnRenamed("node", "left_kind")
+    links = lookup(links, roots, ["left_kind"]).withColumn("root", F.coalesce("root", "left_kind"))
+    rows = spread_join(members, _ends(links).select("kind", "root").distinct(), ["kind"])
+    stream = stack([
+        rows.selectExpr("root", "-1L AS amount_gap", "-1 AS day_gap", "kind", "id AS other"),
+        links.selectExpr("root", *_GAPS, "left_kind AS kind", "right_kind AS other"),
+    ])
+    return stream.repartition("root").sortWithinPartitions("root", *_GAPS, F.desc("other")).mapInArrow(
+        _walk, "amount_gap bigint, day_gap int, left_id bigint, right_id bigint"
+    )
 
-def _mutual_blocks(kinds: DataFrame) -> DataFrame:
-    """The kinds whose rows can be paired now, by block.
 
-    A block is closed if all its left kinds choose exactly its right kinds and the reverse. Then only ids
-    decide, and all its rows pair up in order. Otherwise just the least ids do, if each prefers the other.
-    """
-    lefts = kinds.where("is_left").selectExpr("kind AS left_id", "choices AS rights", "explode(choices) AS right_id")
-    rights = kinds.where("NOT is_left").selectExpr("kind AS right_id", "choices AS lefts")
-    mutual = spread_join(lefts, rights, ["right_id"], where="array_contains(lefts, left_id)")
-    blocks = mutual.groupBy("lefts", "rights").agg(*named(
-        is_closed="count(*) = size(lefts) * size(rights)",
-        least_agree="bool_or(left_id = lefts[0] AND right_id = rights[0])",
-    ))
-    sides = blocks.where("least_agree").selectExpr(
-        "lefts[0] AS block",
-        "is_closed",
-        as_rows([record(is_left="true", kinds="lefts"), record(is_left="false", kinds="rights")]),
-    )
-    seated = "if(is_closed, kinds, slice(kinds, 1, 1))"
-    return sides.selectExpr("block", "is_closed", "is_left", f"explode({seated}) AS kind")
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stream = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
+    pairs = (pair for _, component in groupby(stream, itemgetter(0)) for pair in _walk_component(component))
+    for some in batched(pairs, _PAIRS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_PAIR)
+
+
+def _walk_component(stream: Iterator[tuple]) -> Iterator[tuple]:
+    """A kind's free ids descend, so the least is the last. Among tied links, the least free left id chooses first."""
+    free, stretches = defaultdict(lambda: array("q")), groupby(stream, itemgetter(1, 2))
+    for *_, kind, row_id in next(stretches)[1]:
+        free[kind].append(row_id)
+    for gaps, tied in stretches:
+        choices = defaultdict(list)
+        for *_, left_kind, right_kind in tied:
+            if free[left_kind]:
+                choices[left_kind].append(free[right_kind])
+        turns = sorted((free[kind][-1], kind) for kind in choices)
+        while turns:
+            _, kind = heapq.heappop(turns)
+            if rights := min(filter(None, choices[kind]), default=None, key=itemgetter(-1)):
+                yield *gaps, free[kind].pop(), rights.pop()
+                if free[kind]:
+                    heapq.heappush(turns, (free[kind][-1], kind))

@@ -1,12 +1,13 @@
 """One-to-one pairing and chains, against plain Python."""
 
-from itertools import product
+from itertools import pairwise, product
 from random import Random
 
 import pytest
 
 from tallyhouse.banking import one_to_one_deposit_match
 from tallyhouse.definitions import definition
+from tallyhouse.operators import components
 from tallyhouse.operators.chains import find_roots
 from tallyhouse.operators.greedy import pair_closest
 from tallyhouse.operators.pairing import pair_in_order
@@ -26,46 +27,68 @@ def greedy(candidates) -> list[tuple]:
     return accepted
 
 
-def assert_pairs_like_greedy(spark, left: list[tuple], right: list[tuple], **limits: int) -> None:
+def assert_pairs_like_greedy(spark, left: list[tuple], right: list[tuple]) -> None:
     gaps = ((abs(a[2] - b[2]), abs(a[3] - b[3]), a[0], b[0]) for a, b in product(left, right) if a[1] == b[1])
     expected = greedy(pair for pair in gaps if pair[0] < 2 and pair[1] < 3)
     incomplete = [(-1, None, 0, 0), (-2, "a", None, 0), (-3, "a", 0, None)]
     sides = (frame(spark, ITEM_COLUMNS, rows + incomplete) for rows in (left, right))
-    assert rows_of(pair_closest(*sides, 2, 3, **limits)) == expected
+    assert rows_of(pair_closest(*sides, 2, 3)) == expected
 
 
-@pytest.mark.parametrize(
-    "limits", [{}, {"fold_limit": 0}, {"fold_limit": 0, "task_limit": 0}], ids=["folded", "walked", "in_passes"]
-)
-def test_closest_pairs_with_many_ties(spark, limits):
+def test_closest_pairs_with_many_ties(spark):
     dice = Random(11)
     left, right = (
         [(number, dice.choice("abcdefgh"), dice.randrange(4), dice.randrange(4)) for number in range(size)]
         for size in (70, 60)
     )
-    assert_pairs_like_greedy(spark, left, right, **limits)
+    assert_pairs_like_greedy(spark, left, right)
 
 
 def test_closest_pairs_when_crowds_compete_along_a_chain(spark):
     dice = Random(2)
     left = [(number, "a", 0, 2 * dice.randrange(4)) for number in range(500)]
     right = [(number, "a", 0, 2 * dice.randrange(4) + 1) for number in range(450)]
-    assert_pairs_like_greedy(spark, left, right, fold_limit=0)
-
-
-def test_a_long_chain_in_which_each_pair_waits_for_the_one_before(spark):
-    left = [(number, "a", 2 * number, 0) for number in range(1000)]
-    right = [(number, "a", 2 * number + 1, 0) for number in range(1000)]
     assert_pairs_like_greedy(spark, left, right)
 
 
-def test_a_crowd_of_equal_rows_is_paired_without_listing_its_pairs(spark):
+def test_a_long_tied_chain_is_exact_and_takes_few_more_jobs_than_a_short_one(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    context, jobs = spark.sparkContext, {}
+    for length in (1000, 100_000):
+        monkeypatch.setattr(components, "LINKS_PER_TASK", length // 2)
+        left, right = (
+            spark.range(length).selectExpr("id", "'a' AS key", f"2 * id + {step} AS amount", "0 AS day")
+            for step in (0, 1)
+        )
+        context.setJobGroup(f"chain-{length}", "each pair waits for the one before it")
+        counts = pair_closest(left, right, 2, 3).selectExpr("count(DISTINCT left_id)", "count_if(left_id != right_id)")
+        assert tuple(counts.first()) == (length, 0)
+        jobs[length] = len(context.statusTracker().getJobIdsForGroup(f"chain-{length}"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[100_000] < 2.5 * jobs[1000]
+
+
+@pytest.mark.parametrize("day", ["5", "int(4 + id % 2 * 2)"], ids=["one_kind", "two_tied_kinds"])
+def test_a_crowd_of_equal_rows_is_paired_without_listing_its_pairs(spark, day):
     left = spark.range(60_000).selectExpr("id", "'a' AS key", "1 AS amount", "5 AS day")
-    right = spark.range(50_000).selectExpr("id + 7 AS id", "'a' AS key", "1 AS amount", "int(4 + id % 2 * 2) AS day")
-    pairs = pair_closest(left, right, 2, 3, task_limit=0)
+    right = spark.range(50_000).selectExpr("id + 7 AS id", "'a' AS key", "1 AS amount", f"{day} AS day")
+    pairs = pair_closest(left, right, 2, 3)
     assert tuple(pairs.selectExpr("count(*)", "count_if(right_id = left_id + 7)").first()) == (50_000, 50_000)
 
 
+def test_components_of_chains_stars_and_loops_that_no_task_sees_whole(spark, configure, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    dice = Random(6)
+    nodes = dice.sample(range(-10**12, 10**12), 900)
+    chain, star, tree = nodes[:300], nodes[300:600], nodes[600:]
+    links = [*pairwise(chain), *((star[0], node) for node in star), (5, 5), (6, 7), (7, 6), (6, 7)]
+    links += [(tree[place], dice.choice(tree[:place])) for place in range(1, 300) for _ in range(2)]
+    expected = [(node, min(group)) for group in (chain, star, tree, [6, 7]) for node in group if node != min(group)]
+    scattered = frame(spark, "a bigint, b bigint", links).repartition(8)
+    assert rows_of(components.connected_components(scattered)) == sorted(expected)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "hostile_dir"])
 def test_strict_deposit_matching_is_the_greedy_walk(spark, request, data):
     data_dir = request.getfixturevalue(data)
