@@ -40,7 +40,8 @@ class Layout:
 def by_date(column: str, *then: str, is_clustered: bool = False) -> Layout:
     """Month folders in which each day's rows lie together: for tables that are written whole.
 
-    Rows that arrive with each task holding few months (``is_clustered``) are only sorted.
+    A filter on one day reads only its month's folder, and ``Store.read_days`` does the same for a range. Rows
+    that arrive with each task holding few months (``is_clustered``) are only sorted.
     """
     return Layout(f"{column}_month", month_start(column), (column, *then), "none" if is_clustered else "rebalance")
 
@@ -55,11 +56,6 @@ def by_bucket(key: str, buckets: int) -> Layout:
     return Layout(f"{key}_bucket", f"int(pmod(xxhash64({key}), {buckets}))", ())
 
 
-def by_month(column: str) -> Layout:
-    """A folder per value of a column that holds the first day of a month."""
-    return Layout(column, column, ())
-
-
 def by_label(column: str) -> Layout:
     """A folder per value of a column of which one write holds so few that every task can write to all."""
     return Layout(column, column, (), shuffle="none")

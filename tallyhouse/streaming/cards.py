@@ -3,61 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.banking.matching import CHARGE_ID
-from tallyhouse.functions.dates import each_day, each_month, month_start
+from tallyhouse.functions.dates import each_day
 from tallyhouse.functions.expressions import named
 from tallyhouse.laboratory.cash import unvoided
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import keep_listed, lookup
+from tallyhouse.operators.ranking import last_per_key
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.layouts import by_month
+from tallyhouse.plans.layouts import by_day
 from tallyhouse.plans.store import Store
+from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.streaming.batches import Batch, arriving, process_arrivals
 
-CARD_ITEMS = "card_items"
+CARD_CHARGES = "card_charges"
 CARD_MATCHES = "card_matches"
 
 # The processor posts a charge at most this many days after the payment.
 SETTLEMENT_DAYS = 7
 
-_EARLIEST_PAYMENT = f"date_sub(posted_on, {SETTLEMENT_DAYS})"
-_BY_MONTH = by_month("paid_month")
+_PAYMENT = ("payment_id", "charge_id", "paid_on")
+_CHARGE = ("line_id", "charge_id", "posted_on")
+_BY_PAYMENT_DAY = by_day("paid_on", "charge_id", "payment_id")
+_BY_POSTING_DAY = by_day("posted_on", "charge_id", "line_id")
 
 
 def card_items(payments: DataFrame, lines: DataFrame) -> DataFrame:
-    """Payments and charges in one shape, each filed under every ``paid_month`` whose matches it can affect."""
-    posted = unvoided(payments, ["cc"]).select(
-        "payment_id", *named(charge_id=CHARGE_ID, paid_on="date(paid_at)", paid_month=month_start("paid_at"))
-    )
+    """Card payments and the processor's charges in one shape, so that one stream can carry both."""
+    posted = unvoided(payments, ["cc"]).select("payment_id", *named(charge_id=CHARGE_ID, paid_on="date(paid_at)"))
     charges = lines.where("feed = 'gateway' AND type_code = 'charge' AND recon_key != ''").selectExpr(
         "line_id", "recon_key AS charge_id", "date(posted_at) AS posted_on"
     )
-    return stack([posted, charges.selectExpr("*", f"{each_month(_EARLIEST_PAYMENT, 'posted_on')} AS paid_month")])
+    return stack([posted, charges])
 
 
-def match_items(items: DataFrame) -> DataFrame:
+def match_charges(payments: DataFrame, charges: DataFrame) -> DataFrame:
     """Every payment with its charges. These are counted per id and day of payment first, so no pairs arise."""
-    charges = (
-        items.where("line_id IS NOT NULL").select("line_id", "charge_id", "posted_on").distinct()
-        .selectExpr("line_id", "charge_id", f"{each_day(_EARLIEST_PAYMENT, 'posted_on')} AS paid_on")
-        .groupBy("charge_id", "paid_on")
-        .agg(*named(line_id="min(line_id)", charge_count="count(*)"))
+    counted = _by_days_of_payment(charges.distinct()).groupBy("charge_id", "paid_on").agg(
+        *named(line_id="min(line_id)", charge_count="count(*)")
     )
-    payments = items.where("payment_id IS NOT NULL").drop("line_id", "posted_on").distinct()
-    return lookup(payments, charges.hint("merge"), ["charge_id", "paid_on"]).selectExpr(
-        "payment_id",
+    return lookup(payments, counted.hint("merge"), ["charge_id", "paid_on"]).selectExpr(
+        *_PAYMENT,
         "if(line_id IS NULL, 'open', 'matched') AS match_status",
         "line_id",
         "coalesce(charge_count, 0) AS charge_count",
-        "paid_month",
     )
 
 
 def reconcile_batch(batch: Batch) -> None:
-    """Store a batch of items, and match the months that they touch again."""
-    store = batch.store
-    batch.append(CARD_ITEMS, batch.rows, _BY_MONTH)
-    if batch.is_pending(CARD_MATCHES):
-        months = _BY_MONTH.partitions_of(store.last_added(CARD_ITEMS))
-        store.add(CARD_MATCHES, match_items(store.read(CARD_ITEMS, months)), _BY_MONTH, months, batch.notes)
+    """Match a batch's payments and the earlier ones that its charges reach, and replace only their days."""
+    store, new_charges = batch.store, batch.rows.where("line_id IS NOT NULL").select(*_CHARGE)
+    batch.append(CARD_CHARGES, new_charges, _BY_POSTING_DAY)
+    if not batch.is_pending(CARD_MATCHES):
+        return
+    due = batch.rows.where("payment_id IS NOT NULL").select(*_PAYMENT)
+    if store.latest(CARD_MATCHES):
+        reached = _by_days_of_payment(new_charges)
+        earlier = store.read(CARD_MATCHES, _BY_PAYMENT_DAY.partitions_of(reached)).select(*_PAYMENT)
+        due = due.union(keep_listed(earlier, reached, ["charge_id", "paid_on"]))
+    due = cut_lineage(due.distinct())
+
+    settling = due.selectExpr(f"{each_day('paid_on', f'date_add(paid_on, {SETTLEMENT_DAYS})')} AS posted_on")
+    charges = keep_listed(store.read(CARD_CHARGES, _BY_POSTING_DAY.partitions_of(settling)), due, ["charge_id"])
+    batch.upsert(CARD_MATCHES, cut_lineage(match_charges(due, charges)), _BY_PAYMENT_DAY, _latest_matches)
 
 
 def follow_card_matches(
@@ -70,4 +76,14 @@ def follow_card_matches(
     store = Store(spark, output_dir)
     items = card_items(arriving(spark, incoming_dir, "payments"), arriving(spark, incoming_dir, "bank_lines"))
     process_arrivals(items, store, CARD_MATCHES, reconcile_batch, every)
-    return store.read(CARD_MATCHES).drop("paid_month")
+    return store.read(CARD_MATCHES).drop("charge_id", "paid_on")
+
+
+def _by_days_of_payment(charges: DataFrame) -> DataFrame:
+    """Each charge once for every day (``paid_on``) on which its payment can have been made."""
+    return charges.selectExpr("*", f"{each_day(f'date_sub(posted_on, {SETTLEMENT_DAYS})', 'posted_on')} AS paid_on")
+
+
+def _latest_matches(matches: DataFrame) -> DataFrame:
+    """Charges are never withdrawn, so a payment's latest match is the one with the most."""
+    return last_per_key(matches, ["payment_id"], ["charge_count"])

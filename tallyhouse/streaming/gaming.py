@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import money_total
 from tallyhouse.gaming.accounts import ENTRY_FIGURES
 from tallyhouse.gaming.activity import GGR, PLAYER_DAY, distinct_entries, localize, player_day, settled_play
 from tallyhouse.operators.stacking import add_up
-from tallyhouse.plans.layouts import by_date, by_day
+from tallyhouse.plans.layouts import by_day
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.batches import Batch, arriving, process_arrivals
@@ -25,10 +25,9 @@ def count_entries(batch: Batch, players: DataFrame) -> None:
     entries = localize(distinct_entries(batch.rows, ["LOGIN", "DEPOSIT", "WITHDRAWAL"]), players).select(
         "entry_id", *PLAYER_DAY, "kind", "occurred_at", "ended_at", "amount"
     )
-    layout = by_date("report_date")
-    new = batch.first_arrivals("counted_entries", entries, "entry_id", layout)
+    new = batch.first_arrivals("counted_entries", entries, "entry_id", by_day("report_date", "entry_id"))
     increments = new.groupBy(*PLAYER_DAY).agg(*named(**{name: ENTRY_FIGURES[name] for name in _COUNTED}))
-    batch.upsert(COUNTERS, increments, layout, lambda rows: add_up(rows, PLAYER_DAY))
+    batch.upsert(COUNTERS, increments, by_day("report_date", "player_id"), lambda rows: add_up(rows, PLAYER_DAY))
 
 
 def book_wagers(batch: Batch, players: DataFrame, days_allowed: int) -> None:
@@ -36,8 +35,9 @@ def book_wagers(batch: Batch, players: DataFrame, days_allowed: int) -> None:
     wagers = settled_play(players, batch.rows).select("wager_id", "player_id", *_SITE_DAY, "loaded_at", "stake", *named(
         ggr=GGR, is_late=f"datediff({player_day('loaded_at')}, report_date) > {days_allowed}"
     ))
-    new = batch.first_arrivals("booked_wagers", wagers, "wager_id", by_date("report_date"))
-    batch.append(LATE_WAGERS, new.where("is_late").drop("is_late"), by_date("report_date"))
+    layout = by_day("report_date", "wager_id")
+    new = batch.first_arrivals("booked_wagers", wagers, "wager_id", layout)
+    batch.append(LATE_WAGERS, new.where("is_late").drop("is_late"), layout)
     increments = new.groupBy(*_SITE_DAY).agg(*named(
         wager_count="count_if(NOT is_late)",
         bet_amount=money_total("stake", where="NOT is_late"),

@@ -1,4 +1,9 @@
-"""The latest value of every opportunity field, following the stream of changes."""
+"""The latest value of every opportunity field, following the stream of changes.
+
+Changes fall on keys all over the state, so folding each batch into it would rewrite it whole. A batch is upserted
+by adding its newest rows instead, and readers take the newest row of each key. Once the additions outnumber the
+rows of the last merge, all are merged again. Over time, a change thus costs a fixed number of writes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +17,29 @@ from tallyhouse.streaming.batches import Batch, arriving, process_arrivals
 OPPORTUNITY_STATE = "opportunity_state"
 
 
-def apply_changes(batch: Batch, buckets: int) -> None:
-    """Fold a batch of changes into the state. The time of a change decides, not the time of its arrival."""
+def newest(changes: DataFrame) -> DataFrame:
+    """The last change of each field. The time of a change decides, not the time of its arrival."""
+    return last_per_key(changes, ["opportunity_id", "field_name"], ["changed_at", "change_id"])
 
-    def newest(changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, ["opportunity_id", "field_name"], ["changed_at", "change_id"])
 
+def apply_changes(batch: Batch, buckets: int) -> None:
+    """Upsert a batch of changes into the state."""
+    if not batch.is_pending(OPPORTUNITY_STATE):
+        return
+    store, layout = batch.store, by_bucket("opportunity_id", buckets)
     usable = batch.rows.where(f"NOT is_deleted AND new_value IS NOT NULL AND {one_of('field_name', TRACKED_FIELDS)}")
     changes = usable.selectExpr("opportunity_id", "field_name", "new_value AS current_value", "change_id", "changed_at")
-    batch.upsert(OPPORTUNITY_STATE, changes, by_bucket("opportunity_id", buckets), newest)
+    rows = newest(changes)
+
+    previous = store.latest(OPPORTUNITY_STATE)
+    sizes = previous.notes if previous else {}
+    merged, added, replaced = sizes.get("merged_rows", 0), sizes.get("added_rows", 0) + rows.count(), set()
+    if added > merged:
+        rows = newest(rows.unionByName(store.read(OPPORTUNITY_STATE))) if previous else rows
+        merged, added, replaced = rows.count(), 0, store.partitions(OPPORTUNITY_STATE)
+    else:
+        store.compact(OPPORTUNITY_STATE, layout)
+    store.add(OPPORTUNITY_STATE, rows, layout, replaced, batch.notes | {"merged_rows": merged, "added_rows": added})
 
 
 def follow_opportunity_state(
@@ -28,11 +47,12 @@ def follow_opportunity_state(
 ) -> DataFrame:
     """Keep every opportunity's current field values from ``<incoming_dir>/opportunity_changes``.
 
-    A batch rewrites only the ``buckets`` that hold its opportunities. Their number is fixed by the first run.
+    The state is stored in ``buckets`` by opportunity, whose number is fixed by the first run. Read it through
+    :func:`newest`, as this job's result does.
     """
     store = Store(spark, output_dir)
     changes = arriving(spark, incoming_dir, "opportunity_changes")
     process_arrivals(changes, store, OPPORTUNITY_STATE, lambda batch: apply_changes(batch, buckets), every)
-    return store.read(OPPORTUNITY_STATE).selectExpr(
+    return newest(store.read(OPPORTUNITY_STATE)).selectExpr(
         "opportunity_id", "field_name", "current_value", "change_id", "date(changed_at) AS changed_on"
     )

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+from datetime import datetime
 from functools import partial
 from random import Random
 
@@ -84,6 +85,73 @@ def test_a_batch_rewrites_only_its_own_dates_and_an_idle_stream_has_an_empty_tab
     assert rows_of(result.selectExpr("day(report_date)", "ggr", "late_amount")) == [(1, 10, 0), (2, 10, 10)]
 
 
+def arrivals(numbers: range) -> dict[str, list[dict]]:
+    """Rows of every streamed table: fifty for each day of January, by their numbers."""
+    moments = {number: datetime(2019, 1, 1 + number // 50 % 31, 12) for number in numbers}
+    templates = {
+        "player_events": lambda n, at: {"entry_id": n, "player_id": n % 50, "kind": "LOGIN", "occurred_at": at},
+        "wagers": lambda n, at: {
+            "wager_id": n, "player_id": n % 50, "game_code": "g", "stake": 1, "played_at": at, "loaded_at": at
+        },
+        "opportunity_changes": lambda n, at: {
+            "change_id": n, "opportunity_id": n % 1550, "field_name": "stage", "new_value": str(n),
+            "changed_at": at, "is_deleted": False,
+        },
+        "payments": lambda n, at: {"payment_id": n, "pay_method": "cc", "transaction_id": f"ch_{n}", "paid_at": at},
+        "bank_lines": lambda n, at: {
+            "line_id": n, "feed": "gateway", "type_code": "charge", "recon_key": f"ch_{n % 1550}", "posted_at": at
+        },
+    }
+    return {table: [row(*moment) for moment in moments.items()] for table, row in templates.items()}
+
+
+@pytest.mark.parametrize(
+    ("name", "most_read", "most_written"),
+    [
+        ("player_day_counters", 100, 70),
+        ("daily_revenue", 51, 21),
+        ("opportunity_state", 0, 20),
+        ("card_matches", 870, 90),
+    ],
+)
+def test_a_small_batch_reads_and_writes_little_of_a_large_state(
+    spark, store, tmp_path, monkeypatch, name, most_read, most_written
+):
+    job, tables, needs_players = STREAMS[name]
+    players = [{"player_id": n, "site": "s", "currency": "USD", "is_internal": False} for n in range(50)]
+    data_dirs = [write_tables(tmp_path / "data", players=players)] if needs_players else []
+
+    def follow(numbers: range) -> None:
+        for table in tables:
+            write_file(tmp_path / "in" / table / f"{numbers.start}.parquet", table, arrivals(numbers)[table])
+        job(spark, *data_dirs, str(tmp_path / "in"), store.root.path)
+
+    follow(range(1550))
+    read, add, reads, writes = Store.read, Store.add, [], []
+    monkeypatch.setattr(Store, "read", lambda *arguments: reads.append(read(*arguments)) or reads[-1])
+    monkeypatch.setattr(
+        Store, "add", lambda *given, **named: add(*given, **named) or writes.append(store.last_added(given[1]))
+    )
+    follow(range(2300, 2320))
+    *by_the_batch, result = reads
+    assert sum(rows.count() for rows in by_the_batch) <= most_read
+    assert 0 < sum(rows.count() for rows in writes) <= most_written < result.count()
+
+
+def test_added_changes_are_merged_once_they_outnumber_the_state(spark, store, tmp_path):
+    stored = []
+    for number in range(4):
+        changes = [
+            row | {"opportunity_id": row["change_id"] % 3}
+            for row in arrivals(range(3 * number, 3 * number + 3))["opportunity_changes"]
+        ]
+        write_file(tmp_path / "opportunity_changes" / f"{number}.parquet", "opportunity_changes", changes)
+        state = streaming.follow_opportunity_state(spark, str(tmp_path), store.root.path)
+        assert rows_of(state.select("opportunity_id", "change_id")) == [(n, 3 * number + n) for n in range(3)]
+        stored.append(store.read("opportunity_state").count())
+    assert stored == [3, 6, 3, 6]
+
+
 def test_lost_progress_is_noticed_before_batches_are_skipped(spark, store):
     rows = spark.sql("SELECT 1 AS id, 'x' AS label")
     Batch(rows, 5, store).append("table", rows, by_label("label"))
