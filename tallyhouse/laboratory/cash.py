@@ -5,12 +5,13 @@ invoice, or per invoice and date, before the two meet. So are orders, wherever t
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.expressions import named, one_of
+from tallyhouse.functions.expressions import literal, named, one_of
 from tallyhouse.functions.numbers import money, money_total
 from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.operators.stacking import fill_zeros
@@ -20,6 +21,14 @@ MONEY_IN = ("cc", "chck", "et")
 NET_CASH = (*MONEY_IN, "ref")
 WRITE_OFF = ("comp",)
 
+# The days after a test's completion at which the cash that it has yielded is measured.
+YIELD_DAYS = (15, 30, 45, 60, 90, 120, 180, 365)
+
+
+def is_mature_week(monday: str, days: int | str, today: date) -> str:
+    """True if even the week's last day lies at least so many days back."""
+    return f"datediff({literal(today)}, {monday}) > {days} + 5"
+
 
 def unvoided(payments: DataFrame, methods: Sequence[str] | None = None) -> DataFrame:
     """The payments that no later posting voided, of all pay methods or only some."""

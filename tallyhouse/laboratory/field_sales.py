@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import each_month, month_start
 from tallyhouse.functions.expressions import literal, named
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import money_total, ratio
 from tallyhouse.functions.text import mentions
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.operators.stacking import add_up, fill_zeros, stack
 from tallyhouse.plans.stages import Stage, build_stage
 from tallyhouse.sources.tables import sheet
@@ -18,10 +18,20 @@ FIELD_SALES_TITLE = "clinical account"
 _REP_MONTH = ["rep", "report_month"]
 
 
+def field_staff(sheets: DataFrame) -> DataFrame:
+    """Each field sales rep once, with the first of the rep's field sales titles as ``job_title``."""
+    staff = sheet(sheets, "staff", "rep", "caption").where(mentions("caption", FIELD_SALES_TITLE)).dropna()
+    return staff.groupBy("rep").agg(*named(job_title="min(caption)"))
+
+
 def rep_expenses(sheets: DataFrame) -> DataFrame:
-    """Expenses per rep and month."""
-    expenses = sheet(sheets, "expense", "rep", f"{month_start('start_date')} AS report_month", "amount AS expense")
-    return add_up(expenses, _REP_MONTH)
+    """Everyone's expenses per month and category, with the job title of those in field sales."""
+    month = f"{month_start('start_date')} AS report_month"
+    expenses = sheet(sheets, "expense", "rep", month, "caption AS category", "amount").groupBy(*_REP_MONTH, "category")
+    totals = expenses.agg(*named(expense_count="count(*)", expense=money_total("amount")))
+    return lookup(totals, field_staff(sheets), ["rep"]).select(
+        *_REP_MONTH, "category", "job_title", "expense_count", "expense"
+    )
 
 
 def rep_volume(orders: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -38,11 +48,9 @@ def rep_revenue(orders: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def rep_summary(sheets: DataFrame, *figures: DataFrame, first_day: date, today: date) -> DataFrame:
     """Every field sales rep in every month, with the rep's figures and their ratios."""
-    reps = sheet(sheets, "staff", "rep", "caption").where(mentions("caption", FIELD_SALES_TITLE))
-    grid = reps.select("rep").dropna().distinct().select(
-        "rep", *named(report_month=each_month(literal(first_day), literal(today)))
-    )
-    months = grid.join(add_up(stack(figures), _REP_MONTH), _REP_MONTH, "left")
+    grid = field_staff(sheets).select("rep", *named(report_month=each_month(literal(first_day), literal(today))))
+    totals = add_up(stack(figures).select(*_REP_MONTH, "expense", "volume", "revenue"), _REP_MONTH)
+    months = grid.join(totals, _REP_MONTH, "left")
     return fill_zeros(months, ["expense", "volume", "revenue"]).select("*", *named(
         expense_per_order=ratio("expense", "volume"),
         revenue_per_order=ratio("revenue", "volume"),
@@ -50,6 +58,14 @@ def rep_summary(sheets: DataFrame, *figures: DataFrame, first_day: date, today:
     ))
 
 
+_EXPENSES = Stage("field_sales_expenses", rep_expenses, ("reference_sheets",), version=2)
+
+
+def field_expenses_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Total expenses per rep, month and category, and give the job title of those who are in field sales."""
+    return build_stage(spark, data_dir, output_dir, [_EXPENSES], _EXPENSES.name)
+
+
 def field_sales_expense_summary(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +75,7 @@ def field_sales_expense_summary(
 ) -> DataFrame:
     """Set each field sales rep's monthly expenses against the orders and revenue of the rep's clinics."""
     stages = (
-        Stage("field_sales_expenses", rep_expenses, ("reference_sheets",)),
+        _EXPENSES,
         Stage("field_sales_volume", rep_volume, ("lab_orders", "reference_sheets")),
         Stage("field_sales_revenue", rep_revenue, ("lab_orders", "reference_sheets")),
         Stage(

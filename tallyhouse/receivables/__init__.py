@@ -1,5 +1,6 @@
 """What patients, clinics and insurers pay, and when."""
 
+from tallyhouse.receivables.backtest import estimate_accrual_backtest
 from tallyhouse.receivables.curves import collection_curve, collection_ten_day_trend
 from tallyhouse.receivables.invoices import collection_rates, patient_collections
 from tallyhouse.receivables.order_cash import order_level_payments, patient_refunds_and_comps, unanswered_claims
@@ -13,6 +14,7 @@ __all__ = [
     "collection_curve",
     "collection_rates",
     "collection_ten_day_trend",
+    "estimate_accrual_backtest",
     "historical_patient_payments",
     "order_level_payments",
     "patient_collections",

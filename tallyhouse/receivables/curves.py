@@ -93,10 +93,13 @@ def collection_curve(
     splits: Sequence[str] = tuple(CURVE_SPLITS),
     completed_from: date | None = None,
     completed_through: date | None = None,
+    invoiced_from: date | None = None,
+    invoiced_through: date | None = None,
 ) -> DataFrame:
     """Show how fast insured patients pay, by size of invoice and by how well it had been estimated."""
     orders, payments = read_tables(spark, data_dir, "lab_orders", "payments")
     chosen = orders.where(on_days("completed_at", completed_from, completed_through))
+    chosen = chosen.where(on_days("invoiced_at", invoiced_from, invoiced_through))
     return cumulative_collections(chosen, payments, splits)
 
 

@@ -1,8 +1,10 @@
 """How much of what patients were invoiced has been collected, and how soon."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import month_start, on_days
 from tallyhouse.functions.expressions import first_label, named, one_of
 from tallyhouse.functions.numbers import money, money_total, ratio
 from tallyhouse.laboratory.cash import NET_CASH, WRITE_OFF, unvoided, with_lagged_totals
@@ -70,14 +72,27 @@ def monthly_rates(balances: DataFrame) -> DataFrame:
     )
 
 
-def patient_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patient_collections(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    completed_from: date | None = None,
+    completed_through: date | None = None,
+) -> DataFrame:
     """List every patient invoice with its cash, write-offs, speed of payment and open balance."""
-    balances = invoice_balances(*read_tables(spark, data_dir, "lab_orders", "payments")).select(
+    balances = _balances_of(spark, data_dir, completed_from, completed_through).select(
         "order_id", "invoice_amount", "tier", "collected", "comps", *_PAID_WITHIN, "outstanding"
     )
     return Store(spark, output_dir).write("patient_collections", balances)
 
 
-def collection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_rates(
+    spark: SparkSession, data_dir: str, completed_from: date | None = None, completed_through: date | None = None
+) -> DataFrame:
     """Report the share of each month's patient invoices that was collected, early or at all, or is open."""
-    return monthly_rates(invoice_balances(*read_tables(spark, data_dir, "lab_orders", "payments")))
+    return monthly_rates(_balances_of(spark, data_dir, completed_from, completed_through))
+
+
+def _balances_of(spark: SparkSession, data_dir: str, first: date | None, last: date | None) -> DataFrame:
+    orders, payments = read_tables(spark, data_dir, "lab_orders", "payments")
+    return invoice_balances(orders.where(on_days("completed_at", first, last)), payments)

@@ -8,7 +8,16 @@ from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import days_between, month_start, months_between, week_start
 from tallyhouse.functions.expressions import as_rows, literal, named, record
 from tallyhouse.functions.numbers import money, money_total, ratio, total
-from tallyhouse.laboratory.cash import MONEY_IN, NET_CASH, cohort_cash, invoice_cash, original_lines, unvoided
+from tallyhouse.laboratory.cash import (
+    MONEY_IN,
+    NET_CASH,
+    YIELD_DAYS,
+    cohort_cash,
+    invoice_cash,
+    is_mature_week,
+    original_lines,
+    unvoided,
+)
 from tallyhouse.laboratory.claims import IS_COMPLETED_CLAIM
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.stacking import stack
@@ -16,7 +25,6 @@ from tallyhouse.plans.store import Store
 from tallyhouse.revenue.lookback import HORIZONS
 from tallyhouse.sources.tables import read_tables
 
-YIELD_DAYS = (15, 30, 45, 60, 90, 120, 180, 365)
 # Patient cash is taken as complete this many calendar months after completion.
 MONTHS_TO_SETTLE = 12
 PERCENTILES = (50, 90, 99)
@@ -45,7 +53,7 @@ def yield_by_cohort(orders: DataFrame, payments: DataFrame, remittances: DataFra
         eligible_claims=total("claims", where=is_eligible),
         eligible_cash=total("cash", where=is_eligible),
     ))
-    is_mature = f"datediff({literal(today)}, completed_week) > horizon + 5"
+    is_mature = is_mature_week("completed_week", "horizon", today)
     average = f"if({is_mature}, {ratio('eligible_cash', 'eligible_claims')}, NULL)"
     return weeks.select("completed_week", "horizon", "cash", "eligible_claims", *named(avg_cash=average))
 

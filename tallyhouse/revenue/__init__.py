@@ -14,13 +14,19 @@ from tallyhouse.revenue.estimates import estimate_accruals
 from tallyhouse.revenue.flux import invoice_flux_factor
 from tallyhouse.revenue.lookback import accrual_lookback_base
 from tallyhouse.revenue.rates import cash_pay_rates, in_network_rates, out_of_network_rates
-from tallyhouse.revenue.reports import booked_revenue_averages, revenue_report, revenue_true_ups
+from tallyhouse.revenue.reports import (
+    booked_revenue_averages,
+    booked_revenue_by_period,
+    revenue_report,
+    revenue_true_ups,
+)
 
 __all__ = [
     "accrual_lookback_base",
     "average_selling_price",
     "booked_revenue_averages",
     "booked_revenue_by_order",
+    "booked_revenue_by_period",
     "cash_basis_revenue",
     "cash_pay_rates",
     "clinic_cash_revenue",

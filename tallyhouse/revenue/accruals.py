@@ -11,6 +11,7 @@ from tallyhouse.laboratory.claims import PAYS_CASH, UNFILED_STATUSES
 from tallyhouse.operators.joins import drop_listed, flag_listed, lookup
 from tallyhouse.plans.stages import Stage, build_stage
 from tallyhouse.revenue import rates
+from tallyhouse.revenue.flux import FLUX_KEYS
 from tallyhouse.revenue.lookback import SEGMENT
 from tallyhouse.sources.tables import sheet
 
@@ -22,8 +23,10 @@ MORE_INFO_DEADLINE = date(2018, 1, 1)
 
 SELF_PAY_COLLECTION_RATE = Decimal("0.95")
 
+# The stored accruals also carry the keys by which the close finds their flux factor.
 _ACCRUAL_COLUMNS = """
-    order_id bigint, completed_date date, payer_revenue double, patient_revenue double, cash_revenue double"""
+    order_id bigint, completed_date date, payer_revenue double, patient_revenue double, cash_revenue double,
+    network string, pool string, product string, completed_month date"""
 
 
 def accrue_claims(
@@ -42,7 +45,7 @@ def accrue_claims(
         {one_of('claim_status', VOID_STATUSES[network])}
         OR (claim_status = 'more_info' AND completed_date < {literal(MORE_INFO_DEADLINE)}))"""
     payer_share = "if(network = 'OON' AND revenue_percent > 1, 1, revenue_percent)"
-    return rated.select("order_id", "completed_date", *named(
+    return rated.select("order_id", "completed_date", *FLUX_KEYS, *named(
         payer_revenue=f"if({is_void}, 0, coalesce({payer_share} * total_charges, 0))",
         patient_revenue=f"if({is_void} OR is_sponsored, 0, coalesce(avg_payment, 0))",
         cash_revenue=f"if({PAYS_CASH} AND NOT is_sponsored, coalesce(avg_cash_payment, 0), 0)",
@@ -91,12 +94,12 @@ STAGES = (
 
 def in_network_accrual(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accrue payer, patient and cash revenue for every completed in-network order, from history to rates."""
-    return build_stage(spark, data_dir, output_dir, STAGES, "in_network_accrual")
+    return build_stage(spark, data_dir, output_dir, STAGES, "in_network_accrual").drop(*FLUX_KEYS)
 
 
 def out_of_network_accrual(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accrue revenue for every completed out-of-network order. The payer's part never exceeds the charges."""
-    return build_stage(spark, data_dir, output_dir, STAGES, "out_of_network_accrual")
+    return build_stage(spark, data_dir, output_dir, STAGES, "out_of_network_accrual").drop(*FLUX_KEYS)
 
 
 def self_pay_accrual(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import as_rows, named, one_of, record
-from tallyhouse.functions.numbers import snap_to_zero, sum_where
+from tallyhouse.functions.numbers import NEGLIGIBLE, snap_to_zero, sum_where
 from tallyhouse.operators.joins import drop_listed, lookup
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.layouts import by_date
 from tallyhouse.plans.stages import Stage, build_stage
 from tallyhouse.revenue import accruals, consignment, flux
 
-# Revenue closer to zero than this is floating-point residue.
-NEGLIGIBLE = 1e-6
-
 # The columns of the per-order table, with the revenue types that each adds up.
 ORDER_COLUMNS = {
     "inn_payer_revenue": ("inn_payer",),
@@ -32,15 +29,15 @@ ROLL_UPS = {
 }
 
 
-def apply_flux(in_network: DataFrame, out_of_network: DataFrame, claims: DataFrame, factors: DataFrame) -> DataFrame:
-    """Both networks' accruals with ``flux_revenue``: what the flux factor adds to the patient's part."""
-    accrued = stack([in_network, out_of_network]).join(claims.select("order_id", *flux.FLUX_KEYS), "order_id")
+def apply_flux(in_network: DataFrame, out_of_network: DataFrame, factors: DataFrame, orders: DataFrame) -> DataFrame:
+    """The accruals of orders that were not canceled, with what the flux factor adds to the patient's part."""
+    accrued = _without_canceled(stack([in_network, out_of_network]), orders)
     scaled = lookup(accrued, factors.select(*flux.FLUX_KEYS, "flux_factor"), flux.FLUX_KEYS)
     return scaled.selectExpr("*", "coalesce((patient_revenue + cash_revenue) * (flux_factor - 1), 0) AS flux_revenue")
 
 
 def show_flux(*insured: DataFrame) -> DataFrame:
-    """The patient revenue of each order that has any, before and after its flux factor."""
+    """The patient revenue of each order of the close that has any, before and after its flux factor."""
     adjusted = apply_flux(*insured).selectExpr("*", "patient_revenue + cash_revenue AS original_revenue")
     return adjusted.where(f"abs(original_revenue) >= {NEGLIGIBLE}").selectExpr(
         "order_id", *flux.FLUX_KEYS, "flux_factor", "original_revenue", "flux_revenue",
@@ -51,46 +48,45 @@ def show_flux(*insured: DataFrame) -> DataFrame:
 def stack_revenue(
     in_network: DataFrame,
     out_of_network: DataFrame,
-    claims: DataFrame,
     factors: DataFrame,
+    orders: DataFrame,
     clinic_revenue: DataFrame,
     self_pay: DataFrame,
-    orders: DataFrame,
 ) -> DataFrame:
     """One row per order, revenue type and day, for all orders that were not canceled."""
     parts = as_rows(
         record(revenue_type=f"if(network = 'INN', 'inn_{part}', 'oon_{part}')", revenue=f"{part}_revenue")
         for part in ("payer", "patient", "cash", "flux")
     )
-    streams = stack([
-        apply_flux(in_network, out_of_network, claims, factors).selectExpr(
-            "order_id", "completed_date AS rec_date", "network AS aggregate_type", parts
-        ),
+    insured = apply_flux(in_network, out_of_network, factors, orders).selectExpr(
+        "order_id", "completed_date AS rec_date", "network AS aggregate_type", parts
+    )
+    others = stack([
         clinic_revenue.where("rec_date IS NOT NULL").selectExpr("*", "'Consignment' AS aggregate_type"),
         self_pay.select("order_id", *named(
             revenue_type="'self_pay'", rec_date="completed_date", aggregate_type="'CC'", revenue="double(accrual)"
         )),
     ])
-    return drop_listed(streams, orders.where("order_status = 'canceled'"), ["order_id"]).select(
-        "order_id", "revenue_type", "rec_date", "aggregate_type", *named(revenue=snap_to_zero("revenue", NEGLIGIBLE))
+    return stack([insured, _without_canceled(others, orders)]).select(
+        "order_id", "revenue_type", "rec_date", "aggregate_type", *named(revenue=snap_to_zero("revenue"))
     )
 
 
 def pivot_by_order(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Every order with its revenue by kind (null if it has none of a kind) and by who pays (never null)."""
     by_kind = {
-        column: snap_to_zero(sum_where("revenue", one_of("revenue_type", types)), NEGLIGIBLE)
+        column: snap_to_zero(sum_where("revenue", one_of("revenue_type", types)))
         for column, types in ORDER_COLUMNS.items()
     }
     by_party = {
-        column: snap_to_zero(" + ".join(f"coalesce({part}, 0)" for part in parts), NEGLIGIBLE)
+        column: snap_to_zero(" + ".join(f"coalesce({part}, 0)" for part in parts))
         for column, parts in ROLL_UPS.items()
     }
     pivoted = stack([fact, orders.select("order_id")]).groupBy("order_id").agg(*named(**by_kind))
     return pivoted.select("*", *named(**by_party))
 
 
-_INSURED = ("in_network_accrual", "out_of_network_accrual", "completed_claims", "invoice_flux_factor")
+_INSURED = ("in_network_accrual", "out_of_network_accrual", "invoice_flux_factor", "lab_orders")
 STAGES = (
     *accruals.STAGES,
     flux.STAGE,
@@ -98,11 +94,11 @@ STAGES = (
     Stage(
         "revenue_fact",
         stack_revenue,
-        (*_INSURED, "consignment_revenue", "self_pay_accrual", "lab_orders"),
+        (*_INSURED, "consignment_revenue", "self_pay_accrual"),
         columns="order_id bigint, revenue_type string, rec_date date, aggregate_type string, revenue double",
         layout=by_date("rec_date"),
     ),
-    Stage("flux_adjusted_revenue", show_flux, _INSURED),
+    Stage("flux_adjusted_revenue", show_flux, _INSURED, version=2),
     Stage("revenue_by_order", pivot_by_order, ("revenue_fact", "lab_orders")),
 )
 
@@ -123,3 +119,7 @@ def revenue_by_order(spark: SparkSession, data_dir: str, output_dir: str | None
 def flux_adjusted_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain the flux entries of the close: each order's patient revenue, its factor, and the difference."""
     return build_stage(spark, data_dir, output_dir, STAGES, "flux_adjusted_revenue")
+
+
+def _without_canceled(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    return drop_listed(rows, orders.where("order_status = 'canceled'"), ["order_id"])

@@ -1,18 +1,18 @@
 """Reports on closed and booked revenue."""
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_start, period_start
-from tallyhouse.functions.expressions import literal, named, one_of
-from tallyhouse.functions.numbers import money_total, total
+from tallyhouse.functions.expressions import first_label, named, one_of
+from tallyhouse.functions.numbers import money, money_total, total
 from tallyhouse.metrics.filters import Filter
 from tallyhouse.metrics.lab_billing import LAB_ORDERS
-from tallyhouse.metrics.measures import average_of, count_of, ratio_of, running_total_of, sum_of
+from tallyhouse.metrics.measures import average_of, count_of, distinct_count_of, ratio_of, running_total_of, sum_of
 from tallyhouse.metrics.model import Cardinality, Join, Model, View
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.stacking import stack, stack_labelled
+from tallyhouse.parameters import choose_all
 from tallyhouse.revenue.booked import BUCKETS, bucket_entries
 from tallyhouse.revenue.close import revenue_fact
 from tallyhouse.sources.tables import read_table
@@ -48,16 +48,69 @@ BOOKED = Model(
     )
 )
 
+# The dimension that holds the first day of a booked entry's period, by grain.
+PERIODS = {"date": "rec_date", **{period: f"rec_{period}" for period in ("week", "month", "quarter", "year")}}
+_CORRECTIONS = (*BUCKETS["trueups"], *BUCKETS["adjustments"])
+BOOKED_ENTRIES = Model(
+    View(
+        "booked_entries",
+        primary_key=("order_id", "entry_no"),
+        dimensions={
+            "rec_date": "rec_date",
+            **{name: period_start("rec_date", grain) for grain, name in PERIODS.items() if grain != "date"},
+            "revenue_type": "revenue_type",
+            "booked_type": f"if(NOT {one_of('revenue_type', _CORRECTIONS)}, 'Recurring Revenue', revenue_type)",
+        },
+        measures={
+            "revenue": sum_of("revenue"),
+            "entry_count": count_of(),
+            "distinct_entries": count_of(
+                where="NOT is_repeat AND rec_date IS NOT NULL AND revenue_type IS NOT NULL AND revenue IS NOT NULL"
+            ),
+            "order_count": distinct_count_of("order_id"),
+        },
+    ),
+    joins=(
+        Join(
+            "booked_entries",
+            View("lab_orders", LAB_ORDERS.primary_key, LAB_ORDERS.dimensions, {"charges": sum_of("total_charges")}),
+            {"order_id": "order_id"},
+            Cardinality.MANY_TO_ONE,
+        ),
+    ),
+)
+
+# The type of entry that corrects each party's revenue. What concerns neither payer nor patient is adjusted.
+_CORRECTED_BY = first_label(
+    {
+        "payer_trueup": one_of("revenue_type", (*BUCKETS["payer_revenue"], "payer_trueup")),
+        "patient_trueup": one_of(
+            "revenue_type", (*BUCKETS["customer_revenue"], *BUCKETS["self_pay_revenue"], "patient_trueup")
+        ),
+    },
+    otherwise="adjustment",
+)
+
 
-def compare_with_books(fact: DataFrame, orders: DataFrame, threshold: Decimal) -> DataFrame:
-    """Per order and recurring revenue type, the close against the posted entries, where they differ enough."""
-    posted = orders.selectExpr("order_id", "inline(booked)").where(one_of("revenue_type", BUCKETS["recurring_revenue"]))
+def booked_tables(orders: DataFrame) -> dict[str, DataFrame]:
+    """The tables of :data:`BOOKED_ENTRIES`. An entry ``is_repeat`` if its order lists an equal one before it."""
+    entries = orders.selectExpr("order_id", "booked", "posexplode(booked) AS (entry_no, entry)")
+    is_repeat = "array_position(booked, entry) <= entry_no AS is_repeat"
+    return {
+        "booked_entries": entries.where("entry IS NOT NULL").selectExpr("order_id", "entry_no", "entry.*", is_repeat),
+        "lab_orders": orders,
+    }
+
+
+def compare_with_books(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order and party, the close in cents against all that is posted, and the entry that closes any gap."""
+    posted = orders.selectExpr("order_id", "inline(booked)")
     both = stack([fact.withColumnRenamed("revenue", "accrued"), posted.withColumnRenamed("revenue", "booked")])
-    totals = both.groupBy("order_id", "revenue_type").agg(*named(
-        accrued=total("accrued"), booked=money_total("booked")
-    ))
-    differences = totals.selectExpr("*", "accrued - booked AS true_up")
-    return differences.where(f"round(abs(true_up), 6) >= {literal(threshold)}")
+    # Rounding to six places first keeps the error of a double from deciding which way half a cent goes.
+    totals = both.groupBy("order_id", *named(revenue_type=_CORRECTED_BY)).agg(
+        *named(accrued=money(money(total("accrued"), scale=6)), booked=money_total("booked"))
+    )
+    return totals.select("*", *named(true_up=money("accrued - booked"))).where("true_up != 0")
 
 
 def revenue_report(
@@ -67,13 +120,15 @@ def revenue_report(
     dimensions: Sequence[str] = ("rec_month", "aggregate_type", "product"),
     measures: Sequence[str] = ("revenue", "order_count", "revenue_per_order", "cumulative_revenue"),
     filters: Mapping[str, Filter | None] | None = None,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
     """Answer any request on closed revenue and its orders; by default, monthly and cumulative revenue by product."""
     tables = {
         "revenue_fact": revenue_fact(spark, data_dir, output_dir),
         "lab_orders": read_table(spark, data_dir, "lab_orders"),
     }
-    return REVENUE.query(tables, dimensions, measures, filters)
+    return REVENUE.query(tables, dimensions, measures, filters, sort, limit)
 
 
 def booked_revenue_averages(
@@ -82,15 +137,35 @@ def booked_revenue_averages(
     dimensions: Sequence[str] = ("bill_type", "product"),
     measures: Sequence[str] = ("order_count", *(f"avg_{bucket}" for bucket in _BOOKED_BUCKETS)),
     filters: Mapping[str, Filter | None] | None = None,
+    sort: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
     """Average each booked revenue bucket over the orders that have it, by bill type and product."""
     buckets = bucket_entries(read_table(spark, data_dir, "lab_orders"), keeping=("product", "completed_at"))
-    return BOOKED.query({"booked_by_order": buckets}, dimensions, measures, filters)
+    return BOOKED.query({"booked_by_order": buckets}, dimensions, measures, filters, sort, limit)
 
 
-def revenue_true_ups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: Decimal = Decimal("1.00")
+def booked_revenue_by_period(
+    spark: SparkSession,
+    data_dir: str,
+    grains: Sequence[str] = tuple(PERIODS),
+    dimensions: Sequence[str] = ("revenue_type", "booked_type"),
+    measures: Sequence[str] = ("revenue", "entry_count", "distinct_entries", "order_count"),
+    filters: Mapping[str, Filter | None] | None = None,
 ) -> DataFrame:
-    """Propose the entries that would bring each order's booked revenue in line with the close."""
-    orders = read_table(spark, data_dir, "lab_orders")
-    return compare_with_books(revenue_fact(spark, data_dir, output_dir), orders, threshold)
+    """Total posted revenue by date of recognition and type, from day to year, with corrections set apart."""
+    tables = booked_tables(read_table(spark, data_dir, "lab_orders"))
+
+    def by(period: str) -> DataFrame:
+        totals = BOOKED_ENTRIES.query(tables, [period, *dimensions], measures, filters)
+        return totals.withColumnRenamed(period, "period_start")
+
+    return stack_labelled({grain: by(name) for grain, name in choose_all("grain", grains, PERIODS).items()}, "grain")
+
+
+def revenue_true_ups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Propose the entries that would bring each order's booked revenue in line with the close, to the cent.
+
+    Earlier true-ups and adjustments count as booked, so once the proposals are posted there are none.
+    """
+    return compare_with_books(revenue_fact(spark, data_dir, output_dir), read_table(spark, data_dir, "lab_orders"))
