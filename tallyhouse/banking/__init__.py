@@ -2,6 +2,7 @@
 
 from tallyhouse.banking.activity import bank_activity_report
 from tallyhouse.banking.batches import duplicate_batch_roots, remittance_batch_totals
+from tallyhouse.banking.cash import cash_explore
 from tallyhouse.banking.feeds import bank_feeds_consolidate, card_gateway_deposits, lockbox_day_control
 from tallyhouse.banking.ingest import load_bank_files
 from tallyhouse.banking.ledger import ledger_balances
@@ -13,6 +14,7 @@ from tallyhouse.banking.matching import (
     remittance_match_cascade,
     wire_match,
 )
+from tallyhouse.banking.receipts import receipt_exceptions
 from tallyhouse.banking.reconciliation import (
     deposit_reconciliation,
     matched_transactions,
@@ -29,6 +31,7 @@ __all__ = [
     "bulk_deposit_match",
     "card_gateway_deposits",
     "card_payment_match",
+    "cash_explore",
     "deposit_reconciliation",
     "duplicate_batch_roots",
     "ledger_balances",
@@ -38,6 +41,7 @@ __all__ = [
     "one_to_one_deposit_match",
     "pair_equal_checks",
     "payment_match_cascade",
+    "receipt_exceptions",
     "reconciliation_monthly_summary",
     "remittance_batch_totals",
     "remittance_match_cascade",

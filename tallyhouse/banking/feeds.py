@@ -23,12 +23,28 @@ DEBIT_CODES = ("475", "495", "555", "661", "699")
 # The direct feed closes its day at a fixed eight hours behind UTC, in summer too.
 DEPOSIT_DATE = "date(if(feed = 'bank', posted_at - INTERVAL 8 HOURS, posted_at))"
 
+# What the memo of a transfer between own accounts contains.
+_OWN_TRANSFER = "'TRSF TO'"
+
 
 def distinct_lines(lines: DataFrame, where: str = "true") -> DataFrame:
-    """The lines that meet a condition, once each, with their ``deposit_date``."""
+    """The lines that meet a condition, once each, with their ``deposit_date``.
+
+    Lines that have that column have been here before, and are only filtered.
+    """
+    if "deposit_date" in lines.columns:
+        return lines.where(where)
     return lines.selectExpr("*", f"{DEPOSIT_DATE} AS deposit_date").where(where).dropDuplicates(["line_id"])
 
 
+def deposit_lines(lines: DataFrame) -> DataFrame:
+    """All :func:`distinct_lines` for the reconciliation. Of a memo it needs only the mark of an own transfer."""
+    marked = lines.withColumn("memo", F.expr(f"if(contains(memo, {_OWN_TRANSFER}), {_OWN_TRANSFER}, NULL)"))
+    # Rows with one id are equal. Grouping by all columns needs no sort, unlike picking the first row of an id.
+    distinct = marked.drop("postings", "related_count", "hand_tag", "loaded_at").distinct()
+    return distinct.selectExpr("*", f"{DEPOSIT_DATE} AS deposit_date")
+
+
 def open_deposits(lines: DataFrame, first_day: date = FIRST_OPEN_DAY) -> DataFrame:
     """The deposits that the matchers work on, with every identifier that they try."""
     return distinct_lines(lines, f"feed != 'gateway' AND deposit_date >= {literal(first_day)}").selectExpr(
@@ -46,7 +62,7 @@ def consolidate_feeds(lines: DataFrame, cutover: date = FEED_CUTOVER) -> DataFra
              WHEN feed = 'upload' AND deposit_date > {day} THEN account_no = '2' OR caption = 'Check Refund'
         END"""
     # Lockbox day totals, sweeps and transfers between own accounts show money that other lines brought.
-    repeats_other_money = "feed = 'bank' AND (type_code IN ('115', '275') OR contains(memo, 'TRSF TO'))"
+    repeats_other_money = f"feed = 'bank' AND (type_code IN ('115', '275') OR contains(memo, {_OWN_TRANSFER}))"
     return distinct_lines(lines, is_the_record).selectExpr(
         "line_id",
         "feed",
@@ -121,5 +137,8 @@ def card_gateway_deposits(
 
 
 def lockbox_day_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the lockbox day totals which the deposit table sets to 0 are really covered by single checks."""
+    """Check that the lockbox day totals which the deposit table sets to 0 are really covered by single checks.
+
+    The control needs a direct feed that reports one total for each lockbox day. Days without one are shown as such.
+    """
     return control_lockbox(read_table(spark, data_dir, "bank_lines"))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.banking.batches import claim_batches
 from tallyhouse.banking.feeds import FIRST_OPEN_DAY, card_deposits, open_deposits
-from tallyhouse.functions.expressions import decode, literal, named
-from tallyhouse.functions.numbers import money_total
+from tallyhouse.functions.expressions import as_rows, literal, named, record
+from tallyhouse.functions.numbers import money, sum_where
 from tallyhouse.functions.text import after_dash, before, empty_to_null, last_digits, strip_zeros
-from tallyhouse.laboratory.cash import MONEY_IN, unvoided
+from tallyhouse.laboratory.cash import MONEY_IN, NET_CASH, unvoided
 from tallyhouse.operators.cascade import MatchStep, match_cascade
 from tallyhouse.operators.joins import Near, drop_listed, near_join, spread_join
 from tallyhouse.operators.stacking import stack
@@ -30,10 +30,16 @@ CARD_DIRECTIONS = {"cc": "Payment", "ref": "Refund"}
 CHARGE_ID = "replace(transaction_id, ' TANDEM', '')"
 
 
-def receipts(payments: DataFrame, methods: Sequence[str], **groups: str) -> DataFrame:
-    """Unvoided payments added up per transaction id: one check or transfer may pay several invoices."""
-    posted = unvoided(payments, methods).where("transaction_id != ''")
-    return posted.groupBy("transaction_id", *named(**groups)).agg(*named(receipt_amount=money_total("amount")))
+def posted_totals(payments: DataFrame, methods: Sequence[str] = NET_CASH) -> DataFrame:
+    """Unvoided payments added up per transaction id, in a column per pay method: a check may pay many invoices."""
+    totals = {method: sum_where("amount", f"pay_method = {literal(method)}") for method in methods}
+    return unvoided(payments, methods).where("transaction_id != ''").groupBy("transaction_id").agg(*named(**totals))
+
+
+def receipts(totals: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """From :func:`posted_totals`, the transactions that have any of these pay methods, and their sum."""
+    amount = money(" + ".join(f"coalesce({method}, 0)" for method in methods))
+    return totals.dropna(how="all", subset=methods).select("transaction_id", *named(receipt_amount=amount))
 
 
 def match_remittances(deposits: DataFrame, batches: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def match_remittances(deposits: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def match_payments(deposits: DataFrame, payments: DataFrame) -> DataFrame:
+def match_payments(deposits: DataFrame, totals: DataFrame) -> DataFrame:
     """Deposits and posted checks or transfers: by account and check, by whole number, then by its end."""
     posted_account = last_digits(before("transaction_id", "'-'"), 10)
     posted_check = _account_check(posted_account, last_digits(after_dash("transaction_id")))
@@ -77,14 +83,15 @@ def match_payments(deposits: DataFrame, payments: DataFrame) -> DataFrame:
         MatchStep(last_digits("recon_key"), last_digits("transaction_id"), (same_amount,)),
     )
     numbered = deposits.select("line_id", "deposit_amount", "account_no", "recon_key")
-    return match_cascade(numbered, receipts(payments, CASCADE_METHODS), "line_id", steps).select(
+    return match_cascade(numbered, receipts(totals, CASCADE_METHODS), "line_id", steps).select(
         "line_id", "transaction_id", "match_step", "deposit_amount", "receipt_amount"
     )
 
 
-def match_cards(deposits: DataFrame, payments: DataFrame, first_day: date = FIRST_OPEN_DAY) -> DataFrame:
+def match_cards(deposits: DataFrame, totals: DataFrame, first_day: date = FIRST_OPEN_DAY) -> DataFrame:
     """Card deposits and posted card payments or refunds, by charge id and direction."""
-    posted = receipts(payments, list(CARD_DIRECTIONS), direction=decode("pay_method", CARD_DIRECTIONS))
+    ways = as_rows(record(direction=literal(way), receipt_amount=method) for method, way in CARD_DIRECTIONS.items())
+    posted = totals.selectExpr("transaction_id", ways).where("receipt_amount IS NOT NULL")
     matched = spread_join(
         deposits.where(f"deposit_date >= {literal(first_day)} AND recon_key != ''"),
         posted.selectExpr("*", f"{CHARGE_ID} AS recon_key"),
@@ -93,17 +100,17 @@ def match_cards(deposits: DataFrame, payments: DataFrame, first_day: date = FIRS
     return matched.select("line_id", "transaction_id", "direction", "deposit_amount", "fee", "receipt_amount")
 
 
-def match_wires(deposits: DataFrame, payments: DataFrame) -> DataFrame:
+def match_wires(deposits: DataFrame, totals: DataFrame) -> DataFrame:
     """Deposits and payments that were posted under the bank's own reference."""
     matched = spread_join(
         deposits.selectExpr("*", f"{strip_zeros('bank_ref')} AS wire_number").where("wire_number != ''"),
-        receipts(payments, WIRE_METHODS).selectExpr("*", f"{strip_zeros('transaction_id')} AS wire_number"),
+        receipts(totals, WIRE_METHODS).selectExpr("*", f"{strip_zeros('transaction_id')} AS wire_number"),
         ["wire_number"],
     )
     return matched.select("line_id", "transaction_id", "deposit_date", "deposit_amount", "receipt_amount")
 
 
-def match_bulk_checks(deposits: DataFrame, batches: DataFrame, payments: DataFrame) -> DataFrame:
+def match_bulk_checks(deposits: DataFrame, batches: DataFrame, totals: DataFrame) -> DataFrame:
     """Each check of a bulk deposit and the insurer batches or, failing those, posted checks that it pays."""
 
     def by_check(rows: DataFrame, number: str, amount: str) -> DataFrame:
@@ -115,7 +122,7 @@ def match_bulk_checks(deposits: DataFrame, batches: DataFrame, payments: DataFra
     remitted = near_join(checks, by_check(batches, "trace_number", "batch_paid"), ["check_number"], [_paid_within(30)])
     posted = spread_join(
         drop_listed(checks, remitted, check),
-        by_check(receipts(payments, BULK_METHODS), "transaction_id", "receipt_amount"),
+        by_check(receipts(totals, BULK_METHODS), "transaction_id", "receipt_amount"),
         ["check_number"],
     )
     return stack([remitted, posted]).select(*check, "batch_id", "transaction_id", "matched_amount")
@@ -141,25 +148,28 @@ def remittance_match_cascade(spark: SparkSession, data_dir: str, output_dir: str
 def payment_match_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match deposits to posted checks and electronic payments through three forms of their number."""
     lines, payments = read_tables(spark, data_dir, "bank_lines", "payments")
-    return Store(spark, output_dir).write("payment_match_cascade", match_payments(open_deposits(lines), payments))
+    matches = match_payments(open_deposits(lines), posted_totals(payments, CASCADE_METHODS))
+    return Store(spark, output_dir).write("payment_match_cascade", matches)
 
 
 def card_payment_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match posted card payments and refunds to the processor's paid-out lines."""
     lines, payments = read_tables(spark, data_dir, "bank_lines", "payments")
-    return Store(spark, output_dir).write("card_payment_match", match_cards(card_deposits(lines), payments))
+    matches = match_cards(card_deposits(lines), posted_totals(payments, list(CARD_DIRECTIONS)))
+    return Store(spark, output_dir).write("card_payment_match", matches)
 
 
 def wire_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match incoming wires to posted payments by the bank's own reference, whatever their amounts."""
     lines, payments = read_tables(spark, data_dir, "bank_lines", "payments")
-    return Store(spark, output_dir).write("wire_match", match_wires(open_deposits(lines), payments))
+    matches = match_wires(open_deposits(lines), posted_totals(payments, WIRE_METHODS))
+    return Store(spark, output_dir).write("wire_match", matches)
 
 
 def bulk_deposit_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break a collection service's bulk deposits into checks, and find the batch or payment behind each."""
     lines, remittances, payments = read_tables(spark, data_dir, "bank_lines", "remittances", "payments")
-    matches = match_bulk_checks(open_deposits(lines), claim_batches(remittances), payments)
+    matches = match_bulk_checks(open_deposits(lines), claim_batches(remittances), posted_totals(payments, BULK_METHODS))
     return Store(spark, output_dir).write("bulk_deposit_match", matches)
 
 

@@ -30,6 +30,8 @@ TRANSACTION_COLUMNS = """
     line_id bigint, remittance_id bigint, payment_id bigint, order_id bigint, deposit_date date,
     match_source string, amount double, network string, recognition_date date"""
 
+_DEPOSIT = ("line_id", "match_source", "deposit_date")
+
 
 def stack_matches(
     remittance: DataFrame, payment: DataFrame, card: DataFrame, wire: DataFrame, bulk: DataFrame, manual: DataFrame
@@ -83,6 +85,11 @@ def give_verdicts(
     )
 
 
+def counted_matches(reconciliation: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches from each deposit's best source, with its ``deposit_date``."""
+    return spread_join(matches, reconciliation.select(*_DEPOSIT), ["line_id", "match_source"])
+
+
 def expand_matches(
     reconciliation: DataFrame,
     matches: DataFrame,
@@ -95,21 +102,19 @@ def expand_matches(
 
     A payment is split evenly over the patient orders on its invoice.
     """
-    chosen = reconciliation.select("line_id", "match_source", "deposit_date")
-    counted = spread_join(matches, chosen, ["line_id", "match_source"])
-
+    counted = counted_matches(reconciliation, matches)
     claim_lines = original_lines(remittances).where("order_id IS NOT NULL").selectExpr(
         "batch_id", "remittance_id", "order_id", "double(coalesce(paid, 0)) AS amount"
     )
-    from_insurers = spread_join(counted.select(*chosen.columns, "batch_id"), claim_lines, ["batch_id"])
+    from_insurers = spread_join(counted.select(*_DEPOSIT, "batch_id"), claim_lines, ["batch_id"])
 
     posted = spread_join(
-        counted.selectExpr(*chosen.columns, "transaction_id", "explode(pay_methods) AS pay_method"),
+        counted.selectExpr(*_DEPOSIT, "transaction_id", "explode(pay_methods) AS pay_method"),
         unvoided(payments),
         ["transaction_id", "pay_method"],
     )
     items = orders.where("bill_type IN ('in', 'cc') AND invoice_id IS NOT NULL").select("invoice_id", "order_id")
-    posted = posted.selectExpr(*chosen.columns, "payment_id", "invoice_id", "double(amount) AS amount")
+    posted = posted.selectExpr(*_DEPOSIT, "payment_id", "invoice_id", "double(amount) AS amount")
     from_payments = split_evenly(posted, items, "invoice_id", "amount").drop("invoice_id")
 
     order_facts = with_network(orders, sheets).selectExpr(
@@ -151,16 +156,18 @@ def reconciliation_stages(first_day: date = feeds.FIRST_OPEN_DAY) -> tuple[Stage
     since = {"first_day": first_day}
     matchers = (
         Stage("remittance_match_cascade", matching.match_remittances, ("open_deposits", "claim_batches")),
-        Stage("payment_match_cascade", matching.match_payments, ("open_deposits", "payments")),
-        Stage("card_payment_match", matching.match_cards, ("card_gateway_deposits", "payments"), options=since),
-        Stage("wire_match", matching.match_wires, ("open_deposits", "payments")),
-        Stage("bulk_deposit_match", matching.match_bulk_checks, ("open_deposits", "claim_batches", "payments")),
-        Stage("manual_match", matching.match_by_hand, ("bank_lines", "claim_batches")),
+        Stage("payment_match_cascade", matching.match_payments, ("open_deposits", "posted_totals")),
+        Stage("card_payment_match", matching.match_cards, ("card_gateway_deposits", "posted_totals"), options=since),
+        Stage("wire_match", matching.match_wires, ("open_deposits", "posted_totals")),
+        Stage("bulk_deposit_match", matching.match_bulk_checks, ("open_deposits", "claim_batches", "posted_totals")),
+        Stage("manual_match", matching.match_by_hand, ("deposit_lines", "claim_batches")),
     )
     return (
-        Stage("bank_feeds_consolidate", feeds.consolidate_feeds, ("bank_lines",), layout=by_date("deposit_date")),
-        Stage("card_gateway_deposits", feeds.card_deposits, ("bank_lines",)),
-        Stage("open_deposits", feeds.open_deposits, ("bank_lines",), options=since),
+        Stage("deposit_lines", feeds.deposit_lines, ("bank_lines",)),
+        Stage("bank_feeds_consolidate", feeds.consolidate_feeds, ("deposit_lines",), layout=by_date("deposit_date")),
+        Stage("card_gateway_deposits", feeds.card_deposits, ("deposit_lines",)),
+        Stage("open_deposits", feeds.open_deposits, ("deposit_lines",), options=since),
+        Stage("posted_totals", matching.posted_totals, ("payments",)),
         Stage("claim_batches", claim_batches, ("remittances",)),
         *matchers,
         Stage("deposit_matches", stack_matches, tuple(matcher.name for matcher in matchers)),

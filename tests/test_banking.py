@@ -10,7 +10,7 @@ from tallyhouse import banking
 from tallyhouse.banking import ingest, ledger
 from tallyhouse.banking.batches import claim_batches
 from tallyhouse.banking.feeds import card_deposits, consolidate_feeds, open_deposits
-from tallyhouse.banking.matching import match_payments, match_remittances
+from tallyhouse.banking.matching import match_payments, match_remittances, posted_totals
 from tallyhouse.banking.reconciliation import reconciliation_stages
 from tallyhouse.plans.stages import refresh
 from tallyhouse.plans.store import Store
@@ -61,7 +61,8 @@ def test_short_check_numbers_need_the_amount_and_long_ones_do_not(spark):
         "payments",
         [{"pay_method": "chck", "transaction_id": key, "amount": 9} for key in ("12-0034", "1234567", "87654321")],
     )
-    assert rows_of(match_payments(open_deposits(lines), payments).select("line_id", "match_step")) == [(1, 1), (4, 2)]
+    matches = match_payments(open_deposits(lines), posted_totals(payments))
+    assert rows_of(matches.select("line_id", "match_step")) == [(1, 1), (4, 2)]
 
 
 def test_the_direct_feed_closes_its_day_eight_hours_late_all_year(spark):

@@ -12,6 +12,57 @@ from tallyhouse.sources.tables import read_table
 from tests.building import table
 from tests.comparing import rows_of
 
+# One memo for each rule that a marker alone selects, with its trace. A wrong offset would keep or lose a digit.
+MARKED_MEMOS = {
+    "HORIZON DES:TDU ACH PT ID:ACH884101 INDN:LAB": "4101",
+    "PAYER RMR*IV*4102*PI*15.00": "4102",
+    "WIRE IN 0930 ET TRN:4103 SEQ:88": "4103",
+    "TRN*1*PacificSource4104*88": "4104",
+    "TRN*1*TRN*1*4105*88": "4105",
+    "PAYER TRN*1*4106*88": "4106",
+    "PAYER TRN:*884107*88": "4107",
+    "PAYER TRN1*84108*88": "4108",
+    "PAYER TRN14109*88": "4109",
+    "PAYER TRN*4110*88": "4110",
+    "PAYER TRN|1|4111|88": "4111",
+    "PAYER TRN02 = 84112 88": "4112",
+    "PAYER TRN# 4113 88": "4113",
+    "PAYER CCD PMT INFO:*1*411400-88": "411400",
+    "PAYER CCD PMT INFO:*4115*88": "4115",
+    "PAYER DES:ACH ID:4116 INDN:LAB": "4116",
+    "PAYER DES:ACCTSPAY ID:4117 INDN:LAB": "4117",
+    "PAYER DES:HCCLAIMPMT ID:4118 INDN:LAB": "4118",
+    "PAYER PPD PMT INFO:*4119*88": "4119",
+    "PAYER DES:TDU ACH PT ID:ACH884120 INDN:LAB": "4120",
+    "PAYER DES:INSTAMED ID:4121 INDN:LAB": "4121",
+    "PAYER PT ID:PSET884122 INDN:LAB": "4122",
+    "PAYER DES:ACHTRANS ID:4123 INDN:LAB": "4123",
+    "PAYER DES:MISC PAY ID:4124 INDN:LAB": "4124",
+    "PAYER DES:PAYMENT ID:4125 INDN:LAB": "4125",
+    "PAYER DES:EDI MISC ID:4126 INDN:LAB": "4126",
+    "PAYER DES:REMITS ID:4127 INDN:LAB": "4127",
+    "PAYER DES:CLAIMS PAY ID:4128 INDN:LAB": "4128",
+    "PAYER DES:PAYMENTS ID:4129 INDN:LAB": "4129",
+    "PAYER DES:Claim Pymt ID:4130 INDN:LAB": "4130",
+    "PAYER EC95B51 *8884131*88": "4131",
+    "PAYER EDI PYMNTS:4132 88": "4132",
+    "PAYER PYMT NO = 41 33": "4133",
+    "BLUE SHIELD CA CLAIM PAY 84134 88": "4134",
+    "BLUE SHIELD CA BlueShield 84135 88": "4135",
+    "Blue Shield CA BlueShield 84136 88": "4136",
+    "NHPC INC CORP PYMNT 84137 88": "4137",
+    "PAYER PL DMS EFT 4138 88": "4138",
+    "PAYER 00017556 841 39": "4139",
+    "PAYER 00018049 841 40": "4140",
+    "PAYER 00042733 841 41": "4141",
+    "PAYER PR6EE85CO EFT841 42": "4142",
+    "SENTARA 84143 88": "4143",
+    "UHCGROUP PAYMENTS 180601-4144 88": "4144",
+    "STATE OF MAINE ACCTSPAY 20180601-4145 88": "4145",
+    "PAYER ID:219252 84146 88": "4146",
+    "PAYER CREDITS 84147 88": "4147",
+}
+
 # One line for each rule that needs more than its marker, with the trace that it must give.
 CONDITIONAL_CASES = [
     ({"memo": "WIRE TRN#77# X RFB#"}, "77"),
@@ -54,12 +105,7 @@ def lines_of(spark, cases: list[dict]):
 
 
 def test_every_rule_can_be_reached_and_finds_its_trace(spark):
-    plain = [
-        ({"memo": f"X {rule.marker}{'_' * rule.skip}0077" + (f"{rule.until}5" if rule.until else "")}, "77")
-        for rule in STATEMENT_RULES
-        if rule.marker and not rule.when
-    ]
-    cases = plain + CONDITIONAL_CASES
+    cases = [({"memo": memo}, trace) for memo, trace in MARKED_MEMOS.items()] + CONDITIONAL_CASES
     parsed = parse_all_feeds(lines_of(spark, [line for line, _ in cases]), FULL_RULEBOOK)
     found = rows_of(parsed.select("line_id", "rule_no", "trace"))
     assert [trace for _, _, trace in found] == [trace for _, trace in cases]
