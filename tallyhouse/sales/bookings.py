@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import decode, named, one_of
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import ratio, snap_to_zero, total
 from tallyhouse.functions.text import empty_to_null, fully_matches
-from tallyhouse.operators.joins import drop_listed, keep_listed, lookup, spread_join
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.joins import flag_listed, lookup, spread_join
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import read_table
 
@@ -29,6 +28,7 @@ _IS_SHIPPED_PRODUCT = f"""
 # A variant of a seven-character SKU has a 1 in sixth place, where the original has a 0.
 _ORIGINAL_SKU = f"if({fully_matches('sku', '(?s)[A-Za-z].{4}1.')}, overlay(sku PLACING '0' FROM 6), sku)"
 _POOL = ["transaction_id", "sku"]
+_FIGURES = ("quantity", "unit_count", "booked_amount")
 
 
 def value_shipments(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def value_shipments(lines: DataFrame) -> DataFrame:
         .agg(*named(rate=ratio("sum(gross_amount)", "sum(item_count)")))
     )
     shipped = lines.where(_IS_SHIPPED_PRODUCT).selectExpr("*", "-bigint(item_count) AS quantity")
-    return lookup(shipped, rates, ["created_from_id", "sku"]).select("erp_line_id", *_POOL, *named(
+    return lookup(shipped, rates, ["created_from_id", "sku"]).select("erp_line_id", *_POOL, "customer_code", *named(
         quarter_label="concat(quarter(tran_date), 'Q', lpad(year(tran_date) % 100, 2, '0'))",
         channel_category=decode("channel", CHANNEL_CATEGORIES, otherwise="Other"),
         original_sku=_ORIGINAL_SKU,
@@ -54,34 +54,47 @@ def installed_shares(lines: DataFrame) -> DataFrame:
     """Each customer's share (``allocation``) of the distinct serials of one SKU in one transaction."""
     units = lines.selectExpr(*_POOL, "customer_code", "inline(units)").where("serial IS NOT NULL")
     owner = f"coalesce({empty_to_null('end_customer')}, customer_code)"
-    owned = units.selectExpr(*_POOL, "serial", f"{owner} AS end_customer").distinct()
-    pools = owned.groupBy(*_POOL).agg(*named(pool_serials="count(DISTINCT serial)"))
-    holdings = owned.groupBy(*_POOL, "end_customer").agg(*named(serials="count(end_customer)")).where("serials > 0")
-    return spread_join(holdings, pools, _POOL).select(
-        *_POOL, "end_customer", *named(allocation=ratio("serials", "pool_serials"))
-    )
+    # Each unit counts for its owner, and under a null owner for the whole pool.
+    owned = units.selectExpr(*_POOL, "serial", f"explode(array({owner}, NULL)) AS end_customer")
+    holdings = owned.groupBy(*_POOL, "end_customer").agg(*named(serials="count(DISTINCT serial)"))
+    allocation = ratio("serials", f"max(serials) OVER (PARTITION BY {', '.join(_POOL)})")
+    return holdings.select(*_POOL, "end_customer", *named(allocation=allocation)).where("end_customer IS NOT NULL")
 
 
 def allocate_to_end_customers(lines: DataFrame) -> DataFrame:
     """Valued shipments, with those of resold transactions divided among the customers who hold their units."""
-    shipments = value_shipments(lines)
     resold = lines.where("exists(units, unit -> unit.end_customer IS NOT NULL)")
-    shares = stack([
-        drop_listed(shipments, resold, ["transaction_id"]).selectExpr("*", "1D AS allocation"),
-        spread_join(shipments, installed_shares(keep_listed(lines, resold, ["transaction_id"])), _POOL),
-    ])
-    return shares.selectExpr(
-        "erp_line_id", "end_customer", "quarter_label", "channel_category", "allocation",
-        *(f"{figure} * allocation AS {figure}" for figure in ("quantity", "unit_count", "booked_amount")),
+    shipments = flag_listed(value_shipments(lines), resold, ["transaction_id"], "is_resold")
+    divided = spread_join(shipments, installed_shares(lines), _POOL, "left", where="is_resold")
+    share = "coalesce(allocation, 1)"
+    return divided.where("allocation IS NOT NULL OR NOT is_resold").select(
+        *divided.drop("is_resold", "rate", "allocation", *_FIGURES).columns,
+        *named(allocation=share, **{figure: f"{figure} * {share}" for figure in _FIGURES}),
     )
 
 
+def total_by_customer(allocated: DataFrame) -> DataFrame:
+    """Allocated bookings per quarter, selling customer, original SKU and end customer."""
+    return allocated.groupBy("quarter_label", "customer_code", "original_sku", "end_customer").agg(*named(
+        shipments="count(DISTINCT transaction_id)",
+        **{figure: snap_to_zero(total(figure)) for figure in _FIGURES},
+        unvalued_lines="count_if(booked_amount IS NULL)",
+    ))
+
+
 def fulfilment_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book every shipped line at its sales order's average rate, by quarter, channel and original SKU."""
-    return value_shipments(read_table(spark, data_dir, "erp_lines")).drop(*_POOL)
+    return value_shipments(read_table(spark, data_dir, "erp_lines")).drop(*_POOL, "customer_code")
 
 
 def bookings_end_customer_allocation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Value all shipments, and move what resellers bought to the end customers who installed it."""
-    bookings = allocate_to_end_customers(read_table(spark, data_dir, "erp_lines"))
+    bookings = allocate_to_end_customers(read_table(spark, data_dir, "erp_lines")).select(
+        "erp_line_id", "end_customer", "quarter_label", "channel_category", "allocation", *_FIGURES
+    )
     return Store(spark, output_dir).write("bookings_end_customer_allocation", bookings)
+
+
+def bookings_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each quarter's bookings by who bought the goods, who installed them, and their original SKU."""
+    return total_by_customer(allocate_to_end_customers(read_table(spark, data_dir, "erp_lines")))

@@ -44,6 +44,11 @@ class BillingMonth:
         last_day = today.replace(day=1) - timedelta(1)
         return cls(last_day.replace(day=1), last_day)
 
+    @property
+    def upcoming(self) -> "BillingMonth":
+        """The month after this one."""
+        return self.before(self.last_day + timedelta(32))
+
 
 def real_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Production subscriptions of known users on real plans, with their dates and whether each ``is_live``."""
@@ -125,10 +130,21 @@ def subscription_spells(subscriptions: DataFrame) -> DataFrame:
 
 
 def subscription_base(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = EXTRACT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    today: date = EXTRACT_DATE,
+    with_upcoming_period: bool = False,
 ) -> DataFrame:
-    """Prepare last month's partner billing: every real subscription with its type, price and managing partners."""
-    typed = type_subscriptions(read_table(spark, data_dir, "subscriptions"), BillingMonth.before(today))
+    """Prepare last month's partner billing: every real subscription with its type, price and managing partners.
+
+    For partners who are billed in advance, ``with_upcoming_period`` adds the bounds of the month now running.
+    """
+    month = BillingMonth.before(today)
+    typed = type_subscriptions(read_table(spark, data_dir, "subscriptions"), month)
+    if with_upcoming_period:
+        first, last = literal(month.upcoming.first_day), literal(month.upcoming.last_day)
+        typed = typed.select("*", *named(upcoming_period_start=first, upcoming_period_end=last))
     return Store(spark, output_dir).write("subscription_base", typed)
 
 

@@ -3,11 +3,13 @@
 from datetime import date
 
 from tallyhouse import sales
+from tallyhouse.metrics.filters import between
 from tallyhouse.sales.bookings import allocate_to_end_customers
 from tallyhouse.sales.opportunities import field_history, forecast_against_outcome
 from tallyhouse.sales.subscriptions import BillingMonth, classify_subscribers
+from tallyhouse.sources.tables import read_table
 from tests.building import table, write_tables
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 OPPORTUNITY = {
     "opportunity_id": 1, "created_at": "2019-01-01", "is_deleted": False,
@@ -96,3 +98,64 @@ def test_a_resold_shipment_is_divided_by_installed_units(spark):
     assert rows_of(
         bookings.select("end_customer", "quantity", "booked_amount")
     ) == [("reseller", 1.0, 100.0), ("shop", 3.0, 300.0)]
+
+
+def test_the_allocation_reads_its_table_at_most_four_times(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(allocate_to_end_customers(read_table(spark, sample_dir, "erp_lines"))).count("FileScan") <= 4
+
+
+def test_bookings_by_seller_count_a_split_shipment_for_each_end_customer(spark, tmp_path):
+    shipped = {
+        "transaction_type": "Item Fulfillment",
+        "tran_status": "Shipped",
+        "gl_account": "finished_goods",
+        "channel": "Pro",
+        "tran_date": "2019-02-01", "customer_code": "seller", "sku": "A000012", "pack_size": 2, "item_count": -4,
+    }
+    units = [{"serial": str(n), "end_customer": name} for n, name in enumerate(("end", "end", "end", ""))]
+    lines = [
+        {
+            "transaction_id": 1,
+            "transaction_type": "Sales Order",
+            "sku": "A000012",
+            "item_count": -1,
+            "gross_amount": -10,
+        },
+        *[shipped | {"transaction_id": 2, "created_from_id": 1, "units": units}] * 2,
+        shipped | {"transaction_id": 2, "sku": "without units"},
+        shipped | {"transaction_id": 3, "units": [{"serial": "9"}]},
+    ]
+    totals = sales.bookings_by_customer(spark, write_tables(tmp_path, erp_lines=lines))
+    assert rows_of(totals) == [
+        ("1Q19", "seller", "A000002", None, 1, 4, 8, 0, 1),
+        ("1Q19", "seller", "A000002", "end", 1, 6, 12, 60, 0),
+        ("1Q19", "seller", "A000002", "seller", 1, 2, 4, 20, 0),
+    ]
+
+
+def test_the_funnel_holds_past_values_and_counts_an_opportunity_once_over_many_dates(spark, tmp_path):
+    changes = [change(1, 31, "amount", "10", "20"), change(2, 31, "amount", "20", "25") | {"changed_at": "2019-02-01"}]
+    data_dir = write_tables(tmp_path, opportunities=[OPPORTUNITY], opportunity_changes=changes)
+
+    def explore(**options) -> list[tuple]:
+        measures = ["opportunity_count", "snapshot_amount", "current_amount"]
+        options = {"breakdowns": {"created": "created_fiscal_quarter"}, "dimensions": ["snapshot_date"], **options}
+        result = sales.opportunity_snapshot_explore(
+            spark, data_dir, measures=measures, today=date(2019, 2, 9), **options
+        )
+        return [row[1:] for row in rows_of(result)]
+
+    assert explore() == [("2018-Q4", date(2019, 1, 31), 1, 20, 30), ("2018-Q4", date(2019, 2, 9), 1, 25, 30)]
+    assert explore(month_ends=False, breakdowns={"close": "close_quarter"}) == [
+        ("2019-Q1", date(2019, 2, 9), 1, 25, 30)
+    ]
+    three_days = {"snapshot_date": between(date(2019, 1, 30), date(2019, 2, 1))}
+    assert explore(dimensions=[], filters=three_days) == [("2018-Q4", 1, 55, 30)]
+
+
+def test_the_upcoming_period_is_the_month_now_running(spark, hostile_dir):
+    for today, last_day in ((date(2020, 2, 1), 29), (date(2019, 1, 31), 31), (date(2019, 12, 15), 31)):
+        assert BillingMonth.before(today).upcoming == BillingMonth(today.replace(day=1), today.replace(day=last_day))
+    base = sales.subscription_base(spark, hostile_dir, with_upcoming_period=True)
+    assert base.first()[-3:] == (date(2019, 3, 31), date(2019, 4, 1), date(2019, 4, 30))
