@@ -1,3 +1,3 @@
 """Finance, gaming and sales reporting jobs for Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

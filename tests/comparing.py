@@ -7,18 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import SCHEMAS
-
 _SPARK_NAMES = {"integer": "int", "varchar": "string", "varchar[]": "array<string>"}
 
 
 def query_tables(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL with a folder's source tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(sql)
 
 

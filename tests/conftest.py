@@ -26,16 +26,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def extract_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extracts sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample extract."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return extract_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """An extract that is large enough for estimates to be put to the test."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return extract_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -15,7 +15,8 @@ from tallyhouse.jobs import all_jobs
     ("job", "option", "text", "value"),
     [
         ("player_day_kpis", "today", "2019-01-31", date(2019, 1, 31)),
-        ("player_kpi_full_cube", "idle_days", "false", False),
+        ("player_kpi_full_cube", "every_day", "false", False),
+        ("top_payers", "sort", '["-charges"]', ["-charges"]),
         ("player_bonus_budget", "target_level", "0.1", Decimal("0.1")),
         ("historical_patient_payments", "time_to_live", "1.5", timedelta(minutes=90)),
         ("card_gateway_deposits", "payout_corrections", '{"8": 7}', {8: 7}),
