@@ -13,8 +13,8 @@ from tallyhouse.llm.arrays import offsets_of, ranges
 from tallyhouse.llm.texts import SPACE, Spans, Texts
 from tallyhouse.llm.vocabulary import Vocabulary
 
-# A worker remembers up to 2 ** 21 pre-tokens, each as a count and at most seven ids: 48 MB for 16-bit ids.
-_CACHE_BITS = 21
+# A worker remembers up to 2 ** 20 pre-tokens, each as a count and at most seven ids: 24 MB for 16-bit ids.
+_CACHE_BITS = 20
 _CACHE_WIDTH = 8
 
 

@@ -34,9 +34,8 @@ def from_text(spark: SparkSession, compute: Callable[["Texts"], pa.Array], retur
     prepare_workers(spark)
 
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for strings in batches:
-            for rows in text_slices(strings):
-                yield compute(Texts(strings[rows]))
+        for _, texts in sliced(pa.record_batch({"text": strings}) for strings in batches):
+            yield compute(texts)
 
     # Without this mark, Spark would copy the call into filters and generators, and run it several times.
     return F.arrow_udf(each_text, returns).asNondeterministic()(F.expr(TEXT))
@@ -52,6 +51,9 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch[rows], Texts(batch["text"][rows])
+    # A worker outlives its task, and its allocators would keep the task's peak of memory.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def character_class(character: str) -> int:
