@@ -1,4 +1,4 @@
-"""Prepare training data for language models: judge, de-duplicate, decontaminate, mix, count, pack and shard.
+"""Prepare training data for language models: filter, de-duplicate, decontaminate, mix, count, pack and shard.
 
 Each module has an operator that takes and returns DataFrames, and a job that applies it to a data folder with the
 tables ``documents``, ``labels``, ``benchmark`` and ``conversations``. The rest of the library does not need this

@@ -127,10 +127,10 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, similarity: Similarity = Similarity(), **options: float) -> DataFrame:
     """:func:`cut_spans` with the :func:`repeated_spans`, which takes the options.
 
-    Every row gets a result. A null text stays null and an empty one empty, long texts are searched whole, and an
-    exact copy of an earlier document ends up empty. Repeated rows are one document and are cut alike. Between
-    different texts under one id, or under null ids, only paragraphs are cut, and a hash of the text breaks the
-    tie. Other columns are ignored, and no rows give no rows.
+    Every row gets a result. A null text stays null and an empty one empty, and long texts are searched whole. An
+    exact copy of an earlier document ends up empty, unless it has fewer than ``min_words``. Repeated rows are one
+    document and are cut alike. Between different texts under one id, or under null ids, only paragraphs are cut,
+    and a hash of the text breaks the tie. Other columns are ignored, and no rows give no rows.
     """
     return cut_spans(docs, repeated_spans(docs, similarity, **options))
 

@@ -109,7 +109,7 @@ def fit_references(
     return references
 
 
-def judge_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
+def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """Per document: ``doc_id``, its measures, and whether it is ``kept``.
 
     Words are what lies between ASCII blanks. ``word_chars`` counts their code points, ``n_symbols`` the
@@ -123,21 +123,23 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], limits: Limi
     its own, so null and repeated ids and rows pass through. Other columns are ignored, and no rows give no rows.
     """
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return _judged(docs, DOC_ID, references, limits).select("doc_id", *base, "kept", "class_distance", "word_distance")
+    return _assessed(docs, DOC_ID, references, limits).select(
+        "doc_id", *base, "kept", "class_distance", "word_distance"
+    )
 
 
 def drop_poor_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns. Nothing is shuffled."""
-    return _judged(docs, "struct(*) AS row", references, limits).where("kept").select("row.*")
+    """The rows that :func:`assess_quality` keeps, with all their columns. Nothing is shuffled."""
+    return _assessed(docs, "struct(*) AS row", references, limits).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, its distances from ordinary text, and the verdict."""
     docs = read_corpus(spark, data_dir)
-    return judge_quality(docs, fit_references(docs))
+    return assess_quality(docs, fit_references(docs))
 
 
-def _judged(docs: DataFrame, carried: str, references: Sequence[Reference], limits: Limits) -> DataFrame:
+def _assessed(docs: DataFrame, carried: str, references: Sequence[Reference], limits: Limits) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(references)
     measured = docs.select(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import quality_verdicts
-from tallyhouse.llm.quality_rules import drop_poor_quality, fit_references, jensen_shannon, judge_quality
+from tallyhouse.llm.quality_rules import drop_poor_quality, fit_references, jensen_shannon, assess_quality
 from tallyhouse.llm.steps import read_corpus
 from tallyhouse.llm.texts import CLASSES, character_class
 from tests.comparing import plan_of, rows_of
@@ -43,7 +43,7 @@ def test_counts_are_those_of_plain_python(spark, references):
         *ODD_TEXTS, *("".join(dice.choices(pieces, k=dice.randrange(90))) for _ in range(300)), text_of(1, 200_000)
     ]
     texts += [f"v w x y z {text_of(2, own)} v w x y z" for own in (39, 40)] + [text_of(3, 9), text_of(3, 10)]
-    judged = judge_quality(with_clashing_columns(documents(spark, enumerate(texts))), references)
+    judged = assess_quality(with_clashing_columns(documents(spark, enumerate(texts))), references)
     rows = rows_of(judged.drop("class_distance", "word_distance"))
     assert [row[1:-1] for row in rows] == list(map(measures_of, texts))
     assert [row[-2:] for row in rows[-4:]] == [(True, False), (False, True)] * 2
@@ -65,7 +65,7 @@ def test_references_count_all_sound_texts_of_each_language_that_has_enough(refer
     )
 
 
-def test_junk_goes_and_guards_keep_what_cannot_be_judged(spark, references):
+def test_junk_goes_and_guards_keep_what_cannot_be_assessed(spark, references):
     words = prose(77, 300)
     shouted = "!! ".join(words).upper()
     kept = [
@@ -85,9 +85,9 @@ def test_junk_goes_and_guards_keep_what_cannot_be_judged(spark, references):
 
 def test_without_references_only_the_base_rules_apply(spark):
     none = fit_references(documents(spark, []))
-    judged = judge_quality(documents(spark, [(1, "#! ".join(prose(1, 99))), (2, "short")]), none)
+    judged = assess_quality(documents(spark, [(1, "#! ".join(prose(1, 99))), (2, "short")]), none)
     assert rows_of(judged.select("kept", "class_distance")) == [(False, None), (True, None)]
-    assert rows_of(judge_quality(documents(spark, []), none)) == []
+    assert rows_of(assess_quality(documents(spark, []), none)) == []
 
 
 def test_the_distances_agree_with_the_labels_of_the_sample(spark, sample_dir):
