@@ -28,6 +28,9 @@ SYMBOLS = b"#*$%&|<>"
 # Languages are numbered by a hash of their code. Null has one too, and is a language of its own.
 _LANGUAGE = "xxhash64(string(lang))"
 
+# The common words of all references together, of 16 bytes each, that can be broadcast.
+MAX_REFERENCE_WORDS = 1 << 19
+
 # The slices of text whose words are counted together before Spark adds them up.
 _SLICES_PER_TALLY = 12
 
@@ -65,7 +68,7 @@ class Limits:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's share of each character class, the hashes of its common words, and their shares and the rest."""
+    """A language's share of each character class, its common words as sorted hashes, and their shares and the rest."""
 
     language: int
     class_shares: np.ndarray
@@ -80,13 +83,12 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 32, min_language_words: int = 5000, max_languages: int = 256
-) -> list[Reference]:
+def fit_references(docs: DataFrame, common_words: int = 32, min_language_words: int = 5000) -> list[Reference]:
     """Count the references, by the column ``lang``, over all texts that pass the base rules.
 
-    A language needs ``min_language_words`` to get a reference. ``max_languages`` bounds what is broadcast; if more
-    qualify, the largest do. A trusted corpus gives stricter references than the one that is to be judged.
+    Every language with ``min_language_words`` gets a reference. There is room for some 16,000 of the default size,
+    twice as many as there are languages. Beyond that, ``lang`` holds something else, and a ``ValueError`` says so.
+    A trusted corpus gives stricter references than the one that is to be judged.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(*named(language=_LANGUAGE, text=TEXT))
@@ -95,17 +97,19 @@ def fit_references(
     # Spark keeps each task's best few per language before it shuffles for this rank.
     rank = "row_number() OVER (PARTITION BY language, is_word ORDER BY n DESC, term) AS rank"
     heads = store(counts.selectExpr("*", rank).where(f"rank <= {max(common_words, len(CLASSES) + 1)}"))
-    sizes = heads.where(f"NOT is_word AND term = {len(CLASSES)} AND n >= {min_language_words}")
-    largest = sizes.orderBy(F.desc("n"), "language").limit(max_languages).select("language")
+    languages = heads.where(f"NOT is_word AND term = {len(CLASSES)} AND n >= {min_language_words}").select("language")
+    if (count := languages.count()) * common_words > MAX_REFERENCE_WORDS:
+        raise ValueError(f"the references of {count} languages are too large to broadcast; check the column lang")
 
     terms, references = defaultdict(list), []
-    for row in heads.join(F.broadcast(largest), "language").where(f"NOT is_word OR rank <= {common_words}").collect():
-        terms[row.language, row.is_word].append((row.term, row.n))
+    for row in heads.join(F.broadcast(languages), "language").where(f"NOT is_word OR rank <= {common_words}").collect():
+        terms[row.language, row.is_word].append((row.term % 2**64, row.n))
     for language in sorted({language for language, _ in terms}):
-        (_, totals), (words, uses) = (np.array(sorted(terms[language, is_word])).T for is_word in (False, True))
+        _, totals = np.array(sorted(terms[language, False]), np.uint64).T
+        words, uses = np.array(sorted(terms[language, True]), np.uint64).T
         classes, n_words = totals[:-1], totals[-1]
         word_shares = np.append(uses, n_words - uses.sum()) / n_words
-        references.append(Reference(language, classes / classes.sum(), words.astype(np.uint64), word_shares))
+        references.append(Reference(language, classes / classes.sum(), words, word_shares))
     return references
 
 
@@ -170,19 +174,20 @@ def _measure(references: Sequence[Reference], texts: Texts) -> pa.Array:
     )
 
 
-def _nearest(references: Sequence[Reference], words: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's two distances from the language that is nearest by their sum."""
+def _nearest(references: Sequence[Reference], words: Spans) -> np.ndarray:
+    """Each text's two distances, in two rows, from the language that is nearest by their sum."""
     classes, count = _class_counts(words.texts), len(words.texts)
     common = np.unique(np.concatenate([reference.common_words for reference in references]))
     places = positions_in(common, words.hashes)
-    uses = histograms(words.owners[places >= 0], places[places >= 0], (count, len(common)))
-    distances = np.empty((len(references), 2, count))
-    for row, reference in enumerate(references):
-        used = uses[:, np.searchsorted(common, reference.common_words)]
-        used = np.column_stack([used, words.counts - used.sum(axis=1)])
-        distances[row] = jensen_shannon(classes, reference.class_shares), jensen_shannon(used, reference.word_shares)
-    nearest, texts = distances.sum(axis=1).argmin(axis=0), np.arange(count)
-    return distances[nearest, 0, texts], distances[nearest, 1, texts]
+    owners, places = words.owners[places >= 0], places[places >= 0]
+    nearest = np.full((2, count), np.inf)
+    for reference in references:
+        columns = positions_in(reference.common_words, common)[places]
+        uses = histograms(owners[columns >= 0], columns[columns >= 0], (count, len(reference.common_words)))
+        uses = np.column_stack([uses, words.counts - uses.sum(axis=1)])
+        distances = jensen_shannon(classes, reference.class_shares), jensen_shannon(uses, reference.word_shares)
+        nearest = np.where(sum(distances) < sum(nearest), distances, nearest)
+    return nearest
 
 
 def _fails_base(n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:

@@ -8,8 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyhouse.llm import quality_verdicts
-from tallyhouse.llm.quality_rules import drop_poor_quality, fit_references, jensen_shannon, assess_quality
+from tallyhouse.llm import quality_rules, quality_verdicts
+from tallyhouse.llm.quality_rules import assess_quality, drop_poor_quality, fit_references, jensen_shannon
 from tallyhouse.llm.steps import read_corpus
 from tallyhouse.llm.texts import CLASSES, character_class
 from tests.comparing import plan_of, rows_of
@@ -65,6 +65,22 @@ def test_references_count_all_sound_texts_of_each_language_that_has_enough(refer
     )
 
 
+def test_the_smallest_of_hundreds_of_languages_is_judged_by_its_own_reference(spark, monkeypatch):
+    def dialect(number: int, seed: int, count: int) -> str:
+        ending = "".join(chr(ord("a") + int(digit)) for digit in f"{number:03}")
+        return " ".join(word + ending for word in prose(seed, count))
+
+    corpus = documents(spark, [(number, dialect(number, number, 600 + number), f"x{number}") for number in range(300)])
+    many = fit_references(corpus, common_words=len(COMMON_WORDS), min_language_words=600)
+    docs = documents(spark, [(1, dialect(0, 999, 300), "x0"), (2, dialect(0, 999, 300).upper(), "x0")])
+    assert len(many) == 300
+    assert rows_of(assess_quality(docs, many).select("doc_id", "kept")) == [(1, True), (2, False)]
+
+    monkeypatch.setattr(quality_rules, "MAX_REFERENCE_WORDS", 1000)
+    with pytest.raises(ValueError, match="300 languages"):
+        fit_references(corpus, min_language_words=600)
+
+
 def test_junk_goes_and_guards_keep_what_cannot_be_assessed(spark, references):
     words = prose(77, 300)
     shouted = "!! ".join(words).upper()
