@@ -15,15 +15,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, portions, ranges, struct_array
-from tallyhouse.llm.steps import DOC_ID, DOCUMENT_KEY, TEXT_HASH, drop_documents, read_corpus, store
+from tallyhouse.llm.steps import DOC_ID, DOCUMENT_KEY, TEXT_HASH, read_corpus, store
 from tallyhouse.llm.texts import DIGIT, IDEOGRAPH, TEXT, Spans, Texts, from_text, text_slices
 from tallyhouse.operators.joins import lookup
 
+ERROR_RATE = 0.2
+MIN_WORDS = 8
+BLOCK_BYTES = 16 << 20
+
 # An item's share of a block: its text, and this many bytes for its entry in the index.
 _ITEM_BYTES = 64
 
@@ -121,7 +125,11 @@ class PieceIndex:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_words: int = 8, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each document key with each ``item_id`` that occurs in its text, and the smallest ``distance`` in words.
 
@@ -133,22 +141,11 @@ def find_leaks(
     null. Repeated rows and items count once, and items with equal texts are each reported. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("the error rate must be at least 0 and below 1")
-    spark = docs.sparkSession
-    distinct = store(items.selectExpr("item_id", f"{TEXT} AS text").distinct())
-    total = distinct.selectExpr(f"coalesce(sum(octet_length(text) + {_ITEM_BYTES}), 0)").first()[0]
-    blocks, id_type = math.ceil(total / block_bytes), dict(distinct.dtypes)["item_id"]
-    leaks = [docs.selectExpr(DOC_ID, TEXT_HASH, f"cast(NULL AS {id_type}) AS item_id", "0 AS distance").where("false")]
-    for number in range(blocks):
-        block = distinct.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow()
-        if block.num_rows:
-            shared = spark.sparkContext.broadcast(PieceIndex(block, error_rate, min_words))
-            returns = f"array<struct<item_id: {id_type}, distance: int>>"
-            found = from_text(spark, lambda texts, index=shared: index.value.search(texts), returns)
-            searched = docs.select(*map(F.expr, (DOC_ID, TEXT_HASH)), found.alias("found"))
-            leaks.append(store(searched.selectExpr(*DOCUMENT_KEY, "inline(found)")))
-            shared.destroy()
+    no_item = f"cast(NULL AS {_id_type(items)}) AS item_id"
+    leaks = [docs.selectExpr(DOC_ID, TEXT_HASH, no_item, "0 AS distance").where("false")]
+    for found in _searches(items, error_rate, min_words, block_bytes):
+        searched = docs.select(*map(F.expr, (DOC_ID, TEXT_HASH)), found.alias("found"))
+        leaks.append(store(searched.selectExpr(*DOCUMENT_KEY, "inline(found)")))
     return reduce(DataFrame.union, leaks).groupBy(*DOCUMENT_KEY, "item_id").agg(*named(distance="min(distance)"))
 
 
@@ -166,16 +163,43 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> Da
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds no item, with all their columns."""
-    return drop_documents(docs, find_leaks(docs, items, **options))
+    """The rows in which :func:`find_leaks` finds no item, with all their columns.
+
+    Each row is judged where it is read, so nothing is joined or shuffled, however many rows go. If the items need
+    several blocks, what one block leaves is stored for the next.
+    """
+    for earlier_blocks, found in enumerate(_searches(items, **options)):
+        docs = (store(docs) if earlier_blocks else docs).where(F.size(found) == 0)
+    return docs
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, error_rate: float = 0.2) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str, error_rate: float = ERROR_RATE) -> DataFrame:
     """For each document, the benchmark items that it contains, up to the given share of edited words."""
     docs, items = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return flag_contaminated(docs, items, error_rate=error_rate)
 
 
+def _searches(
+    items: DataFrame, error_rate: float = ERROR_RATE, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES
+) -> Iterator[Column]:
+    """For one block of items after the other, a column that lists those which the column ``text`` contains."""
+    if not 0 <= error_rate < 1:
+        raise ValueError("the error rate must be at least 0 and below 1")
+    spark, returns = items.sparkSession, f"array<struct<item_id: {_id_type(items)}, distance: int>>"
+    distinct = store(items.selectExpr("item_id", f"{TEXT} AS text").distinct())
+    total = distinct.selectExpr(f"coalesce(sum(octet_length(text) + {_ITEM_BYTES}), 0)").first()[0]
+    blocks = math.ceil(total / block_bytes)
+    for number in range(blocks):
+        block = distinct.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow()
+        if block.num_rows:
+            shared = spark.sparkContext.broadcast(PieceIndex(block, error_rate, min_words))
+            yield from_text(spark, lambda texts, index=shared: index.value.search(texts), returns)
+
+
+def _id_type(items: DataFrame) -> str:
+    return items.select("item_id").dtypes[0][1]
+
+
 def _words(texts: Texts) -> Spans:
     folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts.strings.to_pylist()]
     texts = Texts(pa.array(folded, pa.large_string()))

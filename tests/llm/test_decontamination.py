@@ -7,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import benchmark_contamination, steps
+from tallyhouse.llm import benchmark_contamination
 from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, myers_distance
 from tallyhouse.llm.steps import read_corpus
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, text_of, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -90,11 +90,11 @@ def test_odd_rows_and_items_and_changes_of_case_and_punctuation(odd_tables):
     ]
 
 
-@pytest.mark.parametrize("broadcast_rows", [steps.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
-def test_only_contaminated_rows_are_dropped_even_under_a_shared_id(odd_tables, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(steps, "BROADCAST_ROWS", broadcast_rows)
-    kept = drop_contaminated(*odd_tables)
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300], ids=["one block", "several blocks"])
+def test_only_contaminated_rows_are_dropped_even_under_a_shared_id(odd_tables, block_bytes):
+    kept = drop_contaminated(*odd_tables, block_bytes=block_bytes)
     assert kept.dtypes == odd_tables[0].dtypes
+    assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
     assert [doc_id for (doc_id,) in rows_of(kept.select("doc_id"))] == [None, 2, 5, *range(100, 100 + len(ODD_TEXTS))]
 
 
@@ -112,6 +112,5 @@ def test_the_job_flags_the_sample_documents_that_quote_an_item(spark, sample_dir
 
     items = plain("benchmark")
     quoting = [(doc_id,) for doc_id, text in plain("documents") if any(item in text for _, item in items)]
-    assert rows_of(
-        benchmark_contamination(spark, sample_dir).where("distance = 0").select("doc_id")
-    ) == sorted(quoting) != []
+    verbatim = benchmark_contamination(spark, sample_dir).where("distance = 0")
+    assert rows_of(verbatim.select("doc_id")) == sorted(quoting) != []
