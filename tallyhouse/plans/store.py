@@ -175,6 +175,8 @@ class Store:
         if folders and commit.partitioning:
             reader = reader.option("basePath", data.path)
         rows = reader.parquet(*((data / folder).path for folder in folders))
+        if not commit.partitioning:
+            return rows
         # This condition always holds. From it and a filter on one day or key, Spark derives the folder to read.
         for partition in set(rows.columns) - {*schema.names, "write"}:
             rows = rows.where(f"{partition} <=> {commit.partitioning}")

@@ -104,6 +104,12 @@ def test_a_range_of_days_lists_only_its_folders_and_rows_without_a_date_are_kept
     assert store.write("undated", rows.where("day IS NULL"), by_date("day")).count() == 1
 
 
+def test_a_table_without_a_layout_may_have_any_column_names(spark, store):
+    rows = frame(spark, "`odd.name` int, write string", [(1, "x")])
+    store.write("table", rows)
+    assert store.read("table").collect() == rows.collect()
+
+
 def test_an_upsert_reads_and_writes_only_the_partitions_it_touches(spark, store):
     layout, seen = by_day("day"), []
     upsert(store, "table", days(spark, "a", 1, 2), layout, lambda rows: rows)
