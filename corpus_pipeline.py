@@ -4,14 +4,20 @@ Every stage takes the session, the documents that the stage before it kept, and
 return rows of their input, with all its columns, whatever these are called. An empty table passes through them all.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.mixing import mix_sources, repetition_rates
 from tallyhouse.llm.quality_rules import drop_poor_quality, fit_references
-from tallyhouse.llm.steps import read_corpus, store
+from tallyhouse.llm.steps import STEP_SETTINGS, CorpusTables, read_corpus, store
 from tallyhouse.llm.training_order import describe_slots, write_training_set
+from tallyhouse.plans.stages import Stage, refresh
+from tallyhouse.plans.store import Store
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.folders import scratch_dir
 
 
@@ -51,15 +57,28 @@ STAGES = [
     ("token_shards", write_token_shards),
 ]
 
+# The tables that a stage reads from the data folder, besides the documents that it is given.
+FURTHER_TABLES = {"decontamination": ("benchmark",)}
+
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, and return one row per slot of the training set.
 
-    Each stage's result is written as Parquet to the shared scratch folder, and the next stage reads it from there.
-    The shards go to ``output_dir``, or to that scratch folder too.
+    Each stage's documents are written as Parquet to ``work_dir``, and the next stage reads them from there. The
+    shards go to ``output_dir``, which must be new. Either defaults to a new folder in the shared scratch space.
+
+    A run with the same ``work_dir`` starts at the first stage that is unfinished or whose tables have changed.
+    A new benchmark thus costs no second search for duplicates. After changing a stage's code, take a new folder.
     """
-    docs = read_corpus(spark, sf_dir)
     *filters, (_, write) = STAGES
-    for _, stage in filters:
-        docs = store(stage(spark, docs, sf_dir))
+    stages, previous = [], "documents"
+    for name, stage in filters:
+        stages.append(Stage(name, partial(_apply, stage, sf_dir), (previous, *FURTHER_TABLES.get(name, ()))))
+        previous = name
+    with changed_settings(spark, STEP_SETTINGS):
+        docs = refresh(stages, CorpusTables(spark, sf_dir), Store(spark, work_dir))[previous].rows
     return store(write(spark, docs, sf_dir, output_dir))
+
+
+def _apply(stage: Callable[..., DataFrame], sf_dir: str, docs: DataFrame, *further_tables: DataFrame) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)

@@ -30,6 +30,13 @@ STEP_SETTINGS = {
 _BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
+class CorpusTables(Tables):
+    """The tables of a corpus. Unlike those of the reports, they may have any further columns."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the library, and make the session's batches for Python small, unless their size has been chosen."""
     ship_library(spark)
@@ -39,7 +46,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the corpus tables, with all its columns."""
-    return spark.read.parquet(Tables(spark, data_dir).path(table))
+    return CorpusTables(spark, data_dir)[table]
 
 
 def digest(expression: str) -> str:

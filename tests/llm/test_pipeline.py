@@ -2,6 +2,7 @@
 
 import runpy
 import sys
+from functools import partial
 
 import pytest
 
@@ -22,12 +23,14 @@ LEAKS = [(600, f"{text_of(600, 120)} {edited(prose(700, 30), [4, 20])}")]
 
 def write_corpus(spark, folder, rows: list[tuple]) -> str:
     with_clashing_columns(documents(spark, rows)).write.parquet(str(folder / "documents.parquet"))
-    frame(
-        spark, "item_id bigint, text string", [(1, text_of(700, 30))]
-    ).write.parquet(str(folder / "benchmark.parquet"))
+    add_benchmark_item(spark, folder, text_of(700, 30))
     return str(folder)
 
 
+def add_benchmark_item(spark, folder, text: str) -> None:
+    frame(spark, "item_id bigint, text string", [(1, text)]).write.parquet(str(folder / "benchmark.parquet"), "append")
+
+
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), CLEAN + JUNK + COPIES + LEAKS)
@@ -50,6 +53,30 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_run_does_the_same(spa
     assert TrainingSet(spark, str(tmp_path)).layout.n_sequences == slots.count()
 
 
+def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_whose_tables_changed(spark, tmp_path, monkeypatch):
+    data_dir, names = write_corpus(spark, tmp_path, CLEAN[:3]), [name for name, _ in corpus_pipeline.STAGES]
+
+    def stages_run(failing: str | None = None) -> list[str]:
+        started = []
+
+        def stage(name, _spark, docs, *_folders):
+            started.append(name)
+            if name == failing:
+                raise InterruptedError
+            return docs
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in names])
+        assert corpus_pipeline.run(spark, data_dir, work_dir=str(tmp_path / "work")).count() == 3
+        return started
+
+    with pytest.raises(InterruptedError):
+        stages_run(failing="near_duplicates")
+    assert stages_run() == names[1:]
+    assert stages_run() == ["token_shards"]
+    add_benchmark_item(spark, tmp_path, text_of(701, 30))
+    assert stages_run() == ["decontamination", "source_mixing", "token_shards"]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))) == []
 
