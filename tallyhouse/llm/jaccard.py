@@ -55,17 +55,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A text is named by its smallest id. The result grows with the square of a group of near copies, which
     :func:`similarity_groups` avoids. Odd rows are read as they are there.
     """
-    profiles = _profiles(docs, similarity)
-    sets = _suspect_sets(docs, profiles, similarity)
-    links = all_links(sets, store(_rare_prefixes(sets.selectExpr("*", "node AS label"), similarity)), similarity)
-    names = profiles.groupBy("key").agg(*named(doc_id="min(doc_id)")).join(sets.select("key", "node"), "key")
-    for side in ("a", "b"):
-        links = spread_join(links, names.selectExpr(f"node AS {side}", f"doc_id AS id_{side}"), [side])
-    return links.selectExpr("*", "array_sort(array(id_a, id_b)) AS ids").selectExpr(
+    links = _text_links(docs, _profiles(docs, similarity), similarity)
+    return links.selectExpr("*", "array_sort(array(text_a.text_id, text_b.text_id)) AS ids").selectExpr(
         "ids[0] AS doc_id", "ids[1] AS other_id", "overlap", "overlap / total AS jaccard"
     )
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per document: ``doc_id``, the ``text_id`` by which :func:`similar_pairs` names its text, and ``n_links``.
+
+    ``n_links`` counts the other rows that it is linked with, exact copies included. Copies are counted, not
+    paired. Odd rows are read as in :func:`similarity_groups`, and a text without words has no ``text_id``.
+    """
+    profiles = _profiles(docs, similarity)
+    ends = "array(struct(text_a.key AS key, text_b.n_rows AS n), struct(text_b.key AS key, text_a.n_rows AS n))"
+    partners = _text_links(docs, profiles, similarity).selectExpr(f"inline({ends})").groupBy("key").agg(
+        *named(n_partners="sum(n)")
+    )
+    texts = _distinct_texts(profiles).join(partners, "key", "left")
+    return lookup(profiles, texts, ["key"]).selectExpr(
+        "doc_id", "text_id", "coalesce(n_rows - 1, 0) + coalesce(n_partners, 0) AS n_links"
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each of the :func:`similarity_groups`, with all its columns.
 
@@ -106,6 +118,22 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(members, firsts, ["root_key"])
 
 
+def _text_links(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every two similar :func:`_distinct_texts` as ``text_a`` and ``text_b``, with ``overlap`` and ``total``."""
+    sets = _suspect_sets(docs, profiles, similarity)
+    links = all_links(sets, store(_rare_prefixes(sets.selectExpr("*", "node AS label"), similarity)), similarity)
+    texts = _distinct_texts(profiles).join(sets.select("key", "node"), "key")
+    for side in ("a", "b"):
+        named_side = texts.selectExpr(f"node AS {side}", f"struct(key, text_id, n_rows) AS text_{side}")
+        links = spread_join(links, named_side, [side])
+    return links
+
+
+def _distinct_texts(profiles: DataFrame) -> DataFrame:
+    """Per ``key`` of a text with words: its smallest id and its number of rows."""
+    return profiles.where("n_shingles > 0").groupBy("key").agg(*named(text_id="min(doc_id)", n_rows="count(*)"))
+
+
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its document key, the ``key`` of its text, ``n_shingles`` and ``probes``."""
     profile = from_text(docs.sparkSession, partial(_profile, similarity), "n_shingles bigint, probes array<bigint>")

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.llm import jaccard, near_duplicate_groups, steps, tiles
-from tallyhouse.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
+from tallyhouse.llm.jaccard import drop_near_duplicates, link_counts, similar_pairs, similarity_groups
 from tallyhouse.llm.tiles import Similarity
 from tests.comparing import assert_matches_sql, assert_same_rows, in_order, rows_of
 from tests.llm.samples import ODD_TEXTS, components_of, documents, edited, prose, text_of, with_clashing_columns
@@ -73,6 +73,16 @@ def test_every_link_between_different_texts_is_listed(spark, monkeypatch):
     assert_same_rows(rows_of(similar_pairs(documents(spark, enumerate(texts + texts[20:30])))), expected)
 
 
+def test_link_counts_are_those_of_all_pairs_of_rows(spark):
+    rows = families()
+    rows += [*rows[20:30], *((2000 + copy, rows[40][1]) for copy in range(5)), (None, rows[41][1])]
+    sets = [shingles_of(text, 5) for _, text in rows]
+    links = Counter(end for link in links_of(sets, 80) for end in link)
+    names = {text: doc_id for doc_id, text in sorted(rows[:-1], key=lambda row: -row[0])}
+    expected = [(doc_id, names[text] if sets[at] else None, links[at]) for at, (doc_id, text) in enumerate(rows)]
+    assert rows_of(link_counts(with_clashing_columns(documents(spark, rows)))) == in_order(expected)
+
+
 def test_a_crowd_of_near_copies_takes_a_few_intersections_each_not_one_per_pair(spark, monkeypatch):
     verify, counts = tiles._verified, []
     monkeypatch.setattr(tiles, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
@@ -100,7 +110,9 @@ def test_null_and_repeated_ids_get_a_row_each(odd_rows):
     }
 
 
-def test_exactly_one_row_of_each_group_stays_with_all_its_columns(odd_rows):
+@pytest.mark.parametrize("broadcast_rows", [steps.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
+def test_exactly_one_row_of_each_group_stays_with_all_its_columns(odd_rows, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(steps, "BROADCAST_ROWS", broadcast_rows)
     docs = with_clashing_columns(odd_rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
