@@ -12,7 +12,6 @@ file of records of equal size, so a trainer reads straight through it and resume
 import hashlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.arrays import mix, offsets_of, owners_of, portions, ranges
+from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
 from tallyhouse.llm.pre_tokens import encode_texts
 from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, prepare_workers, read_corpus, sort_by_hash
+from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, read_corpus, sort_by_hash
 from tallyhouse.llm.texts import TEXT, sliced
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.session import changed_settings, shuffle_tasks
@@ -34,8 +33,6 @@ _FEISTEL_STEPS = 8
 
 # A long document's ids travel in rows of this many.
 _ROW_TOKENS = 1 << 15
-# Records that are read back leave Python in batches of this size.
-_READ_BYTES = 1 << 20
 
 # Shards are written in this many jobs, so that only that part of the tokens is in a shuffle at any time.
 _WAVES = 4
@@ -89,12 +86,17 @@ class TrainingSet:
 
     def records(self) -> DataFrame:
         """Per ``slot``: the ``path`` of its shard, and its ``tokens`` as the bytes that are stored there."""
-        spark = self.folder.spark
-        if not self.layout.n_shards:
+        spark, layout = self.folder.spark, self.layout
+        if not layout.n_shards:
             return spark.createDataFrame([], _RECORDS)
-        prepare_workers(spark)
         files = spark.read.format("binaryFile").load((self.folder / "shards").path)
-        return files.select("shard", "path", "content").mapInArrow(partial(_split_files, self.layout), _RECORDS)
+        # Spark would copy a binary column for every record. It does not copy the variable of a lambda.
+        records = f"""flatten(transform(array(content), file -> transform(
+            sequence(1, length(file), {layout.stride}),
+            first_byte -> substring(file, first_byte, {layout.sequence_length * layout.token_bytes}))))"""
+        return files.selectExpr("shard", "path", f"posexplode({records}) AS (place, tokens)").selectExpr(
+            f"bigint(shard) * {layout.shard_sequences} + place AS slot", "path", "tokens"
+        )
 
     def batches(self, first_slot: int = 0, size: int = 256) -> Iterator[np.ndarray]:
         """For a trainer: matrices of up to ``size`` sequences, from any slot on. Earlier slots are not read."""
@@ -264,13 +266,3 @@ def _write_shards(pieces: DataFrame, layout: Layout, shards: range, folder: Loca
     )
     writer = records.sortWithinPartitions("shard", "slot").select("shard", "record").write.partitionBy("shard")
     writer.mode("append").option("maxRecordsPerFile", 0).text(folder.path, compression="none", lineSep="\0" * width)
-
-
-def _split_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, path, content in zip(*batch.columns):
-            sequences = layout.sequences_in(content.as_buffer())
-            slots = shard.as_py() * layout.shard_sequences + np.arange(len(sequences))
-            for some in portions(np.full(len(slots), layout.stride), _READ_BYTES):
-                tokens = pa.array([ids.tobytes() for ids in sequences[some]], pa.binary())
-                yield pa.record_batch({"slot": slots[some], "path": pa.repeat(path, len(tokens)), "tokens": tokens})
