@@ -5,8 +5,9 @@ frequent pre-tokens, and then in a cache that each worker keeps from task to tas
 only save time: the counts are the same whatever they hold.
 """
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.pre_tokens import HashTable, distinct_among, split_pre_tokens, strings_of
-from tallyhouse.llm.steps import DOC_ID, prepare_workers, read_corpus
+from tallyhouse.llm.steps import DOC_ID, prepare_workers, read_corpus, store
 from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text, sliced
 from tallyhouse.llm.vocabulary import Vocabulary
 
@@ -26,26 +27,29 @@ FREQUENT_PRE_TOKENS = 1 << 16
 _TABLE_BITS = 18
 _CACHE_BITS = 21
 
-# All tasks together report at most this many frequent pre-tokens, of at most this many bytes.
-_REPORTED = 1 << 20
-_REPORTED_BYTES = 32
-# The slices of text that are counted before a task trims its tally.
-_SLICES_PER_TALLY = 24
+_TALLY = "pre_token string, n bigint"
+# Longer pre-tokens are left to the workers' caches, which bounds the bytes of a tally.
+_TALLIED_BYTES = 32
+# The tallies that a task adds up before it trims the sum.
+_TALLIES_AT_ONCE = 24
+# The rows of stored tallies that one task merges.
+_ROWS_PER_MERGE = 64 * FREQUENT_PRE_TOKENS
 
 
 def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary) -> HashTable:
     """The table of the pre-tokens that are frequent in all of ``docs``. It suits any corpus of the same kind.
 
-    Each core keeps a bounded tally while it reads its share of the texts, and reports the head of that tally.
+    Each task keeps a bounded tally of its texts and stores the head of it. The heads are then merged as a tree,
+    without a shuffle, until one is left. No task's work grows with the corpus.
     """
     spark, table = docs.sparkSession, HashTable(_TABLE_BITS)
     if not vocabulary.encoder().respects_word_ends:
         return table
     prepare_workers(spark)
-    tasks = spark.sparkContext.defaultParallelism
-    report = partial(_report_frequent, min(FREQUENT_PRE_TOKENS, _REPORTED // tasks))
-    reports = docs.selectExpr(f"{TEXT} AS text").coalesce(tasks).mapInArrow(report, "pre_token string, n bigint")
-    frequent = Texts(_most_frequent([reports.toArrow()], FREQUENT_PRE_TOKENS)["pre_token"].combine_chunks())
+    heads = store(docs.selectExpr(f"{TEXT} AS text").mapInArrow(_tally_texts, _TALLY))
+    while (rows := heads.count()) > FREQUENT_PRE_TOKENS:
+        heads = store(heads.coalesce(math.ceil(rows / _ROWS_PER_MERGE)).mapInArrow(_merge_heads, _TALLY))
+    frequent = Texts(heads.toArrow().sort_by([("n", "descending")])["pre_token"].combine_chunks())
     hashes = Spans(frequent, frequent.offsets[:-1], frequent.offsets[1:]).hashes
     table.put(hashes, vocabulary.encoder().encode_flat(frequent.strings)[0])
     return table
@@ -98,17 +102,25 @@ def _worker_cache(vocabulary: Vocabulary) -> HashTable:
     return HashTable(_CACHE_BITS)
 
 
-def _report_frequent(quota: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _head_of_sum(_recurring(texts) for _, texts in sliced(batches))
+
+
+def _merge_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _head_of_sum(map(pa.table, batches))
+
+
+def _head_of_sum(tallies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     so_far = []
-    for tallies in batched((_recurring(texts) for _, texts in sliced(batches)), _SLICES_PER_TALLY):
-        so_far = [_most_frequent([*so_far, *tallies], 2 * FREQUENT_PRE_TOKENS)]
+    for some in batched(tallies, _TALLIES_AT_ONCE):
+        so_far = [_most_frequent([*so_far, *some], 2 * FREQUENT_PRE_TOKENS)]
     for tally in so_far:
-        yield from tally.slice(0, quota).to_batches()
+        yield from tally.slice(0, FREQUENT_PRE_TOKENS).to_batches()
 
 
 def _recurring(texts: Texts) -> pa.Table:
     strings, counts = strings_of(split_pre_tokens(texts)).value_counts().flatten()
-    recurs = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(strings), _REPORTED_BYTES))
+    recurs = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(strings), _TALLIED_BYTES))
     return pa.table({"pre_token": strings.cast(pa.string()), "n": counts}).filter(recurs)
 
 

@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import document_token_counts
+from tallyhouse.llm import document_token_counts, token_counts
 from tallyhouse.llm.pre_tokens import HashTable, encode_texts
 from tallyhouse.llm.steps import read_corpus
 from tallyhouse.llm.texts import Texts
@@ -21,17 +21,7 @@ from tests.llm.samples import ODD_TEXTS, documents, text_of, with_clashing_colum
 
 PIECES = (
     *" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2028\u3000\u200b",
-    " ",
-    " ",
-    "the",
-    "The",
-    "'s",
-    "'",
-    "ll",
-    "12",
-    "é",
-    "\u0301",
-    "Σ",
+    " ", " ", "the", "The", "'s", "'", "ll", "12", "é", "\u0301", "Σ",
     "İ", "ß", "日本", "😀", "...", "<|endoftext|>", "<|", "|>", "<|ENDOFTEXT|>", "\x00",
 )
 
@@ -74,13 +64,23 @@ def test_the_broadcast_table_holds_frequent_pre_tokens_and_is_asked_first(spark)
     hashes = Texts(pa.array([" the", " cat,", " end"])).lines().hashes
     table = frequent_lengths(docs, vocabulary)
     assert table.get(hashes).tolist() == [1, 2, -1]
-    assert rows_of(count_tokens(docs, vocabulary, table)) == rows_of(
-        count_tokens(docs, vocabulary, HashTable(1))
-    ) == [(1, 29, 9)]
+    for frequent in (table, HashTable(1)):
+        assert rows_of(count_tokens(docs, vocabulary, frequent)) == [(1, 29, 9)]
     table.put(hashes[:1], np.array([100]))
     assert rows_of(count_tokens(docs, vocabulary, table)) == [(1, 29, 306)]
 
 
+def test_the_heads_of_many_tasks_merge_into_the_most_frequent_of_all(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_ROWS_PER_MERGE", 2 * token_counts.FREQUENT_PRE_TOKENS)
+    # In each text, the shared word is rarer than any of the text's own.
+    texts = ["".join(f" w{text}x{word}" * 3 for word in range(30_000)) + " the" * 2 for text in range(8)]
+    table = frequent_lengths(documents(spark, enumerate(texts)).repartition(8), Vocabulary.read("word_bpe_49k.json"))
+    pre_tokens = [" the", *(f" w{text}x{word}" for text in range(8) for word in range(30_000))]
+    lengths = table.get(Texts(pa.array(pre_tokens)).lines().hashes)
+    assert lengths[0] == 1
+    assert 50_000 < np.count_nonzero(lengths > 0) <= token_counts.FREQUENT_PRE_TOKENS
+
+
 def test_a_full_table_forgets_but_never_gives_a_wrong_length():
     hashes, table = np.random.default_rng(0).integers(0, 2**64, 500, np.uint64), HashTable(4)
     table.put(hashes, np.arange(500))
