@@ -72,6 +72,18 @@ def list_array(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArra
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def string_array(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
+    """An Arrow column of the texts that lie between these offsets of UTF-8 bytes."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def joined(parts: pa.LargeBinaryArray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The parts between each two offsets as one value, without copying them."""
+    _, borders, data = parts.buffers()
+    ends = np.frombuffer(borders, np.int64)[parts.offset + offsets]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), data])
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

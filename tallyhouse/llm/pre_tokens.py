@@ -59,9 +59,13 @@ def distinct_among(pre_tokens: Spans, places: np.ndarray) -> tuple[np.ndarray, p
 
 
 def encode_texts(vocabulary: Vocabulary, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each text's ids, and all ids end to end. Only what this worker's cache lacks is encoded."""
+    """The number of each text's ids, and all ids end to end."""
+    return encode_pre_tokens(vocabulary, split_pre_tokens(texts, vocabulary.encoder().respects_word_ends))
+
+
+def encode_pre_tokens(vocabulary: Vocabulary, pre_tokens: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`encode_texts` for texts that are cut already. Only what this worker's cache lacks is encoded."""
     encoder, cache = vocabulary.encoder(), _id_cache(vocabulary)
-    pre_tokens = split_pre_tokens(texts, encoder.respects_word_ends)
     known = cache.get(pre_tokens.hashes)
     missed = np.flatnonzero(known[:, 0] == 0)
     hashes, strings, which = distinct_among(pre_tokens, missed)
