@@ -2,7 +2,8 @@
 
 An item that may be off by k words is split into k + 1 pieces. An occurrence with at most k edits leaves one piece
 whole, so exact hits of the pieces show every place worth a look. There, the edit distance is computed with the
-bit-parallel algorithm of Myers (1999). No occurrence within the budget is missed, and no text is shuffled.
+bit-parallel algorithm of Myers (1999), once for each run of overlapping places. No occurrence within the budget is
+missed, and no text is shuffled.
 
 Texts are compared as words, which are runs of letters and digits, after NFKC and case folding. Punctuation and
 layout thus play no part. Each Chinese or Japanese character is a word.
@@ -25,7 +26,6 @@ from tallyhouse.llm.texts import DIGIT, IDEOGRAPH, TEXT, Spans, Texts, from_text
 from tallyhouse.operators.joins import lookup
 
 ERROR_RATE = 0.2
-MIN_WORDS = 8
 BLOCK_BYTES = 16 << 20
 
 # An item's share of a block: its text, and this many bytes for its entry in the index.
@@ -35,6 +35,8 @@ _SIEVE_BITS = 22
 _WORD_FILTER_BITS = 512
 _WORDS_AT_ONCE = 1 << 20
 
+_STRONGEST = {"distance": "min(distance)", "item_words": "max(item_words)"}
+
 
 def myers_distance(pattern: Sequence, text: Sequence) -> int:
     """The fewest insertions, deletions and substitutions that turn the pattern into some stretch of the text."""
@@ -91,18 +93,19 @@ class PieceIndex:
                 if (distance := myers_distance(pattern.tolist(), words.hashes[start:end].tolist())) < best:
                     found[text, item] = distance
         owners, items, distances = np.array([(*pair, found[pair]) for pair in sorted(found)], int).reshape(-1, 3).T
-        leaks = struct_array(item_id=self.ids.take(items), distance=distances.astype(np.int32))
+        distances, lengths = distances.astype(np.int32), self.counts[items].astype(np.int32)
+        leaks = struct_array(item_id=self.ids.take(items), distance=distances, item_words=lengths)
         return list_array(np.bincount(owners, minlength=len(texts)), leaks)
 
     def _likely_stretches(self, words: Spans) -> Iterator[list[int]]:
-        """Text, item and word range around each hit, if enough of the range's words are the item's."""
+        """Text, item and word range around each run of hits, if enough of the range's words are the item's."""
         for places, pieces in self._hits(words):
             texts, items = words.owners[places], self.piece_items[pieces]
             lengths, budgets, begins = self.counts[items], self.budgets[items], places - self.piece_places[pieces]
             starts = np.maximum(begins - budgets, words.offsets[texts])
             ends = np.minimum(begins + lengths + budgets, words.offsets[texts + 1])
             telling = (lengths >= self.min_words) | (lengths == words.counts[texts])
-            stretches = np.unique(np.column_stack([texts, items, starts, ends])[telling], axis=0)
+            stretches = _merged(np.column_stack([texts, items, starts, ends])[telling], len(words))
             for some in portions(stretches[:, 3] - stretches[:, 2], _WORDS_AT_ONCE):
                 yield from stretches[some][self._has_enough_words(words, *stretches[some].T[1:])].tolist()
 
@@ -128,37 +131,37 @@ def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = ERROR_RATE,
-    min_words: int = MIN_WORDS,
+    min_words: int = 1,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Each document key with each ``item_id`` that occurs in its text, and the smallest ``distance`` in words.
+    """Each document key with each ``item_id`` in its text, the smallest ``distance`` in words, and ``item_words``.
 
-    An item of n words may be off by ``floor(n * error_rate)`` edits. One with fewer than ``min_words`` would be
-    found everywhere by chance, so it only matches a document that consists of just these words. Items are
-    broadcast in blocks of about ``block_bytes``, and the documents are read once per block.
+    An item of n words may be off by ``floor(n * error_rate)`` edits. Every item is searched for, however short. If
+    short ones would be found by chance, raise ``min_words``: an item with fewer then only matches a document of just
+    these words. Items are broadcast in blocks of about ``block_bytes``, and the documents are read once per block.
 
     A null or wordless text or item matches nothing, and long ones are searched whole. Null ids are reported as
     null. Repeated rows and items count once, and items with equal texts are each reported. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
     no_item = f"cast(NULL AS {_id_type(items)}) AS item_id"
-    leaks = [docs.selectExpr(DOC_ID, TEXT_HASH, no_item, "0 AS distance").where("false")]
+    leaks = [docs.selectExpr(DOC_ID, TEXT_HASH, no_item, "0 AS distance", "0 AS item_words").where("false")]
     for found in _searches(items, error_rate, min_words, block_bytes):
         searched = docs.select(*map(F.expr, (DOC_ID, TEXT_HASH)), found.alias("found"))
         leaks.append(store(searched.selectExpr(*DOCUMENT_KEY, "inline(found)")))
-    return reduce(DataFrame.union, leaks).groupBy(*DOCUMENT_KEY, "item_id").agg(*named(distance="min(distance)"))
+    return reduce(DataFrame.union, leaks).groupBy(*DOCUMENT_KEY, "item_id").agg(*named(**_STRONGEST))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` and their smallest ``distance`` (else null).
+    """Per row: ``doc_id``, ``contaminated``, the sorted ``item_ids``, their least ``distance`` and most ``item_words``.
 
-    Options and odd rows are as in :func:`find_leaks`.
+    The last two are null for a clean row. Options and odd rows are as in :func:`find_leaks`.
     """
     leaks = find_leaks(docs, items, **options).groupBy(*DOCUMENT_KEY).agg(
-        *named(item_ids="sort_array(collect_list(struct(item_id))).item_id", distance="min(distance)")
+        *named(item_ids="sort_array(collect_list(struct(item_id))).item_id", **_STRONGEST)
     )
     return lookup(docs.selectExpr(DOC_ID, TEXT_HASH), leaks, DOCUMENT_KEY, nulls_match=True).selectExpr(
-        "doc_id", "distance IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "distance"
+        "doc_id", "distance IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", *_STRONGEST
     )
 
 
@@ -180,12 +183,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, error_rate: floa
 
 
 def _searches(
-    items: DataFrame, error_rate: float = ERROR_RATE, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES
+    items: DataFrame, error_rate: float = ERROR_RATE, min_words: int = 1, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Column]:
     """For one block of items after the other, a column that lists those which the column ``text`` contains."""
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
-    spark, returns = items.sparkSession, f"array<struct<item_id: {_id_type(items)}, distance: int>>"
+    spark, returns = items.sparkSession, f"array<struct<item_id: {_id_type(items)}, distance: int, item_words: int>>"
     distinct = store(items.selectExpr("item_id", f"{TEXT} AS text").distinct())
     total = distinct.selectExpr(f"coalesce(sum(octet_length(text) + {_ITEM_BYTES}), 0)").first()[0]
     blocks = math.ceil(total / block_bytes)
@@ -194,6 +197,7 @@ def _searches(
         if block.num_rows:
             shared = spark.sparkContext.broadcast(PieceIndex(block, error_rate, min_words))
             yield from_text(spark, lambda texts, index=shared: index.value.search(texts), returns)
+            shared.unpersist()
 
 
 def _id_type(items: DataFrame) -> str:
@@ -207,6 +211,15 @@ def _words(texts: Texts) -> Spans:
     return texts.runs(texts.classes >= DIGIT, texts.first_bytes & (alone | np.roll(alone, 1)))
 
 
+def _merged(stretches: np.ndarray, n_words: int) -> np.ndarray:
+    """Rows of text, item, start and end, with the overlapping ones of an item as one."""
+    stretches = stretches[np.lexsort(stretches.T[[2, 1]])]
+    lift = stretches[:, 1] * n_words
+    reach = np.maximum.accumulate(np.append(0, lift + stretches[:, 3]))
+    firsts = np.flatnonzero(lift + stretches[:, 2] >= reach[:-1])
+    return np.column_stack([stretches[firsts, :3], np.maximum.reduceat(stretches[:, 3], firsts)])
+
+
 def _pieces(words: Spans, budgets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each item cut evenly into one piece more than its budget: their hashes, items, places and widths."""
     counts = np.where(words.counts > 0, budgets + 1, 0)

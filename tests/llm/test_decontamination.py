@@ -3,13 +3,15 @@
 import re
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import benchmark_contamination
-from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, myers_distance
+from tallyhouse.llm import benchmark_contamination, decontamination
+from tallyhouse.llm.decontamination import PieceIndex, drop_contaminated, find_leaks, flag_contaminated, myers_distance
 from tallyhouse.llm.steps import read_corpus
+from tallyhouse.llm.texts import Texts
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, text_of, with_clashing_columns
@@ -36,7 +38,7 @@ def test_the_bit_parallel_distance_is_that_of_the_table(pattern, text):
 @pytest.mark.parametrize(("error_rate", "block_bytes"), [(0.2, 1 << 20), (0.35, 500)])
 def test_exactly_the_occurrences_within_the_budget_are_found(spark, error_rate, block_bytes):
     dice, few_words = Random(7), [f"w{number}" for number in range(6)]
-    items = [dice.choices(few_words, k=length) for length in (8, 9, 10, 14, 15, 20, 31, 70)]
+    items = [dice.choices(few_words, k=length) for length in (1, 3, 5, 7, 8, 9, 10, 14, 15, 20, 31, 70)]
     texts = []
     for _ in range(120):
         words = list(dice.choice(items))
@@ -82,7 +84,7 @@ def odd_tables(spark):
 
 
 def test_odd_rows_and_items_and_changes_of_case_and_punctuation(odd_tables):
-    assert rows_of(flag_contaminated(*odd_tables)) == [
+    assert rows_of(flag_contaminated(*odd_tables, min_words=8).drop("item_words")) == [
         (None, False, [], None), (None, True, [None], 0), (1, True, [1, 2], 0),
         (2, False, [], None), (2, True, [1, 2], 4), (2, True, [1, 2], 4),
         (3, True, [3], 0), (4, True, [7], 0), (5, False, [], None),
@@ -90,9 +92,25 @@ def test_odd_rows_and_items_and_changes_of_case_and_punctuation(odd_tables):
     ]
 
 
+def test_a_short_item_is_searched_for_like_any_other(spark):
+    items = frame(spark, ITEMS, [(1, "What is the capital city of Australia?"), (2, "Canberra")])
+    docs = documents(spark, [(1, "Quiz: what is the capital city of Australia? Guess!"), (2, "in Canberra"), (3, "no")])
+    assert rows_of(flag_contaminated(docs, items)) == [
+        (1, True, [1], 0, 7), (2, True, [2], 0, 1), (3, False, [], None, None)
+    ]
+
+
+def test_a_text_that_is_all_hits_is_verified_once(monkeypatch):
+    lengths = []
+    monkeypatch.setattr(decontamination, "myers_distance", lambda _, text: lengths.append(len(text)) or 99)
+    index = PieceIndex(pa.table({"item_id": [1], "text": [text_of(1, 10) + " 0" * 10]}), 0.2, 1)
+    index.search(Texts(pa.array(["0 " * 50_000])))
+    assert lengths == [50_000]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300], ids=["one block", "several blocks"])
 def test_only_contaminated_rows_are_dropped_even_under_a_shared_id(odd_tables, block_bytes):
-    kept = drop_contaminated(*odd_tables, block_bytes=block_bytes)
+    kept = drop_contaminated(*odd_tables, min_words=8, block_bytes=block_bytes)
     assert kept.dtypes == odd_tables[0].dtypes
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
     assert [doc_id for (doc_id,) in rows_of(kept.select("doc_id"))] == [None, 2, 5, *range(100, 100 + len(ODD_TEXTS))]
