@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named, one_of
+from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import histograms, positions_in, salted, struct_array
 from tallyhouse.llm.steps import DOC_ID, prepare_workers, read_corpus, store
 from tallyhouse.llm.texts import CLASSES, TEXT, Spans, Texts, from_text, sliced
@@ -86,8 +86,9 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 def fit_references(docs: DataFrame, common_words: int = 32, min_language_words: int = 5000) -> list[Reference]:
     """Count the references, by the column ``lang``, over all texts that pass the base rules.
 
-    Every language with ``min_language_words`` gets a reference. There is room for some 16,000 of the default size,
-    twice as many as there are languages. Beyond that, ``lang`` holds something else, and a ``ValueError`` says so.
+    The largest language gets a reference, and so does every other with ``min_language_words``: a handful of texts
+    would only be held against themselves. There is room for some 16,000 references of the default size, twice as
+    many as there are languages. Beyond that, ``lang`` holds something else, and a ``ValueError`` says so.
     A trusted corpus gives stricter references than the one that is to be judged.
     """
     prepare_workers(docs.sparkSession)
@@ -97,7 +98,9 @@ def fit_references(docs: DataFrame, common_words: int = 32, min_language_words:
     # Spark keeps each task's best few per language before it shuffles for this rank.
     rank = "row_number() OVER (PARTITION BY language, is_word ORDER BY n DESC, term) AS rank"
     heads = store(counts.selectExpr("*", rank).where(f"rank <= {max(common_words, len(CLASSES) + 1)}"))
-    languages = heads.where(f"NOT is_word AND term = {len(CLASSES)} AND n >= {min_language_words}").select("language")
+    sizes = heads.where(f"NOT is_word AND term = {len(CLASSES)}")
+    (enough,) = sizes.selectExpr(f"least(max(n), {min_language_words})").first()
+    languages = sizes.where(f"n >= {enough}").select("language")
     if (count := languages.count()) * common_words > MAX_REFERENCE_WORDS:
         raise ValueError(f"the references of {count} languages are too large to broadcast; check the column lang")
 
@@ -122,9 +125,9 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Lim
     of them repeated. Otherwise a text is kept unless a distance from the nearest language exceeds its limit.
 
     A null text counts as empty and fails; without words or references, the distances are null. Long texts are
-    measured whole. A text whose ``lang`` has no reference cannot be judged by distance, and only the base rules
-    apply; one with a null ``lang`` is judged. Of equally near languages, the first counts. Every row is judged on
-    its own, so null and repeated ids and rows pass through. Other columns are ignored, and no rows give no rows.
+    measured whole. Every text is held against the nearest reference, whatever its ``lang`` says. Of equally near
+    languages, the first counts. Every row is judged on its own, so null and repeated ids and rows pass through.
+    Other columns are ignored, and no rows give no rows.
     """
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return _assessed(docs, DOC_ID, references, limits).select(
@@ -146,12 +149,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _assessed(docs: DataFrame, carried: str, references: Sequence[Reference], limits: Limits) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(references)
-    measured = docs.select(
-        F.expr(carried),
-        *named(comparable=f"lang IS NULL OR {one_of(_LANGUAGE, (known.language for known in references))}"),
-        from_text(spark, lambda texts: _measure(shared.value, texts), _MEASURES).alias("measures"),
-    )
-    diverges = f"comparable AND coalesce({limits.exceeded()}, false)"
+    measures = from_text(spark, lambda texts: _measure(shared.value, texts), _MEASURES)
+    measured = docs.select(F.expr(carried), measures.alias("measures"))
+    diverges = f"coalesce({limits.exceeded()}, false)"
     return measured.select("*", "measures.*").selectExpr("*", f"NOT (base_failed OR {diverges}) AS kept")
 
 

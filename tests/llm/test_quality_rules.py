@@ -12,7 +12,7 @@ from tallyhouse.llm import quality_rules, quality_verdicts
 from tallyhouse.llm.quality_rules import assess_quality, drop_poor_quality, fit_references, jensen_shannon
 from tallyhouse.llm.steps import read_corpus
 from tallyhouse.llm.texts import CLASSES, character_class
-from tests.comparing import plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.samples import COMMON_WORDS, ODD_TEXTS, documents, prose, text_of, with_clashing_columns
 
 ENGLISH = [text_of(seed, 300) for seed in range(30)]
@@ -86,11 +86,12 @@ def test_junk_goes_and_guards_keep_what_cannot_be_assessed(spark, references):
     shouted = "!! ".join(words).upper()
     kept = [
         (1, " ".join(words), "en"), (1, " ".join(words), "en"), (None, " ".join(words), None),
-        (2, OTHER_LANGUAGE[0], "en"), (3, shouted[:90], "en"), (4, shouted, "rare"),
+        (2, OTHER_LANGUAGE[0], "en"), (3, shouted[:90], "en"), (4, " ".join(words), "rare"),
     ]
     rejected = [
         (5, shouted, "en"), (6, shouted, None), (7, "### ".join(words), "en"), (8, None, "en"),
         (9, " ".join(word for word in words if word not in COMMON_WORDS), "en"),
+        *((10, shouted, code) for code in ("rare", "EN", "")),
     ]
     docs = with_clashing_columns(documents(spark, kept + rejected))
     result = drop_poor_quality(docs, references)
@@ -99,6 +100,40 @@ def test_junk_goes_and_guards_keep_what_cannot_be_assessed(spark, references):
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
 
 
+def test_a_corpus_too_small_for_any_language_is_held_against_its_largest(spark):
+    rows = [(n, text_of(n, 300), "en") for n in range(3)] + [(9, "#! ".join(prose(9, 99)), "xx")]
+    docs = documents(spark, rows)
+    assert rows_of(drop_poor_quality(docs, fit_references(docs)).select("doc_id")) == [(0,), (1,), (2,)]
+
+
+def test_distances_and_verdicts_are_those_of_plain_python(spark, references):
+    def distance(one: Counter, other: Counter) -> float:
+        shares = [(one[key] / one.total(), other[key] / other.total()) for key in one | other]
+        return math.sqrt(sum(own * math.log2(2 * own / sum(both)) for both in shares for own in both if own) / 2)
+
+    def judged(text: str) -> tuple:
+        distances = []
+        for language in (ENGLISH, OTHER_LANGUAGE):
+            common = dict(Counter(" ".join(language).split()).most_common(len(COMMON_WORDS)))
+            classes = (Counter(map(character_class, "".join(texts))) for texts in ([text], language))
+            words = (Counter(word * (word in common) for word in " ".join(own).split()) for own in ([text], language))
+            distances.append((distance(*classes), distance(*words)))
+        (by_class, by_word), (n_words, n_characters, *_, base_failed) = min(distances, key=sum), measures_of(text)
+        odd_classes = n_characters >= 150 and by_class**2 > 0.22**2 + 10 / n_characters
+        odd_words = n_words >= 25 and by_word**2 > 0.3**2 + 6 / n_words
+        return not (base_failed or odd_classes or odd_words), by_class, by_word
+
+    dice, spoilers = Random(8), (str.upper, "{}##".format, "q{}".format)
+    texts = [
+        " ".join(spoil(word) if dice.random() < share else word for word in prose(dice.randrange(99), length))
+        for spoil in spoilers for share in (0, 0.2, 0.4, 0.9) for length in (12, 30, 200)
+    ]
+    expected = [(doc_id, *judged(text)) for doc_id, text in enumerate(texts)]
+    result = assess_quality(documents(spark, enumerate(texts)), references)
+    assert_same_rows(rows_of(result.select("doc_id", "kept", "class_distance", "word_distance")), expected)
+    assert 5 < sum(kept for _, kept, *_ in expected) < len(texts) - 5
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     none = fit_references(documents(spark, []))
     judged = assess_quality(documents(spark, [(1, "#! ".join(prose(1, 99))), (2, "short")]), none)
