@@ -3,9 +3,9 @@
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from tallyhouse.parameters import choose
 
 # The split pattern that goes with byte-level rank files of about 50,000 tokens.
 _RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The pattern's engine runs out of stack on huge runs, so it is given at most this many characters at a time.
+# The library's pattern engine runs out of stack on huge runs. Longer texts are split alike by another engine.
 _RANK_CHARACTERS = 1 << 16
 
 _END_TOKENS = ("<|endoftext|>", "</s>")
@@ -93,22 +93,24 @@ def _from_json(vocabulary: Vocabulary) -> Encoder:
 
 
 def _from_ranks(vocabulary: Vocabulary) -> Encoder:
+    import regex
     import tiktoken
 
     lines = map(bytes.split, vocabulary.content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(vocabulary.name, pat_str=_RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.encode_ordinary(text)
-            if len(text) <= _RANK_CHARACTERS
-            else [token for part in _parts(text) for token in encoding.encode_ordinary(part)]
-            for text in texts
-        ]
+    @cache
+    def splitting_at(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(vocabulary.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_one(text: str) -> list[int]:
+        if len(text) <= _RANK_CHARACTERS:
+            return splitting_at(_RANK_PATTERN).encode_ordinary(text)
+        whole = splitting_at("(?s).+")
+        return [token for part in regex.findall(_RANK_PATTERN, text) for token in whole.encode_ordinary(part)]
 
     end_id = max(ranks.values()) + 1
-    return Encoder(encode, end_id + 1, end_id)
+    return Encoder(lambda texts: list(map(encode_one, texts)), end_id + 1, end_id)
 
 
 def _from_model(vocabulary: Vocabulary) -> Encoder:
@@ -119,14 +121,3 @@ def _from_model(vocabulary: Vocabulary) -> Encoder:
 
 
 _LOADERS = {".json": _from_json, ".tiktoken": _from_ranks, ".model": _from_model}
-
-
-def _parts(text: str) -> Iterator[str]:
-    """Cut a long text at word ends, which changes no token. A huge run without one is cut anywhere."""
-    start = 0
-    while len(text) - start > _RANK_CHARACTERS:
-        words = _UP_TO_LAST_WORD_END.match(text, start, start + _RANK_CHARACTERS)
-        end = words.end() if words else start + _RANK_CHARACTERS
-        yield text[start:end]
-        start = end
-    yield text[start:]

@@ -1,9 +1,11 @@
 """Binary training shards, by round trip through their files."""
 
+import base64
 import os
 import zlib
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
@@ -24,7 +26,9 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def tokenizer() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    loaded = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    loaded.encode_special_tokens = True
+    return loaded
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +77,9 @@ def test_the_files_decode_to_every_row_once_and_the_index_tells_where(written, t
         assert row.tokens_crc32 == zlib.crc32(records[slot, :-1]) and f"shard={row.shard}/" in row.path
         ids += row.doc_ids[int(is_open) :]
         is_open = records[slot, -2] != END
-    texts = [tokenizer.decode(part[:-1].tolist()) for part in np.split(stream, np.flatnonzero(stream == END)[:-1] + 1)]
+    parts = [part[:-1].tolist() for part in np.split(stream, np.flatnonzero(stream == END)[:-1] + 1)]
+    texts = tokenizer.decode_batch(parts)
+    assert parts == [tokenizer.encode(text).ids for text in texts]
     assert Counter(zip(ids, texts, strict=True)) == Counter((doc_id, text or "") for doc_id, text in ROWS)
     repeats = [place for place, text in enumerate(texts) if text == "again and again"]
     assert repeats[-1] - repeats[0] > 5 * len(repeats)
@@ -99,11 +105,14 @@ def test_no_rows_give_a_set_without_shards_and_a_used_folder_is_refused(spark, t
         write_training_set(documents(spark, []), str(tmp_path))
 
 
-def test_long_texts_keep_their_tokens_and_huge_runs_their_characters(tokenizer):
-    encode = Vocabulary.read("byte_bpe_50k.tiktoken").encoder().encode
-    long, runs = text_of(1, 30_000).replace(" the ", " \n\n  the\u00a0 "), " " * 1_100_000 + "é" * 200_000
-    assert encode([long])[0] == tokenizer.encode(long).ids
-    assert tokenizer.decode(encode([runs])[0]) == runs
+def test_long_texts_and_huge_runs_keep_the_tokenizers_ids(tokenizer):
+    texts = [
+        text_of(1, 30_000).replace(" the ", " \n\n  the\u00a0 \x1c"),
+        " " * 1_100_000 + "é" * 200_000,
+        "information," * 6000,
+        base64.b64encode(Random(1).randbytes(90_000)).decode(),
+    ]
+    assert Vocabulary.read("byte_bpe_50k.tiktoken").encoder().encode(texts) == [tokenizer.encode(t).ids for t in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"])
