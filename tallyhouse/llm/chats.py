@@ -1,7 +1,7 @@
 """Render chat logs for training, without the snapshots that a longer conversation already contains.
 
 Serving logs store the whole history with every request, so one chat of ten exchanges is logged ten times. All of
-this module is Spark SQL. Turns are worked on in blocks of turn numbers, so no task gets all of a huge conversation.
+this module is Spark SQL. Turns are hashed in blocks of turn numbers, so that step needs no whole conversation.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from tallyhouse.llm.steps import digest, read_corpus, store
 from tallyhouse.operators.joins import drop_listed, spread_join
 
 _BLOCK = ["conv_id", "block"]
+_TURN_KEY = ["conv_id", "turn", "role", "digest"]
 _TURN_ORDER = "turn, role, digest"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -38,18 +39,21 @@ def maximal_conversations(conversations: DataFrame, block_turns: int = 1024) ->
     Conversations are compared by the roles and texts of their turns, not by turn numbers. Of equal ones, the
     smallest id stays. Odd rows are read as in :func:`format_chats`.
     """
-    return _maximal(_fingerprints(_turns(conversations, block_turns)))
+    return _maximal(_terms(_turns(conversations, block_turns)))
 
 
 def format_chats(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = 1024
+    conversations: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    block_turns: int = 1024,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Render the maximal conversations from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The result has ``conv_id``, ``part``, ``n_parts``, the conversation's ``n_turns`` and ``n_copies``, the
     ``text``, and ``loss_spans``: the character ranges (from 0, end excluded) of the trained role's texts with
-    their closing markers. A conversation is one row, unless its turn numbers pass a multiple of ``block_turns``.
-    Then a new part starts, and the parts joined in order are the whole conversation.
+    their closing markers. A conversation is one row. If one may be too large for a row, give ``part_turns``: it is
+    then rendered in parts of that many turns, which joined in order are the whole.
 
     Rows without a ``conv_id`` belong to no conversation and are left out. A null turn counts as -1, a null role as
     ``unknown`` and a null text as empty. No text is shortened. Repeated rows count once. Different rows with one
@@ -57,15 +61,15 @@ def format_chats(
     give no rows.
     """
     turns = _turns(conversations, block_turns)
-    fingerprints = _fingerprints(turns)
-    parts = fingerprints.select(*_BLOCK).distinct().selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY conv_id ORDER BY block) - 1 AS part",
-        "int(count(*) OVER (PARTITION BY conv_id)) AS n_parts",
-    )
-    retained = spread_join(parts, _maximal(fingerprints), ["conv_id"])
-    blocks = turns.groupBy(*_BLOCK).agg(*named(turns=f"sort_array(collect_set(struct({_TURN_ORDER}, text)))"))
-    return _render(blocks.join(retained, _BLOCK), template, ["conv_id", "part", "n_parts", "n_turns", "n_copies"])
+    terms = _terms(turns)
+    if part_turns:
+        parts = terms.selectExpr(*_TURN_KEY, f"int(place div {part_turns}) AS part")
+        turns, n_parts = spread_join(turns, parts, _TURN_KEY), f"int((n_turns - 1) div {part_turns} + 1)"
+    else:
+        turns, n_parts = turns.selectExpr("*", "0 AS part"), "1"
+    listed = turns.groupBy("conv_id", "part").agg(*named(turns=f"sort_array(collect_set(struct({_TURN_ORDER}, text)))"))
+    retained = spread_join(listed, _maximal(terms).selectExpr("*", f"{n_parts} AS n_parts"), ["conv_id"])
+    return _render(retained, template, ["conv_id", "part", "n_parts", "n_turns", "n_copies"])
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +87,16 @@ def _turns(conversations: DataFrame, block_turns: int) -> DataFrame:
     return filled.selectExpr("*", f"turn div {block_turns} AS block", f"{digest('text')} AS digest")
 
 
-def _fingerprints(turns: DataFrame) -> DataFrame:
-    return store(turns.drop("text").distinct())
-
-
-def _maximal(fingerprints: DataFrame) -> DataFrame:
-    """A prefix's rolling hash is the sum of one 93-bit term per turn, which hashes its place, role and text."""
+def _terms(turns: DataFrame) -> DataFrame:
+    """The distinct turns without their texts, each with its ``place`` and a 93-bit hash of place, role and text."""
     high, low = (f"xxhash64({lane}, place, role, digest)" for lane in (1, 2))
     term = f"cast(cast({high} AS decimal(19)) * 1000000000 + pmod({low}, 1000000000) AS decimal(28))"
-    terms = store(_with_sum_before(fingerprints, "1", "place").selectExpr("*", f"{term} AS term"))
+    fingerprints = store(turns.drop("text").distinct())
+    return store(_with_sum_before(fingerprints, "1", "place").selectExpr("*", f"{term} AS term"))
+
+
+def _maximal(terms: DataFrame) -> DataFrame:
+    """A prefix's rolling hash is the sum of its turns' terms."""
     continued = _with_sum_before(terms, "term", "prefix").where("place > 0")
     wholes = terms.groupBy("conv_id").agg(*named(prefix="sum(term)", place="count(*)"))
     distinct = wholes.groupBy("prefix", "place").agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
