@@ -32,7 +32,15 @@ from tallyhouse.llm.steps import (
     store,
 )
 from tallyhouse.llm.texts import TEXT, Texts, from_text
-from tallyhouse.llm.tiles import Similarity, all_links, link_groups, store_sets, with_groups, with_labels
+from tallyhouse.llm.tiles import (
+    Similarity,
+    all_links,
+    link_groups,
+    shared_shingles,
+    store_sets,
+    with_groups,
+    with_labels,
+)
 from tallyhouse.operators.joins import lookup, spread_join
 
 # Similar sets nearly always share one of this many smallest hashes, so close partners are first sought there.
@@ -168,10 +176,10 @@ def _suspect_sets(docs: DataFrame, profiles: DataFrame, similarity: Similarity)
 
 def _rare_prefixes(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """Of the shingles that a set shares with other labels, all but the commonest, which are too few for a link."""
-    held = labelled.selectExpr("explode(shingles) AS bucket", "node", "size", "label")
-    counted = held.groupBy("bucket").agg(*named(holders="count(*)", is_shared="min(label) < max(label)"))
-    # Spark's size estimates ignore the rows that generators add, so they cannot vouch for a broadcast.
-    shared = spread_join(held, counted.where("is_shared").hint("merge"), ["bucket"]).selectExpr(
-        "*", "row_number() OVER (PARTITION BY node ORDER BY holders DESC, bucket) AS commonness"
-    )
-    return shared.where(f"commonness >= {similarity.least_overlap('size')}").select(*held.columns)
+    by_commonness = "PARTITION BY node ORDER BY holders DESC, shingle"
+    ranked = shared_shingles(labelled).select("node", "size", "label", *named(
+        bucket="shingle",
+        commonness=f"row_number() OVER ({by_commonness})",
+        shared=f"count(*) OVER ({by_commonness} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    ))
+    return ranked.where(f"commonness >= {similarity.least_overlap('size')}").drop("commonness")

@@ -5,6 +5,9 @@ no sets, only bitmaps in which every shingle flips one bit. Each bit in which tw
 shingle that only one set has, so a bit count bounds the overlap from above (Sandes et al., 2020). Only the pairs
 that pass this bound have their sorted shingles fetched and intersected.
 
+Before the tiles, a second bound clears pages that share a template. A set can overlap with another only in the
+shingles that it shares with any at all, and the rest of both are sure to be in their union.
+
 To find groups, two passes are made. The first ties every set to one close partner, at a cost in proportion to the
 bucket. The second is exhaustive, but compares only sets that the first left in different groups. A million near
 copies thus take about a million intersections, not half a trillion.
@@ -75,9 +78,30 @@ def store_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def all_links(sets: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Every two similar sets with different labels that share a bucket: ``a``, ``b``, ``overlap`` and ``total``.
 
-    ``entries`` is stored, and has distinct rows of ``bucket``, ``node``, ``size`` and ``label``.
+    ``entries`` is stored, and has distinct rows of ``bucket``, ``node``, ``size``, ``label`` and ``shared``: how
+    many of the set's shingles some set with another label has too.
     """
-    return _verified(_candidates(sets, entries, similarity, exhaustive=True), sets, similarity)
+    leanest = entries.groupBy("bucket").agg(*named(fewest_own="min(size - shared)")).hint("merge")
+    may_link = f"100 * shared >= {similarity.percent} * (size + fewest_own)"
+    hopeful = store(spread_join(entries, leanest, ["bucket"], "left_semi", may_link))
+    return _verified(_candidates(sets, hopeful, similarity, exhaustive=True), sets, similarity)
+
+
+def shared_shingles(labelled: DataFrame) -> DataFrame:
+    """A set's ``node``, ``size`` and ``label`` with each ``shingle`` that other labels have, and its ``holders``."""
+    held = labelled.selectExpr("node", "size", "label", "explode(shingles) AS shingle")
+    counted = held.groupBy("shingle").agg(*named(holders="count(*)", is_shared="min(label) < max(label)"))
+    # Spark's size estimates ignore the rows that generators add, so they cannot vouch for a broadcast.
+    return spread_join(held, counted.where("is_shared").drop("is_shared").hint("merge"), ["shingle"])
+
+
+def contested(sets: DataFrame, buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries for :func:`all_links`: those of the ``buckets`` that still hold several groups."""
+    entries = with_labels(buckets, roots)
+    mixed = entries.groupBy("bucket").agg(*named(is_mixed="min(label) < max(label)")).where("is_mixed")
+    rivals = store(spread_join(entries, mixed.hint("merge"), ["bucket"], "left_semi"))
+    labelled = sets.join(rivals.select("node", "label").distinct(), "node")
+    return rivals.join(shared_shingles(labelled).groupBy("node").agg(*named(shared="count(*)")), "node")
 
 
 def link_groups(
@@ -89,7 +113,7 @@ def link_groups(
     speed. ``complete`` is given the groups found there, for :func:`with_labels`, and returns entries in which all
     similar sets with different labels meet.
     """
-    closest = _candidates(sets, likely.selectExpr("*", "node AS label"), similarity, exhaustive=False)
+    closest = _candidates(sets, likely.selectExpr("*", "node AS label", "size AS shared"), similarity, exhaustive=False)
     roots = connected_components(store(_verified(closest, sets, similarity).select("a", "b")))
     further = store(all_links(sets, store(complete(roots)), similarity).select("a", "b"))
     if further.count():
@@ -129,7 +153,7 @@ def _candidates(sets: DataFrame, entries: DataFrame, similarity: Similarity, exh
     members = _sliced(entries, similarity).join(sets.select("node", "bitmap"), "node")
     placed = members.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
         "struct(bucket, band, least(slice, partner) AS low, greatest(slice, partner) AS high) AS tile",
-        "struct(node, label, size, slice > partner AS is_high, bitmap) AS member",
+        "struct(node, label, size, shared, slice > partner AS is_high, bitmap) AS member",
     )
     # A tile's work is not in proportion to its bytes, so the number of tasks is not left to Spark.
     dealt = placed.repartition(shuffle_tasks(sets.sparkSession), "tile")
@@ -146,7 +170,7 @@ def _sliced(entries: DataFrame, similarity: Similarity) -> DataFrame:
     with the same members, one is enough. The most frequent label fills the last slices.
     """
     bands = f"sequence(length(bin(size)), length(bin(size * 100 div {similarity.percent})))"
-    banded = entries.selectExpr("bucket", f"explode({bands}) AS band", "node", "size", "label")
+    banded = entries.selectExpr("bucket", f"explode({bands}) AS band", "node", "size", "label", "shared")
     labels = banded.groupBy("bucket", "band", "label").agg(*named(n="count(*)", nodes="bit_xor(xxhash64(node))"))
     totals = labels.groupBy("bucket", "band").agg(
         *named(top="max(struct(n, label))", total="sum(n)", nodes="bit_xor(nodes)")
@@ -169,7 +193,7 @@ def _compare_tiles(percent: int, exhaustive: bool, batches: Iterator[pa.RecordBa
     for batch in batches:
         *numbers, bitmaps = batch["members"].flatten().flatten()
         members = np.rec.fromarrays(
-            [column.to_numpy(zero_copy_only=False) for column in numbers], names="node,label,size,is_high"
+            [column.to_numpy(zero_copy_only=False) for column in numbers], names="node,label,size,shared,is_high"
         ).view(np.ndarray)
         counts = batch["members"].value_lengths().to_numpy().astype(np.int64)
         tiles = list(zip(batch["diagonal"].to_pylist(), pairwise(offsets_of(counts))))
@@ -188,7 +212,7 @@ def _compare_tile(members: np.ndarray, bits: np.ndarray, diagonal: bool, percent
     high, low = members[is_high, None], members[is_low]
     both = high["size"] + low["size"]
     bound = (both - _differing_bits(bits[is_high], bits[is_low])) // 2
-    bound = np.minimum(bound, np.minimum(high["size"], low["size"]))
+    bound = np.minimum(bound, np.minimum(high["shared"], low["shared"]))
     passes = (100 * bound >= percent * (both - bound)) & (high["label"] != low["label"])
     if diagonal:
         passes &= high["node"] > low["node"]

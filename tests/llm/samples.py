@@ -52,6 +52,12 @@ def edited(words: list[str], places: Iterable[int], mark: str = "new") -> str:
     return " ".join(f"{mark}{place}" if place in chosen else word for place, word in enumerate(words))
 
 
+def near_misses(count: int) -> list[str]:
+    """Texts of 100 shared and 13 own words. Any two have a Jaccard similarity of 0.787."""
+    template = text_of(0, 100)
+    return [template + "".join(f" page{page}word{word}" for word in range(13)) for page in range(count)]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from tuples of id, text and, if given, language and source."""
     filled = [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or None) for row in rows]

@@ -12,7 +12,16 @@ from tallyhouse.llm import jaccard, near_duplicate_groups, steps, tiles
 from tallyhouse.llm.jaccard import drop_near_duplicates, link_counts, similar_pairs, similarity_groups
 from tallyhouse.llm.tiles import Similarity
 from tests.comparing import assert_matches_sql, assert_same_rows, in_order, rows_of
-from tests.llm.samples import ODD_TEXTS, components_of, documents, edited, prose, text_of, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    components_of,
+    documents,
+    edited,
+    near_misses,
+    prose,
+    text_of,
+    with_clashing_columns,
+)
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -94,6 +103,15 @@ def test_a_crowd_of_near_copies_takes_a_few_intersections_each_not_one_per_pair(
     assert sum(counts) < 8 * len(crowd)
 
 
+def test_pages_of_one_template_that_just_miss_the_threshold_are_not_all_compared(spark, monkeypatch):
+    verify, counts = tiles._verified, []
+    monkeypatch.setattr(tiles, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+    pages = near_misses(10_000)
+    groups = similarity_groups(documents(spark, enumerate([*pages, f"{pages[7]} more"])))
+    assert rows_of(groups.where("group_size > 1").select("doc_id", "component_id")) == [(7, 7), (10_000, 7)]
+    assert sum(counts) < 8 * len(pages)
+
+
 @pytest.fixture(scope="module")
 def odd_rows(spark):
     one, other, third = prose(1, 60), text_of(2, 60), text_of(3, 60)

@@ -1,15 +1,31 @@
 """Removal of repeated paragraphs and passages."""
 
+import re
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm import steps
+from tallyhouse.llm import paragraph_dedup, steps, tiles
 from tallyhouse.llm.paragraphs import Banding, remove_repeats
 from tests.comparing import rows_of
-from tests.llm.samples import ODD_TEXTS, components_of, documents, edited, prose, text_of, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    components_of,
+    documents,
+    edited,
+    near_misses,
+    prose,
+    text_of,
+    with_clashing_columns,
+)
+
+
+def shingles_of(line: str) -> set[tuple]:
+    words = line.encode().lower().split()
+    return set(zip(*(words[step:] for step in range(5)))) or {tuple(words)}
 
 
 def test_bands_are_tuned_to_the_recall_and_real_signatures_reach_it():
@@ -31,16 +47,14 @@ def test_bands_are_tuned_to_the_recall_and_real_signatures_reach_it():
 def test_each_cluster_of_similar_paragraphs_keeps_its_first(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(steps, "BROADCAST_ROWS", broadcast_rows)
     dice, lines = Random(3), []
-    for seed, length in enumerate((29, 30, 45, 64, 70, 130, 200)):
+    for seed, length in enumerate((3, 29, 30, 45, 64, 70, 130, 200)):
         lines += [
             edited(prose(seed, length), dice.sample(range(length), dice.randrange(length // 30 + 2))) for _ in range(9)
         ]
     dice.shuffle(lines)
-    sets = [set(zip(*(line.split()[step:] for step in range(5)))) for line in lines]
-    long_enough = [number for number, line in enumerate(lines) if len(line.split()) >= 30]
-    links = [
-        (i, j) for i, j in combinations(long_enough, 2) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])
-    ]
+    sets = list(map(shingles_of, lines))
+    pairs = combinations(range(len(lines)), 2)
+    links = [(i, j) for i, j in pairs if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
     firsts = [
         line for number, (line, root) in enumerate(zip(lines, components_of(len(lines), links))) if root == number
     ]
@@ -64,6 +78,7 @@ CASES = {
     5: LONG,
     6: LONG,
     7: f"intro {LONG[-900:]}",
+    8: f"own words\n{FOOTER}",
 }
 
 
@@ -96,8 +111,9 @@ def test_a_passage_inside_a_line_is_cut_and_its_surroundings_are_not(results):
     assert cut in f"{PASSAGE} " and len(cut.split()) >= 30
 
 
-def test_a_passage_of_short_lines_is_cut_exactly_but_short_boilerplate_stays(results):
-    assert results[4][0].text == f"above\nbelow\n{FOOTER}"
+def test_a_passage_of_short_lines_is_cut_exactly_and_short_boilerplate_goes_too(results):
+    assert (results[4][0].text, results[4][0].has_passages) == ("above\nbelow\n", True)
+    assert (results[8][0].text, results[8][0].has_repeats, results[8][0].has_passages) == ("own words\n", True, False)
 
 
 def test_a_copy_ends_up_empty_and_long_texts_are_searched_to_their_end(results):
@@ -105,5 +121,31 @@ def test_a_copy_ends_up_empty_and_long_texts_are_searched_to_their_end(results):
     assert results[7][0].text.startswith("intro") and len(results[7][0].text) < 200
 
 
+def test_the_job_cuts_the_lines_that_a_comparison_of_all_pairs_would_and_only_repeated_text(spark, sample_dir):
+    texts = dict(rows_of(steps.read_corpus(spark, sample_dir).select("doc_id", "text")))
+    lines = [(doc_id, found) for doc_id, text in texts.items() for found in re.finditer(rb"\S.*", text.encode())]
+    sets, holders, links = [shingles_of(found[0].decode()) for _, found in lines], defaultdict(list), []
+    for number, own in enumerate(sets):
+        overlaps = Counter(other for shingle in own for other in holders[shingle])
+        links += [(other, number) for other, n in overlaps.items() if 9 * n >= 4 * (len(own) + len(sets[other]))]
+        for shingle in own:
+            holders[shingle].append(number)
+    is_later = [root < number for number, root in enumerate(components_of(len(lines), links))]
+
+    removed = dict(paragraph_dedup(spark, sample_dir).select("doc_id", "removed").collect())
+    is_cut = [any(a <= found.start() and found.end() <= b for a, b in removed[doc_id]) for doc_id, found in lines]
+    assert sum(map(min, is_cut, is_later)) >= 0.99 * sum(is_later) > 1000
+    is_new = [all(holders[shingle][0] == number for shingle in own) for number, own in enumerate(sets)]
+    assert sum(map(min, is_cut, is_new)) <= 0.001 * sum(is_new)
+
+
+def test_lines_of_one_template_that_just_miss_the_threshold_are_not_all_compared(spark, monkeypatch):
+    verify, counts = tiles._verified, []
+    monkeypatch.setattr(tiles, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+    pages = near_misses(1500)
+    assert not remove_repeats(documents(spark, [(1, "\n".join(pages))])).first().has_repeats
+    assert sum(counts) < 30 * len(pages)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
