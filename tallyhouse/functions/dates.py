@@ -1,7 +1,7 @@
 """Dates of zoneless UTC timestamps. Nothing here depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from tallyhouse.defaults import FISCAL_MONTH_OFFSET
 from tallyhouse.functions.expressions import case, literal, within
@@ -27,6 +27,18 @@ def on_days(moment: str, first: date | None = None, last: date | None = None) ->
     return within(moment, first and datetime.combine(first, time.min), last and datetime.combine(last, time.max))
 
 
+def runs_of(days: Iterable[date], margin: int = 0) -> list[tuple[date, date]]:
+    """The first and last days of the unbroken runs that the days form, each day with ``margin`` more on both sides."""
+    wide = {day + timedelta(shift) for day in days for shift in range(-margin, margin + 1)}
+    firsts, lasts = (sorted(day for day in wide if day + timedelta(step) not in wide) for step in (-1, 1))
+    return list(zip(firsts, lasts))
+
+
+def in_runs(moment: str, runs: Iterable[tuple[date, date]]) -> str:
+    """:func:`on_days` for several runs of days; false for none."""
+    return "(" + (" OR ".join(on_days(moment, *run) for run in runs) or "false") + ")"
+
+
 def days_between(earlier: str, later: str) -> str:
     """Calendar days from one date or timestamp to another."""
     return f"datediff(date({later}), date({earlier}))"

@@ -93,6 +93,13 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def count_below(ascending: str, value: str, or_equal: bool = False) -> str:
+    """How many items of a sorted array lie below a value, by binary search; 0 for a null value."""
+    bits, further = f"sequence(length(bin(size({ascending}))) - 1, 0)", "_count + shiftleft(1, _bit)"
+    is_below = f"get({ascending}, {further} - 1) {'<=' if or_equal else '<'} {value}"
+    return f"aggregate({bits}, 0, (_count, _bit) -> if({is_below}, {further}, _count))"
+
+
 def each_of(values: Iterable[Value]) -> str:
     """A generator that repeats its row once for each of a few given values."""
     return f"explode({array_of(map(literal, values))})"

@@ -33,6 +33,13 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"try_divide(double({numerator}), double({denominator}))"
 
 
+def exact_ratio(numerator: str, denominator: str) -> str:
+    """A quotient of money, cut after eight decimals, so that rounding it to fewer is exact; null for a zero divisor."""
+    scaled = f"({money(numerator)} * 100000000)"
+    whole = f"try_divide({scaled} - try_mod({scaled}, {denominator}), {denominator})"
+    return f"(cast({whole} AS decimal(29, 0)) * 0.00000001)"
+
+
 def snap_to_zero(expression: str, tolerance: float = NEGLIGIBLE) -> str:
     """Hide the residue that remains when doubles cancel out."""
     return f"if(abs({expression}) < {literal(tolerance)}, 0D, {expression})"
