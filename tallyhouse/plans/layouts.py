@@ -40,15 +40,20 @@ class Layout:
 def by_date(column: str, *then: str, is_clustered: bool = False) -> Layout:
     """Month folders in which each day's rows lie together: for tables that are written whole.
 
-    A filter on one day reads only its month's folder, and ``Store.read_days`` does the same for a range. Rows
-    that arrive with each task holding few months (``is_clustered``) are only sorted.
+    A filter on one day reads only its month's folder. ``Store.read_days`` does the same for a range, and a model
+    for any dates. Rows that arrive with each task holding few months (``is_clustered``) are only sorted.
     """
     return Layout(f"{column}_month", month_start(column), (column, *then), "none" if is_clustered else "rebalance")
 
 
-def by_day(column: str, *then: str) -> Layout:
+def month_folder(column: str) -> str:
+    """The name under which a table :func:`by_date` shows each row's folder, if it is read ``with_months``."""
+    return f"_month_of_{column}"
+
+
+def by_day(column: str, *then: str, is_clustered: bool = False) -> Layout:
     """A folder per day: for tables whose days are replaced. ``then`` divides a large day among tasks."""
-    return Layout(column, column, then, shuffle="range")
+    return Layout(column, column, then, "none" if is_clustered else "range")
 
 
 def by_bucket(key: str, buckets: int) -> Layout:

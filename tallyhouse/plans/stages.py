@@ -11,6 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.keys import Keyed
 from tallyhouse.plans.layouts import Layout
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.schemas import conform
@@ -35,15 +36,15 @@ class Trigger:
 class Stage:
     """A stored table: ``build(*inputs, **options)``, checked against ``columns`` if they are declared.
 
-    Without a ``trigger`` it is rebuilt when any input has a new version. Changed options always rebuild it, and
-    so does a new ``version``: raise it whenever ``build`` is changed to give other rows.
+    Without a ``trigger`` it is rebuilt when any input has a new version. Changed options or a changed layout always
+    rebuild it, and so does a new ``version``: raise it whenever ``build`` is changed to give other rows.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     columns: str | None = None
-    layout: Layout | None = None
+    layout: Layout | Keyed | None = None
     trigger: Trigger | None = None
     options: Mapping[str, Any] = field(default_factory=dict)
     version: int = 1
@@ -135,7 +136,7 @@ def upstream(stages: Iterable[Stage], *targets: str) -> list[Stage]:
 
 def _refresh_stage(stage: Stage, inputs: list[DataFrame], values: list, store: Store) -> Refreshed:
     stamp = {"triggers": values, "options": dict(stage.options), "columns": stage.columns, "version": stage.version}
-    notes = json.loads(json.dumps(stamp, default=str))
+    notes = json.loads(json.dumps(stamp | {"layout": stage.layout}, default=str))
     stored = store.latest(stage.name)
     if stored is not None and stored.notes == notes:
         _log.info("stage %s is up to date", stage.name)

@@ -20,8 +20,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.expressions import within
-from tallyhouse.plans.layouts import Layout
+from tallyhouse.functions.expressions import named, within
+from tallyhouse.plans.keys import Keyed
+from tallyhouse.plans.layouts import Layout, by_date, month_folder
 from tallyhouse.sources.folders import Location, scratch_dir
 from tallyhouse.sources.schemas import check_schema
 
@@ -41,6 +42,17 @@ class Commit:
     partitioning: str | None
     folders: list[str]
     notes: dict
+    keys: dict | None = None
+
+    @property
+    def added_folders(self) -> list[str]:
+        """The folders that this version brought."""
+        return [folder for folder in self.folders if folder.startswith(self.write_id)]
+
+    @property
+    def added_partitions(self) -> set[str]:
+        """The partitions that this version wrote to."""
+        return set(map(_partition_of, self.added_folders))
 
 
 class Store:
@@ -61,18 +73,31 @@ class Store:
         while not is_unused(beyond):
             beyond *= 2
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return Commit(**self._commit_file(name, number).read_json()) if number else None
+        return self.version(name, number) if number else None
+
+    def version(self, name: str, number: int) -> Commit:
+        """One of the table's versions, which are numbered from 1."""
+        return Commit(**self._commit_file(name, number).read_json())
 
     def partitions(self, name: str) -> set[str]:
         """The values of the partition column that the table holds."""
         commit = self.latest(name)
         return set(map(_partition_of, commit.folders)) if commit and commit.partitioning else set()
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's current rows, or only those of some partitions."""
-        commit = self._required(name)
+    def read(
+        self,
+        name: str,
+        partitions: Collection[str] | None = None,
+        version: int | None = None,
+        with_months: bool = False,
+    ) -> DataFrame:
+        """The rows of the current or an earlier ``version``, or only those of some partitions.
+
+        ``with_months`` adds the column by which :mod:`tallyhouse.plans.pruning` skips month folders.
+        """
+        commit = self._required(name, version)
         wanted = [f for f in commit.folders if partitions is None or _partition_of(f) in partitions]
-        return self._rows(name, commit, wanted)
+        return self._rows(name, commit, wanted, with_months)
 
     def read_days(self, name: str, column: str, first: date, last: date) -> DataFrame:
         """Some days of a table whose folders go by this date column. No other day's or month's folder is listed."""
@@ -83,13 +108,13 @@ class Store:
         wanted = {value for value in self.partitions(name) if str(earliest) <= value <= str(last)}
         return self.read(name, wanted).where(within(column, first, last))
 
-    def last_added(self, name: str) -> DataFrame:
-        """The rows that the table's latest change brought."""
-        commit = self._required(name)
-        return self._rows(name, commit, [f for f in commit.folders if f.startswith(commit.write_id)])
+    def last_added(self, name: str, version: int | None = None) -> DataFrame:
+        """The rows that the table's latest change brought, or the one that made an earlier ``version``."""
+        commit = self._required(name, version)
+        return self._rows(name, commit, commit.added_folders)
 
     def write(
-        self, name: str, rows: DataFrame, layout: Layout | None = None, notes: Notes | None = None
+        self, name: str, rows: DataFrame, layout: Layout | Keyed | None = None, notes: Notes | None = None
     ) -> DataFrame:
         """Make these rows the whole table, and return it as stored."""
         commit = self._commit(name, self.latest(name), [], rows, layout, notes)
@@ -135,15 +160,17 @@ class Store:
         previous: Commit | None,
         kept: list[str],
         rows: DataFrame,
-        layout: Layout | None,
+        layout: Layout | Keyed | None,
         notes: Notes | None,
         prefix: str = "write=",
     ) -> Commit:
         write_id = f"{prefix}{uuid4()}"
         target = self.root / name / "data" / write_id
+        written = [write_id]
         if layout is None:
             rows.write.parquet(target.path)
-            written = [write_id]
+        elif isinstance(layout, Keyed):
+            layout.write(rows, target.full_path)
         else:
             layout.arrange(rows).write.partitionBy(layout.partition).parquet(target.path)
             written = [f"{write_id}/{folder}" for folder in target.names()]
@@ -151,9 +178,10 @@ class Store:
             number=previous.number + 1 if previous else 1,
             write_id=write_id,
             schema=rows.schema.jsonValue(),
-            partitioning=layout.expression if layout else None,
+            partitioning=layout.expression if isinstance(layout, Layout) else None,
             folders=kept + written,
             notes=dict(notes or {}),
+            keys=asdict(layout) if isinstance(layout, Keyed) else None,
         )
         self._commit_file(name, commit.number).publish_json(asdict(commit))
         _log.info("published version %d of %s/%s", commit.number, self.root.path, name)
@@ -162,15 +190,17 @@ class Store:
     def _commit_file(self, name: str, number: int) -> Location:
         return self.root / name / "commits" / f"{number:010d}.json"
 
-    def _required(self, name: str) -> Commit:
-        commit = self.latest(name)
+    def _required(self, name: str, version: int | None = None) -> Commit:
+        commit = self.version(name, version) if version else self.latest(name)
         if commit is None:
             raise FileNotFoundError(f"no table {name} has been written under {self.root.path}")
         return commit
 
-    def _rows(self, name: str, commit: Commit, folders: list[str]) -> DataFrame:
+    def _rows(self, name: str, commit: Commit, folders: list[str], with_months: bool = False) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         data = self.root / name / "data"
+        if commit.keys:
+            return Keyed(**commit.keys).read(self.spark, (data / commit.write_id).full_path, schema)
         reader = self.spark.read.schema(schema)
         if folders and commit.partitioning:
             reader = reader.option("basePath", data.path)
@@ -180,7 +210,9 @@ class Store:
         # This condition always holds. From it and a filter on one day or key, Spark derives the folder to read.
         for partition in set(rows.columns) - {*schema.names, "write"}:
             rows = rows.where(f"{partition} <=> {commit.partitioning}")
-        return rows.select(*schema.names)
+        dates = (column for column in schema.names if by_date(column).expression == commit.partitioning)
+        months = {month_folder(day): f"date({by_date(day).partition})" for day in dates if with_months and folders}
+        return rows.select(*schema.names, *named(**months))
 
 
 def _write_of(folder: str) -> str:
