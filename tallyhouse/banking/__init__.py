@@ -2,7 +2,7 @@
 
 from tallyhouse.banking.activity import bank_activity_report
 from tallyhouse.banking.batches import duplicate_batch_roots, remittance_batch_totals
-from tallyhouse.banking.cash import cash_explore
+from tallyhouse.banking.cash import cash_explore, cash_variance_drill
 from tallyhouse.banking.feeds import bank_feeds_consolidate, card_gateway_deposits, lockbox_day_control
 from tallyhouse.banking.ingest import load_bank_files
 from tallyhouse.banking.ledger import ledger_balances
@@ -32,6 +32,7 @@ __all__ = [
     "card_gateway_deposits",
     "card_payment_match",
     "cash_explore",
+    "cash_variance_drill",
     "deposit_reconciliation",
     "duplicate_batch_roots",
     "ledger_balances",

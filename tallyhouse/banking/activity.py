@@ -8,7 +8,9 @@ from tallyhouse.banking.feeds import distinct_lines
 from tallyhouse.functions.dates import period_start
 from tallyhouse.metrics.filters import Filter
 from tallyhouse.metrics.measures import count_of, distinct_count_of, ratio_of, sum_of
-from tallyhouse.metrics.model import Cardinality, Join, Model, View
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.pivoting import Pivot
+from tallyhouse.metrics.views import Cardinality, Join, View
 from tallyhouse.sources.tables import read_table
 
 LINES = View(
@@ -30,7 +32,11 @@ LEDGER_ENTRIES = View(
     "ledger_entries",
     primary_key=("line_id", "entry_no"),
     dimensions={"ledger": "entry.ledger", "entry_type": "entry.entry_type"},
-    measures={"entry_count": count_of(), "entry_amount": sum_of("entry.amount")},
+    measures={
+        "entry_count": count_of().drilling_to("entry"),
+        "entry_amount": sum_of("entry.amount").drilling_to("entry"),
+    },
+    field_sets={"entry": ("line_id", "entry_no", "deposit_date", "ledger", "entry_type")},
 )
 BULK_CHECKS = View("bulk_checks", primary_key=("line_id", "check_number"), measures={"check_count": count_of()})
 
@@ -61,7 +67,9 @@ def bank_activity_report(
     filters: Mapping[str, Filter | None] | None = None,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Answer any request on bank lines, ledger entries and bulk checks; by default, monthly totals per feed."""
     tables = activity_tables(read_table(spark, data_dir, "bank_lines"))
-    return BANK_ACTIVITY.query(tables, dimensions, measures, filters, sort, limit)
+    return BANK_ACTIVITY.query(tables, dimensions, measures, filters, sort, limit, subtotals, pivot)

@@ -1,7 +1,9 @@
 """The model of banked cash: deposits, the transactions matched to them, and the orders that these pay."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,13 @@ from tallyhouse.functions.expressions import literal
 from tallyhouse.functions.numbers import money_total, ratio, snap_to_zero, sum_where
 from tallyhouse.laboratory.cash import YIELD_DAYS, is_mature_week
 from tallyhouse.metrics.filters import Filter
-from tallyhouse.metrics.lab_billing import LAB_ORDERS
+from tallyhouse.metrics.lab_billing import LAB_ORDERS, TEXT_FIELDS
 from tallyhouse.metrics.measures import Derived, Measure, count_of
-from tallyhouse.metrics.model import Cardinality, Join, Model, View
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.pivoting import Pivot
+from tallyhouse.metrics.views import Cardinality, Join, View
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.stages import build_stages
+from tallyhouse.plans.stages import Stage, build_stages
 from tallyhouse.sources.tables import read_table
 
 DEPOSITS = View(
@@ -28,12 +32,18 @@ DEPOSITS = View(
         "deposit_month": month_start("deposit_date"),
     },
     measures={
-        "deposits": count_of(),
-        "deposit_total": Measure(money_total("deposit_amount"), "usd", empty="0"),
-        "variance_total": Measure(money_total("variance"), "usd", empty="0"),
+        "deposits": count_of().drilling_to("deposit"),
+        "deposit_total": Measure(money_total("deposit_amount"), "usd", empty="0", details="deposit"),
+        "variance_total": Measure(money_total("variance"), "usd", empty="0", details="deposit"),
     },
+    field_sets={"deposit": ("line_id", "deposit_date")},
 )
 
+REPORT_DIMENSIONS = ("payer_id", "clinic_id", "product", "network")
+
+_TRANSACTION_KEY = ("line_id", "remittance_id", "payment_id", "order_id")
+_ORDER_COLUMNS = (*TEXT_FIELDS, "bill_type", "order_status", "payer_id", "clinic_id", "completed_at", "total_charges")
+
 
 def cash_model(today: date) -> Model:
     """For each of the ``YIELD_DAYS``, ``cash_<days>`` is what was banked within that time of completion.
@@ -52,34 +62,42 @@ def cash_model(today: date) -> Model:
         yields[f"yield_{days}"] = Derived(ratio(*parts), parts, "usd", only_if=only_if)
     transactions = View(
         "transactions",
-        primary_key=("line_id", "remittance_id", "payment_id", "order_id"),
-        dimensions={"network": "network", "recognition_month": month_start("recognition_date")},
+        _TRANSACTION_KEY,
+        dimensions={
+            **LAB_ORDERS.dimensions,
+            "completed_week": week_start("completed_at"),
+            "network": "network",
+            "recognition_month": month_start("recognition_date"),
+        },
         measures=cash,
+        field_sets={"transaction": (*_TRANSACTION_KEY, "deposit_date")},
     )
-    orders = View(
-        "lab_orders",
-        LAB_ORDERS.primary_key,
-        dimensions={**LAB_ORDERS.dimensions, "completed_week": week_start("completed_at")},
-        measures={**LAB_ORDERS.measures, **claims},
-    )
+    orders = replace(LAB_ORDERS, dimensions={}, measures={**LAB_ORDERS.measures, **claims})
     joins = (
-        Join("deposits", transactions, {"line_id": "line_id"}, Cardinality.ONE_TO_MANY),
+        Join("deposits", transactions, {"line_id": "line_id"}, Cardinality.ONE_TO_MANY, no_orphans=True),
         Join("transactions", orders, {"order_id": "order_id"}, Cardinality.MANY_TO_ONE),
     )
     return Model(DEPOSITS, joins, yields)
 
 
-def cash_tables(deposits: DataFrame, transactions: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
-    """The model's tables. Transactions borrow what their measures must know of the order."""
-    timed = lookup(transactions, orders.select("order_id", "completed_at", "claim_status"), ["order_id"])
-    return {"deposits": deposits, "transactions": timed, "lab_orders": orders}
+def with_orders(transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The transactions with all that their dimensions and measures must know of the order."""
+    return lookup(transactions, orders.select("order_id", *_ORDER_COLUMNS), ["order_id"])
+
+
+def cash_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
+    """The model's tables. Transactions are joined to their orders once, in a stored stage, and not per request."""
+    joined = Stage("order_transactions", with_orders, ("matched_transactions", "lab_orders"))
+    stored = build_stages(spark, data_dir, output_dir, (*reconciliation_stages(), joined), joined.name)
+    orders = read_table(spark, data_dir, "lab_orders")
+    return {"deposits": stored["deposit_reconciliation"], "transactions": stored[joined.name], "lab_orders": orders}
 
 
 def cash_explore(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    dimensions: Sequence[str] = ("payer_id", "clinic_id", "product", "network"),
+    dimensions: Sequence[str] = REPORT_DIMENSIONS,
     measures: Sequence[str] = (
         "deposits", "deposit_total", "variance_total", "order_count",
         "cash", "cash_30", "cash_90", "cash_365", "yield_30", "yield_90", "yield_365",
@@ -88,16 +106,36 @@ def cash_explore(
     sort: Sequence[str] = (),
     limit: int | None = None,
     today: date = EXTRACT_DATE,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Answer any request on banked cash; by default, deposits, variance and yield by payer, clinic and product.
 
     A deposit counts once, and in full, in every row that it reaches.
     """
-    stored = build_stages(spark, data_dir, output_dir, reconciliation_stages(), "matched_transactions")
-    orders = read_table(spark, data_dir, "lab_orders")
-    tables = cash_tables(stored["deposit_reconciliation"], stored["matched_transactions"], orders)
-    return cash_model(today).query(tables, dimensions, measures, filters, sort, limit)
+    tables = cash_tables(spark, data_dir, output_dir)
+    return cash_model(today).query(tables, dimensions, measures, filters, sort, limit, subtotals, pivot)
+
+
+def cash_variance_drill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dimensions: Sequence[str] = REPORT_DIMENSIONS,
+    measures: Sequence[str] = ("cash", "variance_total", "order_count"),
+    filters: Mapping[str, Filter | None] | None = None,
+    least_variance: Decimal = Decimal(5),
+    today: date = EXTRACT_DATE,
+) -> DataFrame:
+    """List the transactions, deposits and orders behind every cell of the cash report that does not reconcile.
+
+    ``dimensions`` and ``filters`` are those of the report. With a ``least_variance`` of 0, all its cells are drilled.
+    Per cell and measure, the contributions add up to the report's value.
+    """
+    model, tables = cash_model(today), cash_tables(spark, data_dir, output_dir)
+    report = model.query(tables, dimensions, ["variance_total"], filters)
+    return model.drill(tables, report.where(f"abs(variance_total) >= {literal(least_variance)}"), measures, filters)
 
 
 def _cash(where: str | None = None) -> Measure:
-    return Measure(snap_to_zero(sum_where("amount", where)), "usd", empty="0")
+    return Measure(snap_to_zero(sum_where("amount", where)), "usd", empty="0", where=where, details="transaction")

@@ -13,7 +13,7 @@ from typing import Any, get_args, get_origin
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.metrics.filters import Filter, equal_to
-from tallyhouse.metrics.measures import for_display
+from tallyhouse.metrics.formats import for_display
 from tallyhouse.session import create_session
 from tallyhouse.sources.files import write_csv
 
@@ -25,7 +25,7 @@ _PARSERS: dict[Any, Callable[[Any], Any]] = {
     bool: lambda word: json.loads(str(word).lower()),
     Filter: lambda values: equal_to(*values),
 }
-_FORMS = "Dates are YYYY-MM-DD and durations are hours. Lists, rates, rules and filters are JSON."
+_FORMS = "Dates are YYYY-MM-DD and durations are hours. Lists, rates, rules, filters and pivots are JSON."
 
 
 def build_parser(jobs: Mapping[str, Callable] | None = None) -> ArgumentParser:
@@ -81,7 +81,8 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 def _option_reader(annotation: Any) -> Callable[[str], Any]:
     def option(text: str) -> Any:
-        is_container = get_origin(_first_choice(annotation)) is not None
+        kind = _first_choice(annotation)
+        is_container = get_origin(kind) is not None or is_dataclass(kind)
         return _convert(json.loads(text) if is_container else text, annotation)
 
     return option

@@ -17,7 +17,9 @@ from tallyhouse.gaming.poker import POKER_FORMS
 from tallyhouse.gaming.reinvestment import DOLLAR_RATES
 from tallyhouse.metrics.filters import Filter
 from tallyhouse.metrics.measures import Derived, Measure, distinct_count_of, ratio_of, sum_of
-from tallyhouse.metrics.model import Model, View
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.pivoting import Pivot
+from tallyhouse.metrics.views import View
 from tallyhouse.sources.tables import read_tables
 
 # The weekly report shows Peru in its own currency.
@@ -129,13 +131,15 @@ def player_kpi_report(
     today: date = EXTRACT_DATE,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Answer any request of dimensions and catalogue measures on the full player-day table, idle players included.
 
     Every measure is a sum or a count of distinct players. Unless the request goes by day or week, one day can
     therefore stand for a whole run of idle ones, and the rest need not be generated.
     """
-    every_day = not _WITHIN_MONTH.isdisjoint([*dimensions, *(filters or {})])
+    every_day = not _WITHIN_MONTH.isdisjoint([*dimensions, *(filters or {}), pivot and pivot.dimension])
     cube = player_kpi_full_cube(spark, data_dir, output_dir, today, every_day)
     model = kpi_model(cube.schema, PLAYER_DAY, rates)
-    return model.query({"figures": cube}, dimensions, measures, filters, sort, limit)
+    return model.query({"figures": cube}, dimensions, measures, filters, sort, limit, subtotals, pivot)

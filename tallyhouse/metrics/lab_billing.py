@@ -10,7 +10,9 @@ from tallyhouse.laboratory.cash import NET_CASH, original_lines
 from tallyhouse.metrics.exploring import suggest_values
 from tallyhouse.metrics.filters import Filter, equal_to, other_than
 from tallyhouse.metrics.measures import Running, Share, average_of, count_of, ratio_of, sum_of
-from tallyhouse.metrics.model import Cardinality, Join, Model, View
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.pivoting import Pivot
+from tallyhouse.metrics.views import Cardinality, Join, View
 from tallyhouse.parameters import choose_all
 from tallyhouse.sources.tables import Tables, read_table, read_tables
 
@@ -27,10 +29,11 @@ LAB_ORDERS = View(
         ),
     },
     measures={
-        "order_count": count_of(),
-        "charges": sum_of("total_charges"),
-        "avg_charges": average_of("total_charges"),
+        "order_count": count_of().drilling_to("order"),
+        "charges": sum_of("total_charges").drilling_to("order"),
+        "avg_charges": average_of("total_charges").drilling_to("order"),
     },
+    field_sets={"order": ("order_id", "barcode")},
 )
 REMITTANCES = View(
     "remittances",
@@ -77,9 +80,11 @@ def explore_fanout_safe(
     filters: Mapping[str, Filter | None] | None = None,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Report on orders, their remittances and their payments together, counting no row twice in a group."""
-    return LAB_BILLING.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit)
+    return LAB_BILLING.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit, subtotals, pivot)
 
 
 def patient_payment_summary(
@@ -90,9 +95,12 @@ def patient_payment_summary(
     filters: Mapping[str, Filter | None] | None = None,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Total and average the unvoided payments and refunds on patient invoices, by month and pay method."""
-    return PATIENT_PAYMENTS.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit)
+    tables = Tables(spark, data_dir)
+    return PATIENT_PAYMENTS.query(tables, dimensions, measures, filters, sort, limit, subtotals, pivot)
 
 
 def top_payers(

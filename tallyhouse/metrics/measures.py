@@ -1,31 +1,29 @@
 """Measures: named aggregates, and figures computed from them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.functions.expressions import literal
 from tallyhouse.functions.numbers import ratio, sum_where
 
-# Display formats, as patterns for format_number.
-FORMATS = {
-    "whole": "#,##0",
-    "decimal": "#,##0.00",
-    "usd": "$#,##0.00",
-    "usd_whole": "$#,##0",
-    "percent": "0.0%",
-    "id": "0",
-}
-
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL aggregate over the rows of one view. ``empty`` stands in where it has no value."""
+    """A SQL aggregate over the rows of one view, with the name or the mask of its display format.
+
+    ``empty`` stands in where it has no value, and ``absent`` in a pivot's cell without rows. For a drill, ``where``
+    tells which rows the aggregate takes, and ``details`` names the view's field set that shows them.
+    """
 
     aggregate: str
     format: str = "decimal"
     empty: str = "NULL"
+    absent: str = "NULL"
+    where: str | None = None
+    details: str | None = None
+
+    def drilling_to(self, field_set: str) -> "Measure":
+        """The measure with these details."""
+        return replace(self, details=field_set)
 
 
 @dataclass(frozen=True)
@@ -65,18 +63,18 @@ AnyMeasure = Measure | Derived | Share | Running
 
 def count_of(where: str | None = None) -> Measure:
     """The number of rows, or of those that meet a condition."""
-    return Measure(f"count_if({where})" if where else "count(*)", "whole", empty="0")
+    return Measure(f"count_if({where})" if where else "count(*)", "whole", empty="0", absent="0", where=where)
 
 
 def distinct_count_of(expression: str, where: str | None = None) -> Measure:
     """The number of distinct non-null values."""
     counted = f"if({where}, {expression}, NULL)" if where else expression
-    return Measure(f"count(DISTINCT {counted})", "whole", empty="0")
+    return Measure(f"count(DISTINCT {counted})", "whole", empty="0", absent="0", where=f"({counted}) IS NOT NULL")
 
 
 def sum_of(expression: str, where: str | None = None, format: str = "usd") -> Measure:
     """A sum that is 0 when empty."""
-    return Measure(sum_where(expression, where), format, empty="0")
+    return Measure(sum_where(expression, where), format, empty="0", where=where)
 
 
 def average_of(expression: str, format: str = "usd") -> Measure:
@@ -92,13 +90,3 @@ def ratio_of(numerator: str, denominator: str, format: str = "decimal") -> Deriv
 def running_total_of(measure: str, along: str, format: str = "usd") -> Derived:
     """A measure accumulated along a time dimension, separately for each value of the other dimensions."""
     return Derived(f"sum({measure}) OVER ({{window}})", (measure,), format, along)
-
-
-def for_display(result: DataFrame) -> DataFrame:
-    """A result with its measures as text, in the format that each carries in its column metadata."""
-    return result.selectExpr(*(
-        f"format_number(`{field.name}`, {literal(FORMATS[field.metadata['format']])}) AS `{field.name}`"
-        if "format" in field.metadata
-        else f"`{field.name}`"
-        for field in result.schema
-    ))

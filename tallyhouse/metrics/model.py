@@ -1,105 +1,47 @@
 """Dimensions, measures and joins, declared once and then asked for by name.
 
-Joined tables are never flattened into one row set, where a to-many join would count rows twice. Each view's
-measures are aggregated over that view's own rows. The other views only lend those rows their dimensions,
-reduced to distinct values first.
+Each view's measures are aggregated over that view's own rows, so no join makes a row count twice. Several grains,
+subtotals and the cells of a pivot are grouping sets of one pass over those rows. No total is a sum of other groups,
+which keeps distinct counts, averages and ratios right in all of them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from enum import Enum
 from graphlib import TopologicalSorter
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import Ordered, all_of, named
+from tallyhouse.functions.expressions import Ordered, all_of, decode, named
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.metrics.filters import Filter
+from tallyhouse.metrics.joining import Selection, Sources, slot
 from tallyhouse.metrics.measures import AnyMeasure, Derived, Measure, Running, Share
+from tallyhouse.metrics.pivoting import Pivot
 from tallyhouse.metrics.sorting import sort_and_limit
-from tallyhouse.operators.joins import spread_join
-from tallyhouse.operators.stacking import stack
+from tallyhouse.metrics.views import Join, JoinTree, View, order_of
+from tallyhouse.operators.grouping import SET, in_sets_with
+from tallyhouse.operators.stacking import stack, stack_labelled
 from tallyhouse.parameters import choose, choose_all
 from tallyhouse.sources.folders import cut_lineage
-from tallyhouse.sources.tables import Tables
 
-Sources = Tables | Mapping[str, DataFrame]
-
-
-class Cardinality(Enum):
-    """Whether many rows of the parent, and of the joined view, can share one join key."""
-
-    ONE_TO_ONE = (False, False)
-    MANY_TO_ONE = (True, False)
-    ONE_TO_MANY = (False, True)
-    MANY_TO_MANY = (True, True)
-
-
-@dataclass(frozen=True)
-class View:
-    """A table with its fields. Dimensions are SQL over the table's own columns; some declare their order."""
-
-    table: str
-    primary_key: tuple[str, ...]
-    dimensions: Mapping[str, str | Ordered] = field(default_factory=dict)
-    measures: Mapping[str, Measure] = field(default_factory=dict)
-
-    @property
-    def groupings(self) -> dict[str, str]:
-        """The SQL of every dimension and of every declared order."""
-        ordered = {name: value for name, value in self.dimensions.items() if isinstance(value, Ordered)}
-        labels = {name: value.label for name, value in ordered.items()}
-        return {**self.dimensions, **labels, **{_order_of(name): value.order for name, value in ordered.items()}}
-
-
-@dataclass(frozen=True)
-class Join:
-    """An optional partner for the rows of ``parent``. ``on`` maps the parent's columns to the view's."""
-
-    parent: str
-    view: View
-    on: Mapping[str, str]
-    cardinality: Cardinality
-
-
-@dataclass(frozen=True)
-class _Link:
-    """A join as seen from one of its two views."""
-
-    other: View
-    on: Mapping[str, str]
-    to_many: bool
-    towards_root: bool
+Filters = Mapping[str, Filter | None] | None
 
 
 @dataclass(frozen=True)
-class Model:
+class Model(JoinTree):
     """A root view with a tree of joins. ``default_filters`` apply to dimensions that a request does not filter."""
 
-    root: View
-    joins: tuple[Join, ...] = ()
     derived: Mapping[str, Derived | Share | Running] = field(default_factory=dict)
     default_filters: Mapping[str, Filter] = field(default_factory=dict)
     hidden: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
-        tables = [self.root.table]
-        for join in self.joins:
-            if join.parent not in tables or join.view.table in tables:
-                raise ValueError(f"{join.view.table} must be joined once, to a view that is already in the model")
-            tables.append(join.view.table)
+        super().__post_init__()
         names = [*self.derived, *(name for view in self.views for name in (*view.dimensions, *view.measures))]
         if repeated := sorted({name for name in names if names.count(name) > 1}):
             raise ValueError(f"fields are declared twice: {', '.join(repeated)}")
-        for link in (link for view in self.views for link in self._links(view)):
-            if not link.to_many and not set(link.other.primary_key) <= set(link.on.values()):
-                raise ValueError(f"a join to one row of {link.other.table} must use its primary key")
-
-    @property
-    def views(self) -> list[View]:
-        """The root and every joined view."""
-        return [self.root, *(join.view for join in self.joins)]
 
     @property
     def dimensions(self) -> dict[str, str | Ordered]:
@@ -132,131 +74,191 @@ class Model:
         sources: Sources,
         dimensions: Sequence[str],
         measures: Sequence[str],
-        filters: Mapping[str, Filter | None] | None = None,
+        filters: Filters = None,
         sort: Sequence[str] = (),
         limit: int | None = None,
+        subtotals: bool = False,
+        pivot: Pivot | None = None,
     ) -> DataFrame:
         """One row per combination of the dimensions. Only the tables that the request needs are read.
 
         A filter of ``None`` lifts the default on that dimension. ``sort`` names dimensions of the request or any
         measures, each with a leading minus for descending order. Nulls come last, and the dimensions settle ties.
         A ``limit`` only cuts rows and changes no value. Each measure's column carries its display format as metadata.
+
+        With ``subtotals``, the result also has rows by fewer and fewer of the leading dimensions, down to none. Their
+        number is a row's ``depth``, which tells a subtotal from a group of nulls. A subtotal sorts after its parts.
         """
-        choose_all("dimension", [*dimensions, *(filters or {})], self.dimensions)
-        asked = choose_all("measure", measures, self.measures)
-        tests = {name: test for name, test in {**self.default_filters, **(filters or {})}.items() if test}
+        across = [pivot.dimension] if pivot else []
+        tests, asked = self._tests([*dimensions, *across], filters), choose_all("measure", measures, self.measures)
         running = {name: measure for name, measure in asked.items() if isinstance(measure, Running)}
+        if set(across) & set(dimensions):
+            raise ValueError(f"{pivot.dimension} cannot run both down and across")
+        if running and subtotals:
+            raise ValueError("a running figure would count the subtotals along with their parts")
         order = self._order(dimensions, sort) if sort or running or limit is not None else {}
+        pivoted = (pivot.measures or [name for name in asked if name not in running]) if pivot else ()
+        shown = choose_all("measure to pivot", pivoted, self._unordered_measures)
+        needed = self._with_needs([*measures, *shown, *(name for name in order if name in self.measures)])
+
+        depths = range(0 if subtotals else len(dimensions), len(dimensions) + 1)
+        sets = [self._with_orders(dimensions[:depth]) if order else dimensions[:depth] for depth in depths]
+        keys = ["_depth", *sets[-1]]
+        sets += [[*own, *self._with_orders(across)] for own in sets if pivot]
+        result = self._grouped(sources, sets, needed, tests)
+        result = result.withColumn("_depth", F.expr(f"{depths[0]} + {SET} % {len(depths)}"))
+        if pivot:
+            totals = [name for name in needed if name not in running]
+            result, added = pivot.spread(result, keys, f"({SET} >= {len(depths)})", totals, shown)
+            asked |= added
+        if order:
+            result = result.withColumns({_is_total(n): F.col("_depth") <= place for place, n in enumerate(dimensions)})
+        result = sort_and_limit(result, order, limit, running)
+        return _formatted(result, [*(named(depth="_depth") if subtotals else ()), *dimensions], asked)
+
+    def query_sets(
+        self, sources: Sources, sets: Mapping[str, Sequence[str]], measures: Sequence[str], filters: Filters = None
+    ) -> DataFrame:
+        """Answer several requests that differ only in their dimensions, in one pass.
+
+        ``request`` holds the name of each row's set of dimensions. The dimensions of other sets are null there.
+        """
+        dimensions = list(dict.fromkeys(chain(*sets.values())))
+        tests, asked = self._tests(dimensions, filters), choose_all("measure", measures, self.measures)
+        result = self._grouped(sources, list(sets.values()), self._with_needs(measures), tests)
+        return _formatted(result, [*named(request=decode(SET, dict(enumerate(sets)))), *dimensions], asked)
+
+    def rows(self, sources: Sources, fields: Sequence[str], filters: Filters = None) -> DataFrame:
+        """The root's rows that pass the filters, ungrouped, with some of its columns or of the model's dimensions."""
+        columns, dimensions = self._split_fields(sources, self.root, fields)
+        rows = Selection(self, sources, [dimensions], self._tests(dimensions, filters)).rows(self.root)
+        return rows.select(*named(**{name: name if name in columns else slot(name) for name in fields}))
+
+    def drill(self, sources: Sources, cells: DataFrame, measures: Sequence[str], filters: Filters = None) -> DataFrame:
+        """All that lies behind some measures in some rows of a report, under the report's joins and ``filters``.
+
+        The dimensions among the columns of ``cells`` say which rows; a null there selects the rows with null. For a
+        subtotal, leave out the dimensions that it spans. Under each ``measure_name`` comes a row per cell and
+        combination of the measure's detail fields, with the measure's value for it alone as ``contribution``. Those
+        of a sum or a count add up to the cell. A derived measure is drilled through those that it is made of.
+        """
+        dimensions = [name for name in cells.columns if name in self.dimensions]
+        tests = self._tests(dimensions, filters)
+        needed = self._with_needs(list(choose_all("measure", measures, self.measures)))
+        slots = named(**{slot(name): name for name in dimensions})
+        wanted = cut_lineage(cells.select(*slots).distinct()) if dimensions else None
+
+        def behind(view: View, measure: Measure) -> DataFrame:
+            details = [name for name in view.details_of(measure) if name not in dimensions]
+            columns, further = self._split_fields(sources, view, details)
+            groups = Selection(self, sources, [[*dimensions, *further]], tests, wanted).aggregated(
+                view, columns, _value=measure.aggregate, _counts=f"any({measure.where or 'true'})"
+            )
+            return groups.where("_counts").select(*named(
+                **{name: name if name in columns else slot(name) for name in (*dimensions, *details)},
+                contribution=f"double(coalesce(_value, {measure.empty}))",
+            ))
+
+        owners = {name: view for view in self.views for name in view.measures}
+        names = [name for name in dict.fromkeys([*measures, *needed]) if name in owners]
+        rows = stack_labelled({name: behind(owners[name], needed[name]) for name in names}, "measure_name")
+        rows = rows.select(*dimensions, *rows.drop(*dimensions, "contribution").columns, "contribution")
+        return rows.where("false") if wanted is None and cells.isEmpty() else rows
+
+    @property
+    def _all_measures(self) -> dict[str, AnyMeasure]:
+        return {name: measure for view in self.views for name, measure in view.measures.items()} | dict(self.derived)
+
+    @property
+    def _unordered_measures(self) -> dict[str, AnyMeasure]:
+        return {name: measure for name, measure in self.measures.items() if not isinstance(measure, Running)}
 
-        needed = self._with_needs([*measures, *(name for name in order if name in self.measures)])
-        groups = list(dict.fromkeys([*dimensions, *(name for name in order if name not in needed)]))
-        result = sort_and_limit(self._grouped(sources, groups, needed, tests), order, limit, running)
-        return result.select(*dimensions, *(F.col(n).alias(n, metadata={"format": m.format}) for n, m in asked.items()))
+    def _tests(self, dimensions: Iterable[str], filters: Filters) -> dict[str, Filter]:
+        """Check a request's dimensions and filters, and return the filters that apply."""
+        choose_all("dimension", [*dimensions, *(filters or {})], self.dimensions)
+        return {name: test for name, test in {**self.default_filters, **(filters or {})}.items() if test}
+
+    def _split_fields(self, sources: Sources, view: View, fields: Sequence[str]) -> tuple[list[str], list[str]]:
+        """Those that are plain columns of the view's table, and those that are dimensions."""
+        plain = {*sources[view.table].columns, *self.days_of(view)} - set(view.dimensions)
+        dimensions = choose_all("field", (name for name in fields if name not in plain), self.dimensions)
+        return [name for name in fields if name in plain], list(dimensions)
+
+    def _with_orders(self, dimensions: Sequence[str]) -> list[str]:
+        return [*dimensions, *(order_of(name) for name in dimensions if isinstance(self.dimensions[name], Ordered))]
+
+    def _with_needs(self, names: Sequence[str]) -> dict[str, AnyMeasure]:
+        """The measures and all that they are derived from, each after those it needs."""
+        known, needs, waiting = self._all_measures, {}, list(names)
+        while waiting:
+            name = waiting.pop(0)
+            needs[name] = getattr(choose("measure", name, known), "needs", ())
+            waiting += [need for need in needs[name] if need not in needs]
+        return {name: known[name] for name in TopologicalSorter(needs).static_order()}
 
     def _order(self, dimensions: Sequence[str], sort: Sequence[str]) -> dict[str, bool]:
         """The columns that order a result completely, each with whether it descends."""
-        columns = {name: name for name, measure in self.measures.items() if not isinstance(measure, Running)}
-        for name in dimensions:
-            columns[name] = _order_of(name) if isinstance(self.dimensions[name], Ordered) else name
+        columns = {name: name for name in self._unordered_measures}
+        columns |= {name: self._with_orders([name])[-1] for name in dimensions}
         order: dict[str, bool] = {}
-        for name in (*sort, *dimensions):
-            order.setdefault(choose("sort field", name.removeprefix("-"), columns), name.startswith("-"))
+        for entry in (*sort, *dimensions):
+            if (name := entry.removeprefix("-")) in dimensions:
+                order.setdefault(_is_total(name), False)
+            order.setdefault(choose("sort field", name, columns), entry.startswith("-"))
         return order
 
     def _grouped(
-        self, sources: Sources, dimensions: Sequence[str], needed: Mapping[str, AnyMeasure], tests: Mapping[str, Filter]
+        self,
+        sources: Sources,
+        sets: Sequence[Sequence[str]],
+        needed: Mapping[str, AnyMeasure],
+        tests: Mapping[str, Filter],
     ) -> DataFrame:
-        """Every group with the measures that do not depend on the order of the result."""
-        parts = []
+        """Every group of every set, with the measures that do not depend on the order of the result."""
+        selection, dimensions, parts = Selection(self, sources, sets, tests), list(dict.fromkeys(chain(*sets))), []
         for view in self.views:
             own = {name: view.measures[name].aggregate for name in needed if name in view.measures}
             if own or view is self.root:
-                groups = self._rows(sources, view, dimensions, tests).groupBy(*map(_slot, dimensions))
-                parts.append(groups.agg(*named(_rows="count(*)", **own)))
+                parts.append(selection.aggregated(view, _rows="count(*)", **own))
         plain = {name: measure for name, measure in needed.items() if isinstance(measure, Measure)}
         result = stack(parts)
         if len(parts) > 1:
-            result = result.groupBy(*map(_slot, dimensions)).agg(*named(**{name: f"max({name})" for name in plain}))
-        result = result.select(*named(
-            **{name: _slot(name) for name in dimensions},
+            result = result.groupBy(SET, *map(slot, dimensions)).agg(*named(**{n: f"max({n})" for n in plain}))
+        result = result.select(SET, *named(
+            **{name: slot(name) for name in dimensions},
             **{name: f"coalesce({name}, {measure.empty})" for name, measure in plain.items()},
         ))
         for name, measure in needed.items():
             if isinstance(measure, Derived):
-                result = result.select("*", *named(**{name: _derive(measure, dimensions)}))
+                result = result.select("*", *named(**{name: _derive(measure, dimensions, sets)}))
             elif isinstance(measure, Share):
-                result, (part,) = cut_lineage(result), measure.needs
-                whole = result.selectExpr(f"sum({part})").scalar()
-                result = result.withColumn(name, whole).withColumn(name, F.expr(ratio(part, name)))
+                result = _with_share(cut_lineage(result), name, *measure.needs)
         return result
 
-    @property
-    def _all_measures(self) -> dict[str, AnyMeasure]:
-        return {name: measure for view in self.views for name, measure in view.measures.items()} | dict(self.derived)
 
-    def _with_needs(self, names: Sequence[str]) -> dict[str, AnyMeasure]:
-        """The measures and all that they are derived from, each after those it needs."""
-        known, needs, waiting = self._all_measures, {}, list(names)
-        while waiting:
-            name = waiting.pop(0)
-            needs[name] = getattr(choose("measure", name, known), "needs", ())
-            waiting += [need for need in needs[name] if need not in needs]
-        return {name: known[name] for name in TopologicalSorter(needs).static_order()}
+def _formatted(result: DataFrame, keys: Sequence, measures: Mapping[str, AnyMeasure]) -> DataFrame:
+    shown = (F.col(name).alias(name, metadata={"format": measure.format}) for name, measure in measures.items())
+    return result.select(*keys, *shown)
 
-    def _links(self, view: View) -> Iterator[_Link]:
-        for join in self.joins:
-            many_parents, many_children = join.cardinality.value
-            if join.parent == view.table:
-                yield _Link(join.view, join.on, many_children, towards_root=False)
-            elif join.view is view:
-                parent = next(other for other in self.views if other.table == join.parent)
-                yield _Link(parent, {own: other for other, own in join.on.items()}, many_parents, towards_root=True)
 
-    def _dimensions_beyond(self, view: View, came_from: View) -> set[str]:
-        onward = (link.other for link in self._links(view) if link.other is not came_from)
-        return set(view.groupings).union(*(self._dimensions_beyond(other, view) for other in onward))
+def _is_total(dimension: str) -> str:
+    return f"_is_total_of_{dimension}"
 
-    def _rows(
-        self,
-        sources: Sources,
-        view: View,
-        dimensions: Sequence[str],
-        filters: Mapping[str, Filter],
-        came_from: View | None = None,
-    ) -> DataFrame:
-        """The view's rows that pass the filters, once for each combination of dimensions that they belong to."""
-        own = view.groupings
-        passes = all_of(test(f"({own[name]})") for name, test in filters.items() if name in own)
-        slots = {_slot(name): own[name] for name in dimensions if name in own}
-        rows = sources[view.table].where(passes).select("*", *named(**slots))
-        for link in self._links(view):
-            if link.other is came_from:
-                continue
-            beyond = self._dimensions_beyond(link.other, view)
-            lent = [_slot(name) for name in dimensions if name in beyond]
-            must_match = link.towards_root or not beyond.isdisjoint(filters)
-            if lent or must_match:
-                partners = self._rows(sources, link.other, dimensions, filters, view).select(*named(**link.on), *lent)
-                partners = partners.distinct() if link.to_many else partners
-                rows = spread_join(rows, partners, list(link.on), "inner" if must_match else "left")
-        return rows
-
-
-def _slot(dimension: str) -> str:
-    """The column that holds a dimension until the end, clear of any table's own columns."""
-    return f"_by_{dimension}"
-
-
-def _order_of(dimension: str) -> str:
-    return f"_order_of_{dimension}"
-
-
-def _derive(measure: Derived, dimensions: Sequence[str]) -> str:
+
+def _with_share(result: DataFrame, name: str, part: str) -> DataFrame:
+    totals = result.groupBy(SET).agg(*named(whole=f"sum({part})"))
+    wholes = totals.selectExpr(f"map_from_entries(collect_list(struct({SET}, whole)))").scalar()
+    return result.withColumn(name, wholes).withColumn(name, F.expr(ratio(part, f"{name}[{SET}]")))
+
+
+def _derive(measure: Derived, dimensions: Sequence[str], sets: Sequence[Sequence[str]]) -> str:
     expression = measure.expression
     if measure.along is not None:
         if measure.along not in dimensions:
             raise ValueError(f"a measure that runs along {measure.along} needs that dimension in the request")
-        others = ", ".join(name for name in dimensions if name not in (measure.along, _order_of(measure.along)))
-        expression = expression.format(window=f"{'PARTITION BY ' + others if others else ''} ORDER BY {measure.along}")
-    conditions = [condition for name, condition in measure.only_if.items() if name in dimensions]
+        others = (name for name in dimensions if name not in (measure.along, order_of(measure.along)))
+        expression = expression.format(window=f"PARTITION BY {', '.join([SET, *others])} ORDER BY {measure.along}")
+    conditions = [
+        f"NOT {in_sets_with(name, sets)} OR {holds}" for name, holds in measure.only_if.items() if name in dimensions
+    ]
     return f"if({all_of(conditions)}, {expression}, NULL)" if conditions else expression

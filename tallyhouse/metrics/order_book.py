@@ -8,7 +8,9 @@ from tallyhouse.functions.dates import fiscal_year, period_start
 from tallyhouse.functions.text import is_word
 from tallyhouse.metrics.filters import Filter, any_case
 from tallyhouse.metrics.measures import average_of, count_of, distinct_count_of, ratio_of, running_total_of, sum_of
-from tallyhouse.metrics.model import Cardinality, Join, Model, View
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.pivoting import Pivot
+from tallyhouse.metrics.views import Cardinality, Join, View
 from tallyhouse.sources.tables import Tables
 
 ORDERS = View(
@@ -63,6 +65,9 @@ def model_query(
     filters: Mapping[str, Filter | None] | None = None,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Answer any request on the order book; by default, finished and open orders by month, region and segment."""
-    return REGIONAL_ORDER_BOOK.query(Tables(spark, data_dir), dimensions, measures, filters, sort, limit)
+    tables = Tables(spark, data_dir)
+    return REGIONAL_ORDER_BOOK.query(tables, dimensions, measures, filters, sort, limit, subtotals, pivot)

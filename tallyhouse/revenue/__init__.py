@@ -13,6 +13,7 @@ from tallyhouse.revenue.consignment import consignment_revenue
 from tallyhouse.revenue.estimates import estimate_accruals
 from tallyhouse.revenue.flux import invoice_flux_factor
 from tallyhouse.revenue.lookback import accrual_lookback_base
+from tallyhouse.revenue.period_summary import finance_period_summary
 from tallyhouse.revenue.rates import cash_pay_rates, in_network_rates, out_of_network_rates
 from tallyhouse.revenue.reports import (
     booked_revenue_averages,
@@ -32,6 +33,7 @@ __all__ = [
     "clinic_cash_revenue",
     "consignment_revenue",
     "estimate_accruals",
+    "finance_period_summary",
     "flux_adjusted_revenue",
     "in_network_accrual",
     "in_network_rates",

@@ -52,6 +52,13 @@ _AGGREGATE_TYPE = first_label({
 })
 
 
+def posted_entries(orders: DataFrame) -> DataFrame:
+    """A row per booked entry, with its place in its order's list. It ``is_repeat`` if an equal one stands before it."""
+    entries = orders.selectExpr("order_id", "booked", "posexplode(booked) AS (entry_no, entry)")
+    is_repeat = "array_position(booked, entry) <= entry_no AS is_repeat"
+    return entries.where("entry IS NOT NULL").selectExpr("order_id", "entry_no", "entry.*", is_repeat)
+
+
 def audit_entries(orders: DataFrame) -> DataFrame:
     """Every booked entry with the first of the :data:`CHECKS` that it fails, or null."""
     totals = orders.select("order_id", "completed_at", "booked", *named(

@@ -5,16 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_start, period_start
-from tallyhouse.functions.expressions import first_label, named, one_of
+from tallyhouse.functions.expressions import case, first_label, literal, named, one_of
 from tallyhouse.functions.numbers import money, money_total, total
 from tallyhouse.metrics.filters import Filter
 from tallyhouse.metrics.lab_billing import LAB_ORDERS
 from tallyhouse.metrics.measures import average_of, count_of, distinct_count_of, ratio_of, running_total_of, sum_of
-from tallyhouse.metrics.model import Cardinality, Join, Model, View
-from tallyhouse.operators.stacking import stack, stack_labelled
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.pivoting import Pivot
+from tallyhouse.metrics.views import Cardinality, Join, View
+from tallyhouse.operators.stacking import stack
 from tallyhouse.parameters import choose_all
-from tallyhouse.revenue.booked import BUCKETS, bucket_entries
-from tallyhouse.revenue.close import revenue_fact
+from tallyhouse.plans.pruning import open_stages
+from tallyhouse.revenue.booked import BUCKETS, bucket_entries, posted_entries
+from tallyhouse.revenue.close import STAGES, revenue_fact
 from tallyhouse.sources.tables import read_table
 
 REVENUE = Model(
@@ -92,16 +95,6 @@ _CORRECTED_BY = first_label(
 )
 
 
-def booked_tables(orders: DataFrame) -> dict[str, DataFrame]:
-    """The tables of :data:`BOOKED_ENTRIES`. An entry ``is_repeat`` if its order lists an equal one before it."""
-    entries = orders.selectExpr("order_id", "booked", "posexplode(booked) AS (entry_no, entry)")
-    is_repeat = "array_position(booked, entry) <= entry_no AS is_repeat"
-    return {
-        "booked_entries": entries.where("entry IS NOT NULL").selectExpr("order_id", "entry_no", "entry.*", is_repeat),
-        "lab_orders": orders,
-    }
-
-
 def compare_with_books(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order and party, the close in cents against all that is posted, and the entry that closes any gap."""
     posted = orders.selectExpr("order_id", "inline(booked)")
@@ -122,13 +115,13 @@ def revenue_report(
     filters: Mapping[str, Filter | None] | None = None,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Answer any request on closed revenue and its orders; by default, monthly and cumulative revenue by product."""
-    tables = {
-        "revenue_fact": revenue_fact(spark, data_dir, output_dir),
-        "lab_orders": read_table(spark, data_dir, "lab_orders"),
-    }
-    return REVENUE.query(tables, dimensions, measures, filters, sort, limit)
+    tables = open_stages(spark, data_dir, output_dir, STAGES, "revenue_fact")
+    tables["lab_orders"] = read_table(spark, data_dir, "lab_orders")
+    return REVENUE.query(tables, dimensions, measures, filters, sort, limit, subtotals, pivot)
 
 
 def booked_revenue_averages(
@@ -139,10 +132,12 @@ def booked_revenue_averages(
     filters: Mapping[str, Filter | None] | None = None,
     sort: Sequence[str] = (),
     limit: int | None = None,
+    subtotals: bool = False,
+    pivot: Pivot | None = None,
 ) -> DataFrame:
     """Average each booked revenue bucket over the orders that have it, by bill type and product."""
     buckets = bucket_entries(read_table(spark, data_dir, "lab_orders"), keeping=("product", "completed_at"))
-    return BOOKED.query({"booked_by_order": buckets}, dimensions, measures, filters, sort, limit)
+    return BOOKED.query({"booked_by_order": buckets}, dimensions, measures, filters, sort, limit, subtotals, pivot)
 
 
 def booked_revenue_by_period(
@@ -154,13 +149,12 @@ def booked_revenue_by_period(
     filters: Mapping[str, Filter | None] | None = None,
 ) -> DataFrame:
     """Total posted revenue by date of recognition and type, from day to year, with corrections set apart."""
-    tables = booked_tables(read_table(spark, data_dir, "lab_orders"))
-
-    def by(period: str) -> DataFrame:
-        totals = BOOKED_ENTRIES.query(tables, [period, *dimensions], measures, filters)
-        return totals.withColumnRenamed(period, "period_start")
-
-    return stack_labelled({grain: by(name) for grain, name in choose_all("grain", grains, PERIODS).items()}, "grain")
+    orders, periods = read_table(spark, data_dir, "lab_orders"), choose_all("grain", grains, PERIODS)
+    tables = {"booked_entries": posted_entries(orders), "lab_orders": orders}
+    sets = {grain: [period, *dimensions] for grain, period in periods.items()}
+    start = case((f"request = {literal(grain)}", period) for grain, period in periods.items())
+    totals = BOOKED_ENTRIES.query_sets(tables, sets, measures, filters)
+    return totals.selectExpr("request AS grain", f"{start} AS period_start", *dimensions, *measures)
 
 
 def revenue_true_ups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

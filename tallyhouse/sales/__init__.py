@@ -1,7 +1,7 @@
 """Opportunities, subscriptions and hardware bookings."""
 
 from tallyhouse.sales.bookings import bookings_by_customer, bookings_end_customer_allocation, fulfilment_bookings
-from tallyhouse.sales.funnel import opportunity_snapshot_explore
+from tallyhouse.sales.funnel import opportunity_snapshot_explore, opportunity_stage_flow
 from tallyhouse.sales.opportunities import opportunity_daily_snapshot, opportunity_fiscal_forecast, opportunity_history
 from tallyhouse.sales.subscriptions import (
     partner_billing_summary,
@@ -18,6 +18,7 @@ __all__ = [
     "opportunity_fiscal_forecast",
     "opportunity_history",
     "opportunity_snapshot_explore",
+    "opportunity_stage_flow",
     "partner_billing_summary",
     "subscription_base",
     "subscription_billing_states",

@@ -6,26 +6,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import EXTRACT_DATE
-from tallyhouse.functions.dates import each_day
-from tallyhouse.functions.expressions import literal
+from tallyhouse.functions.expressions import case, literal, named, record
 from tallyhouse.functions.grains import date_grains
+from tallyhouse.functions.numbers import money_total
 from tallyhouse.metrics.filters import Filter, equal_to
 from tallyhouse.metrics.measures import count_of, sum_of
-from tallyhouse.metrics.model import Cardinality, Join, Model, View
-from tallyhouse.operators.stacking import stack_labelled
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.views import Cardinality, Join, Validity, View
+from tallyhouse.operators.calendars import calendar
 from tallyhouse.sales.opportunities import AMOUNT_FIELDS, opportunity_history
 from tallyhouse.sources.tables import read_table
 
-# The history laid over the calendar: what each opportunity held on each day.
-SNAPSHOTS = View(
-    "snapshots",
+# What each opportunity held, and from when to when. A period counts once on every snapshot date that it covers.
+HISTORY = View(
+    "history",
     primary_key=("opportunity_id", "snapshot_date"),
     dimensions={
-        **date_grains("snapshot_date", "snapshot_"),
         **date_grains("close_date", "close_"),
-        **{name: name for name in ("snapshot_date", "close_date", "stage", "forecast_category")},
+        **{name: name for name in ("close_date", "stage", "forecast_category")},
     },
-    measures={f"snapshot_{name}": sum_of(name) for name in AMOUNT_FIELDS},
+    measures={f"snapshot_{name}": sum_of(name).drilling_to("held") for name in AMOUNT_FIELDS},
+    field_sets={"held": ("opportunity_id", "snapshot_date", "account_name", "stage", "close_date")},
+)
+CALENDAR = View(
+    "calendar",
+    primary_key=("snapshot_date",),
+    dimensions={**date_grains("snapshot_date", "snapshot_"), "snapshot_date": "snapshot_date"},
 )
 OPPORTUNITIES = View(
     "opportunities",
@@ -37,6 +43,13 @@ OPPORTUNITIES = View(
     },
     measures={"opportunity_count": count_of(), **{f"current_{name}": sum_of(name) for name in AMOUNT_FIELDS}},
 )
+FUNNEL = Model(
+    HISTORY,
+    joins=(
+        Join("history", CALENDAR, {}, Cardinality.MANY_TO_ONE, during=Validity("history", "snapshot_date")),
+        Join("history", OPPORTUNITIES, {"opportunity_id": "opportunity_id"}, Cardinality.MANY_TO_ONE),
+    ),
+)
 
 # The usual ways of breaking the funnel down, each with its dimension.
 BREAKDOWNS = {
@@ -49,14 +62,14 @@ BREAKDOWNS = {
 
 def funnel_model(today: date) -> Model:
     """The model. A request that does not filter ``snapshot_date`` sees the funnel of ``today``."""
-    join = Join("snapshots", OPPORTUNITIES, {"opportunity_id": "opportunity_id"}, Cardinality.MANY_TO_ONE)
-    return Model(SNAPSHOTS, (join,), default_filters={"snapshot_date": equal_to(today)})
+    return FUNNEL.extend(default_filters={"snapshot_date": equal_to(today)})
 
 
 def funnel_tables(opportunities: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
-    """The model's tables. Days are filtered by the task that generates them, so only those asked for are shuffled."""
-    days = history.selectExpr("*", f"{each_day('start_date', 'end_date')} AS snapshot_date")
-    return {"snapshots": days, "opportunities": opportunities}
+    """The model's tables, with a calendar that spans the history."""
+    first, last = history.selectExpr("min(start_date)", "max(end_date)").first()
+    days = calendar(history.sparkSession, first, last, "snapshot_date")
+    return {"history": history, "calendar": days, "opportunities": opportunities}
 
 
 def month_ends_and(today: date) -> Filter:
@@ -64,13 +77,36 @@ def month_ends_and(today: date) -> Filter:
     return lambda day: f"{day} IN (last_day({day}), {literal(today)})"
 
 
+def stage_flow(tables: Mapping[str, DataFrame], snapshot_dates: Filter) -> DataFrame:
+    """What changed on the way to each snapshot date from the one before, by the stages held on both.
+
+    An opportunity's periods leave no gap, so the row before is that of the date before. The dates bound the window.
+    """
+    fields = ("opportunity_id", "snapshot_date", "stage", "close_date", "amount")
+    state = record(stage="stage", close_date="close_date", amount="amount")
+    moves = FUNNEL.rows(tables, fields, {"snapshot_date": snapshot_dates}).selectExpr(
+        "*", f"lag({state}) OVER (PARTITION BY opportunity_id ORDER BY snapshot_date) AS before"
+    )
+    change = "coalesce(amount, 0) - coalesce(before.amount, 0)"
+    keys = named(period_end="snapshot_date", is_new="before IS NULL", from_stage="before.stage", to_stage="stage")
+    return moves.groupBy(*keys).agg(*named(
+        opportunity_count="count(*)",
+        opening_amount=money_total("before.amount"),
+        closing_amount=money_total("amount"),
+        raised=money_total(f"greatest({change}, 0)"),
+        lowered=money_total(f"least({change}, 0)"),
+        slipped="count_if(close_date > before.close_date)",
+        pulled_in="count_if(close_date < before.close_date)",
+    ))
+
+
 def opportunity_snapshot_explore(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     breakdowns: Mapping[str, str] = BREAKDOWNS,
     dimensions: Sequence[str] = ("snapshot_date", "forecast_category"),
-    measures: Sequence[str] = ("opportunity_count", *SNAPSHOTS.measures, "current_amount"),
+    measures: Sequence[str] = ("opportunity_count", *HISTORY.measures, "current_amount"),
     filters: Mapping[str, Filter | None] | None = None,
     month_ends: bool = True,
     today: date = EXTRACT_DATE,
@@ -79,12 +115,31 @@ def opportunity_snapshot_explore(
 
     Without ``month_ends`` it shows today alone. A filter on ``snapshot_date`` chooses any other dates.
     """
-    history = opportunity_history(spark, data_dir, output_dir, today)
-    tables, model = funnel_tables(read_table(spark, data_dir, "opportunities"), history), funnel_model(today)
     filters = ({"snapshot_date": month_ends_and(today)} if month_ends else {}) | dict(filters or {})
+    sets = {name: [member, *dimensions] for name, member in breakdowns.items()}
+    result = funnel_model(today).query_sets(_tables(spark, data_dir, output_dir, today), sets, measures, filters)
+    member = case((f"request = {literal(name)}", f"string({member})") for name, member in breakdowns.items())
+    return result.selectExpr("request AS breakdown", f"{member} AS member", *dimensions, *measures)
 
-    def by(member: str) -> DataFrame:
-        result = model.query(tables, [member, *dimensions], measures, filters)
-        return result.selectExpr(f"string({member}) AS member", *dimensions, *measures)
 
-    return stack_labelled({name: by(member) for name, member in breakdowns.items()}, "breakdown")
+def opportunity_stage_flow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_dates: Sequence[date] = (),
+    today: date = EXTRACT_DATE,
+) -> DataFrame:
+    """Show how the funnel moved between snapshots: new opportunities, changed stages and amounts, slipped dates.
+
+    The snapshots are today and the end of every earlier month. Of given ``snapshot_dates``, the first only opens a
+    period. Each period's opening amounts add up to the closing amounts of the one before.
+    """
+    tables = _tables(spark, data_dir, output_dir, today)
+    if not snapshot_dates:
+        return stage_flow(tables, month_ends_and(today))
+    return stage_flow(tables, equal_to(*snapshot_dates)).where(f"period_end > {literal(min(snapshot_dates))}")
+
+
+def _tables(spark: SparkSession, data_dir: str, output_dir: str | None, today: date) -> dict[str, DataFrame]:
+    history = opportunity_history(spark, data_dir, output_dir, today)
+    return funnel_tables(read_table(spark, data_dir, "opportunities"), history)

@@ -57,6 +57,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_of(rows: DataFrame, node: str, metric: str) -> list[int]:
+    """Run a query, and return one metric of every plan node whose name starts so."""
+    rows.collect()
+    values, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        plan = waiting.pop()
+        name, children = plan.nodeName(), plan.children()
+        if name.startswith(node):
+            values.append(plan.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            waiting.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(plan.plan())
+        waiting += map(children.apply, range(children.size()))
+    return values
+
+
 def _agree(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

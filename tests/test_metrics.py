@@ -7,9 +7,11 @@ import pytest
 from tallyhouse.metrics import top_payers
 from tallyhouse.metrics.exploring import drill
 from tallyhouse.metrics.filters import between, containing, equal_to, other_than
+from tallyhouse.metrics.formats import for_display
 from tallyhouse.metrics.lab_billing import LAB_BILLING, LAB_ORDERS, PAYMENTS
-from tallyhouse.metrics.measures import for_display, ratio_of
-from tallyhouse.metrics.model import Cardinality, Join, Model
+from tallyhouse.metrics.measures import ratio_of
+from tallyhouse.metrics.model import Model
+from tallyhouse.metrics.views import Cardinality, Join
 from tallyhouse.metrics.order_book import ORDER_BOOK, REGIONAL_ORDER_BOOK
 from tests.building import frame, table, write_tables
 from tests.comparing import rows_of
