@@ -1,6 +1,7 @@
 """What patients, clinics and insurers pay, and when."""
 
 from tallyhouse.receivables.backtest import estimate_accrual_backtest
+from tallyhouse.receivables.balances import booked_entry_lookup, order_receivables
 from tallyhouse.receivables.curves import collection_curve, collection_ten_day_trend
 from tallyhouse.receivables.invoices import collection_rates, patient_collections
 from tallyhouse.receivables.order_cash import order_level_payments, patient_refunds_and_comps, unanswered_claims
@@ -10,6 +11,7 @@ from tallyhouse.receivables.timing import approx_payment_lag_quantiles, cash_yie
 
 __all__ = [
     "approx_payment_lag_quantiles",
+    "booked_entry_lookup",
     "cash_yield_curve",
     "collection_curve",
     "collection_rates",
@@ -17,6 +19,7 @@ __all__ = [
     "estimate_accrual_backtest",
     "historical_patient_payments",
     "order_level_payments",
+    "order_receivables",
     "patient_collections",
     "patient_payment_model",
     "patient_refunds_and_comps",
