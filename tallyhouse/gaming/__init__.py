@@ -6,10 +6,12 @@ from tallyhouse.gaming.cohorts import player_cohort_report
 from tallyhouse.gaming.cube import player_kpi_full_cube
 from tallyhouse.gaming.kpis import player_kpi_report, switchable_kpi
 from tallyhouse.gaming.levels import loyalty_level_by_day, revenue_by_vip_status, vip_level_by_day
+from tallyhouse.gaming.nightly import player_day_late_refresh, refresh_player_days
 from tallyhouse.gaming.play import game_preference, player_day_game_stats
 from tallyhouse.gaming.player_days import player_day_kpis
 from tallyhouse.gaming.poker import poker_summary
 from tallyhouse.gaming.reinvestment import market_kpi_report, player_bonus_budget
+from tallyhouse.gaming.retention import bettor_range_comparison, bettor_retention
 from tallyhouse.gaming.rewards import free_bet_activity, loyalty_points_by_day, sports_promo_outcomes
 from tallyhouse.gaming.trends import drill_to_rows, period_over_period, promotion_period_comparison, time_grains
 from tallyhouse.gaming.upkeep import refresh_wager_days
@@ -17,6 +19,8 @@ from tallyhouse.gaming.upkeep import refresh_wager_days
 __all__ = [
     "approx_rolling_active_players",
     "approx_unique_bettors",
+    "bettor_range_comparison",
+    "bettor_retention",
     "daily_active_players",
     "drill_to_rows",
     "free_bet_activity",
@@ -29,10 +33,12 @@ __all__ = [
     "player_cohort_report",
     "player_day_game_stats",
     "player_day_kpis",
+    "player_day_late_refresh",
     "player_kpi_full_cube",
     "player_kpi_report",
     "poker_summary",
     "promotion_period_comparison",
+    "refresh_player_days",
     "refresh_wager_days",
     "registration_funnel",
     "revenue_by_vip_status",
