@@ -70,7 +70,12 @@ def arriving(spark: SparkSession, incoming_dir: str, table: str) -> DataFrame:
 
 
 def process_arrivals(
-    stream: DataFrame, store: Store, table: str, handle: Callable[[Batch], None], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    table: str,
+    handle: Callable[[Batch], None],
+    every: str | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Hand the stream's new rows to ``handle``, which maintains ``table``. Progress is saved beside that table.
 
@@ -79,6 +84,6 @@ def process_arrivals(
     """
     writer = stream.writeStream.foreachBatch(lambda rows, number: handle(Batch(rows, number, store)))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=(store.root / table / "progress").path).awaitTermination()
+    writer.start(outputMode=output_mode, checkpointLocation=(store.root / table / "progress").path).awaitTermination()
     if store.latest(table) is None:
         handle(Batch(store.spark.read.schema(stream.schema).parquet(), -1, store))
