@@ -1,4 +1,7 @@
-"""One stored file of all remittance lines and cash payments, kept in step with the billing system."""
+"""One stored file of all remittance lines and cash payments, kept in step with the billing system.
+
+The file has a folder per month of arrival, and a merge rewrites only the folders in which a record changes.
+"""
 
 import logging
 
@@ -7,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.expressions import named, one_of
 from tallyhouse.laboratory.cash import NET_CASH
 from tallyhouse.operators.merging import count_actions, merge_rows
+from tallyhouse.operators.ranking import last_per_key
 from tallyhouse.operators.stacking import stack_labelled
+from tallyhouse.plans.incremental import upsert
+from tallyhouse.plans.layouts import by_date
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.sources.tables import read_tables
@@ -15,6 +21,10 @@ from tallyhouse.sources.tables import read_tables
 PAYMENT_FILE = "payment_file"
 RECORD_COLUMNS = ("record_type", "record_id", "amount", "reference")
 
+_KEY = ["record_type", "record_id"]
+_LAYOUT = by_date("arrived_on")
+_ARRIVED_ON = "coalesce(date(arrived_at), DATE'1970-01-01') AS arrived_on"
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,8 +53,10 @@ def payment_records(remittances: DataFrame, payments: DataFrame) -> DataFrame:
 
 def import_payment_file(store: Store, records: DataFrame) -> None:
     """Start the stored file from existing records. Its refunds are taken to still lack their reference."""
-    imported = records.selectExpr(*RECORD_COLUMNS, "is_refund AS lacks_reference", "'kept' AS merge_action")
-    store.write(PAYMENT_FILE, imported)
+    imported = records.selectExpr(
+        *RECORD_COLUMNS, _ARRIVED_ON, "is_refund AS lacks_reference", "'kept' AS merge_action", "0 AS version"
+    )
+    store.write(PAYMENT_FILE, imported, _LAYOUT)
 
 
 def merge_payment_file(store: Store, records: DataFrame) -> dict[str, int]:
@@ -55,19 +67,23 @@ def merge_payment_file(store: Store, records: DataFrame) -> dict[str, int]:
     """
     if store.latest(PAYMENT_FILE) is None:
         import_payment_file(store, records.where("false"))
-    merged = cut_lineage(merge_rows(
-        store.read(PAYMENT_FILE).drop("merge_action"),
-        records.selectExpr("*", "false AS lacks_reference"),
-        keys=["record_type", "record_id"],
+    stored = store.read(PAYMENT_FILE).drop("merge_action", "version")
+    merged = merge_rows(
+        stored,
+        records.selectExpr("*", _ARRIVED_ON, "false AS lacks_reference"),
+        _KEY,
         delete_when="source.is_withdrawn",
         update_when="source.is_refund AND (stored.lacks_reference OR NOT stored.reference <=> source.reference)",
         updates={"reference": "source.reference", "lacks_reference": "false"},
-    ))
-    counts = count_actions(merged)
+    )
+    version = store.latest(PAYMENT_FILE).number + 1
+    changes = cut_lineage(merged.where("action != 'kept'").selectExpr("*", f"{version} AS version"))
+    counts = count_actions(changes)
+    counts["kept"] = stored.count() - counts["deleted"] - counts["updated"]
     _log.info("merge into %s: %s", PAYMENT_FILE, counts)
     if counts["kept"] < sum(counts.values()):
-        remaining = merged.where("action != 'deleted'").withColumnRenamed("action", "merge_action")
-        store.write(PAYMENT_FILE, remaining, notes=counts)
+        changes = changes.withColumnRenamed("action", "merge_action")
+        upsert(store, PAYMENT_FILE, changes, _LAYOUT, _current_records, notes=counts)
     return counts
 
 
@@ -79,4 +95,9 @@ def update_payment_file(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     store = Store(spark, output_dir)
     merge_payment_file(store, payment_records(*read_tables(spark, data_dir, "remittances", "payments")))
-    return store.read(PAYMENT_FILE).select(*RECORD_COLUMNS, "merge_action")
+    action = f"if(version = {store.latest(PAYMENT_FILE).number}, merge_action, 'kept') AS merge_action"
+    return store.read(PAYMENT_FILE).selectExpr(*RECORD_COLUMNS, action)
+
+
+def _current_records(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, _KEY, ["version"]).where("merge_action != 'deleted'")

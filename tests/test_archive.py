@@ -65,3 +65,15 @@ def test_the_first_merge_starts_the_file(spark, tmp_path):
     assert rows_of(archive.update_payment_file(spark, data_dir)) == [
         ("payment", 1, 5, None, "inserted"), ("remittance", 1, None, "t", "inserted"),
     ]
+
+
+def test_a_merge_rewrites_only_the_months_in_which_a_record_changes(spark, store, tmp_path):
+    def merged(*payments: dict) -> tuple[list[tuple], set[str]]:
+        result = archive.update_payment_file(spark, write_tables(tmp_path, payments=list(payments)), store.root.path)
+        return rows_of(result.select("record_id", "merge_action")), set(result.inputFiles())
+
+    january, february, march = (payment(month, loaded_at=f"2018-0{month}-09") for month in (1, 2, 3))
+    _, files_before = merged(january, february)
+    actions, files = merged(january, february | {"voided_by_payment_id": 9}, march)
+    assert actions == [(1, "kept"), (3, "inserted")]
+    assert ["=2018-01-01" in file for file in files & files_before] == [True] and len(files) == 2
