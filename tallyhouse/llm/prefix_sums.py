@@ -15,27 +15,37 @@ from tallyhouse.llm.steps import prepare_workers, store
 Batches = Iterator[pa.RecordBatch]
 
 
-def with_prefix_sums(
-    ordered: DataFrame, convert: Callable[[Batches], Batches] = iter, columns: str | None = None
-) -> tuple[DataFrame, int]:
+def with_prefix_sums(ordered: DataFrame) -> tuple[DataFrame, int]:
     """Add the number of rows before each row (``rank``) and the sum of their ``size`` (``offset``).
 
     ``ordered`` is sorted within and across its partitions. Each task sums its own rows, and they are stored.
     One total per partition then tells where the partition starts. Also returns the sum of all sizes.
+    """
+    return lifted(store(partition_sums(ordered)))
+
+
+def partition_sums(
+    ordered: DataFrame, convert: Callable[[Batches], Batches] = iter, columns: str | None = None
+) -> DataFrame:
+    """The first half of :func:`with_prefix_sums`: ranks and offsets within each ``part``.
 
     Rows that Python must first turn into other ``columns`` are given to ``convert``, in the same worker.
     """
-    spark = ordered.sparkSession
-    prepare_workers(spark)
+    prepare_workers(ordered.sparkSession)
     schema = StructType.fromDDL(columns) if columns else ordered.schema
     extended = StructType([*schema, *StructType.fromDDL("rank bigint, offset bigint")])
     local = ordered.mapInArrow(lambda batches: _running(convert(batches)), extended)
-    summed = store(local.withColumn("part", F.spark_partition_id()))
+    return local.withColumn("part", F.spark_partition_id())
+
+
+def lifted(summed: DataFrame) -> tuple[DataFrame, int]:
+    """The second half of :func:`with_prefix_sums`, on stored :func:`partition_sums`."""
+    spark, own = summed.sparkSession, summed.drop("rank", "offset", "part").columns
     totals = summed.groupBy("part").agg(*named(n_rows="count(*)", size="sum(size)")).toArrow().sort_by("part")
     ranks, offsets = offsets_of(totals["n_rows"].to_numpy()), offsets_of(totals["size"].to_numpy())
     starts = pa.table({"part": totals["part"], "first_rank": ranks[:-1], "first_offset": offsets[:-1]})
     rows = summed.join(F.broadcast(spark.createDataFrame(starts)), "part").select(
-        *schema.names, *named(rank="first_rank + rank", offset="first_offset + offset")
+        *own, *named(rank="first_rank + rank", offset="first_offset + offset")
     )
     return rows, int(offsets[-1])
 

@@ -10,22 +10,24 @@ file of records of equal size, so a trainer reads straight through it and resume
 """
 
 import hashlib
-from collections.abc import Iterator
+import secrets
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import named, one_of
 from tallyhouse.llm.arrays import mix, offsets_of, owners_of, ranges
 from tallyhouse.llm.pre_tokens import encode_texts
-from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, read_corpus, sort_by_hash
+from tallyhouse.llm.prefix_sums import lifted, partition_sums
+from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, number_repeats, read_corpus, sort_by_hash, store
 from tallyhouse.llm.texts import TEXT, sliced
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.plans.store import Store
 from tallyhouse.session import changed_settings, shuffle_tasks
 from tallyhouse.sources.folders import Location, scratch_dir
 
@@ -37,6 +39,7 @@ _ROW_TOKENS = 1 << 15
 # Shards are written in this many jobs, so that only that part of the tokens is in a shuffle at any time.
 _WAVES = 4
 
+_MANIFEST, _STARTED, _STREAM = "manifest.json", "_started.json", "token_stream"
 _INDEX = "slot bigint, sequence bigint, n_tokens int, doc_ids array<bigint>"
 _RECORDS = "slot bigint, path string, tokens binary"
 
@@ -78,7 +81,7 @@ class TrainingSet:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Location(spark, folder)
-        self.layout = Layout(**(self.folder / "manifest.json").read_json())
+        self.layout = Layout(**(self.folder / _MANIFEST).read_json())
 
     def index(self) -> DataFrame:
         """Per ``slot``: the ``sequence`` of the stream that it holds, its ``n_tokens`` and its ``doc_ids``."""
@@ -140,9 +143,13 @@ def write_training_set(
     sequence_length: int = 2048,
     shard_sequences: int = 4096,
     seed: int = 0,
+    work_dir: str | None = None,
 ) -> TrainingSet:
     """Write the documents to a new folder. The bytes depend on the rows and the options, not on the cluster.
 
+    With a ``work_dir``, the encoded documents are kept there. A call with the same rows and options then encodes
+    nothing again, and completes a folder that an earlier call left unfinished.
+
     A null or empty text is a lone end token. A long text runs on over as many sequences as it needs, and a text
     that quotes the end token cannot end a document. Null ids are kept. Repeated rows, as mixing makes them, are
     all written, each at a place of its own. Other columns are ignored, and no rows give a set without shards.
@@ -151,22 +158,30 @@ def write_training_set(
     target, encoder = Location(spark, folder), vocabulary.encoder()
     if sequence_length < 1 or shard_sequences < 1 or encoder.end_id is None:
         raise ValueError("sequences and shards must not be empty, and the tokenizer needs an end token")
-    if target.names():
-        raise FileExistsError(f"{folder} is not empty")
+    check_target(spark, folder)
     token_bytes = 2 if encoder.size <= 2**16 else 4
 
-    stream, n_tokens = _token_stream(docs, vocabulary, token_bytes, seed)
+    encoded, source = _stored_stream(docs, vocabulary, token_bytes, seed, work_dir)
+    stream, n_tokens = lifted(encoded)
     layout = Layout(vocabulary.name, token_bytes, encoder.end_id, sequence_length, shard_sequences, seed, n_tokens)
-    pieces = _pieces(stream, layout)
+    plan = {"source": source, **asdict(layout)}
+    if not (target / _STARTED).exists():
+        (target / _STARTED).publish_json(plan)
+    elif (target / _STARTED).read_json() != plan:
+        raise FileExistsError(f"{folder} was begun with other rows or options, or without this work folder")
     with changed_settings(spark, STEP_SETTINGS):
-        _index(pieces).write.parquet((target / "index").path)
-        wave = max(1, -(-layout.n_shards // _WAVES))
-        for first in range(0, layout.n_shards, wave):
-            _write_shards(pieces, layout, range(first, min(first + wave, layout.n_shards)), target / "shards")
-    (target / "manifest.json").publish_json(asdict(layout))
+        _write_missing(_pieces(stream, layout), layout, target)
+    (target / _MANIFEST).publish_json(asdict(layout))
     return TrainingSet(spark, folder)
 
 
+def check_target(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` unless the folder is empty or holds an unfinished training set."""
+    target = Location(spark, folder)
+    if (target / _MANIFEST).exists() or target.names() and not (target / _STARTED).exists():
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def describe_slots(written: TrainingSet) -> DataFrame:
     """One row per slot: where its record lies, what it holds, and a checksum of the ids as read back."""
     layout = written.layout
@@ -197,15 +212,30 @@ def training_shards(
     return describe_slots(write_training_set(docs, folder, tokenizer, sequence_length, shard_sequences, seed))
 
 
-def _token_stream(docs: DataFrame, vocabulary: Vocabulary, token_bytes: int, seed: int) -> tuple[DataFrame, int]:
-    """Rows of ``tokens``, each with its ``size`` and its ``offset`` in the stream, and the stream's length."""
+def _stored_stream(
+    docs: DataFrame, vocabulary: Vocabulary, token_bytes: int, seed: int, work_dir: str | None
+) -> tuple[DataFrame, str]:
+    """The stored :func:`_token_stream`, and a name that only a stream of the same bytes can have."""
+    if work_dir is None:
+        return store(_token_stream(docs, vocabulary, token_bytes, seed)), secrets.token_hex()
+    work = Store(docs.sparkSession, work_dir)
+    (rows,) = docs.selectExpr("sum(cast(xxhash64(bigint(doc_id), string(text)) AS decimal(20)))").first()
+    notes = {"source": f"{rows}:{seed}:{hashlib.sha256(vocabulary.content).hexdigest()}"}
+    if not (kept := work.latest(_STREAM)) or kept.notes != notes:
+        with changed_settings(work.spark, STEP_SETTINGS):
+            work.write(_STREAM, _token_stream(docs, vocabulary, token_bytes, seed), notes=notes)
+    return work.read(_STREAM), notes["source"]
+
+
+def _token_stream(docs: DataFrame, vocabulary: Vocabulary, token_bytes: int, seed: int) -> DataFrame:
+    """Rows of ``tokens`` in the order of the stream, with the :func:`partition_sums` of their ``size``."""
     spark = docs.sparkSession
     rows = number_repeats(docs.selectExpr(DOC_ID, "string(text) AS text"))
     keyed = rows.selectExpr("doc_id", "text", f"xxhash64({seed}L, doc_id, text, repeat) AS place")
     shared = spark.sparkContext.broadcast(vocabulary)
     ordered = sort_by_hash(keyed, "place", "doc_id", "text").selectExpr("doc_id", f"{TEXT} AS text")
     columns = "doc_id bigint, opens_document boolean, tokens binary, size bigint"
-    return with_prefix_sums(ordered, lambda batches: _encode(shared.value, token_bytes, batches), columns)
+    return partition_sums(ordered, lambda batches: _encode(shared.value, token_bytes, batches), columns)
 
 
 def _encode(vocabulary: Vocabulary, token_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,8 +278,26 @@ def _index(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("slot", "sequence").agg(*named(n_tokens="int(sum(n_tokens))", doc_ids=documents))
 
 
-def _write_shards(pieces: DataFrame, layout: Layout, shards: range, folder: Location) -> None:
-    """Deal ranges of these shards to tasks, which join the pieces and write the records in slot order.
+def _write_missing(pieces: DataFrame, layout: Layout, target: Location) -> None:
+    """Add the index rows and the shards that the folder lacks. A shard's file appears whole or not at all."""
+    index, index_folder = _index(pieces), target / "index"
+    if index_folder.names():
+        index = index.join(target.spark.read.parquet(index_folder.path), "slot", "left_anti")
+    _appending(index).parquet(index_folder.path)
+    present = set((target / "shards").names())
+    for wave in batched(range(layout.n_shards), max(1, -(-layout.n_shards // _WAVES))):
+        if len(done := [shard for shard in wave if f"shard={shard}" in present]) < len(wave):
+            missing = pieces.where(f"NOT {one_of(f'slot div {layout.shard_sequences}', done)}")
+            _write_shards(missing, layout, wave, target / "shards")
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    """With an attempt number of its own, a job does not commit what the tasks of a killed job left in the folder."""
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+
+
+def _write_shards(pieces: DataFrame, layout: Layout, shards: Sequence[int], folder: Location) -> None:
+    """Deal ranges of these consecutive shards to tasks, which join the pieces and write the records in slot order.
 
     Spark's text sink copies a value's bytes and adds a separator. Given records, it writes a plain binary file,
     on any file system and under Spark's commit protocol, so a lost or repeated task leaves nothing behind.
@@ -264,5 +312,5 @@ def _write_shards(pieces: DataFrame, layout: Layout, shards: range, folder: Loca
     records = dealt.repartitionById(tasks, "task").groupBy("task", "shard", "slot").agg(
         *named(record=f"string(rpad({joined}, {layout.sequence_length * width}, X'{padding}'))")
     )
-    writer = records.sortWithinPartitions("shard", "slot").select("shard", "record").write.partitionBy("shard")
-    writer.mode("append").option("maxRecordsPerFile", 0).text(folder.path, compression="none", lineSep="\0" * width)
+    writer = _appending(records.sortWithinPartitions("shard", "slot").select("shard", "record")).partitionBy("shard")
+    writer.option("maxRecordsPerFile", 0).text(folder.path, compression="none", lineSep="\0" * width)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import training_order
 from tallyhouse.llm.training_order import TrainingSet, describe_slots, feistel_slots, write_training_set
 from tallyhouse.llm.vocabulary import Vocabulary
 from tests.comparing import rows_of
@@ -98,6 +99,30 @@ def test_the_bytes_depend_on_the_rows_alone(spark, written, tmp_path, configure)
     assert np.array_equal(records_of(again), records_of(written))
 
 
+def test_a_run_stopped_between_waves_resumes_to_the_same_bytes_without_encoding(spark, written, tmp_path, monkeypatch):
+    def write(rows: list[tuple], **changes) -> TrainingSet:
+        options = OPTIONS | changes
+        return write_training_set(documents(spark, rows), str(tmp_path / "set"), work_dir=str(tmp_path), **options)
+
+    def stopping_once(pieces, layout, shards, folder, write_shards=training_order._write_shards):
+        waves.append(shards)
+        if len(waves) == 3:
+            write_shards(pieces, layout, shards[:1], folder)
+            raise InterruptedError
+        write_shards(pieces, layout, shards, folder)
+
+    waves = []
+    monkeypatch.setattr(training_order, "_write_shards", stopping_once)
+    with pytest.raises(InterruptedError):
+        write(ROWS)
+    monkeypatch.delattr(training_order, "_token_stream")
+    with pytest.raises(FileExistsError, match="other rows or options"):
+        write(ROWS, sequence_length=128)
+    resumed = write(ROWS[::-1])
+    assert waves[3] == waves[2] and np.array_equal(records_of(resumed), records_of(written))
+    assert rows_of(resumed.index()) == rows_of(written.index())
+
+
 def test_no_rows_give_a_set_without_shards_and_a_used_folder_is_refused(spark, tmp_path):
     empty = write_training_set(documents(spark, []), str(tmp_path))
     assert (empty.layout.n_shards, rows_of(describe_slots(empty)), list(empty.batches())) == (0, [], [])
