@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from tallyhouse.llm import source_mixture, steps
 from tallyhouse.llm.mixing import mix_sources, poisson_quantiles, repetition_rates
@@ -42,6 +43,24 @@ def test_rates_follow_weights_or_else_a_temperature(uneven):
         repetition_rates(uneven, {"web": -1})
 
 
+def test_every_document_gets_the_count_that_a_plain_inversion_of_its_hash_gives(spark, uneven):
+    def spark_hash(*fields: int | str | None, state: int = 42) -> int:
+        for field in (field for field in fields if field is not None):
+            written = field.encode() if isinstance(field, str) else field.to_bytes(8, "little")
+            state = xxhash.xxh64_intdigest(written, state)
+        return state
+
+    rates, expected = {"web": 0.4, "books": 3.0, None: 12.5}, Counter()
+    for row in uneven.collect():
+        rest = (spark_hash(spark_hash(7, row.doc_id, row.source, row.text), 0) >> 11) / 2**53
+        rate, count = rates[row.source], 0
+        while (rest := rest - math.exp(-rate) * rate**count / math.factorial(count)) >= 0:
+            count += 1
+        expected[row.doc_id,] = count
+    mixed = mix_sources(uneven, frame(spark, RATES, list(rates.items())), seed=7)
+    assert Counter(rows_of(mixed.select("doc_id"))) == expected
+
+
 def test_the_mixture_meets_its_targets_in_an_order_that_only_the_seed_changes(uneven, configure, monkeypatch):
     rates = repetition_rates(uneven, {"web": 1, "books": 1, None: 2}, epochs=2)
     mixed = mix_sources(uneven, rates).collect()
