@@ -1,7 +1,8 @@
 """From raw documents to binary training shards, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return rows of their input, with all its columns, whatever these are called. An empty table passes through them all.
+return rows of their input, with all its columns, whatever these are called. An empty table passes through them all,
+and each works on whole texts, however long.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.mixing import mix_sources, repetition_rates
 from tallyhouse.llm.quality_rules import drop_poor_quality, fit_references
 from tallyhouse.llm.steps import STEP_SETTINGS, CorpusTables, read_corpus, store
-from tallyhouse.llm.training_order import describe_slots, write_training_set
+from tallyhouse.llm.training_order import check_target, describe_slots, write_training_set
 from tallyhouse.plans.stages import Stage, refresh
 from tallyhouse.plans.store import Store
 from tallyhouse.session import changed_settings
@@ -44,9 +45,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, repetition_rates(docs), annotate=False)
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_token_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Write every row's tokens in training order, and list the slots. A null text is a lone end token."""
-    return describe_slots(write_training_set(docs, output_dir or scratch_dir(spark)))
+    return describe_slots(write_training_set(docs, output_dir or scratch_dir(spark), work_dir=work_dir))
 
 
 STAGES = [
@@ -65,11 +68,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_di
     """Apply the stages to the table ``documents``, and return one row per slot of the training set.
 
     Each stage's documents are written as Parquet to ``work_dir``, and the next stage reads them from there. The
-    shards go to ``output_dir``, which must be new. Either defaults to a new folder in the shared scratch space.
+    shards go to ``output_dir``, which must be new or unfinished. Either defaults to a new shared scratch folder.
 
     A run with the same ``work_dir`` starts at the first stage that is unfinished or whose tables have changed.
     A new benchmark thus costs no second search for duplicates. After changing a stage's code, take a new folder.
     """
+    if output_dir:
+        check_target(spark, output_dir)
     *filters, (_, write) = STAGES
     stages, previous = [], "documents"
     for name, stage in filters:
@@ -77,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_di
         previous = name
     with changed_settings(spark, STEP_SETTINGS):
         docs = refresh(stages, CorpusTables(spark, sf_dir), Store(spark, work_dir))[previous].rows
-    return store(write(spark, docs, sf_dir, output_dir))
+    return store(write(spark, docs, sf_dir, output_dir, work_dir))
 
 
 def _apply(stage: Callable[..., DataFrame], sf_dir: str, docs: DataFrame, *further_tables: DataFrame) -> DataFrame:
