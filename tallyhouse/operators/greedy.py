@@ -4,9 +4,10 @@ The result is defined by a walk through all candidate pairs, from the best to th
 whose rows are both still free. Rows that differ only in id form a *kind*, and candidates are links between kinds,
 so a million equal rows need no more links than one. The links are computed once.
 
-Two kinds that are linked to nothing else, as nearly all are, pair their rows in the order of the ids. Where links
-compete, the walk is sequential by nature, but only within a connected component. Each component's links are sorted
-by Spark and walked as a stream, by a task that holds just the component's free ids.
+Two kinds that are linked to nothing else, as nearly all are, pair their rows in the order of the ids. Where many
+links compete, the pairs whose rows are each other's first choice are accepted all over the cluster, in a few rounds.
+That breaks a large connected component into small ones. What remains is sequential by nature: each component's links
+are sorted by Spark and walked as a stream, by a task that holds just the component's free ids.
 """
 
 import heapq
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import Near, flag_listed, keep_listed, lookup, near_join, spread_join
+from tallyhouse.operators.joins import Near, drop_listed, flag_listed, keep_listed, lookup, near_join, spread_join
 from tallyhouse.operators.pairing import pair_in_order
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sources.folders import cut_lineage
@@ -32,6 +33,10 @@ _GAPS = {"amount_gap": "bigint(abs(left_amount - right_amount))", "day_gap": "in
 _PAIR = pa.schema({"amount_gap": pa.int64(), "day_gap": pa.int32(), "left_id": pa.int64(), "right_id": pa.int64()})
 _PAIRS_PER_BATCH = 10_000
 
+# So few competing links are walked sooner than a round is run. Rounds also stop when one leaves this share of them.
+FEW_LINKS = 100_000
+_LEAST_PROGRESS = 0.9
+
 
 def pair_closest(left: DataFrame, right: DataFrame, amount_limit: int, day_limit: int) -> DataFrame:
     """The accepted pairs as ``amount_gap``, ``day_gap``, ``left_id`` and ``right_id``, which is also their rank.
@@ -45,9 +50,9 @@ def pair_closest(left: DataFrame, right: DataFrame, amount_limit: int, day_limit
     kinds = cut_lineage(counted.withColumn("kind", F.monotonically_increasing_id()))
     tolerances = (Near("left_amount", "right_amount", amount_limit), Near("left_day", "right_day", day_limit))
     candidates = near_join(_side(kinds, "left"), _side(kinds, "right"), ["key"], tolerances)
-    links = cut_lineage(candidates.select(
-        "left_kind", "right_kind", "left_id", "right_id", *named(**_GAPS, has_more="least(left_rows, right_rows) > 1")
-    ))
+    links = cut_lineage(candidates.select("left_kind", "right_kind", "left_id", "right_id", *named(
+        **_GAPS, has_more="least(left_rows, right_rows) > 1", is_one_pair="left_rows = 1 AND right_rows = 1"
+    )))
 
     courted = _ends(links).groupBy("kind").count().where("count > 1")
     for side in ("left", "right"):
@@ -56,7 +61,8 @@ def pair_closest(left: DataFrame, right: DataFrame, amount_limit: int, day_limit
     # A link names the least id of each side. Only where that is not the whole answer are the kinds' rows fetched.
     unsettled = keep_listed(kinds, _ends(links.where("competes OR has_more")), ["kind"]).select(*_SHAPE, "kind")
     members = cut_lineage(spread_join(items, unsettled, _SHAPE).select("kind", "is_left", "id"))
-    return stack([_in_order(links.where("NOT competes"), members), _walked(links.where("competes"), members)])
+    accepted, rest = _first_choices(links.where("competes"))
+    return stack([_in_order(links.where("NOT competes"), members), *accepted, _walked(rest, members)])
 
 
 def _side(kinds: DataFrame, side: str) -> DataFrame:
@@ -77,6 +83,19 @@ def _in_order(links: DataFrame, members: DataFrame) -> DataFrame:
     return stack(pairs.select(*_PAIR.names) for pairs in (links.where("NOT has_more"), crowds))
 
 
+def _first_choices(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The pairs that are best for both their rows, round by round, and the links of the rows that are still free."""
+    accepted, before = [], float("inf")
+    while FEW_LINKS < (count := links.count()) < _LEAST_PROGRESS * before:
+        rank = f"struct({', '.join(_PAIR.names)}, left_kind, right_kind, is_one_pair)"
+        choices = _ends(links).groupBy("kind").agg(*named(link=f"min({rank})")).where("link.is_one_pair")
+        mutual = cut_lineage(choices.groupBy("link").count().where("count = 2").select("link.*"))
+        accepted.append(mutual.select(*_PAIR.names))
+        free = drop_listed(drop_listed(links, mutual, ["left_kind"]), mutual, ["right_kind"])
+        links, before = cut_lineage(free), count
+    return accepted, links
+
+
 def _walked(links: DataFrame, members: DataFrame) -> DataFrame:
     """A component's stream starts with its rows, under gaps of -1, and goes on with its links from best to worst."""
     roots = connected_components(links.select("left_kind", "right_kind")).withColumnRenamed("node", "left_kind")

@@ -44,6 +44,18 @@ def test_closest_pairs_with_many_ties(spark):
     assert_pairs_like_greedy(spark, left, right)
 
 
+def test_first_choices_break_up_a_giant_component_before_it_is_walked(spark, monkeypatch):
+    sizes, find = [], components.connected_components
+    monkeypatch.setattr("tallyhouse.operators.greedy.FEW_LINKS", 300)
+    monkeypatch.setattr(
+        "tallyhouse.operators.greedy.connected_components", lambda links: sizes.append(links.count()) or find(links)
+    )
+    dice, cells = Random(5), list(product(range(24), repeat=2))
+    left, right = ([(n, "a", *cell) for n, cell in enumerate(dice.sample(cells, 350) + cells[:9])] for _ in range(2))
+    assert_pairs_like_greedy(spark, left, right)
+    assert 0 < sizes[0] <= 300
+
+
 def test_closest_pairs_when_crowds_compete_along_a_chain(spark):
     dice = Random(2)
     left = [(number, "a", 0, 2 * dice.randrange(4)) for number in range(500)]
