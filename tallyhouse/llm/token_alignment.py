@@ -146,7 +146,8 @@ def spellings(vocabulary: Vocabulary) -> pa.Array:
         others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
         to_bytes = dict(enumerate(others, start=0x100))
         listed = description["model"]["vocab"].items()
-        entries = {number: token.translate(to_bytes).encode("latin-1") for token, number in listed}
+        entries = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in listed}
+        entries |= {token["id"]: token["content"].encode() for token in description["added_tokens"]}
     return pa.array([entries.get(number, b"") for number in range(max(entries) + 1)], pa.large_binary())
 
 

@@ -22,7 +22,6 @@ _RANK_CHARACTERS = 1 << 16
 
 _END_TOKENS = ("<|endoftext|>", "</s>")
 _WORD_END = re.compile(r"(?<=\S)(?=[ \t-\r])")
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \t-\r])", re.DOTALL)
 _PROBE = "It's  12 345,6 of the\tÉTÉ.\n\n  (x) = -1;\r\n日本 語 <|endoftext|> </s> end ? "
 
 

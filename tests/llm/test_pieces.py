@@ -127,7 +127,8 @@ def test_a_piece_spans_the_bytes_that_were_normalised_into_it(spark, published):
 def test_odd_ids_have_a_defined_text(spark, published):
     lists = [None, [], [1, 264, 2], [264, None, -1, 2**40], [243, 162]]
     rows = with_clashing_columns(frame(spark, "ids array<bigint>, text int", [(ids, 0) for ids in lists]))
-    assert [row.text for row in decode_pieces(rows, published).collect()] == [None, "", "a", "a ⁇  ⁇  ⁇ ", "\ufffd\ufffd"]
+    texts = [row.text for row in decode_pieces(rows, published).collect()]
+    assert texts == [None, "", "a", "a ⁇  ⁇  ⁇ ", "\ufffd\ufffd"]
     with pytest.raises(ValueError, match="not a SentencePiece model"):
         decode_pieces(rows, Vocabulary.read("byte_bpe_50k.json"))
 
