@@ -47,17 +47,15 @@ def touched_days(sources: Sources, run_date: date, previous: Notes | None) -> li
 
     A new player touches every day from sign-up on. Only the list of days comes back from the cluster.
     """
-
-    def arrived(name: str) -> DataFrame:
-        mark = previous and previous["arrived_through"][name]
-        return sources[name].where(f"{ARRIVALS[name]} > {literal(datetime.fromisoformat(mark))}" if mark else "true")
-
-    activity = (distinct_wagers(arrived("wagers")), distinct_entries(arrived("player_events"), ENTRY_KINDS, BOOKED_AT))
-    dated = localize(stack(rows.select("player_id", "moment") for rows in activity), sources["players"])
-    late = {day for (day,) in dated.select("report_date").distinct().collect() if day <= run_date} if previous else set()
-
-    (newcomers_from,) = lifetimes(real_players(arrived("players")), run_date).selectExpr("min(start_date)").first()
-    first = min(newcomers_from or date.max, (date.fromisoformat(previous["run_date"]) if previous else run_date) + _DAY)
+    arrived = {name: _arrived_since(sources[name], name, previous) for name in ARRIVALS}
+    (first,) = lifetimes(real_players(arrived["players"]), run_date).selectExpr("min(start_date)").first()
+    first, late = first or date.max, set()
+    if previous:
+        first = min(first, date.fromisoformat(previous["run_date"]) + _DAY)
+        entries = distinct_entries(arrived["player_events"], ENTRY_KINDS, BOOKED_AT)
+        moments = stack(rows.select("player_id", "moment") for rows in (distinct_wagers(arrived["wagers"]), entries))
+        dated = localize(moments, sources["players"])
+        late = {day for (day,) in dated.select("report_date").distinct().collect() if day <= run_date}
     return sorted(late | {first + days * _DAY for days in range((run_date - first).days + 1)})
 
 
@@ -70,7 +68,7 @@ def update_player_days(store: Store, sources: Sources, run_date: date) -> int:
     previous = store.latest(PLAYER_DAYS)
     if previous and previous.notes["run_date"] > str(run_date):
         raise ValueError(f"the table already reaches {previous.notes['run_date']}, and cannot go back to {run_date}")
-    marks = map_concurrently(store.spark, lambda name: _latest_arrival(sources, name, run_date), ARRIVALS)
+    marks = map_concurrently(store.spark, lambda name: _latest_arrival(sources[name], name), ARRIVALS)
     notes = {"run_date": str(run_date), "arrived_through": dict(zip(ARRIVALS, marks))}
     if previous and previous.notes == notes:
         return previous.number
@@ -135,10 +133,16 @@ def player_day_late_refresh(
     return stack(run_report(store, run_no) for run_no in runs)
 
 
-def _latest_arrival(sources: Sources, name: str, run_date: date) -> str | None:
-    """A row stamped after the run's date must not hide those that arrive before that stamp, so the mark stops there."""
-    (latest,) = sources[name].selectExpr(f"max({ARRIVALS[name]})").first()
-    return latest and min(latest, datetime.combine(run_date, time.max)).isoformat()
+def _latest_arrival(rows: DataFrame, name: str) -> str | None:
+    return rows.selectExpr(f"string(max({ARRIVALS[name]}))").first()[0]
+
+
+def _arrived_since(rows: DataFrame, name: str, run: Notes | None) -> DataFrame:
+    """A row that was stamped beyond the run's date must not hide those that arrive before that stamp."""
+    if not run or not (latest := run["arrived_through"][name]):
+        return rows
+    mark = min(datetime.fromisoformat(latest), datetime.combine(date.fromisoformat(run["run_date"]), time.max))
+    return rows.where(f"{ARRIVALS[name]} > {literal(mark)}")
 
 
 def _near(sources: Sources, days: Sequence[date]) -> dict[str, DataFrame]:

@@ -42,7 +42,8 @@ def numbered_players(players: DataFrame) -> DataFrame:
 def daily_bitmaps(numbers: DataFrame, wagers: DataFrame) -> DataFrame:
     """Per site, local day and ``block`` of numbers: a ``bitmap`` of the players with a settled, positive stake."""
     bets = wagers.where(f"{IS_SETTLED} AND stake > 0").select("player_id", "played_at")
-    days = spread_join(bets, numbers, ["player_id"]).select("site", "number", *named(report_date=player_day("played_at")))
+    numbered = spread_join(bets, numbers, ["player_id"])
+    days = numbered.select("site", "number", *named(report_date=player_day("played_at")))
     blocks = days.distinct().groupBy("site", "report_date", *named(block="bitmap_bucket_number(number)"))
     return blocks.agg(*named(bitmap="bitmap_construct_agg(bitmap_bit_position(number))"))
 

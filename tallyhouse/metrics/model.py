@@ -124,7 +124,7 @@ class Model(JoinTree):
         ``request`` holds the name of each row's set of dimensions. The dimensions of other sets are null there.
         """
         dimensions = list(dict.fromkeys(chain(*sets.values())))
-        tests, asked = self._tests(dimensions, filters), choose_all("measure", measures, self.measures)
+        tests, asked = self._tests(dimensions, filters), choose_all("measure", measures, self._unordered_measures)
         result = self._grouped(sources, list(sets.values()), self._with_needs(measures), tests)
         return _formatted(result, [*named(request=decode(SET, dict(enumerate(sets)))), *dimensions], asked)
 
@@ -144,7 +144,7 @@ class Model(JoinTree):
         """
         dimensions = [name for name in cells.columns if name in self.dimensions]
         tests = self._tests(dimensions, filters)
-        needed = self._with_needs(list(choose_all("measure", measures, self.measures)))
+        needed = self._with_needs(list(choose_all("measure", measures, self._unordered_measures)))
         slots = named(**{slot(name): name for name in dimensions})
         wanted = cut_lineage(cells.select(*slots).distinct()) if dimensions else None
 

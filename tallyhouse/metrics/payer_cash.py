@@ -14,7 +14,7 @@ from tallyhouse.metrics.measures import Derived, count_of, distinct_count_of, su
 from tallyhouse.metrics.model import Model
 from tallyhouse.metrics.pivoting import Pivot
 from tallyhouse.metrics.views import Cardinality, Join, Validity, View
-from tallyhouse.sources.tables import read_tables, sheet
+from tallyhouse.sources.tables import Tables, sheet
 
 PAID_LINES = View(
     "paid_lines",
@@ -48,11 +48,15 @@ PAYER_CASH = Model(
 )
 
 
-def payer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+class PayerTables(Tables):
     """The model's tables: without the batches that were sent again, and with each contract once."""
-    orders, remittances, sheets = read_tables(spark, data_dir, "lab_orders", "remittances", "reference_sheets")
-    contracts = sheet(sheets, "contract", *CONTRACTS.primary_key).distinct()
-    return {"lab_orders": orders, "paid_lines": original_lines(remittances), "contracts": contracts}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == PAID_LINES.table:
+            return original_lines(self["remittances"])
+        if name == CONTRACTS.table:
+            return sheet(self["reference_sheets"], "contract", *CONTRACTS.primary_key).distinct()
+        return super().__getitem__(name)
 
 
 def payer_cash_pivot(
@@ -69,7 +73,7 @@ def payer_cash_pivot(
     totals. ``paid_percent`` is the share of the charges that was paid, as text.
     """
     measures = ("order_count", "batch_count", "charges", "paid", "paid_percent")
-    tables = payer_tables(spark, data_dir)
+    tables = PayerTables(spark, data_dir)
     result = PAYER_CASH.query(tables, dimensions, measures, filters, sort, subtotals=True, pivot=pivot)
     return for_display(result, only=["paid_percent"]).selectExpr("* EXCEPT (paid_percent)", "paid_percent")
 
@@ -87,4 +91,4 @@ def payer_contract_yield(
     """
     claims = PAYER_CASH.extend(default_filters={"bill_type": equal_to("in")})
     measures = ("contract_count", "order_count", "charges", "paid", "paid_percent")
-    return claims.query(payer_tables(spark, data_dir), dimensions, measures, filters, sort, subtotals=True)
+    return claims.query(PayerTables(spark, data_dir), dimensions, measures, filters, sort, subtotals=True)

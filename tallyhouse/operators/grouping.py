@@ -20,7 +20,7 @@ MAX_SETS = 63
 def group_by_sets(
     rows: DataFrame, sets: Sequence[Sequence[str]], once_per: Sequence[str] = (), /, **aggregates: str
 ) -> DataFrame:
-    """Aggregate by each set of columns. The columns that a set lacks are null, and ``SETS`` tells these from real nulls.
+    """Aggregate by each set of columns. Those that a set lacks are null, and ``SETS`` tells these from real nulls.
 
     Rows that already have ``SETS`` count only in those sets. Rows that agree in ``once_per`` count once in a group.
     """

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.expressions import Value, array_of, count_below, literal, named, one_of
 from tallyhouse.parameters import choose
 from tallyhouse.session import shuffle_tasks
+from tallyhouse.sources.folders import cut_lineage
 
 _Z_ORDER = "_z_order"
 
@@ -47,8 +48,10 @@ class Keyed:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a new folder, given by its full path, with one file per bucket."""
         spark, order = rows.sparkSession, self._clustering[0]
-        files = self.buckets or shuffle_tasks(spark)
-        options = self._index_options(rows.count() // files) if self.lookup_keys else {}
+        files, options = self.buckets or shuffle_tasks(spark), {}
+        if self.lookup_keys:
+            rows = cut_lineage(rows)
+            options = self._index_options(rows.count() // files)
         if len(self._clustering) > 1:
             rows, order = with_z_order(rows, self._clustering, _Z_ORDER), _Z_ORDER
         if not self.join_key:

@@ -9,6 +9,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import money, snap_to_zero
 from tallyhouse.plans.keys import Keyed
 from tallyhouse.plans.stages import Stage, build_stage, build_stages
+from tallyhouse.plans.store import Store
 from tallyhouse.receivables.order_cash import cash_per_order
 from tallyhouse.revenue.booked import posted_entries
 from tallyhouse.session import shuffle_tasks
@@ -21,8 +22,13 @@ def order_headers(orders: DataFrame) -> DataFrame:
     return orders.drop("estimates", "booked", "vendor_bills")
 
 
-def keyed_stages(buckets: int) -> dict[str, Stage]:
-    """Orders, their booked entries and their cash, all in the same buckets of ``order_id``."""
+def keyed_stages(store: Store, buckets: int | None = None) -> dict[str, Stage]:
+    """Orders, their booked entries and their cash, all in the same buckets of ``order_id``.
+
+    Without a number of buckets, they keep the one that they are stored in, or else take that of a shuffle's tasks.
+    """
+    stored = store.latest(ENTRIES)
+    buckets = buckets or (stored.keys["buckets"] if stored else shuffle_tasks(store.spark))
 
     def by_order(*lookup_keys: str) -> Keyed:
         return Keyed("order_id", ("order_id", *lookup_keys), buckets)
@@ -57,10 +63,11 @@ def order_receivables(
 ) -> DataFrame:
     """Give every order's open balance: the revenue booked for it, less the cash from patient, clinic and insurer.
 
-    ``buckets`` is the number of tasks that later joins by order will have; by default, that of a shuffle.
+    ``buckets`` is the number of tasks that later joins by order will have.
     """
-    stages = keyed_stages(buckets or shuffle_tasks(spark))
-    stored = build_stages(spark, data_dir, output_dir, stages.values(), *stages)
+    store = Store(spark, output_dir)
+    stages = keyed_stages(store, buckets)
+    stored = build_stages(spark, data_dir, store.root.path, stages.values(), *stages)
     return open_balances(stored[ORDERS], stored[ENTRIES], stored[CASH])
 
 
@@ -70,14 +77,14 @@ def booked_entry_lookup(
     output_dir: str | None = None,
     order_ids: Sequence[int] | None = None,
     rec_dates: Sequence[date] | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Find the booked entries of some orders, or of some recognition dates, without scanning the stored entries.
 
     It shares its stage with ``order_receivables``. If both keys are given, an entry must match both.
     """
-    stage = keyed_stages(buckets or shuffle_tasks(spark))[ENTRIES]
-    entries = build_stage(spark, data_dir, output_dir, [stage], stage.name)
+    store = Store(spark, output_dir)
+    stage = keyed_stages(store)[ENTRIES]
+    entries = build_stage(spark, data_dir, store.root.path, [stage], stage.name)
     for key, values in (("order_id", order_ids), ("rec_date", rec_dates)):
         entries = entries if values is None else stage.layout.lookup(entries, key, values)
     return entries

@@ -1,9 +1,8 @@
 """Apply arriving files to stored tables exactly once.
 
-Rows can be weeks late and none may be dropped, so no watermark could bound a state store. The state is kept
-in partitioned tables instead, and a batch adds to them, or reads and replaces only the days that it touches. Each
-table's commit records the batch that it includes. When Spark replays a batch after a stop, tables that already
-have it are skipped.
+Rows can be weeks late and none may be dropped, so what must be known for good is kept in partitioned tables and not
+in a state store. A batch adds to them, or reads and replaces only the days that it touches. Each table's commit
+records the batch that it includes. When Spark replays a batch after a stop, tables that already have it are skipped.
 """
 
 from collections.abc import Callable

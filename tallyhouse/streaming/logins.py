@@ -6,6 +6,7 @@ logins for an hour but no new total, they are repeats or late, and the stored lo
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def store_hours(batch: Batch) -> None:
     counted = batch.store.read(COUNTED_LOGINS, by_login.partitions_of(refused))
     late = drop_listed(refused, counted, ["entry_id"]).dropDuplicates(["entry_id"])
     batch.first_arrivals(LATE_LOGINS, late, "entry_id", by_date("login_date"))
-    batch.upsert(HOURLY_LOGINS, totals, by_date("login_date"), lambda both: last_per_key(both, _SITE_HOUR, ["sessions"]))
+    latest = partial(last_per_key, keys=_SITE_HOUR, order=["sessions"])
+    batch.upsert(HOURLY_LOGINS, totals, by_date("login_date"), latest)
 
 
 def follow_hourly_logins(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans.store import Store
 from tallyhouse.sources.schemas import SCHEMAS
 
 
@@ -38,6 +39,33 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def claim(order_id: int, completed_at: str | None = "2018-04-10", **values) -> dict:
+    """An insured order on an invoice of its own."""
+    return {
+        "order_id": order_id, "invoice_id": order_id, "barcode": "b", "bill_type": "in", "order_status": "completed",
+        "claim_status": "paid", "product": "carrier", "panel": "p", "payer_id": 1, "plan_type": "t", "plan_name": "n",
+        "created_at": "2018-01-01", "completed_at": completed_at, "total_charges": 1000, "item_amount": 150,
+    } | values
+
+
+def booked(*entries: tuple) -> list[dict]:
+    """An order's entries, from type, revenue and, if given, date."""
+    return [entry and dict(zip(("revenue_type", "revenue", "rec_date"), (*entry, "2018-04-10"))) for entry in entries]
+
+
+def stop_at(monkeypatch, table: str, after_commit: bool) -> None:
+    """Make the run fail just before or just after its change to a table."""
+    add = Store.add
+
+    def stopping(store, name, *arguments, **options):
+        if name != table or after_commit:
+            add(store, name, *arguments, **options)
+        if name == table:
+            raise InterruptedError("stopped")
+
+    monkeypatch.setattr(Store, "add", stopping)
+
+
 def _arrow(schema: StructType, rows: list[dict]) -> pa.Table:
     columns = to_arrow_schema(schema)
     return pa.Table.from_pylist([_typed(row, pa.struct(columns)) for row in rows], columns)

@@ -5,9 +5,8 @@ from datetime import date
 import pytest
 
 from tallyhouse import banking, gaming, laboratory, metrics, receivables, revenue, sales
-from tests.building import write_tables
+from tests.building import booked, claim, write_tables
 from tests.comparing import assert_same_rows, rows_of
-from tests.test_revenue_cases import booked, claim
 
 JANUARY, FEBRUARY, APRIL = (date(2018, month, 1) for month in (1, 2, 4))
 CONTRACT = {"sheet": "contract", "payer_id": 1, "product": "carrier", "start_date": "2018-01-01"}
@@ -276,7 +275,9 @@ def test_a_vip_change_holds_for_its_whole_day_and_the_greater_id_wins_a_tie(run)
             wager | {"wager_id": 2, "played_at": "2018-04-10 04:00", "stake": 20},
         ],
     )
-    assert rows_of(result.drop("site", "currency")) == [(APRIL, "Bonus Blocked", 1, 20, 19), (APRIL, "Uncoded", 1, 10, 9)]
+    assert rows_of(result.drop("site", "currency")) == [
+        (APRIL, "Bonus Blocked", 1, 20, 19), (APRIL, "Uncoded", 1, 10, 9)
+    ]
 
 
 def test_a_partner_removed_in_the_billing_month_is_billed_unless_another_took_over(run):

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.banking.traces import TraceRule
 from tallyhouse.cli import build_parser, main
 from tallyhouse.jobs import all_jobs
+from tallyhouse.metrics.pivoting import Pivot
 
 
 @pytest.mark.parametrize(
@@ -22,6 +23,7 @@ from tallyhouse.jobs import all_jobs
         ("card_gateway_deposits", "payout_corrections", '{"8": 7}', {8: 7}),
         ("material_requirements", "scenarios", '{"x": {"exome": 2}}', {"x": {"exome": 2.0}}),
         ("promotion_period_comparison", "before", '["2019-01-01", "2019-01-02"]', (date(2019, 1, 1), date(2019, 1, 2))),
+        ("cash_explore", "pivot", '{"dimension": "network", "values": ["INN"]}', Pivot("network", ["INN"])),
         ("bank_statement_parse", "rules", '[{"marker": "ID:", "until": " "}]', [TraceRule("ID:", " ")]),
     ],
 )

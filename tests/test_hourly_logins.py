@@ -6,9 +6,8 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.definitions import definition
 from tallyhouse.streaming import follow_hourly_logins
 from tallyhouse.streaming.logins import HOURLY_LOGINS, LATE_LOGINS
-from tests.building import write_file, write_tables
+from tests.building import stop_at, write_file, write_tables
 from tests.comparing import assert_matches_sql, rows_of
-from tests.test_streaming import stop_at
 
 
 def login(entry_id: int, at: str) -> dict:
@@ -40,7 +39,7 @@ def test_an_hour_closes_a_day_after_its_end_and_leaves_the_state(spark, store, t
     assert held == [2, 5]
 
 
-def test_overlapping_and_interrupted_deliveries_count_every_login_once(spark, hostile_dir, hostile_rows, store, tmp_path):
+def test_overlapping_and_stopped_deliveries_count_every_login_once(spark, hostile_dir, hostile_rows, store, tmp_path):
     def follow():
         return follow_hourly_logins(spark, hostile_dir, str(tmp_path), store.root.path)
 

@@ -1,5 +1,6 @@
 """Stored tables that are joined without a shuffle, looked up by several keys, and pruned by a request's dates."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -77,7 +78,7 @@ def test_balances_count_cash_once_and_need_no_exchange_in_any_session(spark, sto
             (2, "same", 2, 9, january, january, 15, -6),
             (3, None, 0, 0, None, None, 0, 0),
         ]
-    found = receivables.booked_entry_lookup(spark, data_dir, store.root.path, rec_dates=[february], buckets=2)
+    found = receivables.booked_entry_lookup(spark, data_dir, store.root.path, rec_dates=[february])
     assert rows_of(found.select("order_id", "entry_no")) == [(1, 0), (1, 1)] and store.latest(ENTRIES).number == 2
 
     later = Store(spark.newSession(), store.root.path)
@@ -137,7 +138,7 @@ def test_a_range_and_a_filtered_calendar_open_no_other_month_of_any_stage(spark,
         calendar_filters={"month_ends": {"is_month_end": equal_to(True)}},
     )
     # The other months' files are corrupted on purpose, so that opening one would fail.
-    others = [file for month in ("2018-11", "2019-02") for file in Path(store.root.path).rglob(f"*={month}-01/*.parquet")]
+    others = [file for file in Path(store.root.path).rglob("*.parquet") if re.search("=(2018-11|2019-02)", str(file))]
     for file in others:
         file.write_bytes(b"not Parquet")
     assert len(others) >= 6

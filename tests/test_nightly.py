@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import runs_of
 from tallyhouse.gaming.nightly import PLAYER_DAYS, known_on, run_report, update_player_days
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import Tables
-from tests.building import write_tables
+from tests.building import stop_at, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 PLAYER = {"site": "s", "currency": "USD", "time_zone": "America/Chicago", "is_internal": False}
@@ -43,7 +43,8 @@ def test_days_form_runs():
 def test_late_rows_rewrite_only_their_local_days_also_after_a_stop(spark, store, tmp_path):
     players = [PLAYER | {"player_id": 1, "signup_at": "2019-04-02 12:00"}]
     wagers = [wager(1, "03 12:00", "03 13:00"), wager(2, "04 12:00", "04 13:00")]
-    gaming.refresh_player_days(spark, write_tables(tmp_path, players=players, wagers=wagers), store.root.path, april(12))
+    data_dir = write_tables(tmp_path, players=players, wagers=wagers)
+    gaming.refresh_player_days(spark, data_dir, store.root.path, april(12))
     before = {table: files_of(store, table) for table in (PLAYER_DAYS, "nightly_player_game_days")}
 
     players += [PLAYER | {"player_id": 2, "signup_at": "2019-04-13 01:00"}]
@@ -53,13 +54,8 @@ def test_late_rows_rewrite_only_their_local_days_also_after_a_stop(spark, store,
     transfer |= {"requested_at": "2019-04-06 12:00", "occurred_at": "2019-04-10 12:00", "loaded_at": "2019-04-13"}
     data_dir = write_tables(tmp_path, players=players, wagers=wagers, player_events=[transfer])
 
-    def stopping(self, name, *arguments, add=Store.add):
-        if name == PLAYER_DAYS:
-            raise InterruptedError
-        add(self, name, *arguments)
-
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Store, "add", stopping)
+        stop_at(patch, PLAYER_DAYS, after_commit=False)
         gaming.refresh_player_days(spark, data_dir, store.root.path, april(13))
     assert files_of(store, PLAYER_DAYS) == before[PLAYER_DAYS]
 

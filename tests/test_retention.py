@@ -15,8 +15,8 @@ JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 def test_bettors_with_extreme_ids_are_kept_lost_and_gained_by_their_local_days(spark, store, tmp_path):
     least, greatest = -(2**63), 2**63 - 1
     sites = {least: "a", 0: "a", greatest: "a", 2**15: "b"}
-    bets = [(least, "01-05"), (least, "01-05"), (least, "03-05"), (0, "02-01 04:59"), (greatest, "03-31"), (77, "02-05")]
-    bets += [(2**15, "01-09"), (2**15, "02-09")]
+    bets = [(least, "01-05"), (least, "01-05"), (least, "03-05"), (0, "02-01 04:59"), (greatest, "03-31")]
+    bets += [(2**15, "01-09"), (2**15, "02-09"), (77, "02-05")]
     wagers = [{"player_id": player, "played_at": f"2019-{at}", "game_code": "g", "stake": 1} for player, at in bets]
     wagers += [wagers[0] | {"played_at": "2019-02-05"} | change for change in ({"stake": 0}, {"bet_status": 1})]
     players = [
@@ -46,9 +46,8 @@ def test_scattered_ids_fill_few_blocks_and_counts_run_across_them(spark):
     ids = spark.range(70_000).selectExpr("id", "xxhash64(id) AS player_id")
     players = ids.selectExpr("player_id", "'s' AS site", "'UTC' AS time_zone", "false AS is_internal")
     months = "explode(array(if(id % 2 = 0, 1, NULL), if(id % 3 = 0, 2, NULL))) AS month"
-    wagers = ids.selectExpr("player_id", months).where("month IS NOT NULL").selectExpr(
-        "*", "make_timestamp_ntz(2019, month, 9, 0, 0, 0) AS played_at", "'g' AS game_code", "2 AS bet_status", "1 AS stake"
-    )
+    bets = ids.selectExpr("player_id", months, "'g' AS game_code", "2 AS bet_status", "1 AS stake").dropna()
+    wagers = bets.selectExpr("*", "make_timestamp_ntz(2019, month, 9, 0, 0, 0) AS played_at")
     bitmaps = daily_bitmaps(numbered_players(players), wagers)
     assert bitmaps.count() == 2 * 3
     overlap = period_overlaps(bitmaps, ["month"]).where("site = 's' AND first_period < second_period")

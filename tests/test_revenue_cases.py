@@ -10,24 +10,12 @@ from tallyhouse import archive, laboratory, receivables, revenue
 from tallyhouse.metrics.filters import equal_to
 from tallyhouse.plans.store import Store
 from tallyhouse.revenue.reports import compare_with_books
-from tests.building import frame, table, write_tables
+from tests.building import booked, claim, frame, table, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 APRIL = "completed_month = DATE'2018-04-01'"
 
 
-def claim(order_id: int, completed_at: str | None = "2018-04-10", **values) -> dict:
-    return {
-        "order_id": order_id, "invoice_id": order_id, "barcode": "b", "bill_type": "in", "order_status": "completed",
-        "claim_status": "paid", "product": "carrier", "panel": "p", "payer_id": 1, "plan_type": "t", "plan_name": "n",
-        "created_at": "2018-01-01", "completed_at": completed_at, "total_charges": 1000, "item_amount": 150,
-    } | values
-
-
-def booked(*entries: tuple) -> list[dict]:
-    return [entry and dict(zip(("revenue_type", "revenue", "rec_date"), (*entry, "2018-04-10"))) for entry in entries]
-
-
 @pytest.fixture(scope="module")
 def close(spark, tmp_path_factory):
     """Runs a job on a small out-of-network book, with shared stages.

@@ -12,7 +12,7 @@ from tallyhouse.definitions import definition
 from tallyhouse.plans.layouts import by_label
 from tallyhouse.plans.store import Store
 from tallyhouse.streaming.batches import Batch
-from tests.building import write_file, write_tables
+from tests.building import stop_at, write_file, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 # For each maintained table: the job, the tables that arrive, and whether the job also needs the players.
@@ -24,19 +24,6 @@ STREAMS = {
 }
 
 
-def stop_at(monkeypatch, table: str, after_commit: bool) -> None:
-    """Make the run fail just before or just after its change to a table."""
-    add = Store.add
-
-    def stopping(store, name, *arguments, **options):
-        if name != table or after_commit:
-            add(store, name, *arguments, **options)
-        if name == table:
-            raise InterruptedError("stopped")
-
-    monkeypatch.setattr(Store, "add", stopping)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_repeated_and_interrupted_deliveries_give_the_batch_answer(
     spark, hostile_dir, hostile_rows, store, tmp_path, name

@@ -147,7 +147,8 @@ def test_the_rows_behind_every_cash_cell_add_up_to_it(spark, sample_dir, tmp_pat
     ],
 )
 def test_formats_by_name_and_by_mask(spark, format, cases):
-    assert list(spark.range(1).selectExpr(*(formatted(number, format) for number in cases)).first()) == [*cases.values()]
+    texts = spark.range(1).selectExpr(*(formatted(number, format) for number in cases)).first()
+    assert dict(zip(cases, texts)) == cases
 
 
 def test_a_misspelt_format_is_not_taken_for_a_mask():
