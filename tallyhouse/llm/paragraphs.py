@@ -1,15 +1,14 @@
 """Cut repeated paragraphs out of documents, found by MinHash banding and confirmed by exact Jaccard similarity.
 
-Paragraphs whose signatures agree in a band are compared in :mod:`tallyhouse.llm.tiles`, links are closed into
-clusters, and each cluster keeps its first paragraph. Nothing else is ever cut.
+Every line with a word is a paragraph. Paragraphs whose signatures agree in a band are compared in
+:mod:`tallyhouse.llm.tiles`, links are closed into clusters, and each cluster keeps its first paragraph.
 
-Every line with a word is a paragraph. A passage that was pasted into the middle of a line has no such borders, so
-they are drawn from its content: each text has windows of words, chosen by winnowing (Schleimer et al., 2003) and at
-the ends of lines. Where a run of windows stands in two documents, that stretch is a further paragraph of both.
+A passage that was pasted into the middle of a line is no paragraph. So that it is found too, each text also has
+windows of words. They are chosen by content (winnowing, Schleimer et al., 2003) and at the ends of lines, so the same
+passage has the same windows wherever it stands. Equal windows are a cluster, and need no bands.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,19 +18,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import as_rows, named, record
+from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import list_array, mix, offsets_of, struct_array
 from tallyhouse.llm.steps import DOC_ID, DOCUMENT_KEY, TEXT_HASH, broadcast_if_few, read_corpus, store
 from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text
 from tallyhouse.llm.tiles import Similarity, contested, link_groups, store_sets, with_groups
 from tallyhouse.operators.joins import keep_listed, lookup, spread_join
 
-_SIGNATURE = "n_words: bigint, key: binary, buckets: array<bigint>"
-_UNITS = f"""
-    lines array<struct<start: int, end: int, {_SIGNATURE}>>,
+_UNITS = """
+    paragraphs array<struct<start: int, end: int, key: binary, is_passage: boolean, buckets: array<bigint>>>,
     windows array<struct<start: int, end: int, key: bigint>>"""
-_PLACE = [*DOCUMENT_KEY, "start", "end"]
-_LEAST_PLACE = f"min(struct({', '.join(_PLACE)}))"
 
 # Earlier documents keep their text. Those without an id come last.
 _SENIORITY = f"coalesce(doc_id, {2**63 - 1})"
@@ -83,30 +79,30 @@ def repeated_spans(
 ) -> DataFrame:
     """The byte ranges (``start``, ``end``) that repeat earlier text, by document key. Ranges may overlap.
 
-    A paragraph is repeated if it comes after the first of its cluster, by id and then by place. A pair at the
-    threshold is found with probability ``recall``, closer pairs more surely, and equal ones always. Lines with fewer
-    than ``min_words`` are no paragraphs. A stretch of ``passage_words`` that a document with a smaller id has too is
-    always found, but for at most ``passage_words - window_words`` words at an end that lies within a line. A range
-    takes the blanks after it along. It ``is_passage``, and not just a short line, if it has ``window_words``.
+    A paragraph is repeated if it is not the first of its cluster, by id and then by place. A pair at the threshold
+    is found with probability ``recall``, closer pairs more surely, and equal ones always. Lines with fewer than
+    ``min_words`` are no paragraphs. A window is repeated if a document with a smaller id has its 64-bit hash too.
+    Every shared passage of ``passage_words`` is covered by such windows, but for at most
+    ``passage_words - window_words`` words at an end that lies within a line. A range takes the blanks after it
+    along. It ``is_passage``, and not just a short line, if it has ``window_words``.
     """
     if min_words < 1 or not 1 <= window_words <= passage_words < 2 * window_words:
         raise ValueError("a paragraph needs a word, and a passage from one up to two windows' words")
-    sign = partial(_signatures, similarity, Banding.tuned(similarity.percent / 100, recall))
-    split = from_text(docs.sparkSession, partial(_units, sign, min_words, window_words, passage_words), _UNITS)
+    banding, lengths = Banding.tuned(similarity.percent / 100, recall), (min_words, window_words, passage_words)
+    split = from_text(docs.sparkSession, partial(_units, similarity, banding, *lengths), _UNITS)
     units = store(docs.select(*map(F.expr, (DOC_ID, TEXT_HASH)), split.alias("units")).select(*DOCUMENT_KEY, "units.*"))
-    lines, windows = (units.selectExpr(*DOCUMENT_KEY, f"inline({kind})") for kind in ("lines", "windows"))
+    paragraphs, windows = (units.selectExpr(*DOCUMENT_KEY, f"inline({kind})") for kind in ("paragraphs", "windows"))
 
-    signed = from_text(docs.sparkSession, partial(_as_paragraphs, sign), f"struct<{_SIGNATURE}>").alias("signed")
-    passages = store(_with_texts(docs, _passages(windows)).select(*_PLACE, signed).select(*_PLACE, "signed.*"))
-    paragraphs = lines.union(passages)
     clustered = store(with_groups(paragraphs.drop("buckets"), _clusters(docs, paragraphs, similarity)).drop("key"))
-    return store(_after_first(clustered).selectExpr(*_PLACE, f"n_words >= {window_words} AS is_passage"))
+    later_paragraphs = _all_but_first(clustered, "root_key", f"struct({_SENIORITY}, text_hash, start)")
+    later_windows = _all_but_first(windows.selectExpr("*", "true AS is_passage"), "key", _SENIORITY)
+    return store(later_paragraphs.union(later_windows))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, the merged byte ranges that were ``removed``, their size, and the remaining text.
 
-    ``has_repeats`` tells that anything was cut, and ``has_passages`` that it was more than short boilerplate lines.
+    ``has_passages`` tells that copied passages were cut, and ``has_repeats`` that anything was, be it only a footer.
     """
     listed = spans.groupBy(*DOCUMENT_KEY).agg(*named(spans="collect_set(struct(start, end))", long="any(is_passage)"))
     # With starts and ends sorted separately, the text between an end and the next start is in no span.
@@ -129,8 +125,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         (from_byte, to_byte) -> string(substring(bytes, from_byte + 1, to_byte - from_byte)))"""
     return merged.selectExpr(
         "doc_id",
-        "size(start) > 0 AS has_repeats",
         "has_passages",
+        "size(start) > 0 AS has_repeats",
         "aggregate(zip_with(start, end, (s, e) -> e - s), 0L, (total, n) -> total + n) AS removed_bytes",
         "arrays_zip(start, end) AS removed",
         f"if(bytes IS NULL, NULL, array_join({kept}, '')) AS text",
@@ -153,33 +149,6 @@ def paragraph_dedup(spark: SparkSession, data_dir: str, percent: int = 80, min_w
     return remove_repeats(read_corpus(spark, data_dir), Similarity(percent=percent), min_words=min_words)
 
 
-def _passages(windows: DataFrame) -> DataFrame:
-    """The place of each run of windows that one earlier document has in the same order, and its place there."""
-    holders = windows.groupBy("key").agg(*named(eldest=f"min({_SENIORITY})", youngest=f"max({_SENIORITY})"))
-    recurring = broadcast_if_few(store(holders.where("eldest < youngest").drop("youngest")))
-    shared = store(spread_join(windows, recurring, ["key"]))
-    origins = shared.where(f"{_SENIORITY} = eldest").groupBy("key").agg(*named(origin=_LEAST_PLACE))
-    later = spread_join(shared.where(f"{_SENIORITY} > eldest"), origins, ["key"]).distinct()
-
-    track = [*DOCUMENT_KEY, "origin.doc_id", "origin.text_hash", "start - origin.start"]
-    along = f"OVER (PARTITION BY {', '.join(track)} ORDER BY start)"
-    marked = later.selectExpr("*", f"start > lag(end) {along} AS opens_run")
-    numbered = marked.selectExpr("*", f"count_if(opens_run) {along} AS run")
-    sides = (
-        record(**{key: f"min({side}{key})" for key in (*DOCUMENT_KEY, "start")}, end=f"max({side}end)")
-        for side in ("", "origin.")
-    )
-    runs = numbered.groupBy(*map(F.expr, track), "run").agg(*named(**dict(zip(("here", "there"), sides))))
-    return runs.selectExpr(as_rows(["here", "there"])).distinct()
-
-
-def _with_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the ``text`` that stands at each place."""
-    listed = broadcast_if_few(store(places))
-    found = spread_join(docs.selectExpr(DOC_ID, TEXT_HASH, "text"), listed, DOCUMENT_KEY, nulls_match=True)
-    return found.withColumn("text", F.expr(f"string(substring(binary({TEXT}), start + 1, end - start))"))
-
-
 def _clusters(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
     """Join the paragraphs that collide in a band, fetch their texts, and link those that are similar."""
     entries = paragraphs.selectExpr("explode(buckets) AS bucket", "xxhash64(key) AS key_hash")
@@ -187,44 +156,35 @@ def _clusters(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity) ->
     colliding = store(spread_join(entries, broadcast_if_few(store(crowded)), ["bucket"], "left_semi").distinct())
 
     suspects = keep_listed(paragraphs.selectExpr("*", "xxhash64(key) AS key_hash"), colliding, ["key_hash"])
-    places = suspects.groupBy("key").agg(*named(place=_LEAST_PLACE)).select("key", "place.*")
-    sets = store_sets(_with_texts(docs, places).select("key", "text"), similarity)
+    places = suspects.groupBy("key").agg(*named(place="min(struct(doc_id, text_hash, start, end))"))
+    listed = broadcast_if_few(store(places.select("key", "place.*")))
+    found = spread_join(docs.selectExpr(DOC_ID, TEXT_HASH, "text"), listed, DOCUMENT_KEY, nulls_match=True)
+    texts = found.selectExpr("key", f"string(substring(binary({TEXT}), start + 1, end - start)) AS text")
+    sets = store_sets(texts, similarity)
 
     nodes = sets.selectExpr("xxhash64(key) AS key_hash", "node", "size")
     buckets = store(colliding.join(nodes, "key_hash").select("bucket", "node", "size"))
     return link_groups(sets, buckets, partial(contested, sets, buckets), similarity)
 
 
-def _after_first(clustered: DataFrame) -> DataFrame:
-    """The paragraphs that start where the first of their cluster has ended, or later."""
-    begins, ends = (record(seniority=_SENIORITY, text_hash="text_hash", byte=border) for border in ("start", "end"))
-    repeated = clustered.groupBy("root_key").agg(*named(first_end=f"min({ends})", n="count(*)")).where("n > 1")
-    return spread_join(clustered, repeated.hint("merge"), ["root_key"], "left_semi", f"{begins} >= first_end")
-
-
-def _signatures(
-    similarity: Similarity, banding: Banding, words: Spans, first: np.ndarray, end: np.ndarray
-) -> dict[str, np.ndarray | pa.Array]:
-    """For ranges of words: their lengths, a key that equal ones share, and their buckets."""
-    buckets = banding.buckets(*words.shingles(first, end, similarity.shingle_words)).ravel().view(np.int64)
-    return {
-        "n_words": end - first,
-        "key": pa.array([xxhash.xxh3_128_digest(words.hashes[a:b]) for a, b in zip(first, end)], pa.binary()),
-        "buckets": list_array(np.full(len(first), banding.bands), buckets),
-    }
-
-
-def _as_paragraphs(sign: Callable, texts: Texts) -> pa.Array:
-    words = texts.lower_ascii().words()
-    return struct_array(**sign(words, words.offsets[:-1], words.offsets[1:]))
+def _all_but_first(units: DataFrame, cluster: str, order: str) -> DataFrame:
+    repeated = units.groupBy(cluster).agg(*named(first=f"min({order})", n="count(*)")).where("n > 1").drop("n")
+    later = spread_join(units, repeated.hint("merge"), [cluster], "left_semi", f"{order} > first")
+    return later.select(*DOCUMENT_KEY, "start", "end", "is_passage")
 
 
-def _units(sign: Callable, min_words: int, window_words: int, passage_words: int, texts: Texts) -> pa.Array:
+def _units(
+    similarity: Similarity, banding: Banding, min_words: int, window_words: int, passage_words: int, texts: Texts
+) -> pa.Array:
     words, lines = texts.lower_ascii().words(), texts.lines()
     line_firsts, line_ends = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
+
     long_enough = line_ends - line_firsts >= min_words
     first, end = line_firsts[long_enough], line_ends[long_enough]
-    paragraphs = _placed(words, first, end, **sign(words, first, end))
+    keys = pa.array([xxhash.xxh3_128_digest(words.hashes[a:b]) for a, b in zip(first, end)], pa.binary())
+    buckets = banding.buckets(*words.shingles(first, end, similarity.shingle_words)).ravel().view(np.int64)
+    listed = list_array(np.full(len(first), banding.bands), buckets)
+    paragraphs = _placed(words, first, end, key=keys, is_passage=end - first >= window_words, buckets=listed)
 
     first, hashes = words.windows(window_words)
     at_line_start = np.zeros(len(words) + 1, bool)
@@ -232,7 +192,7 @@ def _units(sign: Callable, min_words: int, window_words: int, passage_words: int
     chosen = _winnow(hashes, words.owners[first], passage_words - window_words + 1)
     chosen |= at_line_start[first] | at_line_start[first + window_words]
     windows = _placed(words, first[chosen], first[chosen] + window_words, key=hashes[chosen].view(np.int64))
-    return struct_array(lines=paragraphs, windows=windows)
+    return struct_array(paragraphs=paragraphs, windows=windows)
 
 
 def _placed(words: Spans, first: np.ndarray, end: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
