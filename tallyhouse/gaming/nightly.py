@@ -1,7 +1,7 @@
 """The nightly refresh of the player-day table: the new day, and the earlier days that late rows touch.
 
 The table's commit notes how far each source had arrived. A run reads what has come since, and derives the local days
-that it falls on. Those days are then computed afresh from all their rows, in each component and in the table, so a
+that it falls on. Those days are then computed afresh from all their rows, in the components and in the table, so a
 repeated row or a repeated run adds nothing twice. Every day is a folder, and no other folder is read or written.
 
 The table is committed last. A run that stopped before that finds the same days again.
@@ -19,15 +19,16 @@ from tallyhouse.functions.numbers import money_total
 from tallyhouse.gaming.accounts import ENTRY_KINDS
 from tallyhouse.gaming.activity import BOOKED_AT, PLAYER_DAY, distinct_entries, distinct_wagers, localize, real_players
 from tallyhouse.gaming.player_days import COMPONENTS, KPI_COLUMNS, fill_calendar, lifetimes
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.stacking import stack, stack_labelled
 from tallyhouse.plans.layouts import by_day
-from tallyhouse.plans.stages import Stage
 from tallyhouse.plans.store import Notes, Store
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.schemas import conform
 from tallyhouse.sources.tables import Tables
 
 PLAYER_DAYS = "nightly_player_day_kpis"
+# The components share their day folders, since the smaller ones would fill theirs with tiny files.
+COMPONENT_DAYS = "nightly_player_day_components"
 
 # The moment at which a row of each source becomes known.
 ARRIVALS = {"players": "signup_at", "wagers": "loaded_at", "player_events": "loaded_at"}
@@ -74,17 +75,11 @@ def update_player_days(store: Store, sources: Sources, run_date: date) -> int:
         return previous.number
 
     days = touched_days(sources, run_date, previous and previous.notes)
-    folders, near = set(map(str, days)), _near(sources, days)
-
-    def updated(component: Stage) -> DataFrame:
-        name = f"nightly_{component.name}"
-        if not (stored := store.latest(name)) or stored.notes != notes:
-            rows = component.build(*(near[table] for table in component.inputs)).where(one_of("report_date", days))
-            store.add(name, rows, by_day("report_date", "player_id"), folders, notes)
-        return store.read(name, folders)
-
-    components = map_concurrently(store.spark, updated, COMPONENTS)
-    rows = conform(fill_calendar(sources["players"], *components, today=run_date, only=days), KPI_COLUMNS, PLAYER_DAYS)
+    folders = set(map(str, days))
+    if not (stored := store.latest(COMPONENT_DAYS)) or stored.notes != notes:
+        store.add(COMPONENT_DAYS, _components(sources, days), by_day("report_date", "player_id"), folders, notes)
+    components = store.read(COMPONENT_DAYS, folders).drop("component")
+    rows = conform(fill_calendar(sources["players"], components, today=run_date, only=days), KPI_COLUMNS, PLAYER_DAYS)
     store.add(PLAYER_DAYS, rows, by_day("report_date", "site", is_clustered=True), folders, notes)
     return store.latest(PLAYER_DAYS).number
 
@@ -145,13 +140,13 @@ def _arrived_since(rows: DataFrame, name: str, run: Notes | None) -> DataFrame:
     return rows.where(f"{ARRIVALS[name]} > {literal(mark)}")
 
 
-def _near(sources: Sources, days: Sequence[date]) -> dict[str, DataFrame]:
-    """The rows that may fall on these local days, by conditions that reach the scans."""
+def _components(sources: Sources, days: Sequence[date]) -> DataFrame:
+    """Every ``component`` on some local days. The scans are told which days in UTC these may lie on."""
     runs = runs_of(days, margin=1)
-    return {
-        "players": sources["players"],
-        "wagers": sources["wagers"].where(in_runs("played_at", runs)),
-        "player_events": sources["player_events"].where(
-            f"{in_runs('occurred_at', runs)} OR {in_runs('requested_at', runs)}"
-        ),
+    near = {
+        "players": "true",
+        "wagers": in_runs("played_at", runs),
+        "player_events": f"{in_runs('occurred_at', runs)} OR {in_runs('requested_at', runs)}",
     }
+    built = {part.name: part.build(*(sources[name].where(near[name]) for name in part.inputs)) for part in COMPONENTS}
+    return stack_labelled(built, "component").where(one_of("report_date", days))

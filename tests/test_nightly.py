@@ -8,7 +8,7 @@ import pytest
 from tallyhouse import gaming
 from tallyhouse.definitions import definition
 from tallyhouse.functions.dates import runs_of
-from tallyhouse.gaming.nightly import PLAYER_DAYS, known_on, run_report, update_player_days
+from tallyhouse.gaming.nightly import COMPONENT_DAYS, PLAYER_DAYS, known_on, run_report, update_player_days
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.tables import Tables
 from tests.building import stop_at, write_tables
@@ -45,7 +45,7 @@ def test_late_rows_rewrite_only_their_local_days_also_after_a_stop(spark, store,
     wagers = [wager(1, "03 12:00", "03 13:00"), wager(2, "04 12:00", "04 13:00")]
     data_dir = write_tables(tmp_path, players=players, wagers=wagers)
     gaming.refresh_player_days(spark, data_dir, store.root.path, april(12))
-    before = {table: files_of(store, table) for table in (PLAYER_DAYS, "nightly_player_game_days")}
+    before = {table: files_of(store, table) for table in (PLAYER_DAYS, COMPONENT_DAYS)}
 
     players += [PLAYER | {"player_id": 2, "signup_at": "2019-04-13 01:00"}]
     wagers += [wager(3, "04 04:59", "13 08:00")] * 2
@@ -62,7 +62,7 @@ def test_late_rows_rewrite_only_their_local_days_also_after_a_stop(spark, store,
     for _ in range(2):
         table = gaming.refresh_player_days(spark, data_dir, store.root.path, april(13))
     assert [store.latest(name).number for name in before] == [2, 2]
-    assert [days_of(files_of(store, name) ^ files) for name, files in before.items()] == [{3, 6, 12, 13}, {3}]
+    assert [days_of(files_of(store, name) ^ files) for name, files in before.items()] == [{3, 6, 12, 13}, {3, 6, 12}]
     assert rows_of(table) == rows_of(gaming.player_day_kpis(spark, data_dir, today=april(13)))
     assert rows_of(run_report(store, 2).drop("run_no", "site", "ggr", "ngr")) == [
         (april(3), 0, 1, 1, 0, 0, 0, 20),
