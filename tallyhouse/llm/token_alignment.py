@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.arrays import joined, list_array, offsets_of, positions_in, ranges, struct_array
+from tallyhouse.llm.arrays import joined, list_array, offsets_of, portions, positions_in, ranges, struct_array
 from tallyhouse.llm.pieces import PieceModel
 from tallyhouse.llm.pre_tokens import encode_texts
 from tallyhouse.llm.steps import DOC_ID, prepare_workers, read_corpus, store
@@ -36,6 +36,7 @@ BROADCAST_PAIRS = 1 << 21
 
 # The pairs that a task gathers before it adds them up, and the sums that it holds before it passes them on.
 _PAIRS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 18
 
 # A pair of ids is one number, with this many bits for each id.
 _ID_BITS = 21
@@ -112,10 +113,24 @@ class Alignment:
         return np.diff(np.searchsorted(self.side_offsets, self.offsets)) // 2
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of ids in each group, the links that each stands for, and where each text's pairs start.
+        """Linked pairs of ids, the links that each entry stands for, and where each text's entries start.
 
-        Equal ids of one side are counted before the sides are multiplied. A long run of one letter, in which the
-        tokenizers never cut at the same byte, thus gives a few pairs and not the square of its length.
+        A long text, which is a batch of its own, is added up a stretch of groups at a time.
+        """
+        if len(self.offsets) > 2 or len(self.codes) <= _TOKENS_AT_ONCE:
+            return self._links_by_group()
+        borders, tallies = self.side_offsets[::2], []
+        for groups in portions(np.diff(borders), _TOKENS_AT_ONCE):
+            codes = self.codes[borders[groups.start] : borders[groups.stop]]
+            pairs, links, _ = Alignment(codes, np.array([0, len(codes)]))._links_by_group()
+            tallies = [_added_up([*tallies, pa.table({"pair": pairs, "n": links})])]
+        return tallies[0]["pair"].to_numpy(), tallies[0]["n"].to_numpy(), np.array([0, len(tallies[0])])
+
+    def _links_by_group(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Equal ids of one side are counted before the sides are multiplied.
+
+        A long run of one letter, in which the tokenizers never cut at the same byte, thus gives a few pairs and not
+        the square of its length.
         """
         sizes = np.diff(self.side_offsets)
         entries, uses = _tallied(np.repeat(np.arange(len(sizes)) << _ID_BITS, sizes) | self.codes >> 2)
