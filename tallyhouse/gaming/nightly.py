@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import in_runs, on_days, runs_of
-from tallyhouse.functions.expressions import literal, named, one_of
+from tallyhouse.functions.expressions import literal, named, one_of, within
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.gaming.accounts import ENTRY_KINDS
 from tallyhouse.gaming.activity import BOOKED_AT, PLAYER_DAY, distinct_entries, distinct_wagers, localize, real_players
@@ -49,14 +49,14 @@ def touched_days(sources: Sources, run_date: date, previous: Notes | None) -> li
     A new player touches every day from sign-up on. Only the list of days comes back from the cluster.
     """
     arrived = {name: _arrived_since(sources[name], name, previous) for name in ARRIVALS}
-    (first,) = lifetimes(real_players(arrived["players"]), run_date).selectExpr("min(start_date)").first()
-    first, late = first or date.max, set()
+    first, late = _first_day(arrived["players"]), set()
     if previous:
         first = min(first, date.fromisoformat(previous["run_date"]) + _DAY)
         entries = distinct_entries(arrived["player_events"], ENTRY_KINDS, BOOKED_AT)
         moments = stack(rows.select("player_id", "moment") for rows in (distinct_wagers(arrived["wagers"]), entries))
         dated = localize(moments, sources["players"])
-        late = {day for (day,) in dated.select("report_date").distinct().collect() if day <= run_date}
+        in_table = within("report_date", _first_day(sources["players"]), run_date)
+        late = {day for (day,) in dated.where(in_table).select("report_date").distinct().collect()}
     return sorted(late | {first + days * _DAY for days in range((run_date - first).days + 1)})
 
 
@@ -128,6 +128,10 @@ def player_day_late_refresh(
     return stack(run_report(store, run_no) for run_no in runs)
 
 
+def _first_day(players: DataFrame) -> date:
+    return lifetimes(real_players(players), date.max).selectExpr("min(start_date)").first()[0] or date.max
+
+
 def _latest_arrival(rows: DataFrame, name: str) -> str | None:
     return rows.selectExpr(f"string(max({ARRIVALS[name]}))").first()[0]
 

@@ -50,6 +50,7 @@ def test_late_rows_rewrite_only_their_local_days_also_after_a_stop(spark, store,
     players += [PLAYER | {"player_id": 2, "signup_at": "2019-04-13 01:00"}]
     wagers += [wager(3, "04 04:59", "13 08:00")] * 2
     wagers += [wager(4, "08 12:00", "13 08:00", bet_status=1), wager(5, "09 12:00", "13 08:00", player_id=99)]
+    wagers += [wager(6, "01", "13 08:00", played_at="0001-01-01")]
     transfer = {"entry_id": 1, "player_id": 1, "kind": "DEPOSIT", "pay_method": "BANK_TRANSFER", "amount": 50}
     transfer |= {"requested_at": "2019-04-06 12:00", "occurred_at": "2019-04-10 12:00", "loaded_at": "2019-04-13"}
     data_dir = write_tables(tmp_path, players=players, wagers=wagers, player_events=[transfer])
