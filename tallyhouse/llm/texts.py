@@ -29,27 +29,31 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
-def from_text(spark: SparkSession, compute: Callable[["Texts"], pa.Array], returns: str) -> Column:
+def from_text(
+    spark: SparkSession, compute: Callable[["Texts"], pa.Array], returns: str, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """A column that ``compute`` derives from the column ``text``. No other column leaves the JVM."""
     prepare_workers(spark)
 
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for _, texts in sliced(pa.record_batch({"text": strings}) for strings in batches):
+        for _, texts in sliced((pa.record_batch({"text": strings}) for strings in batches), slice_bytes):
             yield compute(texts)
 
     # Without this mark, Spark would copy the call into filters and generators, and run it several times.
     return F.arrow_udf(each_text, returns).asNondeterministic()(F.expr(TEXT))
 
 
-def text_slices(strings: pa.Array) -> Iterator[slice]:
+def text_slices(strings: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Slices of a column that are small enough to work on at once. No text is cut."""
-    return portions(np.maximum(pc.binary_length(strings).to_numpy(), _ROW_BYTES), _SLICE_BYTES)
+    return portions(np.maximum(pc.binary_length(strings).to_numpy(), _ROW_BYTES), slice_bytes)
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, "Texts"]]:
+def sliced(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, "Texts"]]:
     """Batches cut into their :func:`text_slices`, each with its column ``text`` ready to be worked on."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], slice_bytes):
             yield batch[rows], Texts(batch["text"][rows])
     # A worker outlives its task, and its allocators would keep the task's peak of memory.
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -36,7 +36,9 @@ BROADCAST_PAIRS = 1 << 21
 
 # The pairs that a task gathers before it adds them up, and the sums that it holds before it passes them on.
 _PAIRS_AT_ONCE = 1 << 20
-_TOKENS_AT_ONCE = 1 << 18
+
+# Arrays for this much text, or this many tokens, are reused by the allocator. Larger ones are mapped afresh each time.
+_SLICE_BYTES = _TOKENS_AT_ONCE = 1 << 18
 
 # A pair of ids is one number, with this many bits for each id.
 _ID_BITS = 21
@@ -256,10 +258,12 @@ def _from_alignments(docs: DataFrame, a: Vocabulary, b: Vocabulary, present: Cal
     """``doc_id`` and the column ``aligned``, which ``present`` makes from both vocabularies and an alignment."""
     if max(len(spellings(side)) for side in (a, b)) > _ID_MASK:
         raise ValueError(f"a vocabulary may have at most {_ID_MASK} ids")
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((a, b))
-    aligned = from_text(spark, lambda texts: present(*shared.value, Alignment.of(*shared.value, texts)), returns)
-    return docs.select(F.expr(DOC_ID), aligned.alias("aligned"))
+    shared = docs.sparkSession.sparkContext.broadcast((a, b))
+
+    def aligned(texts: Texts) -> pa.Array:
+        return present(*shared.value, Alignment.of(*shared.value, texts))
+
+    return docs.select(F.expr(DOC_ID), from_text(docs.sparkSession, aligned, returns, _SLICE_BYTES).alias("aligned"))
 
 
 def _encoded(vocabulary: Vocabulary, texts: Texts, spaced: Texts) -> tuple[np.ndarray, np.ndarray]:
