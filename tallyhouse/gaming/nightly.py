@@ -1,8 +1,9 @@
 """The nightly refresh of the player-day table: the new day, and the earlier days that late rows touch.
 
 The table's commit notes how far each source had arrived. A run reads what has come since, and derives the local days
-that it falls on. Those days are then computed afresh from all their rows, in the components and in the table, so a
-repeated row or a repeated run adds nothing twice. Every day is a folder, and no other folder is read or written.
+that it falls on. Players are edited in place, so they are compared with the copy that the last run used. The days are
+then computed afresh from all their rows, in the components and in the table, so a repeated row or a repeated run adds
+nothing twice. Every day is a folder, and no other folder is read or written.
 
 The table is committed last. A run that stopped before that finds the same days again.
 """
@@ -16,25 +17,29 @@ from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import in_runs, on_days, runs_of
 from tallyhouse.functions.expressions import literal, named, one_of, within
 from tallyhouse.functions.numbers import money_total
-from tallyhouse.gaming.accounts import ENTRY_KINDS
+from tallyhouse.gaming.accounts import ENTRY_KINDS, milestones
 from tallyhouse.gaming.activity import BOOKED_AT, PLAYER_DAY, distinct_entries, distinct_wagers, localize, real_players
 from tallyhouse.gaming.player_days import COMPONENTS, KPI_COLUMNS, fill_calendar, lifetimes
+from tallyhouse.operators.joins import keep_listed
 from tallyhouse.operators.stacking import stack, stack_labelled
+from tallyhouse.plans.changes import arrivals, differing, keep_copy
 from tallyhouse.plans.layouts import by_day
-from tallyhouse.plans.store import Notes, Store
-from tallyhouse.session import map_concurrently
+from tallyhouse.plans.store import Store
+from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.sources.schemas import conform
 from tallyhouse.sources.tables import Tables
 
 PLAYER_DAYS = "nightly_player_day_kpis"
 # The components share their day folders, since the smaller ones would fill theirs with tiny files.
 COMPONENT_DAYS = "nightly_player_day_components"
+PLAYER_COPIES = "nightly_players"
 
 # The moment at which a row of each source becomes known.
 ARRIVALS = {"players": "signup_at", "wagers": "loaded_at", "player_events": "loaded_at"}
 
 Sources = Tables | Mapping[str, DataFrame]
 
+_ACTIVITY = ("wagers", "player_events")
 _DAY = timedelta(1)
 
 
@@ -43,38 +48,49 @@ def known_on(sources: Sources, day: date) -> dict[str, DataFrame]:
     return {name: sources[name].where(on_days(column, last=day)) for name, column in ARRIVALS.items()}
 
 
-def touched_days(sources: Sources, run_date: date, previous: Notes | None) -> list[date]:
-    """The days through ``run_date`` that are new since the ``previous`` run, or that rows arrived for since.
+def touched_days(sources: Sources, arrived: Sources, players_before: DataFrame, first: date, last: date) -> list[date]:
+    """The new days from ``first`` through ``last``, and the earlier ones that arrivals or edits to players touch.
 
-    A new player touches every day from sign-up on. Only the list of days comes back from the cluster.
+    A player who is added, removed or moved to another site touches every day from sign-up on. A first deposit touches
+    its own day, and a new time zone those between which it moves some activity. Only days come back from the cluster.
     """
-    arrived = {name: _arrived_since(sources[name], name, previous) for name in ARRIVALS}
-    first, late = _first_day(arrived["players"]), set()
-    if previous:
-        first = min(first, date.fromisoformat(previous["run_date"]) + _DAY)
-        entries = distinct_entries(arrived["player_events"], ENTRY_KINDS, BOOKED_AT)
-        moments = stack(rows.select("player_id", "moment") for rows in (distinct_wagers(arrived["wagers"]), entries))
-        dated = localize(moments, sources["players"])
-        in_table = within("report_date", _first_day(sources["players"]), run_date)
-        late = {day for (day,) in dated.where(in_table).select("report_date").distinct().collect()}
-    return sorted(late | {first + days * _DAY for days in range((run_date - first).days + 1)})
+    players = (players_before, sources["players"])
+    first = min(first, _first_day(differing(*map(_calendar, players))))
+    changes = [localize(_moments(arrived), sources["players"]), differing(*map(milestones, players))]
+    zones = differing(*(real_players(rows).select("player_id", "time_zone") for rows in players))
+    moved = zones.groupBy("player_id").count().where("count > 1")
+    if not moved.isEmpty():
+        history = cut_lineage(_moments({name: keep_listed(sources[name], moved, ["player_id"]) for name in _ACTIVITY}))
+        changes.append(differing(*(localize(history, rows).select(*PLAYER_DAY, "moment") for rows in players)))
+    in_table = within("report_date", _first_day(_calendar(sources["players"])), last)
+    earlier = stack(rows.select("report_date") for rows in changes).where(in_table).distinct()
+    return sorted({day for (day,) in earlier.collect()}.union(_days(first, last)))
 
 
 def update_player_days(store: Store, sources: Sources, run_date: date) -> int:
     """Make the stored table equal to a full build through ``run_date``, and return the number of this run.
 
-    A run that finds nothing new for the same date changes nothing. An edit to a known player's row is not an arrival,
-    and shows only on days that are touched anyway.
+    A run that finds nothing new for the same date changes nothing. If wagers or entries were deleted, or came with a
+    ``loaded_at`` that an earlier run had passed, their days are unknown, and all are computed afresh.
     """
     previous = store.latest(PLAYER_DAYS)
-    if previous and previous.notes["run_date"] > str(run_date):
-        raise ValueError(f"the table already reaches {previous.notes['run_date']}, and cannot go back to {run_date}")
-    marks = map_concurrently(store.spark, lambda name: _latest_arrival(sources[name], name), ARRIVALS)
-    notes = {"run_date": str(run_date), "arrived_through": dict(zip(ARRIVALS, marks))}
-    if previous and previous.notes == notes:
+    known, until = previous.notes if previous else {}, datetime.combine(run_date, time.max)
+    if known.get("run_date", "") > str(run_date):
+        raise ValueError(f"the table already reaches {known['run_date']}, and cannot go back to {run_date}")
+    new = {name: arrivals(sources[name], ARRIVALS[name], known.get(name), until) for name in _ACTIVITY}
+    notes = {"run_date": str(run_date), "players": keep_copy(store, PLAYER_COPIES, sources["players"])}
+    notes |= {name: gained.mark for name, gained in new.items()}
+    if notes == known:
         return previous.number
 
-    days = touched_days(sources, run_date, previous and previous.notes)
+    sources = {name: sources[name] for name in _ACTIVITY} | {"players": store.read(PLAYER_COPIES)}
+    arrived = {name: gained.rows for name, gained in new.items()}
+    if any(rows is None for rows in arrived.values()):
+        stored_days = map(date.fromisoformat, store.partitions(PLAYER_DAYS))
+        days = _days(min([_first_day(_calendar(sources["players"])), *stored_days]), run_date)
+    else:
+        players_before = store.read(PLAYER_COPIES, version=known["players"])
+        days = touched_days(sources, arrived, players_before, date.fromisoformat(known["run_date"]) + _DAY, run_date)
     folders = set(map(str, days))
     if not (stored := store.latest(COMPONENT_DAYS)) or stored.notes != notes:
         store.add(COMPONENT_DAYS, _components(sources, days), by_day("report_date", "player_id"), folders, notes)
@@ -104,7 +120,7 @@ def run_report(store: Store, run_no: int) -> DataFrame:
 def refresh_player_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Bring the stored player-day table up to a date, rewriting only new days and those that late rows touch."""
+    """Bring the stored player-day table up to a date, rewriting only new days and those that changes touch."""
     store = Store(spark, output_dir)
     update_player_days(store, Tables(spark, data_dir), run_date)
     return store.read(PLAYER_DAYS)
@@ -128,20 +144,22 @@ def player_day_late_refresh(
     return stack(run_report(store, run_no) for run_no in runs)
 
 
-def _first_day(players: DataFrame) -> date:
-    return lifetimes(real_players(players), date.max).selectExpr("min(start_date)").first()[0] or date.max
+def _calendar(players: DataFrame) -> DataFrame:
+    return lifetimes(real_players(players).select("player_id", "site", "signup_at"), date.max)
 
 
-def _latest_arrival(rows: DataFrame, name: str) -> str | None:
-    return rows.selectExpr(f"string(max({ARRIVALS[name]}))").first()[0]
+def _first_day(calendar: DataFrame) -> date:
+    return calendar.selectExpr("min(start_date)").first()[0] or date.max
 
 
-def _arrived_since(rows: DataFrame, name: str, run: Notes | None) -> DataFrame:
-    """A row that was stamped beyond the run's date must not hide those that arrive before that stamp."""
-    if not run or not (latest := run["arrived_through"][name]):
-        return rows
-    mark = min(datetime.fromisoformat(latest), datetime.combine(date.fromisoformat(run["run_date"]), time.max))
-    return rows.where(f"{ARRIVALS[name]} > {literal(mark)}")
+def _days(first: date, last: date) -> list[date]:
+    return [first + days * _DAY for days in range((last - first).days + 1)]
+
+
+def _moments(sources: Sources) -> DataFrame:
+    """When each wager and entry that the table shows counts."""
+    shown = distinct_wagers(sources["wagers"]), distinct_entries(sources["player_events"], ENTRY_KINDS, BOOKED_AT)
+    return stack(rows.select("player_id", "moment") for rows in shown)
 
 
 def _components(sources: Sources, days: Sequence[date]) -> DataFrame:

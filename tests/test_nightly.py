@@ -82,3 +82,25 @@ def test_runs_that_are_far_apart_and_start_before_any_player_end_at_the_full_bui
     assert assert_matches_sql(table, hostile_dir, definition("player_day_kpis")) > 0
     report = gaming.player_day_late_refresh(spark, hostile_dir, store.root.path)
     assert rows_of(report.select("run_no").distinct()) == [(3,)]
+
+
+def test_an_edit_to_a_player_rewrites_the_days_that_it_changes(spark, store, tmp_path):
+    def rewritten_days() -> set[int]:
+        before = files_of(store, PLAYER_DAYS)
+        data_dir = write_tables(tmp_path, players=[first, second], wagers=wagers)
+        table = gaming.refresh_player_days(spark, data_dir, store.root.path)
+        assert_matches_sql(table, data_dir, definition("player_day_kpis"))
+        return days_of(files_of(store, PLAYER_DAYS) ^ before)
+
+    first = PLAYER | {"player_id": 1, "signup_at": "2019-04-02 12:00"}
+    second = PLAYER | {"player_id": 2, "signup_at": "2019-04-14 12:00"}
+    wagers = [wager(1, "04 04:30", "04 05:00"), wager(2, "06 12:00", "06 13:00")]
+    gaming.refresh_player_days(spark, write_tables(tmp_path, players=[first, second], wagers=wagers), store.root.path)
+
+    first |= {"first_deposit_at": "2019-04-09 12:00", "time_zone": "America/New_York"}
+    second |= {"site": "t"}
+    assert rewritten_days() == {3, 4, 9, 13, 14, 15}
+    second |= {"is_internal": True}
+    assert rewritten_days() == {13, 14, 15}
+    wagers.append(wager(3, "05 12:00", "05 13:00"))
+    assert rewritten_days() == set(range(1, 16)), "a wager with an old time of arrival could lie on any day"
