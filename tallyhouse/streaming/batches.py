@@ -7,6 +7,7 @@ records the batch that it includes. When Spark replays a batch after a stop, tab
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,14 @@ def arriving(spark: SparkSession, incoming_dir: str, table: str) -> DataFrame:
     return reader.schema(schema_of(table)).parquet(f"{incoming_dir}/{table}")
 
 
+def delivered(spark: SparkSession, incoming_dir: str, table: str, max_age: timedelta | None = None) -> DataFrame:
+    """The files of :func:`arriving` that are there already, as a table; with ``max_age``, only the recent ones."""
+    reader = spark.read.schema(schema_of(table)).options(recursiveFileLookup=True, timeZone="UTC")
+    if max_age:
+        reader = reader.option("modifiedAfter", f"{datetime.now(UTC) - max_age:%Y-%m-%dT%H:%M:%S}")
+    return reader.parquet(f"{incoming_dir}/{table}")
+
+
 def process_arrivals(
     stream: DataFrame,
     store: Store,

@@ -5,6 +5,7 @@ would drop the logins that come after that without a trace, so every login also
 logins for an hour but no new total, they are repeats or late, and the stored log of counted logins tells which.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -16,13 +17,14 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.gaming.activity import SESSION_MINUTES, real_players
 from tallyhouse.operators.joins import drop_listed, keep_listed
 from tallyhouse.operators.ranking import last_per_key
+from tallyhouse.operators.salting import hot_keys, salted_join
 from tallyhouse.operators.stacking import add_up, stack
 from tallyhouse.plans.layouts import by_date, by_day
 from tallyhouse.plans.store import Store
 from tallyhouse.session import changed_settings, shuffle_tasks
 from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.batches import Batch, arriving, process_arrivals
+from tallyhouse.streaming.batches import Batch, arriving, delivered, process_arrivals
 
 HOURLY_LOGINS = "hourly_logins"
 COUNTED_LOGINS = "counted_logins"
@@ -30,11 +32,19 @@ LATE_LOGINS = "late_logins"
 
 _SITE_HOUR = ("site", "login_date", "hour_of_day")
 _TOTALS = {"sessions": "count(*)", "session_minutes": "sum(minutes)"}
+_IS_LOGIN = "kind = 'LOGIN'"
 
+# A stream that resumes looks for its busiest players among the deliveries of this time.
+_RECENT = timedelta(days=7)
 
-def logins_and_totals(events: DataFrame, players: DataFrame, patience: timedelta) -> DataFrame:
-    """Two kinds of rows: every login with its ``entry_id``, and the new totals of the open hours that have changed."""
-    logins = events.where("kind = 'LOGIN'").join(real_players(players).select("player_id", "site"), "player_id")
+
+def logins_and_totals(events: DataFrame, players: DataFrame, patience: timedelta, hot: Mapping[int, int]) -> DataFrame:
+    """Two kinds of rows: every login with its ``entry_id``, and the new totals of the open hours that have changed.
+
+    A stream with state has no adaptive execution, so the logins of the ``hot`` players are salted for their join.
+    """
+    sites = real_players(players).select("player_id", "site")
+    logins = salted_join(events.where(_IS_LOGIN), sites, "player_id", hot, "entry_id")
     timed = logins.select("entry_id", "player_id", "site", "occurred_at", "loaded_at", *named(
         minutes=f"coalesce({SESSION_MINUTES}, 0)", moment=f"timestamp_seconds({epoch_seconds('occurred_at')})"
     ))
@@ -79,7 +89,9 @@ def follow_hourly_logins(
     those of the moment at which the stream starts.
     """
     store, players = Store(spark, output_dir), read_table(spark, data_dir, "players")
-    stream = logins_and_totals(arriving(spark, incoming_dir, "player_events"), players, patience)
+    recent = delivered(spark, incoming_dir, "player_events", _RECENT if store.latest(HOURLY_LOGINS) else None)
+    hot = hot_keys(recent.where(_IS_LOGIN), "player_id")
+    stream = logins_and_totals(arriving(spark, incoming_dir, "player_events"), players, patience, hot)
     # The first run fixes the number of state stores.
     with changed_settings(spark, {"spark.sql.shuffle.partitions": str(shuffle_tasks(spark))}):
         process_arrivals(stream, store, HOURLY_LOGINS, store_hours, every, output_mode="update")

@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import (
     spread_join,
     with_group_values,
 )
+from tallyhouse.operators.salting import hot_keys, salted_join
 from tests.building import frame
 from tests.comparing import in_order, plan_of, rows_of
 
@@ -54,6 +55,20 @@ def test_a_hot_key_is_split_in_each_of_two_joins_in_a_row(skewed):
     assert split_joins(flagged.groupBy("is_listed").agg(*named(top="max(value DIV rows)"))) == 2
 
 
+def test_salting_splits_a_hot_key_without_adaptive_execution_and_changes_no_row(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    details, hot = skewed.selectExpr("key", "-key AS detail").distinct(), hot_keys(skewed, "key")
+    assert hot == {0: 86}
+    assert hot_keys(skewed.where("false"), "key") == hot_keys(skewed.selectExpr("nullif(key, 0) AS key"), "key") == {}
+
+    def largest_task(joined) -> int:
+        return max(count for _, count in joined.groupBy(*named(task="spark_partition_id()")).count().collect())
+
+    plain, salted = (salted_join(skewed, details, "key", keys, "value") for keys in ({}, hot))
+    assert largest_task(salted) < 6_000 and largest_task(plain) > 30_000
+    assert rows_of(salted) == rows_of(skewed.join(details, "key"))
+
+
 def test_nulls_and_repeats_in_a_list_change_nothing(spark):
     rows = frame(spark, "key int", [(1,), (2,), (None,)])
     listed = frame(spark, "key int", [(1,), (1,), (None,)])
