@@ -2,6 +2,7 @@
 
 from tallyhouse.gaming.accounts import registration_funnel, site_day_wallet, weekly_login_report
 from tallyhouse.gaming.audience import approx_rolling_active_players, approx_unique_bettors, daily_active_players
+from tallyhouse.gaming.bettors import refresh_bettor_bitmaps
 from tallyhouse.gaming.cohorts import player_cohort_report
 from tallyhouse.gaming.cube import player_kpi_full_cube
 from tallyhouse.gaming.kpis import player_kpi_report, switchable_kpi
@@ -11,7 +12,7 @@ from tallyhouse.gaming.play import game_preference, player_day_game_stats
 from tallyhouse.gaming.player_days import player_day_kpis
 from tallyhouse.gaming.poker import poker_summary
 from tallyhouse.gaming.reinvestment import market_kpi_report, player_bonus_budget
-from tallyhouse.gaming.retention import bettor_range_comparison, bettor_retention
+from tallyhouse.gaming.retention import bettor_lifecycle, bettor_range_comparison, bettor_retention, rolling_bettors
 from tallyhouse.gaming.rewards import free_bet_activity, loyalty_points_by_day, sports_promo_outcomes
 from tallyhouse.gaming.trends import drill_to_rows, period_over_period, promotion_period_comparison, time_grains
 from tallyhouse.gaming.upkeep import refresh_wager_days
@@ -19,6 +20,7 @@ from tallyhouse.gaming.upkeep import refresh_wager_days
 __all__ = [
     "approx_rolling_active_players",
     "approx_unique_bettors",
+    "bettor_lifecycle",
     "bettor_range_comparison",
     "bettor_retention",
     "daily_active_players",
@@ -38,10 +40,12 @@ __all__ = [
     "player_kpi_report",
     "poker_summary",
     "promotion_period_comparison",
+    "refresh_bettor_bitmaps",
     "refresh_player_days",
     "refresh_wager_days",
     "registration_funnel",
     "revenue_by_vip_status",
+    "rolling_bettors",
     "site_day_wallet",
     "sports_promo_outcomes",
     "switchable_kpi",

@@ -1,9 +1,7 @@
-"""Exactly who bet in any period, and who of them came back, from bitmaps stored per site and day.
+"""Exactly who bet in any period, and who of them came back, from the bitmaps of :mod:`tallyhouse.gaming.bettors`.
 
-A bitmap has one bit for each of a block of 32,768 players. The players of a site are first numbered without gaps, so
-its bitmaps are full however its ids are scattered. A period's bettors are the union of its days, and those of two
-periods the intersection. Both work block by block, so no task holds a whole site. A player belongs to one site, which
-makes the counts of all sites together plain sums.
+A period's bettors are the union of its days, and those of two periods the intersection. Both work block by block, so
+no task holds a whole site. A player belongs to one site, which makes the counts of all sites together plain sums.
 """
 
 from collections.abc import Sequence
@@ -13,53 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import EXTRACT_DATE
-from tallyhouse.functions.dates import period_start
-from tallyhouse.functions.expressions import as_rows, literal, named, record
+from tallyhouse.functions.dates import each_day, period_start
+from tallyhouse.functions.expressions import as_rows, decode, literal, named, record, within
 from tallyhouse.functions.numbers import ratio, total
-from tallyhouse.gaming.activity import IS_SETTLED, player_day, real_players
-from tallyhouse.gaming.audience import PERIODS
-from tallyhouse.operators.joins import spread_join
-from tallyhouse.operators.ranking import number_by_id
+from tallyhouse.gaming.bettors import BITMAPS, refresh_bettor_bitmaps, update_bitmaps
 from tallyhouse.operators.stacking import add_up, stack, stack_labelled
 from tallyhouse.parameters import choose_all
-from tallyhouse.plans.layouts import by_date
-from tallyhouse.plans.stages import Stage, build_stage
 from tallyhouse.plans.store import Store
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.folders import cut_lineage
+from tallyhouse.sources.tables import Tables
 
-BITMAPS = "daily_bettor_bitmaps"
-
+# The days of each grain's longest period.
+_GRAINS = {"week": 7, "month": 31, "quarter": 92, "year": 366}
 _PAIR = ("grain", "site", "first_period", "second_period")
 _DAY = timedelta(1)
 
 
-def numbered_players(players: DataFrame) -> DataFrame:
-    """The real players, numbered from 1 within their sites."""
-    return number_by_id(real_players(players).select("player_id", "site", "time_zone"), ["site"], "player_id", "number")
-
-
-def daily_bitmaps(numbers: DataFrame, wagers: DataFrame) -> DataFrame:
-    """Per site, local day and ``block`` of numbers: a ``bitmap`` of the players with a settled, positive stake."""
-    bets = wagers.where(f"{IS_SETTLED} AND stake > 0").select("player_id", "played_at")
-    numbered = spread_join(bets, numbers, ["player_id"])
-    days = numbered.select("site", "number", *named(report_date=player_day("played_at")))
-    blocks = days.distinct().groupBy("site", "report_date", *named(block="bitmap_bucket_number(number)"))
-    return blocks.agg(*named(bitmap="bitmap_construct_agg(bitmap_bit_position(number))"))
-
-
-STAGES = (
-    Stage("player_numbers", numbered_players, ("players",)),
-    Stage(BITMAPS, daily_bitmaps, ("player_numbers", "wagers"), layout=by_date("report_date")),
-)
-
-
 def period_overlaps(bitmaps: DataFrame, grains: Sequence[str]) -> DataFrame:
     """For every two periods of a grain in which a site has bettors: how many each has, and how many both have."""
-    starts = choose_all("grain", grains, {grain: period_start("report_date", grain) for grain in PERIODS})
-    days = bitmaps.selectExpr("*", as_rows(record(grain=literal(name), period=start) for name, start in starts.items()))
-    periods = cut_lineage(days.groupBy("grain", "site", "block", "period").agg(*named(bitmap="bitmap_or_agg(bitmap)")))
-
+    periods = cut_lineage(_by_period(bitmaps, grains))
     counted = _also_all_sites(periods.selectExpr("grain", "site", "period", "bitmap_count(bitmap) AS bettors"))
     sizes = _period_pairs(add_up(counted, ["grain", "site", "period"]), ["grain", "site"], "bettors")
     # Bitmaps compress far better than their pairs are compared, so the number of tasks is not left to Spark.
@@ -82,6 +53,46 @@ def range_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
     return _with_movements(add_up(_also_all_sites(blocks.drop("block")), ["site"]))
 
 
+def lifecycle(bitmaps: DataFrame, grains: Sequence[str], today: date) -> DataFrame:
+    """Each period's bettors as new, retained from the period before or reactivated, and those who have lapsed since.
+
+    One ordered pass over a block's periods keeps the union of all so far. What a period adds to it is new.
+    """
+    along = "PARTITION BY grain, site, block ORDER BY period"
+    periods = _by_period(bitmaps.where(within("report_date", None, today)), grains).selectExpr(
+        "*", f"trunc(date_add(period, {decode('grain', _GRAINS)}), grain) AS next_period"
+    )
+    counted = periods.select("grain", "site", "block", "period", "next_period", *named(
+        bettors="bitmap_count(bitmap)",
+        so_far=f"bitmap_count(bitmap_or_agg(bitmap) OVER ({along} ROWS UNBOUNDED PRECEDING))",
+        retained=f"""if(lag(next_period) OVER ({along}) = period,
+            bitmap_count(bitmap_and_agg(bitmap) OVER ({along} ROWS 1 PRECEDING)), 0)""",
+    )).selectExpr("*", f"so_far - lag(so_far, 1, 0) OVER ({along}) AS new_bettors")
+    entries = counted.selectExpr("grain", "site", as_rows([
+        record(period="period", bettors="bettors", new_bettors="new_bettors", retained="retained", before="0L"),
+        record(period="next_period", bettors="0L", new_bettors="0L", retained="0L", before="bettors"),
+    ]))
+    totals = add_up(_also_all_sites(entries.where(within("period", None, today))), ["grain", "site", "period"])
+    movements = named(reactivated="bettors - new_bettors - retained", lapsed="before - retained")
+    return totals.select("*", *movements).drop("before")
+
+
+def trailing_counts(bitmaps: DataFrame, windows: Sequence[int], today: date) -> DataFrame:
+    """Per site and day through ``today``, ``bettors_<n>``: those of the ``n`` days that end with it, for each window.
+
+    A day has a row if the longest window holds a bettor. The calendar bounds the bitmaps of a block.
+    """
+    if min(windows, default=0) < 1:
+        raise ValueError("there must be a window, and each must have at least one day")
+    reached = each_day("report_date", f"least(date_add(report_date, {max(windows) - 1}), {literal(today)})")
+    calendar = bitmaps.selectExpr("site", "block", f"{reached} AS report_date").distinct()
+    frame = "PARTITION BY site, block ORDER BY report_date RANGE {} PRECEDING"
+    counts = {f"bettors_{n}": f"bitmap_count(bitmap_or_agg(bitmap) OVER ({frame.format(n - 1)}))" for n in windows}
+    days = stack([bitmaps, calendar]).repartition(shuffle_tasks(bitmaps.sparkSession), "site", "block")
+    counted = days.select("site", "report_date", *named(is_asked="bitmap IS NULL", **counts)).where("is_asked")
+    return add_up(_also_all_sites(counted.drop("is_asked")), ["site", "report_date"])
+
+
 def bettor_retention(
     spark: SparkSession,
     data_dir: str,
@@ -92,7 +103,7 @@ def bettor_retention(
 
     A null site stands for all sites together. ``bettor_range_comparison`` compares any two ranges of dates.
     """
-    return period_overlaps(build_stage(spark, data_dir, output_dir, STAGES, BITMAPS), grains)
+    return period_overlaps(refresh_bettor_bitmaps(spark, data_dir, output_dir), grains)
 
 
 def bettor_range_comparison(
@@ -107,10 +118,45 @@ def bettor_range_comparison(
     Only the stored bitmaps of these days are read.
     """
     store = Store(spark, output_dir)
-    build_stage(spark, data_dir, store.root.path, STAGES, BITMAPS)
+    update_bitmaps(store, Tables(spark, data_dir))
     return range_overlap(*(store.read_days(BITMAPS, "report_date", *days) for days in (first, second)))
 
 
+def bettor_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grains: Sequence[str] = ("week", "month", "quarter"),
+    today: date = EXTRACT_DATE,
+) -> DataFrame:
+    """Explain exactly how the bettors of each period came about: new, retained and reactivated, less the lapsed.
+
+    A null site stands for all sites together. In the period of ``today``, the lapsed are those who have not bet yet.
+    """
+    return lifecycle(refresh_bettor_bitmaps(spark, data_dir, output_dir), grains, today)
+
+
+def rolling_bettors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    windows: Sequence[int] = (1, 7, 30),
+    today: date = EXTRACT_DATE,
+) -> DataFrame:
+    """Count exactly the bettors of each day and of the 7 and the 30 days that end with it.
+
+    ``stickiness`` is the count of the shortest window over that of the longest. A null site stands for all together.
+    """
+    counts = trailing_counts(refresh_bettor_bitmaps(spark, data_dir, output_dir), windows, today)
+    return counts.select("*", *named(stickiness=ratio(f"bettors_{min(windows)}", f"bettors_{max(windows)}")))
+
+
+def _by_period(bitmaps: DataFrame, grains: Sequence[str]) -> DataFrame:
+    starts = choose_all("grain", grains, {grain: period_start("report_date", grain) for grain in _GRAINS})
+    days = bitmaps.selectExpr("*", as_rows(record(grain=literal(name), period=start) for name, start in starts.items()))
+    return days.groupBy("grain", "site", "block", "period").agg(*named(bitmap="bitmap_or_agg(bitmap)"))
+
+
 def _also_all_sites(rows: DataFrame) -> DataFrame:
     return rows.withColumn("site", F.expr("explode(array(site, NULL))"))
 

@@ -5,13 +5,28 @@ from datetime import date
 import pytest
 
 from tallyhouse import gaming
-from tallyhouse.gaming.retention import BITMAPS, daily_bitmaps, numbered_players, period_overlaps
-from tests.building import write_tables
-from tests.comparing import rows_of
+from tallyhouse.definitions import definition
+from tallyhouse.gaming.bettors import BITMAPS, REGISTER, daily_bitmaps, register_bettors
+from tallyhouse.gaming.retention import lifecycle, period_overlaps, trailing_counts
+from tests.building import stop_at, write_tables
+from tests.comparing import assert_matches_sql, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 
 
+def account(player_id: int, **values) -> dict:
+    return {"player_id": player_id, "site": "a", "is_internal": False} | values
+
+
+def bet(player_id: int, played: str, loaded: str = "04-01") -> dict:
+    times = {"played_at": f"2019-{played}", "loaded_at": f"2019-{loaded}"}
+    return {"player_id": player_id, "game_code": "g", "stake": 1, **times}
+
+
+def daily_counts(bitmaps) -> list[tuple]:
+    return rows_of(bitmaps.selectExpr("site", "right(string(report_date), 5)", "bitmap_count(bitmap)"))
+
+
 def test_bettors_with_extreme_ids_are_kept_lost_and_gained_by_their_local_days(spark, store, tmp_path):
     least, greatest = -(2**63), 2**63 - 1
     sites = {least: "a", 0: "a", greatest: "a", 2**15: "b"}
@@ -48,7 +63,73 @@ def test_scattered_ids_fill_few_blocks_and_counts_run_across_them(spark):
     months = "explode(array(if(id % 2 = 0, 1, NULL), if(id % 3 = 0, 2, NULL))) AS month"
     bets = ids.selectExpr("player_id", months, "'g' AS game_code", "2 AS bet_status", "1 AS stake").dropna()
     wagers = bets.selectExpr("*", "make_timestamp_ntz(2019, month, 9, 0, 0, 0) AS played_at")
-    bitmaps = daily_bitmaps(numbered_players(players), wagers)
-    assert bitmaps.count() == 2 * 3
+    bitmaps = daily_bitmaps(register_bettors(players, wagers), wagers)
+    assert bitmaps.count() == 2 * 2, "on each of two days, the 46,667 who ever bet need two blocks"
     overlap = period_overlaps(bitmaps, ["month"]).where("site = 's' AND first_period < second_period")
     assert overlap.first()[4:10] == (35_000, 23_334, 11_667, 23_333, 11_667, 46_667)
+    assert rows_of(lifecycle(bitmaps, ["month"], date(2019, 2, 9)).where("site = 's'").drop("grain", "site")) == [
+        (JANUARY, 35_000, 35_000, 0, 0, 0), (FEBRUARY, 23_334, 11_667, 11_667, 0, 23_333)
+    ]
+    trailing = trailing_counts(bitmaps, [31, 32], MARCH).where("site = 's' AND report_date = '2019-02-09'")
+    assert trailing.first()[2:] == (23_334, 46_667)
+
+
+def test_late_wagers_are_merged_into_their_months_without_the_old_ones_also_after_a_stop(spark, store, tmp_path):
+    players, wagers = [account(1), account(5), account(9)], [bet(5, "01-05"), bet(9, "02-05"), bet(9, "03-05")]
+    gaming.refresh_bettor_bitmaps(spark, write_tables(tmp_path, players=players, wagers=wagers), store.root.path)
+
+    # The wagers that were taken in are spoilt here, which a second reading would show.
+    wagers = [wager | {"stake": 0} for wager in wagers] + [bet(1, "02-05", "04-02"), bet(9, "02-05", "04-02")] * 2
+    data_dir = write_tables(tmp_path, players=players, wagers=wagers)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, BITMAPS, after_commit=False)
+        gaming.refresh_bettor_bitmaps(spark, data_dir, store.root.path)
+    for _ in range(2):
+        bitmaps = gaming.refresh_bettor_bitmaps(spark, data_dir, store.root.path)
+
+    assert daily_counts(bitmaps) == [("a", "01-05", 1), ("a", "02-05", 2), ("a", "03-05", 1)]
+    assert (store.latest(BITMAPS).number, store.latest(BITMAPS).added_partitions) == (2, {str(FEBRUARY)})
+    assert rows_of(store.read(REGISTER).select("player_id", "number")) == [(1, 3), (5, 1), (9, 2)]
+
+
+def test_edited_players_take_their_earlier_bets_along(spark, store, tmp_path):
+    def refresh(players: list[dict], wagers: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path, players=players, wagers=wagers)
+        return daily_counts(gaming.refresh_bettor_bitmaps(spark, data_dir, store.root.path))
+
+    wagers = [bet(1, "01-05"), bet(1, "03-05"), bet(2, "03-01 01:00")]
+    wagers += [bet(3, "03-05"), bet(4, "03-06"), bet(5, "03-07")]
+    assert refresh([account(1), account(2, time_zone="America/Lima"), account(3), account(4)], wagers) == [
+        ("a", "01-05", 1), ("a", "02-28", 1), ("a", "03-05", 2), ("a", "03-06", 1)
+    ]
+    edited = [account(1), account(2), account(3, site="b"), account(4, is_internal=True), account(5)]
+    expected = [("a", "01-05", 1), ("a", "03-01", 1), ("a", "03-05", 1), ("a", "03-07", 1), ("b", "03-05", 1)]
+    assert refresh(edited, wagers) == expected
+    assert store.latest(BITMAPS).added_partitions == {str(MARCH)}
+    assert refresh(edited, wagers[1:]) == expected[1:]
+
+
+def test_bitmaps_that_grew_in_steps_give_the_counts_of_all_rows(spark, hostile_dir, hostile_rows, store, tmp_path):
+    arrival_times = sorted(wager["loaded_at"] for wager in hostile_rows["wagers"])
+    early = [wager for wager in hostile_rows["wagers"] if wager["loaded_at"] <= arrival_times[len(arrival_times) // 2]]
+    players, former = hostile_rows["players"], {"time_zone": "America/Denver", "is_internal": False}
+    outdated = players[::3] + [player | former for player in players[1::3]]
+    gaming.refresh_bettor_bitmaps(spark, write_tables(tmp_path), store.root.path)
+    gaming.refresh_bettor_bitmaps(spark, write_tables(tmp_path, players=outdated, wagers=early), store.root.path)
+    result = gaming.rolling_bettors(spark, hostile_dir, store.root.path)
+    assert assert_matches_sql(result, hostile_dir, definition("rolling_bettors")) > 0
+
+
+def test_a_bettor_is_new_once_lapses_after_an_idle_period_and_leaves_each_window_in_time(spark, store, tmp_path):
+    wagers = [bet(1, "01-31"), bet(1, "02-01"), bet(2, "01-01"), bet(2, "03-31"), bet(3, "03-01"), bet(3, "04-16")]
+    data_dir = write_tables(tmp_path, players=[account(1), account(2), account(3)], wagers=wagers)
+    months = gaming.bettor_lifecycle(spark, data_dir, store.root.path, ["month"]).where("site = 'a'")
+    assert rows_of(months.select("period", "bettors", "new_bettors", "retained", "reactivated", "lapsed")) == [
+        (JANUARY, 2, 2, 0, 0, 0), (FEBRUARY, 1, 0, 1, 0, 1), (MARCH, 2, 1, 0, 1, 1), (date(2019, 4, 1), 0, 0, 0, 0, 2)
+    ]
+    days = gaming.rolling_bettors(spark, data_dir, store.root.path, [1, 2], today=FEBRUARY).where("site = 'a'")
+    assert [(str(day)[5:], *figures) for _, day, *figures in rows_of(days)] == [
+        ("01-01", 1, 1, 1), ("01-02", 0, 1, 0), ("01-31", 1, 1, 1), ("02-01", 1, 1, 1)
+    ]
+    with pytest.raises(ValueError, match="at least one day"):
+        trailing_counts(store.read(BITMAPS), [0], MARCH)
