@@ -24,8 +24,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.llm.arrays import list_array
 from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.llm.steps import DOC_ID, STEP_SETTINGS, broadcast_if_few, prepare_workers, read_corpus, store
-from tallyhouse.operators.joins import drop_listed, flag_listed, lookup, spread_join
+from tallyhouse.llm.steps import (
+    DOC_ID,
+    STEP_SETTINGS,
+    broadcast_if_few,
+    prepare_workers,
+    read_corpus,
+    repeat_rows,
+    store,
+)
+from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.store import Store
 from tallyhouse.session import changed_settings, shuffle_tasks
@@ -42,6 +50,7 @@ _OPENED = f"""
     tree bigint, source string, subroot string, position bigint, digest string, doc_id bigint, presented string,
     proof {_PROOF}, folded_root string"""
 _SUMMARY = "manifest.json"
+_ROW = ("source", "doc_id", "digest")
 
 
 class Parent:
@@ -122,16 +131,21 @@ class Manifest:
         To the :meth:`proofs` are added the leaf that is ``presented`` under the row's id, and the ``folded_root``
         that it gives with the recorded siblings. Both are null for a row that is missing. If several changed rows
         share an id, or have none, the one with the least leaf is presented. A row that is presented for no leaf is
-        listed with a null ``leaf``. Copies of a row are presented once: to notice a change in their number, compare
-        the roots of two manifests. Other odd rows are read as in :func:`write_manifest`.
+        listed with a null ``leaf``. Copies are counted: one too many is listed in that way, and for one too few, the
+        last of their leaves is missing. Other odd rows are read as in :func:`write_manifest`.
         """
         recorded = self._store.read(self._row_tiers[0])
-        found = store(docs.selectExpr(DOC_ID, f"{leaf_of(self.fields)} AS digest"))
-        unknown = store(drop_listed(found, recorded, ["digest"]).distinct().withColumnRenamed("digest", "presented"))
-        least = unknown.groupBy("doc_id").agg(*named(least="min(presented)"))
-        offered = lookup(flag_listed(recorded, found, ["digest"], "is_intact"), least, ["doc_id"], nulls_match=True)
-        matched = store(offered.selectExpr(*recorded.columns, "if(is_intact, digest, least) AS presented"))
-        rows = stack([self._opened(matched), drop_listed(unknown, matched, ["presented"])])
+        disputed = store(_disputed(recorded, _leaves(docs, self.fields)))
+        spare = disputed.where("surplus > 0")
+        least = spare.groupBy("doc_id").agg(*named(stand_in="min(struct(digest, source, doc_id))"))
+        lacking = store(lookup(disputed.where("surplus < 0"), least, ["doc_id"], nulls_match=True))
+        matched = lookup(recorded, lacking, _ROW, nulls_match=True).selectExpr(
+            *recorded.columns, "if(position >= first_missing, stand_in.digest, digest) AS presented"
+        )
+        taken = lacking.where("stand_in IS NOT NULL").select("stand_in.*", "surplus")
+        left_over = store(stack([spare, taken]).groupBy(*_ROW).agg(*named(copies="sum(surplus)")).where("copies > 0"))
+        added = repeat_rows(left_over, most=left_over.agg(F.max("copies")).first()[0] or 0)
+        rows = stack([self._opened(matched), added.selectExpr("doc_id", "source", "digest AS presented")])
         return rows.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
     def _opened(self, leaves: DataFrame) -> DataFrame:
@@ -176,13 +190,13 @@ def write_manifest(
     tables = Store(spark, folder)
     if (tables.root / _SUMMARY).exists():
         raise FileExistsError(f"{folder} holds a manifest already")
-    leaves = store(docs.selectExpr("string(source) AS source", DOC_ID, f"{leaf_of(fields)} AS digest"))
+    leaves = store(_leaves(docs, fields))
     sources = store(_ranked(leaves.groupBy("source").agg(*named(size="count(*)")), "source").selectExpr(
         "source", "rank AS tree", "offset AS first_rank", "size AS width"
     ))
     ranked = _ranked(leaves.selectExpr("*", "1L AS size"), "source", "doc_id", "digest")
     placed = spread_join(ranked, broadcast_if_few(sources), ["source"], nulls_match=True).selectExpr(
-        "tree", "rank - first_rank AS position", "width", "digest", "doc_id"
+        "tree", "rank - first_rank AS position", "width", *_ROW
     )
     n_sources, widest = sources.selectExpr("count(*)", "coalesce(max(width), 0)").first()
     with changed_settings(spark, STEP_SETTINGS):
@@ -216,6 +230,22 @@ def dataset_audit(spark: SparkSession, data_dir: str, manifest_dir: str) -> Data
     return audited.selectExpr("doc_id", "source", f"{finding} AS finding", "leaf", "presented")
 
 
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return docs.selectExpr("string(source) AS source", DOC_ID, f"{leaf_of(fields)} AS digest")
+
+
+def _disputed(recorded: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of which more or fewer copies were found than recorded, with that ``surplus``.
+
+    Copies have neighbouring leaves, so those that lack a row are the ones from the position ``first_missing`` on.
+    """
+    n_found = "count_if(position IS NULL)"
+    counted = stack([recorded, found]).groupBy(*_ROW).agg(
+        *named(surplus=f"{n_found} - count(position)", first_missing=f"min(position) + {n_found}")
+    )
+    return counted.where("surplus != 0")
+
+
 def _ranked(rows: DataFrame, *order: str) -> DataFrame:
     """Add each row's ``rank`` and the ``offset`` of its ``size``. Even a run of equal rows is spread over tasks."""
     ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(

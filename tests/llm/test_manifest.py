@@ -104,6 +104,19 @@ def test_an_audit_folds_changed_rows_to_other_roots_and_lists_missing_and_foreig
         assert row.folded_root == (row.leaf and row.presented and root_of(row.presented, row.proof))
 
 
+def test_an_audit_counts_copies(spark):
+    recorded = [*[(1, "a")] * 3, *[(2, "b")] * 2, (3, "c"), (None, "d"), (None, "e")]
+    found = [(1, "a"), (2, "b"), (2, "b!"), *[(3, "c")] * 1500, *[(None, "d")] * 2]
+    audited = write_manifest(documents(spark, recorded)).audit(documents(spark, found))
+    outcomes = audited.selectExpr("doc_id", "leaf IS NOT NULL AS known", "presented IS NOT NULL AS there", "verified")
+    assert rows_of(outcomes.groupBy(*outcomes.columns).count()) == [
+        (None, True, True, False, 1), (None, True, True, True, 1),
+        (1, True, False, False, 2), (1, True, True, True, 1),
+        (2, True, True, False, 1), (2, True, True, True, 1),
+        (3, False, True, False, 1499), (3, True, True, True, 1),
+    ]
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     lone = documents(spark, [(12, "né", None, "web")])
     leaf = hashed("2:12", "3:web", "-", "1:2", "3:né")
