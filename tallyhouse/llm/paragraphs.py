@@ -3,12 +3,14 @@
 Every line with a word is a paragraph. Paragraphs whose signatures agree in a band are compared in
 :mod:`tallyhouse.llm.tiles`, links are closed into clusters, and each cluster keeps its first paragraph.
 
-A passage that was pasted into the middle of a line is no paragraph. So that it is found too, each text also has
-windows of words. They are chosen by content (winnowing, Schleimer et al., 2003) and at the ends of lines, so the same
-passage has the same windows wherever it stands. Equal windows are a cluster, and need no bands.
+A passage that was pasted into the middle of a line has no such borders, so they are drawn from its content. Each text
+has windows of words, chosen by winnowing (Schleimer et al., 2003) and at the ends of lines. Where a run of windows
+outlasts the cutting of lines and an earlier document has it too, that stretch is a paragraph of both. These paragraphs
+go through the same bands, verification and clusters in a second pass. Nothing is cut on a window's hash alone.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,16 +20,21 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import as_rows, named, record
 from tallyhouse.llm.arrays import list_array, mix, offsets_of, struct_array
 from tallyhouse.llm.steps import DOC_ID, DOCUMENT_KEY, TEXT_HASH, broadcast_if_few, read_corpus, store
 from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text
 from tallyhouse.llm.tiles import Similarity, contested, link_groups, store_sets, with_groups
 from tallyhouse.operators.joins import keep_listed, lookup, spread_join
 
-_UNITS = """
-    paragraphs array<struct<start: int, end: int, key: binary, is_passage: boolean, buckets: array<bigint>>>,
+_SIGNATURE = "n_words: bigint, key: binary, buckets: array<bigint>"
+_UNITS = f"""
+    lines array<struct<start: int, end: int, {_SIGNATURE}>>,
     windows array<struct<start: int, end: int, key: bigint>>"""
+_PLACE = [*DOCUMENT_KEY, "start", "end"]
+
+# A window is held only against the cuts that reach its stretch of this many bytes, however long the text is.
+_CELL_BYTES = 4096
 
 # Earlier documents keep their text. Those without an id come last.
 _SENIORITY = f"coalesce(doc_id, {2**63 - 1})"
@@ -81,22 +88,26 @@ def repeated_spans(
 
     A paragraph is repeated if it is not the first of its cluster, by id and then by place. A pair at the threshold
     is found with probability ``recall``, closer pairs more surely, and equal ones always. Lines with fewer than
-    ``min_words`` are no paragraphs. A window is repeated if a document with a smaller id has its 64-bit hash too.
-    Every shared passage of ``passage_words`` is covered by such windows, but for at most
-    ``passage_words - window_words`` words at an end that lies within a line. A range takes the blanks after it
-    along. It ``is_passage``, and not just a short line, if it has ``window_words``.
+    ``min_words`` are no paragraphs. A passage is repeated if a document with a smaller id is in its cluster too.
+    Every shared stretch of ``passage_words`` is found, but for at most ``passage_words - window_words`` words at an
+    end that lies within a line. A range takes the blanks after it along, and neighbouring lines are one range. It
+    ``is_passage``, and not just a short line or two, if it has ``window_words``.
     """
     if min_words < 1 or not 1 <= window_words <= passage_words < 2 * window_words:
         raise ValueError("a paragraph needs a word, and a passage from one up to two windows' words")
-    banding, lengths = Banding.tuned(similarity.percent / 100, recall), (min_words, window_words, passage_words)
-    split = from_text(docs.sparkSession, partial(_units, similarity, banding, *lengths), _UNITS)
+    sign = partial(_signatures, similarity, Banding.tuned(similarity.percent / 100, recall))
+    split = from_text(docs.sparkSession, partial(_units, sign, min_words, window_words, passage_words), _UNITS)
     units = store(docs.select(*map(F.expr, (DOC_ID, TEXT_HASH)), split.alias("units")).select(*DOCUMENT_KEY, "units.*"))
-    paragraphs, windows = (units.selectExpr(*DOCUMENT_KEY, f"inline({kind})") for kind in ("paragraphs", "windows"))
+    lines, windows = (units.selectExpr(*DOCUMENT_KEY, f"inline({kind})") for kind in ("lines", "windows"))
 
-    clustered = store(with_groups(paragraphs.drop("buckets"), _clusters(docs, paragraphs, similarity)).drop("key"))
-    later_paragraphs = _all_but_first(clustered, "root_key", f"struct({_SENIORITY}, text_hash, start)")
-    later_windows = _all_but_first(windows.selectExpr("*", "true AS is_passage"), "key", _SENIORITY)
-    return store(later_paragraphs.union(later_windows))
+    later_lines = _all_but_first(docs, lines, similarity, f"struct({_SENIORITY}, text_hash, start)")
+    cuts = store(_runs(later_lines, is_passage=f"sum(n_words) >= {window_words}"))
+
+    signed = from_text(docs.sparkSession, partial(_as_paragraphs, sign), f"struct<{_SIGNATURE}>").alias("signed")
+    passages = store(_with_texts(docs, _passages(windows, cuts)).select(*_PLACE, signed).select(*_PLACE, "signed.*"))
+    if passages.isEmpty():
+        return cuts
+    return cuts.union(store(_all_but_first(docs, passages, similarity, _SENIORITY)).selectExpr(*_PLACE, "true"))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -156,35 +167,86 @@ def _clusters(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity) ->
     colliding = store(spread_join(entries, broadcast_if_few(store(crowded)), ["bucket"], "left_semi").distinct())
 
     suspects = keep_listed(paragraphs.selectExpr("*", "xxhash64(key) AS key_hash"), colliding, ["key_hash"])
-    places = suspects.groupBy("key").agg(*named(place="min(struct(doc_id, text_hash, start, end))"))
-    listed = broadcast_if_few(store(places.select("key", "place.*")))
-    found = spread_join(docs.selectExpr(DOC_ID, TEXT_HASH, "text"), listed, DOCUMENT_KEY, nulls_match=True)
-    texts = found.selectExpr("key", f"string(substring(binary({TEXT}), start + 1, end - start)) AS text")
-    sets = store_sets(texts, similarity)
+    places = suspects.groupBy("key").agg(*named(place=f"min(struct({', '.join(_PLACE)}))")).select("key", "place.*")
+    sets = store_sets(_with_texts(docs, places).select("key", "text"), similarity)
 
     nodes = sets.selectExpr("xxhash64(key) AS key_hash", "node", "size")
     buckets = store(colliding.join(nodes, "key_hash").select("bucket", "node", "size"))
     return link_groups(sets, buckets, partial(contested, sets, buckets), similarity)
 
 
-def _all_but_first(units: DataFrame, cluster: str, order: str) -> DataFrame:
-    repeated = units.groupBy(cluster).agg(*named(first=f"min({order})", n="count(*)")).where("n > 1").drop("n")
-    later = spread_join(units, repeated.hint("merge"), [cluster], "left_semi", f"{order} > first")
-    return later.select(*DOCUMENT_KEY, "start", "end", "is_passage")
+def _all_but_first(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity, order: str) -> DataFrame:
+    """The place and ``n_words`` of each paragraph that comes after the first of its cluster by ``order``."""
+    clustered = store(with_groups(paragraphs.drop("buckets"), _clusters(docs, paragraphs, similarity)).drop("key"))
+    repeated = clustered.groupBy("root_key").agg(*named(first=f"min({order})", n="count(*)")).where("n > 1").drop("n")
+    later = spread_join(clustered, repeated.hint("merge"), ["root_key"], "left_semi", f"{order} > first")
+    return later.select(*_PLACE, "n_words")
+
 
+def _passages(windows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The place of each run of uncut windows that an earlier document has in the same order, and its place there."""
+    holders = windows.groupBy("key").agg(*named(eldest=f"min({_SENIORITY})", youngest=f"max({_SENIORITY})"))
+    recurring = store(holders.where("eldest < youngest").drop("youngest")).hint("merge")
+    shared = spread_join(windows, recurring, ["key"]).selectExpr(
+        *_PLACE, "key", f"{_SENIORITY} > eldest AS is_later", f"start div {_CELL_BYTES} AS cell"
+    )
+    reached = f"explode(sequence(start div {_CELL_BYTES}, end div {_CELL_BYTES})) AS cell"
+    cells = cuts.selectExpr(*DOCUMENT_KEY, "start AS cut_start", "end AS cut_end", reached).hint("merge")
+    is_gone = "is_later AND cut_start <= start AND end <= cut_end"
+    left = store(spread_join(shared, cells, [*DOCUMENT_KEY, "cell"], "left_anti", is_gone, nulls_match=True))
+
+    origins = left.where("NOT is_later").groupBy("key").agg(*named(origin="min(struct(doc_id, text_hash, start, end))"))
+    copies = spread_join(left.where("is_later"), origins.hint("merge"), ["key"]).select(*_PLACE, *named(
+        origin_id="origin.doc_id", origin_hash="origin.text_hash", shift="origin.start - start", origin_end="origin.end"
+    ))
+    runs = _runs(copies, ["origin_id", "origin_hash", "shift"], origin_end="max(origin_end)")
+    there = record(doc_id="origin_id", text_hash="origin_hash", start="start + shift", end="origin_end")
+    return runs.selectExpr(as_rows([f"struct({', '.join(_PLACE)})", there])).distinct()
+
+
+def _runs(ranges: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
+    """Merge the distinct ranges of a document that agree in ``keys`` and touch or overlap. None may hold another."""
+    track = [*DOCUMENT_KEY, *keys]
+    along = f"OVER (PARTITION BY {', '.join(track)} ORDER BY start)"
+    marked = ranges.distinct().selectExpr("*", f"start > lag(end) {along} AS opens_run")
+    runs = marked.selectExpr("*", f"count_if(opens_run) {along} AS run").groupBy(*track, "run")
+    return runs.agg(*named(start="min(start)", end="max(end)", **aggregates)).drop("run")
+
+
+def _with_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the ``text`` that stands at each place. A document's bytes are made once for all its places."""
+    fields = ", ".join(places.drop(*DOCUMENT_KEY).columns)
+    listed = broadcast_if_few(store(places)).groupBy(*DOCUMENT_KEY).agg(*named(own=f"collect_list(struct({fields}))"))
+    found = spread_join(docs.selectExpr(DOC_ID, TEXT_HASH, "text"), listed, DOCUMENT_KEY, nulls_match=True)
+    text = "string(substring(bytes, place.start + 1, place.end - place.start))"
+    parts = f"transform(array(binary({TEXT})), bytes -> transform(own, place -> {record(place='place', text=text)}))"
+    return found.selectExpr(*DOCUMENT_KEY, f"inline(flatten({parts}))").select(*DOCUMENT_KEY, "place.*", "text")
 
-def _units(
-    similarity: Similarity, banding: Banding, min_words: int, window_words: int, passage_words: int, texts: Texts
-) -> pa.Array:
+
+def _signatures(
+    similarity: Similarity, banding: Banding, words: Spans, first: np.ndarray, end: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """For ranges of words: their lengths, a key that equal ones share, and their buckets."""
+    buckets = banding.buckets(*words.shingles(first, end, similarity.shingle_words)).ravel().view(np.int64)
+    return {
+        "n_words": end - first,
+        "key": pa.array([xxhash.xxh3_128_digest(words.hashes[a:b]) for a, b in zip(first, end)], pa.binary()),
+        "buckets": list_array(np.full(len(first), banding.bands), buckets),
+    }
+
+
+def _as_paragraphs(sign: Callable, texts: Texts) -> pa.Array:
+    words = texts.lower_ascii().words()
+    return struct_array(**sign(words, words.offsets[:-1], words.offsets[1:]))
+
+
+def _units(sign: Callable, min_words: int, window_words: int, passage_words: int, texts: Texts) -> pa.Array:
     words, lines = texts.lower_ascii().words(), texts.lines()
     line_firsts, line_ends = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
 
     long_enough = line_ends - line_firsts >= min_words
     first, end = line_firsts[long_enough], line_ends[long_enough]
-    keys = pa.array([xxhash.xxh3_128_digest(words.hashes[a:b]) for a, b in zip(first, end)], pa.binary())
-    buckets = banding.buckets(*words.shingles(first, end, similarity.shingle_words)).ravel().view(np.int64)
-    listed = list_array(np.full(len(first), banding.bands), buckets)
-    paragraphs = _placed(words, first, end, key=keys, is_passage=end - first >= window_words, buckets=listed)
+    paragraphs = _placed(words, first, end, **sign(words, first, end))
 
     first, hashes = words.windows(window_words)
     at_line_start = np.zeros(len(words) + 1, bool)
@@ -192,7 +254,7 @@ def _units(
     chosen = _winnow(hashes, words.owners[first], passage_words - window_words + 1)
     chosen |= at_line_start[first] | at_line_start[first + window_words]
     windows = _placed(words, first[chosen], first[chosen] + window_words, key=hashes[chosen].view(np.int64))
-    return struct_array(paragraphs=paragraphs, windows=windows)
+    return struct_array(lines=paragraphs, windows=windows)
 
 
 def _placed(words: Spans, first: np.ndarray, end: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:

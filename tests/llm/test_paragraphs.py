@@ -7,8 +7,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import paragraph_dedup, steps, tiles
+from tallyhouse.llm import paragraph_dedup, paragraphs, steps, tiles
 from tallyhouse.llm.paragraphs import Banding, remove_repeats
 from tests.comparing import rows_of
 from tests.llm.samples import (
@@ -147,5 +148,15 @@ def test_lines_of_one_template_that_just_miss_the_threshold_are_not_all_compared
     assert sum(counts) < 30 * len(pages)
 
 
+def test_windows_only_propose_passages_and_their_similarity_decides(spark, monkeypatch):
+    # All windows are given one hash, as if they collided, and each spans the first 700 bytes of its text.
+    propose, colliding = paragraphs._passages, {"key": F.lit(0), "start": F.lit(0), "end": F.lit(700)}
+    monkeypatch.setattr(paragraphs, "_passages", lambda windows, cuts: propose(windows.withColumns(colliding), cuts))
+    openings = [edited(PARAGRAPH, []), text_of(20, 200), edited(PARAGRAPH, [40])]
+    texts = [f"{opening} {text_of(seed, 200)}" for seed, opening in enumerate(openings, start=21)]
+    result = remove_repeats(documents(spark, list(enumerate(texts))))
+    assert rows_of(result.select("doc_id", "removed_bytes")) == [(0, 0), (1, 0), (2, 700)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
