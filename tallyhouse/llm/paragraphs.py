@@ -26,6 +26,7 @@ from tallyhouse.llm.steps import DOC_ID, DOCUMENT_KEY, TEXT_HASH, broadcast_if_f
 from tallyhouse.llm.texts import TEXT, Spans, Texts, from_text
 from tallyhouse.llm.tiles import Similarity, contested, link_groups, store_sets, with_groups
 from tallyhouse.operators.joins import keep_listed, lookup, spread_join
+from tallyhouse.operators.ranking import first_per_key
 
 _SIGNATURE = "n_words: bigint, key: binary, buckets: array<bigint>"
 _UNITS = f"""
@@ -100,14 +101,16 @@ def repeated_spans(
     units = store(docs.select(*map(F.expr, (DOC_ID, TEXT_HASH)), split.alias("units")).select(*DOCUMENT_KEY, "units.*"))
     lines, windows = (units.selectExpr(*DOCUMENT_KEY, f"inline({kind})") for kind in ("lines", "windows"))
 
-    later_lines = _all_but_first(docs, lines, similarity, f"struct({_SENIORITY}, text_hash, start)")
+    later_lines = _all_but_first(lines, _clusters(docs, lines, similarity), f"struct({_SENIORITY}, text_hash, start)")
     cuts = store(_runs(later_lines, is_passage=f"sum(n_words) >= {window_words}"))
 
     signed = from_text(docs.sparkSession, partial(_as_paragraphs, sign), f"struct<{_SIGNATURE}>").alias("signed")
     passages = store(_with_texts(docs, _passages(windows, cuts)).select(*_PLACE, signed).select(*_PLACE, "signed.*"))
     if passages.isEmpty():
         return cuts
-    return cuts.union(store(_all_but_first(docs, passages, similarity, _SENIORITY)).selectExpr(*_PLACE, "true"))
+    # Every passage has copies, some a great many. One of each is enough for the bands.
+    groups = _clusters(docs, store(first_per_key(passages, ["key"], _PLACE)), similarity)
+    return cuts.union(store(_all_but_first(passages, groups, _SENIORITY)).selectExpr(*_PLACE, "true"))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -175,9 +178,9 @@ def _clusters(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity) ->
     return link_groups(sets, buckets, partial(contested, sets, buckets), similarity)
 
 
-def _all_but_first(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity, order: str) -> DataFrame:
+def _all_but_first(paragraphs: DataFrame, groups: DataFrame, order: str) -> DataFrame:
     """The place and ``n_words`` of each paragraph that comes after the first of its cluster by ``order``."""
-    clustered = store(with_groups(paragraphs.drop("buckets"), _clusters(docs, paragraphs, similarity)).drop("key"))
+    clustered = store(with_groups(paragraphs.drop("buckets"), groups).drop("key"))
     repeated = clustered.groupBy("root_key").agg(*named(first=f"min({order})", n="count(*)")).where("n > 1").drop("n")
     later = spread_join(clustered, repeated.hint("merge"), ["root_key"], "left_semi", f"{order} > first")
     return later.select(*_PLACE, "n_words")
