@@ -1,5 +1,6 @@
 """What patients, clinics and insurers pay, and when."""
 
+from tallyhouse.receivables.aging import open_receivable_items, receivables_aging
 from tallyhouse.receivables.backtest import estimate_accrual_backtest
 from tallyhouse.receivables.balances import booked_entry_lookup, order_receivables
 from tallyhouse.receivables.curves import collection_curve, collection_ten_day_trend
@@ -18,6 +19,7 @@ __all__ = [
     "collection_ten_day_trend",
     "estimate_accrual_backtest",
     "historical_patient_payments",
+    "open_receivable_items",
     "order_level_payments",
     "order_receivables",
     "patient_collections",
@@ -25,5 +27,6 @@ __all__ = [
     "patient_refunds_and_comps",
     "payment_lag_factors",
     "price_strategy_metrics",
+    "receivables_aging",
     "unanswered_claims",
 ]

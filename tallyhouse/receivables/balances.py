@@ -16,6 +16,9 @@ from tallyhouse.session import shuffle_tasks
 
 ORDERS, ENTRIES, CASH = "orders_by_key", "booked_entries_by_key", "order_cash_by_key"
 
+# All cash of an order, once the cash stage is joined to it.
+RECEIVED = "coalesce(patient_paid + physician_paid + insurer_paid, 0)"
+
 
 def order_headers(orders: DataFrame) -> DataFrame:
     """The orders without their lists."""
@@ -41,20 +44,29 @@ def keyed_stages(store: Store, buckets: int | None = None) -> dict[str, Stage]:
     return {stage.name: stage for stage in stages}
 
 
+def keyed_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None, buckets: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bring the :func:`keyed_stages` up to date, and return the orders, the entries and the cash."""
+    store = Store(spark, output_dir)
+    stages = keyed_stages(store, buckets)
+    stored = build_stages(spark, data_dir, store.root.path, stages.values(), *stages)
+    return stored[ORDERS], stored[ENTRIES], stored[CASH]
+
+
 def open_balances(orders: DataFrame, entries: DataFrame, cash: DataFrame) -> DataFrame:
     """Every order's booked revenue, its cash and the difference. Tables in equal buckets are not shuffled."""
     booked = entries.groupBy("order_id").agg(*named(
         entries="count(*)", revenue="sum(revenue)", first_rec_date="min(rec_date)", last_rec_date="max(rec_date)"
     ))
     joined = orders.join(booked.hint("merge"), "order_id", "left").join(cash.hint("merge"), "order_id", "left")
-    received = "coalesce(patient_paid + physician_paid + insurer_paid, 0)"
     return joined.select("order_id", "barcode", *named(
         entry_count="coalesce(entries, 0)",
         booked_revenue=money("coalesce(revenue, 0)"),
         first_rec_date="first_rec_date",
         last_rec_date="last_rec_date",
-        cash=snap_to_zero(received),
-        open_balance=snap_to_zero(f"coalesce(revenue, 0) - {received}"),
+        cash=snap_to_zero(RECEIVED),
+        open_balance=snap_to_zero(f"coalesce(revenue, 0) - {RECEIVED}"),
     ))
 
 
@@ -65,10 +77,7 @@ def order_receivables(
 
     ``buckets`` is the number of tasks that later joins by order will have.
     """
-    store = Store(spark, output_dir)
-    stages = keyed_stages(store, buckets)
-    stored = build_stages(spark, data_dir, store.root.path, stages.values(), *stages)
-    return open_balances(stored[ORDERS], stored[ENTRIES], stored[CASH])
+    return open_balances(*keyed_tables(spark, data_dir, output_dir, buckets))
 
 
 def booked_entry_lookup(
