@@ -12,7 +12,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.metrics.filters import Filter, equal_to
+from tallyhouse.metrics.filters import Filter, between, equal_to
 from tallyhouse.metrics.formats import for_display
 from tallyhouse.session import create_session
 from tallyhouse.sources.files import write_csv
@@ -23,9 +23,10 @@ _PARSERS: dict[Any, Callable[[Any], Any]] = {
     timedelta: lambda hours: timedelta(hours=float(hours)),
     Decimal: lambda number: Decimal(str(number)),
     bool: lambda word: json.loads(str(word).lower()),
-    Filter: lambda values: equal_to(*values),
+    Filter: lambda values: between(**values) if isinstance(values, Mapping) else equal_to(*values),
 }
-_FORMS = "Dates are YYYY-MM-DD and durations are hours. Lists, rates, rules, filters and pivots are JSON."
+_FORMS = """Dates are YYYY-MM-DD and durations are hours. Lists, rates, rules, filters and pivots are JSON.
+A filter is a list of values, or a range with "first", "last" or both."""
 
 
 def build_parser(jobs: Mapping[str, Callable] | None = None) -> ArgumentParser:

@@ -79,6 +79,7 @@ class Model(JoinTree):
         limit: int | None = None,
         subtotals: bool = False,
         pivot: Pivot | None = None,
+        having: Mapping[str, Filter] | None = None,
     ) -> DataFrame:
         """One row per combination of the dimensions. Only the tables that the request needs are read.
 
@@ -88,6 +89,9 @@ class Model(JoinTree):
 
         With ``subtotals``, the result also has rows by fewer and fewer of the leading dimensions, down to none. Their
         number is a row's ``depth``, which tells a subtotal from a group of nulls. A subtotal sorts after its parts.
+
+        ``having`` keeps the groups whose measures, shown or not, pass its filters. Subtotals and shares still cover
+        all groups, while the limit and running figures see only those that are kept.
         """
         across = [pivot.dimension] if pivot else []
         tests, asked = self._tests([*dimensions, *across], filters), choose_all("measure", measures, self.measures)
@@ -99,7 +103,8 @@ class Model(JoinTree):
         order = self._order(dimensions, sort) if sort or running or limit is not None else {}
         pivoted = (pivot.measures or [name for name in asked if name not in running]) if pivot else ()
         shown = choose_all("measure to pivot", pivoted, self._unordered_measures)
-        needed = self._with_needs([*measures, *shown, *(name for name in order if name in self.measures)])
+        tested = choose_all("measure to filter", list(having or {}), self._unordered_measures)
+        needed = self._with_needs([*measures, *shown, *tested, *(name for name in order if name in self.measures)])
 
         depths = range(0 if subtotals else len(dimensions), len(dimensions) + 1)
         sets = [self._with_orders(dimensions[:depth]) if order else dimensions[:depth] for depth in depths]
@@ -111,6 +116,8 @@ class Model(JoinTree):
             totals = [name for name in needed if name not in running]
             result, added = pivot.spread(result, keys, f"({SET} >= {len(depths)})", totals, shown)
             asked |= added
+        if having:
+            result = result.where(f"_depth < {len(dimensions)} OR {all_of(test(n) for n, test in having.items())}")
         if order:
             result = result.withColumns({_is_total(n): F.col("_depth") <= place for place, n in enumerate(dimensions)})
         result = sort_and_limit(result, order, limit, running)
