@@ -58,25 +58,35 @@ def as_of(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str, m
     return carried.where("_change IS NULL").selectExpr(*rows.columns, f"{held} AS {value}")
 
 
-def daily_totals(periods: DataFrame, keys: Sequence[str], day: str, **values: str) -> DataFrame:
-    """Per key and day, the totals of ``values`` over the periods (``start_date`` through ``end_date``) in force.
+def stretches(periods: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
+    """Cut each key's time, from its first period on, wherever the number of periods ``in_force`` or a total changes.
 
-    No period is expanded into its days. It adds its values when it starts and takes them away after it
-    ends; only the running sums of these steps are spread over the calendar.
+    Periods and stretches run from ``start_date`` through ``end_date``, or for good if that is null. No period is
+    expanded into its days or compared with another. It adds its ``values`` when it starts and takes them away after
+    it ends, and a stretch holds the running sums of these steps.
     """
-    figures = {"_in_force": "1", **{name: f"coalesce({value}, 0)" for name, value in values.items()}}
-    steps = periods.where("start_date <= end_date").selectExpr(*keys, as_rows([
+    figures = {"in_force": "1", **{name: f"coalesce({value}, 0)" for name, value in values.items()}}
+    steps = periods.where(f"start_date <= coalesce(end_date, {_FOREVER})").selectExpr(*keys, as_rows([
         record(_from="start_date", **figures),
         record(_from="date_add(end_date, 1)", **{name: f"-{value}" for name, value in figures.items()}),
     ]))
+    changes = add_up(steps.where("_from IS NOT NULL"), [*keys, "_from"])
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _from)"
-    levels = add_up(steps, [*keys, "_from"]).selectExpr(
+    return changes.where(" OR ".join(f"{name} != 0" for name in figures)).selectExpr(
         *keys,
-        "_from",
-        f"date_sub(lead(_from) {window}, 1) AS _through",
+        "_from AS start_date",
+        f"date_sub(lead(_from) {window}, 1) AS end_date",
         *(f"sum({name}) {window} AS {name}" for name in figures),
     )
-    return levels.where("_in_force > 0").selectExpr(f"{each_day('_from', '_through')} AS {day}", *keys, *values)
+
+
+def daily_totals(periods: DataFrame, keys: Sequence[str], day: str, **values: str) -> DataFrame:
+    """Per key and day, the totals of ``values`` over the periods (``start_date`` through ``end_date``) in force.
+
+    Only their :func:`stretches` are spread over the calendar.
+    """
+    held = stretches(periods.where("end_date IS NOT NULL"), keys, **values).where("in_force > 0")
+    return held.selectExpr(f"{each_day('start_date', 'end_date')} AS {day}", *keys, *values)
 
 
 def merge_spells(periods: DataFrame, key: str, gap_days: int) -> DataFrame:
