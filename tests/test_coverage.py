@@ -13,7 +13,7 @@ from tallyhouse.metrics.filters import between
 from tallyhouse.metrics.measures import Running, Share
 from tallyhouse.operators.periods import stretches
 from tests.building import claim, frame, write_tables
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, metric_of, rows_of
 
 
 def march(day: int | None) -> date | None:
@@ -70,6 +70,14 @@ def test_every_claim_from_the_first_contract_on_falls_into_one_stretch(spark, da
     ]
 
 
+def test_all_views_share_one_list_of_dates(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = CoverageTables(spark, sample_dir)
+    scanned = metric_of(contract_coverage(spark, sample_dir), "Scan parquet", "numOutputRows")
+    # The orders are read for their dates, for their charges and for their lines.
+    assert [scanned.count(tables[name].count()) for name in ("lab_orders", "remittances")] == [3, 1]
+
+
 def test_a_filter_on_a_measure_hides_groups_but_no_total(spark, data_dir):
     request = build_parser().parse_args(
         ["contract_coverage", "--data-dir", data_dir, "--having", '{"paid": {"first": 14, "last": 17}}']
