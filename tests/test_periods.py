@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from tallyhouse.operators import calendars
 from tallyhouse.operators.calendars import days_by_month
 from tallyhouse.operators.fallback import Fallback, best_history
 from tallyhouse.operators.merging import merge_rows
@@ -57,6 +58,28 @@ def test_days_get_their_facts_and_never_cross_a_shuffle(spark):
     assert rows_of(days) == [(1, jan(30), None), (1, jan(31), 5), (1, date(2019, 2, 1), None)]
 
 
+def test_days_are_dealt_to_as_many_tasks_as_their_number_calls_for(spark, monkeypatch):
+    monkeypatch.setattr(calendars, "DAYS_PER_TASK", 10_000)
+    spans = spark.range(3000).selectExpr(
+        "id AS key", "date_add(DATE'2019-01-01', int(id % 180)) AS start_date", "DATE'2019-06-30' AS end_date"
+    )
+    days = days_by_month(spans, "key", "day").selectExpr("spark_partition_id() AS task", "month(day) AS month")
+    sizes = [size for _, size in rows_of(days.groupBy("task").count())]
+    assert sum(sizes) == sum(181 - key % 180 for key in range(3000))
+    assert max(sizes) < 12_000
+    assert days.distinct().count() < len(sizes) + 6, "a task holds a second month only where one ends"
+
+
+def test_what_is_computed_for_a_run_of_like_days_reaches_each_of_them(spark):
+    spans = frame(spark, "key int, start_date date, end_date date", [(1, jan(1), jan(6))])
+    facts = frame(spark, "key int, day date, value int", [(1, jan(3), 4)])
+    levels = frame(spark, "key int, start_date date, end_date date, level int", [(1, jan(5), jan(9), 7)])
+    days = days_by_month(
+        spans, "key", "day", facts, [levels], per_run=lambda runs: runs.selectExpr("*", "2 * nvl(value, level) AS x")
+    )
+    assert [row[-1] for row in rows_of(days)] == [None, None, 8, None, 14, 14]
+
+
 def test_a_run_of_like_days_can_be_represented_by_its_first(spark):
     spans = frame(spark, "key int, start_date date, end_date date", [(1, jan(5), "2019-02-10")])
     facts = frame(spark, "key int, day date, value int", [(1, jan(9), 4), (1, jan(10), 5), (1, "2019-02-10", 6)])
