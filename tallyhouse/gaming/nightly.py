@@ -12,18 +12,19 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.defaults import EXTRACT_DATE
 from tallyhouse.functions.dates import in_runs, on_days, runs_of
 from tallyhouse.functions.expressions import literal, named, one_of, within
-from tallyhouse.functions.numbers import money_total
+from tallyhouse.functions.numbers import money_total, total
 from tallyhouse.gaming.accounts import ENTRY_KINDS, milestones
 from tallyhouse.gaming.activity import BOOKED_AT, PLAYER_DAY, distinct_entries, distinct_wagers, localize, real_players
 from tallyhouse.gaming.player_days import COMPONENTS, KPI_COLUMNS, fill_calendar, lifetimes
 from tallyhouse.operators.joins import keep_listed
 from tallyhouse.operators.stacking import stack, stack_labelled
 from tallyhouse.plans.changes import arrivals, differing, keep_copy
-from tallyhouse.plans.layouts import by_day
+from tallyhouse.plans.layouts import SHORT_DIGITS, Layout
 from tallyhouse.plans.store import Store
 from tallyhouse.sources.folders import cut_lineage
 from tallyhouse.sources.schemas import conform
@@ -41,6 +42,8 @@ Sources = Tables | Mapping[str, DataFrame]
 
 _ACTIVITY = ("wagers", "player_events")
 _DAY = timedelta(1)
+# An amount of the table has two decimals, and adds up far fewer than a hundred amounts of the components.
+_SHORT_AMOUNT = 10 ** (SHORT_DIGITS - 2) // 100
 
 
 def known_on(sources: Sources, day: date) -> dict[str, DataFrame]:
@@ -93,10 +96,12 @@ def update_player_days(store: Store, sources: Sources, run_date: date) -> int:
         days = touched_days(sources, arrived, players_before, date.fromisoformat(known["run_date"]) + _DAY, run_date)
     folders = set(map(str, days))
     if not (stored := store.latest(COMPONENT_DAYS)) or stored.notes != notes:
-        store.add(COMPONENT_DAYS, _components(sources, days), by_day("report_date", "player_id"), folders, notes)
+        store.add(COMPONENT_DAYS, _components(sources, days), Layout("report_date", "report_date", ()), folders, notes)
     components = store.read(COMPONENT_DAYS, folders).drop("component")
     rows = conform(fill_calendar(sources["players"], components, today=run_date, only=days), KPI_COLUMNS, PLAYER_DAYS)
-    store.add(PLAYER_DAYS, rows, by_day("report_date", "site", is_clustered=True), folders, notes)
+    # The rows come site by site, so a sort on the date alone will do. Spark sorts on one key without comparing rows.
+    layout = Layout("report_date", "report_date", (), "none", short_decimals=_has_short_amounts(components))
+    store.add(PLAYER_DAYS, rows, layout, folders, notes)
     return store.latest(PLAYER_DAYS).number
 
 
@@ -105,14 +110,19 @@ def run_report(store: Store, run_no: int) -> DataFrame:
     after = store.last_added(PLAYER_DAYS, run_no)
     rewritten = store.version(PLAYER_DAYS, run_no).added_partitions
     before = store.read(PLAYER_DAYS, rewritten, run_no - 1) if run_no > 1 else after.where("false")
-    values = f"struct({', '.join(after.drop(*PLAYER_DAY, 'rtp').columns)})"
-    compared = after.join(before.select(*PLAYER_DAY, *named(before=values)).hint("merge"), list(PLAYER_DAY), "left")
-    totals = compared.groupBy(*named(run_no=literal(run_no)), "report_date", "site").agg(*named(
-        added_rows="count_if(before IS NULL)",
-        changed_rows=f"count_if(before != {values})",
-        stored_rows="count(*)",
-        sessions="sum(sessions)",
-        **{name: money_total(name) for name in ("net_deposits", "bonus_issued", "bet_amount", "ggr", "ngr")},
+    earlier = _packed(before).select(*PLAYER_DAY, *named(was_stored="true", old_site="site", old_figures="figures"))
+    compared = _packed(after).join(earlier.hint("merge"), list(PLAYER_DAY), "left")
+    # Equal rows are counted first, so that the idle ones enter the sums of money once for each day and site.
+    alike = compared.groupBy("report_date", "site", "figures", *named(
+        is_added="was_stored IS NULL", is_same="site <=> old_site AND figures <=> old_figures"
+    )).agg(*named(players="count(*)"))
+    amounts = ("net_deposits", "bonus_issued", "bet_amount", "ggr", "ngr")
+    totals = alike.groupBy(*named(run_no=literal(run_no)), "report_date", "site").agg(*named(
+        added_rows=total("players", where="is_added"),
+        changed_rows=total("players", where="NOT is_added AND NOT is_same"),
+        stored_rows=total("players"),
+        sessions=total("figures.sessions * players"),
+        **{name: money_total(f"figures.{name} * players") for name in amounts},
     ))
     return totals.where("added_rows + changed_rows > 0")
 
@@ -144,6 +154,20 @@ def player_day_late_refresh(
     return stack(run_report(store, run_no) for run_no in runs)
 
 
+def _packed(days: DataFrame) -> DataFrame:
+    """Stored player-days with their ``figures`` as one struct. It is null if all are 0, as they are on most days."""
+    figures = days.drop(*PLAYER_DAY, "site", "rtp").columns
+    is_idle = " AND ".join(f"{name} = 0" for name in figures)
+    return days.select(*PLAYER_DAY, "site", *named(figures=f"if({is_idle}, NULL, struct({', '.join(figures)}))"))
+
+
+def _has_short_amounts(components: DataFrame) -> bool:
+    """Whether every amount that the table derives from these components is sure to fit a short decimal."""
+    amounts = (column.name for column in components.schema if isinstance(column.dataType, DecimalType))
+    is_large = " OR ".join(f"{name} NOT BETWEEN {-_SHORT_AMOUNT} AND {_SHORT_AMOUNT}" for name in amounts)
+    return components.where(is_large).count() == 0
+
+
 def _calendar(players: DataFrame) -> DataFrame:
     return lifetimes(real_players(players).select("player_id", "site", "signup_at"), date.max)
 

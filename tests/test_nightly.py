@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import gaming
@@ -104,3 +105,34 @@ def test_an_edit_to_a_player_rewrites_the_days_that_it_changes(spark, store, tmp
     assert rewritten_days() == {13, 14, 15}
     wagers.append(wager(3, "05 12:00", "05 13:00"))
     assert rewritten_days() == set(range(1, 16)), "a wager with an old time of arrival could lie on any day"
+
+
+def test_amounts_are_stored_as_longs_unless_one_is_too_large_for_that(spark, store, tmp_path):
+    def stored_as(run_date: date) -> dict[str, set[int]]:
+        data_dir = write_tables(tmp_path, players=players, wagers=wagers)
+        table = gaming.refresh_player_days(spark, data_dir, store.root.path, run_date)
+        sql = f"SELECT * FROM ({definition('player_day_kpis')}) WHERE report_date <= DATE '{run_date}'"
+        assert_matches_sql(table, data_dir, sql)
+        kinds = {}
+        for file in files_of(store, PLAYER_DAYS):
+            stored = pq.ParquetFile(str(file).removeprefix("file:"))
+            sites = stored.read(["site"])["site"].to_pylist()
+            assert sites == sorted(sites)
+            kinds.setdefault(stored.schema.column(stored.schema.names.index("ggr")).physical_type, set()).add(file)
+        return {kind: days_of(files) for kind, files in kinds.items()}
+
+    players = [PLAYER | {"player_id": n, "site": "stu"[n % 3], "signup_at": "2019-04-13 12:00"} for n in range(40)]
+    wagers = [wager(1, "13 12:00", "13 13:00", payout="12.34")]
+    assert stored_as(april(14)) == {"INT64": {12, 13, 14}}
+    wagers += [wager(n, "15 12:00", "15 13:00", stake="9999999999999999.99") for n in (2, 3)]
+    assert stored_as(april(15)) == {"INT64": {12, 13, 14}, "FIXED_LEN_BYTE_ARRAY": {15}}
+
+
+def test_the_report_counts_a_day_that_falls_idle_and_an_idle_day_that_changes_site(spark, store, tmp_path):
+    players = [PLAYER | {"player_id": n, "signup_at": "2019-04-15 12:00"} for n in (1, 2, 3)]
+    wagers = [wager(1, "15 12:00", "15 13:00")]
+    gaming.refresh_player_days(spark, write_tables(tmp_path, players=players, wagers=wagers), store.root.path)
+    players[1] |= {"site": "t"}
+    gaming.refresh_player_days(spark, write_tables(tmp_path, players=players), store.root.path)
+    counts = run_report(store, 2).select("report_date", "site", "added_rows", "changed_rows", "stored_rows", "ggr")
+    assert rows_of(counts) == [(april(14), "t", 0, 1, 1, 0), (april(15), "s", 0, 1, 2, 0), (april(15), "t", 0, 1, 1, 0)]
