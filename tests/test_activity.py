@@ -19,3 +19,12 @@ def test_no_task_holds_more_than_its_share_of_wagers(spark, hostile_dir, monkeyp
     sizes = task_sizes(activity.distinct_wagers(wagers))
     assert sum(sizes) == 2000 and max(sizes) <= 100
     assert assert_matches_sql(gaming.switchable_kpi(spark, hostile_dir), hostile_dir, definition("switchable_kpi")) > 0
+
+
+def test_no_task_holds_more_than_its_share_of_entries(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(activity, "ROWS_PER_TASK", 100)
+    events = table(spark, "player_events", [{"entry_id": n % 2000, "kind": "LOGIN"} for n in range(3000)])
+    sizes = task_sizes(activity.distinct_entries(events, ["LOGIN"]))
+    assert sum(sizes) == 2000 and max(sizes) <= 100
+    counts = gaming.daily_active_players(spark, hostile_dir)
+    assert assert_matches_sql(counts, hostile_dir, definition("daily_active_players")) > 0
